@@ -1,0 +1,15 @@
+"""Keeping Spark from evaluating a costly expression several times per row."""
+
+
+def evaluated_once(value: str) -> str:
+    """A select item that later filters read as a plain column.
+
+    Spark pushes a filter down by copying into it everything that the filtered column was computed from, such as
+    the parsing of a line, once per mention. It cannot push a filter through ``explode``.
+    """
+    return f"explode(array({value}))"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """The expression ``body``, in which ``name`` stands for ``value``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
