@@ -57,14 +57,20 @@ def read_string(value: str) -> str:
                     WHEN schema_of_variant({value}) = 'STRING' THEN CAST({value} AS string) END"""
 
 
-def read_integer(value: str, sql_type: str) -> str:
+def read_integer(value: str, sql_type: str, written_as: str = "'STRING', 'BIGINT'") -> str:
     """Digits with an optional minus, bare or quoted, that fit ``sql_type``."""
     digits = f"CAST({value} AS string)"
     return rf"""CASE WHEN {is_absent(value)} THEN CAST(0 AS {sql_type})
-                     WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT') AND {digits} RLIKE r'\A-?\d+\z'
+                     WHEN schema_of_variant({value}) IN ({written_as}) AND {digits} RLIKE r'\A-?\d+\z'
                      THEN try_cast({digits} AS {sql_type}) END"""
 
 
+def read_unsigned(value: str, sql_type: str, bits: int) -> str:
+    """An integer from 0 that fits so many bits. Bare digits beyond a bigint are parsed as decimals."""
+    number = read_integer(value, sql_type, "'STRING', 'BIGINT', 'DECIMAL(19,0)', 'DECIMAL(20,0)'")
+    return let("number", number, f"CASE WHEN number >= 0 AND number < {2**bits} THEN number END")
+
+
 def read_double(value: str) -> str:
     """A number, bare or quoted, or a quoted NaN or infinity."""
     return f"IF({is_absent(value)}, 0D, {read_number(f'CAST({value} AS string)')})"

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from gatelens.functions.numbers import double
 from gatelens.functions.times import SECONDS_PER_HOUR
 from gatelens.operators.counters import COUNTERS, ERROR_COUNTERS
-from gatelens.operators.series import HOUR_OF_DAY, Period, fill_gaps, with_every_hour
+from gatelens.operators.series import HOUR_OF_DAY, Period, with_every_hour
+from gatelens.runtime import checkpoint
 
-_BY_SERVICE = "PARTITION BY service"
+# No baseline is better than this share of its value, however many requests it rests on.
+_BASELINE_ERROR = 0.1
+# The error rate of all services counts as much as this many of a service's own entries.
+_PRIOR_ENTRIES = 20
 
 
 def forecast_last_day(intervals: DataFrame, period: Period) -> DataFrame:
@@ -25,7 +29,7 @@ def forecast_last_day(intervals: DataFrame, period: Period) -> DataFrame:
     )
     return (
         with_every_hour(hourly)
-        .selectExpr("*", f"sum(earlier) OVER ({_BY_SERVICE}) > 0 AS known")
+        .selectExpr("*", "sum(earlier) OVER (PARTITION BY service) > 0 AS known")
         .where("known")
         .selectExpr("service", "hour_of_day", "actual", f"earlier / {history} AS forecast")
     )
@@ -34,25 +38,21 @@ def forecast_last_day(intervals: DataFrame, period: Period) -> DataFrame:
 def abnormal_stretches(intervals: DataFrame, period: Period, unusual: float = 2.0, abnormal: float = 5.0) -> DataFrame:
     """Stretches in which a service's queries or errors lie far 'above' or 'below' what is normal for it.
 
-    Each interval's count is compared with its expectation on the square-root scale, where counting noise has
-    deviation 1, and divided by the service's own typical scatter. Consecutive intervals that are ``unusual`` in one
-    direction form a stretch. Its ``score`` is their sum over the root of their number, and it is reported from
-    ``abnormal`` on: a short stretch must be extreme, a long one only persistent.
+    Each count gets a z-score from its Poisson deviance against :func:`expected_counts`. Consecutive intervals that
+    are ``unusual`` in one direction form a stretch. Its ``score`` is their sum over the root of their number, and it
+    is reported from ``abnormal`` on: a short stretch must be extreme, a long one only persistent.
     """
-    pairs = ", ".join(f"'{name}', {name}, expected_{name}" for name in COUNTERS)
-    by_series = f"{_BY_SERVICE}, series"
-    scored = (
-        expected_counts(intervals, period)
-        .selectExpr("service", "seconds", f"stack({len(COUNTERS)}, {pairs}) AS (series, observed, expected)")
-        .where("expected > 0")
-        .selectExpr("*", "2 * (sqrt(observed + 0.375D) - sqrt(expected + 0.375D)) AS residual")
-        # Residuals are clipped at 3 for the scatter, so that an incident doesn't make itself look ordinary.
-        .selectExpr("*", f"residual / sqrt(greatest(1, avg(least(pow(residual, 2), 9)) OVER ({by_series}))) AS z")
-    )
-    place = f"row_number() OVER ({by_series}, z > 0 ORDER BY seconds)"
+    series = ["'query', query, expected_query, clumping"]
+    series += [f"'{name}', {name}, expected_{name}, 1D" for name in ERROR_COUNTERS]
+    deviance = "2 * abs(coalesce(observed * ln(observed / expected), 0) - observed + expected)"
+    z = f"signum(observed - expected) * sqrt({deviance} / (scatter + {double(_BASELINE_ERROR**2)} * expected))"
+    place = "row_number() OVER (PARTITION BY service, series, direction ORDER BY seconds)"
     return (
-        scored.where(f"abs(z) >= {double(unusual)}")
-        .selectExpr("*", "IF(z > 0, 'above', 'below') AS direction", f"seconds - {period.interval}L * {place} AS run")
+        expected_counts(intervals, period, unusual**2 / 2)
+        .selectExpr("*", f"stack({len(series)}, {', '.join(series)}) AS (series, observed, expected, scatter)")
+        .selectExpr("*", f"IF(expected > 0, {z}, 0) AS z", "IF(observed > expected, 'above', 'below') AS direction")
+        .where(f"abs(z) >= {double(unusual)}")
+        .selectExpr("*", f"seconds - {period.interval}L * {place} AS run")
         .groupBy("service", "series", "direction", "run")
         .agg(
             F.expr("min(seconds) AS start_seconds"),
@@ -66,43 +66,89 @@ def abnormal_stretches(intervals: DataFrame, period: Period, unusual: float = 2.
     )
 
 
-def expected_counts(intervals: DataFrame, period: Period) -> DataFrame:
-    """The gap-free series with a column ``expected_<counter>`` for each counter.
+def expected_counts(intervals: DataFrame, period: Period, notable: float) -> DataFrame:
+    """Interval counters with a column ``expected_<counter>`` for each, and the ``clumping`` of the queries.
 
     Expected queries are the service's usual load at that hour times a factor for the day that all services share,
-    such as a quiet weekend. Expected errors are the interval's entries times the service's usual rate. "Usual" is
-    the median over the days, which an incident on one or two of them doesn't move.
+    such as a quiet weekend. Expected errors are the interval's entries times the service's usual rate. "Usual" leaves
+    out the most extreme days, so that an incident doesn't make itself look normal. Intervals without entries are
+    included where at least ``notable`` queries were expected, which spares the zeros of the many quiet services.
     """
-    days, per_hour = period.days, SECONDS_PER_HOUR // period.interval
-    calendar = (f"{period.day()} AS day", f"{HOUR_OF_DAY} AS hour_of_day")
-    factor = f"array({', '.join(map(double, _day_factors(intervals, period)))})[day]"
-    by_hour, by_day = f"{_BY_SERVICE}, hour_of_day", f"{_BY_SERVICE}, day"
-    levels = (
-        fill_gaps(intervals, period)
-        .selectExpr("*", *calendar)
-        .selectExpr(
-            "*",
-            f"avg(query) OVER ({by_hour}, day) / {factor} AS load",
-            *(f"try_divide(sum({name}) OVER ({by_day}), sum(entries) OVER ({by_day})) AS {name}_rate" for name in ERROR_COUNTERS),
-        )
+    if period.days < 3:
+        raise ValueError("telling the usual from the unusual needs a period of at least three days")
+    per_hour = SECONDS_PER_HOUR // period.interval
+    hour = f"int((seconds - {period.start}) div {SECONDS_PER_HOUR} % 24)"
+    observed = checkpoint(intervals.selectExpr("*", f"{period.day()} AS day", f"{hour} AS hour"))
+    daily = checkpoint(_daily_totals(observed))
+    factors, rates = _shared_levels(daily, period.days)
+    usual = _usual_loads(observed, _service_traits(daily, rates), factors, period.days)
+    expected_query = f"load * {factors}[day] / {per_hour}"
+    first = f"{period.start} + (24L * day + hour) * {SECONDS_PER_HOUR}"
+    silent = (
+        usual.selectExpr("*", f"explode(sequence(0, {period.days - 1})) AS day")
+        .where(f"{expected_query} >= {double(notable)}")
+        .selectExpr("*", f"explode(sequence({first}, {first} + {SECONDS_PER_HOUR - 1}, {period.interval})) AS seconds")
+        .join(observed, ["service", "seconds"], "left_anti")
+        .selectExpr("*", *(f"0L AS {name}" for name in ("entries", *COUNTERS)))
+    )
+    errors = (f"entries * {name}_rate AS expected_{name}" for name in ERROR_COUNTERS)
+    return (
+        observed.join(usual, ["service", "hour"])
+        .unionByName(silent)
+        .selectExpr("service", "seconds", *COUNTERS, f"{expected_query} AS expected_query", *errors, "clumping")
+    )
+
+
+def _daily_totals(observed: DataFrame) -> DataFrame:
+    return observed.groupBy("service", "day").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("entries", *COUNTERS)),
+        F.expr("count(*) AS intervals"),
+        F.expr("sum(pow(query, 2) / entries) AS squares"),
+    )
+
+
+def _shared_levels(daily: DataFrame, days: int) -> tuple[str, dict[str, float]]:
+    """Over all services: an SQL array of each day's load against the average day, and the errors per entry.
+
+    Square roots keep one giant service from setting the pace of the days.
+    """
+    sums = (F.expr(f"sum({name}) AS {name}") for name in ("entries", *ERROR_COUNTERS))
+    rows = daily.groupBy("day").agg(F.expr("sum(sqrt(entries)) AS roots"), *sums).collect()
+    roots = {row.day: row.roots for row in rows}
+    levels = [(roots.get(day, 0) + 1) ** 2 for day in range(days)]
+    entries = sum(row.entries for row in rows)
+    rates = {name: (sum(row[name] for row in rows) + 1) / (entries + 1) for name in ERROR_COUNTERS}
+    return f"array({', '.join(double(level * days / sum(levels)) for level in levels)})", rates
+
+
+def _service_traits(daily: DataFrame, shared_rates: dict[str, float]) -> DataFrame:
+    """Each service's queries, its error rates without their worst day, and its ``clumping``.
+
+    Queries come in clumps, several to an entry. That multiplies their variance by the clumps' mean square over their
+    mean, which shows in how the queries per entry vary between intervals.
+    """
+    rates = (
+        f"""(sum({name}) - max({name}) + {double(_PRIOR_ENTRIES * shared)})
+            / (sum(entries) - max(struct({name}, entries)).entries + {_PRIOR_ENTRIES}) AS {name}_rate"""
+        for name, shared in shared_rates.items()
     )
-    # The floors, half an event in the whole period, keep "never seen" from meaning "impossible".
-    return levels.selectExpr(
-        "service",
-        "seconds",
-        *COUNTERS,
-        f"greatest(median(load) OVER ({by_hour}), {double(0.5 / days / per_hour)}) * {factor} AS expected_query",
-        *(
-            f"""entries * greatest(median({name}_rate) OVER ({_BY_SERVICE}), 0.5D / sum(entries) OVER ({_BY_SERVICE}))
-                AS expected_{name}"""
-            for name in ERROR_COUNTERS
-        ),
+    mean = "sum(query) / sum(entries)"
+    variance = f"(sum(squares) - sum(query) * {mean}) / sum(intervals)"
+    return daily.groupBy("service").agg(
+        F.expr("sum(query) AS queries"),
+        F.expr(f"greatest(1, {mean} + try_divide({variance}, {mean})) AS clumping"),
+        *map(F.expr, rates),
     )
 
 
-def _day_factors(intervals: DataFrame, period: Period) -> list[float]:
-    """How busy each day is against the average day. Square roots keep one giant service from setting the pace."""
-    daily = intervals.groupBy("service", F.expr(f"{period.day()} AS day")).agg(F.expr("sum(entries) AS entries"))
-    roots = dict(daily.groupBy("day").agg(F.expr("sum(sqrt(entries))")).collect())
-    levels = [(roots.get(day, 0.0) + 1) ** 2 for day in range(period.days)]
-    return [level * len(levels) / sum(levels) for level in levels]
+def _usual_loads(observed: DataFrame, traits: DataFrame, factors: str, days: int) -> DataFrame:
+    """Add the ``load`` per ``hour``: the mean of all days but the two extremes, and of the service's average hour."""
+    trimmed = f"sum(load) - max(load) - IF(count(*) = {days}, min(load), 0)"
+    return (
+        observed.groupBy("service", "hour", "day")
+        .agg(F.expr(f"sum(query) / {factors}[day] AS load"))
+        .groupBy("service", "hour")
+        .agg(F.expr(f"{trimmed} AS trimmed"))
+        .join(traits, "service")
+        .selectExpr("*", f"(trimmed + queries / {24 * days}) / {days - 1} AS load")
+    )

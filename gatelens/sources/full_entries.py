@@ -9,12 +9,6 @@ from gatelens.functions.evaluation import evaluated_once, let
 from gatelens.functions.json_values import is_absent, member
 from gatelens.sources.entry_schema import STANDARD_SCHEMA, EntrySchema, Field
 
-
-def _read_unsigned(value: str, sql_type: str, bits: int) -> str:
-    in_range = f"CASE WHEN number >= 0 AND number < {2**bits} THEN number END"
-    return let("number", json_values.read_integer(value, sql_type), in_range)
-
-
 _SCALAR_READERS = {
     "string": json_values.read_string,
     "bool": json_values.read_boolean,
@@ -22,8 +16,8 @@ _SCALAR_READERS = {
     "timestamp": json_values.read_timestamp,
     "int32": partial(json_values.read_integer, sql_type="int"),
     "int64": partial(json_values.read_integer, sql_type="bigint"),
-    "uint32": partial(_read_unsigned, sql_type="bigint", bits=32),
-    "uint64": partial(_read_unsigned, sql_type="decimal(20, 0)", bits=64),
+    "uint32": partial(json_values.read_unsigned, sql_type="bigint", bits=32),
+    "uint64": partial(json_values.read_unsigned, sql_type="decimal(20, 0)", bits=64),
 }
 
 
