@@ -13,14 +13,20 @@ _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers',
                          'columnNameOfCorruptRecord', 'corrupt')"""
 
 
+def spellings(name: str) -> list[str]:
+    """A snake_case field name and, if that differs, its lowerCamelCase form."""
+    first, *rest = name.split("_")
+    return [name, first + "".join(word.capitalize() for word in rest)] if rest else [name]
+
+
 def both_spellings(**fields: str) -> str:
     """Struct fields with the given types, each under its snake_case and its lowerCamelCase name."""
-    return ", ".join(f"{spelling}: {sql_type}" for name, sql_type in fields.items() for spelling in _spellings(name))
+    return ", ".join(f"{spelling}: {sql_type}" for name, sql_type in fields.items() for spelling in spellings(name))
 
 
 def member(parent: str, name: str) -> str:
     """A field of a struct or map, under whichever spelling the sender used."""
-    return f"coalesce({', '.join(f'{parent}[{spelling!r}]' for spelling in _spellings(name))})"
+    return f"coalesce({', '.join(f'{parent}[{spelling!r}]' for spelling in spellings(name))})"
 
 
 def parse_sealed(text: str, fields: str = "") -> str:
@@ -65,9 +71,9 @@ def read_integer(value: str, sql_type: str, written_as: str = "'STRING', 'BIGINT
                      THEN try_cast({digits} AS {sql_type}) END"""
 
 
-def read_unsigned(value: str, sql_type: str, bits: int) -> str:
+def read_unsigned(value: str, bits: int) -> str:
     """An integer from 0 that fits so many bits. Bare digits beyond a bigint are parsed as decimals."""
-    number = read_integer(value, sql_type, "'STRING', 'BIGINT', 'DECIMAL(19,0)', 'DECIMAL(20,0)'")
+    number = read_integer(value, "decimal(20, 0)", "'STRING', 'BIGINT', 'DECIMAL(19,0)', 'DECIMAL(20,0)'")
     return let("number", number, f"CASE WHEN number >= 0 AND number < {2**bits} THEN number END")
 
 
@@ -93,7 +99,7 @@ def read_enum(value: str, names: Mapping[int, str]) -> str:
     written = f"""CASE WHEN {is_absent(value)} THEN '0'
                        WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT') THEN CAST({value} AS string) END"""
     listed = ", ".join(f"'{number}', string(X'{name.encode().hex()}')" for number, name in names.items())
-    return let("written", written, f"coalesce(map({listed})[written], written)")
+    return let("written", written, f"coalesce(map({listed})[written], written)") if names else written
 
 
 def count_objects(values: str) -> str:
@@ -102,10 +108,5 @@ def count_objects(values: str) -> str:
                     WHEN forall({values}, item -> item IS NOT NULL) THEN size({values}) END"""
 
 
-def _spellings(name: str) -> list[str]:
-    first, *rest = name.split("_")
-    return [name, first + "".join(word.capitalize() for word in rest)] if rest else [name]
-
-
 def _seal(text: str) -> str:
     return f"hex(xxhash64({text}))"

@@ -44,89 +44,97 @@ class Dbscan:
         Clusters are numbered from 0 in the order of their smallest core service, and noise is -1. A border point
         within reach of several clusters joins the lowest.
         """
-        core, fringe, size = self._split(points)
-        labelled = join_lookup(core, self._cell_clusters(core), ["cell"], size=size)
-        reached = self._near(fringe, labelled, size).groupBy("probe.service").agg(F.expr("min(cluster) AS cluster"))
-        others = fringe.join(reached, "service", "left").selectExpr(
-            *points.columns, f"coalesce(cluster, {NOISE})", "IF(cluster IS NULL, 'noise', 'border')"
+        placed = self._with_cell(points)
+        core, fringe, size = self._split(placed)
+        clusters = self._cell_clusters(core, size)
+        reached = (
+            self._near(fringe, core, size)
+            .select("probe.service", "cell")
+            .distinct()
+            .transform(join_lookup, clusters, ["cell"], size=size)
+        )
+        outside = checkpoint(
+            reached.unionByName(fringe.select("service"), allowMissingColumns=True)
+            .groupBy("service")
+            .agg(F.expr(f"coalesce(min(cluster), {NOISE}) AS joined"))
+        )
+        return (
+            placed.transform(join_lookup, clusters, ["cell"], "left", size)
+            .transform(join_lookup, outside, ["service"], "left", size)
+            .selectExpr(
+                *points.columns,
+                "coalesce(joined, cluster) AS cluster",
+                f"CASE WHEN joined IS NULL THEN 'core' WHEN joined = {NOISE} THEN 'noise' ELSE 'border' END point_kind",
+            )
         )
-        return labelled.selectExpr(*points.columns, "cluster", "'core' AS point_kind").union(others)
 
     def flag_noise(self, points: DataFrame, name: str) -> DataFrame:
         """Add a column that says whether no core point is within reach. The clusters aren't needed for that."""
-        core, fringe, size = self._split(points)
+        core, fringe, size = self._split(self._with_cell(points))
         reached = self._near(fringe, core, size).select("probe.service").distinct()
-        noise = fringe.join(reached, "service", "left_anti").selectExpr("service", f"true AS {name}")
-        return join_lookup(points, noise, ["service"], "left", size=size).fillna(False, name)
+        noise = checkpoint(join_lookup(fringe, reached, ["service"], "left_anti", size))
+        flags = noise.selectExpr("service", f"true AS {name}")
+        return join_lookup(points, flags, ["service"], "left", size).fillna(False, name)
 
-    def _split(self, points: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    def _with_cell(self, points: DataFrame) -> DataFrame:
+        return points.selectExpr("*", f"shiftleft({self._index('q')}, {_ROW_BITS}) + {self._index('s')} AS cell")
+
+    def _split(self, placed: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """The core points, the other points, and a bound on the number of those and of the occupied cells."""
-        placed = points.selectExpr("*", f"shiftleft({self._index('q')}, {_ROW_BITS}) + {self._index('s')} AS cell")
         cells = checkpoint(placed.groupBy("cell").count())
         size = cells.count() * self.min_points
         sparse = join_lookup(placed, cells.where(f"count < {self.min_points}"), ["cell"], "left_semi", size)
         counted = self._near(sparse, placed, size).groupBy("probe").count()
         fringe = checkpoint(counted.where(f"count < {self.min_points}").select("probe.*"))
-        return join_lookup(placed, fringe.select("q", "s"), ["q", "s"], "left_anti", size), fringe, size
+        return join_lookup(placed, fringe.select("service"), ["service"], "left_anti", size), fringe, size
 
     def _near(self, probes: DataFrame, points: DataFrame, size: int) -> DataFrame:
         """Each point with every ``probe`` within reach. Probes come from sparse cells, so a point meets few."""
-        around = probes.selectExpr("struct(*) AS probe", f"explode({_cells_at(_NEARBY)}) AS cell")
+        around = probes.selectExpr("struct(service, q, s, cell) AS probe", f"{_cells_at('cell', _NEARBY)} AS cell")
         met = join_lookup(points, around, ["cell"], size=size * len(_NEARBY))
         return met.where(self._within(squared_distance("probe", "struct(q, s)")))
 
-    def _cell_clusters(self, core: DataFrame) -> DataFrame:
+    def _cell_clusters(self, core: DataFrame, size: int) -> DataFrame:
         """The ``cluster`` of every ``cell`` with core points."""
-        groups = self._connect(core, checkpoint(core.groupBy("cell").agg(F.expr("min(service) AS first_service"))))
-        firsts = groups.groupBy("component").agg(F.expr("min(first_service) AS first_service"))
-        numbers = number_rows(firsts, ["first_service"], "number").selectExpr("component", "int(number) AS cluster")
-        return checkpoint(groups.join(numbers, "component").select("cell", "cluster"))
+        components = self._connect(core, size).toDF("cell", "component")
+        members = join_lookup(core, components, ["cell"], size=size)
+        firsts = members.groupBy("component").agg(F.expr("min(service) AS service"))
+        numbered = join_lookup(components, number_rows(firsts, ["service"], "number", size), ["component"], size=size)
+        return checkpoint(numbered.selectExpr("cell", "int(number) AS cluster"))
 
-    def _connect(self, core: DataFrame, cells: DataFrame) -> DataFrame:
-        """Add each cell's ``component``, where cells are linked if two of their core points are within reach.
+    def _connect(self, core: DataFrame, size: int) -> DataFrame:
+        """The components of the cells, where cells ``a`` and ``b`` are linked if two core points are within reach.
 
         Cells are split into patches. Two patches prove a link if one sample point of each is within reach of the
         other, and rule it out if their boxes are not. Pairs that do neither are split further, but only while their
         cells aren't known to be connected anyway, which is rare.
         """
-        later = [offset for offset in _NEARBY if offset > 0]
-        undecided = cells.selectExpr("cell AS a", f"explode({_cells_at(later)}) AS b")
-        links = undecided.limit(0)
-        touching = self._within(squared_distance("a_sample", "b_sample"))
-        for depth in range(1, _MAX_DEPTH + 1):
-            patches = checkpoint(self._patches(core, depth))
-            proven = self._close_patches(undecided, patches).where(touching).select("a", "b")
-            links = connected_components(links.union(proven)).toDF("a", "b")
-            groups = cells.join(links.toDF("cell", "root"), "cell", "left").selectExpr(
-                *cells.columns, "coalesce(root, cell) AS component"
-            )
-            apart = (
-                undecided.join(groups.selectExpr("cell AS a", "component AS a_component"), "a")
-                .join(groups.selectExpr("cell AS b", "component AS b_component"), "b")
-                .where("a_component <> b_component")
-            )
+        patches = self._patches(core, 1)
+        neighbours = _end(patches, "a").selectExpr("*", f"{_cells_at('a', [x for x in _NEARBY if x > 0])} AS b")
+        pairs = join_lookup(neighbours, _end(patches, "b"), ["b"], size=size * _PATCHES_PER_SIDE**2)
+        components = patches.select("cell", "cell")
+        for depth in range(1, _MAX_DEPTH):
+            proven = pairs.where(self._within(squared_distance("a_sample", "b_sample"))).select("a", "b")
+            components = connected_components(proven.union(components))
             undecided = checkpoint(
-                self._close_patches(apart, patches).selectExpr("a", "b", "a_patch AS a_parent", "b_patch AS b_parent")
+                pairs.where(self._within(nearest_squared("a_box", "b_box")))
+                .transform(join_lookup, components.toDF("a", "a_component"), ["a"], size=size)
+                .transform(join_lookup, components.toDF("b", "b_component"), ["b"], size=size)
+                .where("a_component <> b_component")
+                .selectExpr("a_patch AS a_parent", "b_patch AS b_parent")
             )
             if undecided.isEmpty():
                 break
             wanted = checkpoint(undecided.selectExpr("explode(array(a_parent, b_parent)) AS patch").distinct())
             core = join_lookup(core.withColumn("patch", F.expr(self._patch(depth))), wanted, ["patch"], "left_semi")
-        return groups
+            patches = self._patches(core, depth + 1)
+            pairs = undecided.join(_end(patches, "a"), "a_parent").join(_end(patches, "b"), "b_parent")
+        return components
 
     def _patches(self, core: DataFrame, depth: int) -> DataFrame:
         patch, parent = F.expr(f"{self._patch(depth)} AS patch"), F.expr(f"{self._patch(depth - 1)} AS parent")
-        return core.groupBy("cell", parent, patch).agg(
-            F.expr(f"{BOX} AS box"), F.expr("struct(min(q) AS q, min_by(s, q) AS s) AS sample")
-        )
-
-    def _close_patches(self, undecided: DataFrame, patches: DataFrame) -> DataFrame:
-        """The pairs of patches, within undecided pairs of cells or coarser patches, whose boxes are within reach."""
-        pairs = undecided
-        for end in "ab":
-            side = patches.selectExpr(f"cell AS {end}", *(f"{name} AS {end}_{name}" for name in patches.columns[1:]))
-            pairs = pairs.join(side, [name for name in side.columns if name in undecided.columns])
-        return pairs.where(self._within(nearest_squared("a_box", "b_box")))
+        sample = F.expr("struct(min(q) AS q, min_by(s, q) AS s) AS sample")
+        return checkpoint(core.groupBy("cell", parent, patch).agg(F.expr(f"{BOX} AS box"), sample))
 
     def _index(self, axis: str, depth: int = 0) -> str:
         return f"floor({axis} / {double(self.radius / _CELLS_PER_RADIUS)} * {double(_PATCHES_PER_SIDE**depth)})"
@@ -138,5 +146,10 @@ class Dbscan:
         return f"{squared} <= {double(self.radius * self.radius)}"
 
 
-def _cells_at(offsets: list[int]) -> str:
-    return f"array({', '.join(f'cell + {offset}' for offset in offsets)})"
+def _cells_at(cell: str, offsets: list[int]) -> str:
+    return f"explode(array({', '.join(f'{cell} + {offset}' for offset in offsets)}))"
+
+
+def _end(patches: DataFrame, name: str) -> DataFrame:
+    """The patches as one end of a pair: the cell under ``name``, and the other columns prefixed with it."""
+    return patches.toDF(name, *(f"{name}_{column}" for column in patches.columns[1:]))

@@ -14,27 +14,28 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelens.functions.numbers import double
 from gatelens.models.cells import Cells, squared_distances, summarise
 from gatelens.operators.lookups import join_lookup
-from gatelens.runtime import checkpoint
+from gatelens.runtime import checkpoint, spread_by
 
 NOISE_VARIANCE = 0.1
 
 _LENGTHS_PER_DECADE = 6
 _AMPLITUDES_PER_DECADE = 16
-_ROWS_AT_ONCE = 2048
+_SEARCH_TASKS = 3
+_ROWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class KernelSearch:
     """The ranges in which amplitude and length scale are sought, and the effort spent.
 
-    Length scales are tried from long to short. The search ends where the summary's cells would be wider than
-    ``1 / cells_per_length`` of one, or where ``max_inducing`` points no longer reproduce the kernel to ``tolerance``.
+    A length scale is too short if it doesn't span ``cells_per_length`` of the summary's ``max_cells`` cells, or if
+    ``max_inducing`` points don't reproduce its kernel to ``tolerance``.
     """
 
     amplitudes: tuple[float, float]
@@ -93,7 +94,8 @@ def fit_gaussian_process(
         return None
     standardised = rows.selectExpr(*inputs, f"({target} - {double(mean)}) / {double(std)} AS y")
     cells = summarise(standardised, inputs, ["y", "y * y"], max_cells=search.max_cells)
-    basis, amplitude = _choose_kernel(cells, search, asked_at)
+    places = cells.positions if asked_at is None else np.vstack([cells.positions, asked_at])
+    basis, amplitude = _choose_kernel(rows.sparkSession, cells, search, places)
     gram, moments = _feature_sums(standardised, inputs, basis)
     spectrum, directions = np.linalg.eigh(gram)
     inverse = (directions / (np.maximum(spectrum, 0) + NOISE_VARIANCE / amplitude)) @ directions.T
@@ -114,7 +116,7 @@ def predict(rows: DataFrame, model: GaussianProcess) -> DataFrame:
         parts = [model.posterior(places) for places in _chunks(np.column_stack(inputs))]
         return pd.DataFrame(np.concatenate(parts), columns=["prediction", "std"])
 
-    places = rows.select(*model.inputs).distinct()
+    places = spread_by(rows.select(*model.inputs).distinct(), *model.inputs)
     values = checkpoint(places.withColumn("posterior", posterior(*model.inputs)))
     return join_lookup(rows, values, model.inputs).selectExpr(
         *rows.columns,
@@ -139,8 +141,7 @@ def _feature_sums(standardised: DataFrame, inputs: Sequence[str], basis: Basis)
         yield pd.DataFrame({"line": range(size + 1), "sums": list(sums)})
 
     lines = (
-        standardised.groupBy(*inputs)
-        .agg(F.count("y"), F.sum("y"))
+        spread_by(standardised.groupBy(*inputs).agg(F.count("y"), F.sum("y")), *inputs)
         .mapInPandas(multiply, "line int, sums array<double>")
         .groupBy("line")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
@@ -149,20 +150,27 @@ def _feature_sums(standardised: DataFrame, inputs: Sequence[str], basis: Basis)
     return sums[:-1], sums[-1]
 
 
-def _choose_kernel(cells: Cells, search: KernelSearch, asked_at: np.ndarray | None) -> tuple[Basis, float]:
-    places = cells.positions if asked_at is None else np.vstack([cells.positions, asked_at])
+def _choose_kernel(spark: SparkSession, cells: Cells, search: KernelSearch, places: np.ndarray) -> tuple[Basis, float]:
+    """Try the length scales side by side in tasks. ``places`` are the cells' positions, then any others to cover."""
+    ladder = _ladder(search.length_scales, _LENGTHS_PER_DECADE)
+    lengths = ladder[ladder >= min(search.cells_per_length * cells.widest, ladder[-1])]
     amplitudes = _ladder(search.amplitudes, _AMPLITUDES_PER_DECADE)
-    trials = []
-    for length_scale in _ladder(search.length_scales, _LENGTHS_PER_DECADE)[::-1]:
-        if trials and length_scale < search.cells_per_length * cells.widest:
-            break
-        pivots, factor = _pivoted_cholesky(places, length_scale, search)
-        if trials and len(pivots) == search.max_inducing:
-            break
-        evidence = _log_evidence(factor[: len(cells.weights)], cells, amplitudes)
-        trials.append((np.float32(evidence.max()), length_scale, amplitudes[evidence.argmax()], pivots, factor[pivots]))
-    _, length_scale, amplitude, pivots, triangle = max(trials, key=lambda trial: trial[:2])
-    return Basis(float(length_scale), places[pivots], np.linalg.inv(np.tril(triangle)).T), float(amplitude)
+
+    def attempt(length_scale: float) -> tuple:
+        pivots, features = _pivoted_cholesky(places, length_scale, search)
+        evidence = _log_evidence(features[: len(cells.weights)], cells, amplitudes)
+        return len(pivots) < search.max_inducing, evidence.max(), length_scale, amplitudes[evidence.argmax()], pivots
+
+    def attempts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame(attempt(length) for task in batch["id"] for length in lengths[task::_SEARCH_TASKS])
+
+    tasks = min(_SEARCH_TASKS, len(lengths))
+    schema = "accurate boolean, evidence float, length_scale double, amplitude double, pivots array<int>"
+    best = max(spark.range(tasks, numPartitions=tasks).mapInPandas(attempts, schema).collect())
+    inducing = places[best.pivots]
+    whitening = np.linalg.inv(np.linalg.cholesky(_kernel(inducing, inducing, best.length_scale))).T
+    return Basis(best.length_scale, inducing, whitening), best.amplitude
 
 
 def _log_evidence(features: np.ndarray, cells: Cells, amplitudes: np.ndarray) -> np.ndarray:

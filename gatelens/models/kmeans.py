@@ -14,12 +14,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelens.functions.geometry import squared_distance
 from gatelens.functions.numbers import double
 from gatelens.models.cells import Cells, squared_distances, summarise
 from gatelens.operators.lookups import join_lookup
 from gatelens.runtime import cached, small_frame
 
-_SETTLED = 0.01
+# A start that has come to rest on the summary won't make up this factor of inertia on the points.
+_HOPELESS = 1.02
+_SETTLED = 0.02
 _MAX_STEPS = 300
 _SEED_TRIALS = 4
 
@@ -36,22 +39,17 @@ class Centres:
         """Number centres by ascending q, then s."""
         return cls(tuple(sorted((float(q), float(s)) for q, s in positions)))
 
-    def nearest(self) -> str:
-        """SQL for a struct of the ``squared_distance``, ``cluster``, ``centre_q`` and ``centre_s`` of the nearest.
-
-        Ties go to the lowest number. Without centres the struct is null.
-        """
-        options = [
-            f"""struct(pow(q - {double(q)}, 2) + pow(s - {double(s)}, 2) AS squared_distance, {number} AS cluster,
-                       {double(q)} AS centre_q, {double(s)} AS centre_s)"""
-            for number, (q, s) in enumerate(self.positions)
-        ]
-        none = "CAST(NULL AS struct<squared_distance: double, cluster: int, centre_q: double, centre_s: double>)"
-        return f"least({', '.join(options)}, {none})" if options else none
+    def literal(self) -> str:
+        """SQL for the positions as an array of structs."""
+        pairs = ", ".join(f"({double(q)}, {double(s)})" for q, s in self.positions)
+        return f"CAST(array({pairs}) AS array<struct<q: double, s: double>>)"
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """Add the fields of :meth:`nearest` as columns."""
-        return points.selectExpr("*", f"{self.nearest()} AS nearest").selectExpr("* EXCEPT (nearest)", "nearest.*")
+        """Add the ``cluster``, ``centre_q``, ``centre_s`` and ``squared_distance`` of each point's nearest centre.
+
+        Ties go to the lowest number. Without centres, all four are null.
+        """
+        return _assign(points.selectExpr("*", f"{self.literal()} AS centres"), len(self.positions))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per centre."""
@@ -146,9 +144,8 @@ def match_centres(points: DataFrame, centres: Centres, others: Centres) -> DataF
         "centre_s AS matched_s",
         "sqrt(squared_distance) AS distance",
     )
-    overlaps = points.groupBy(
-        F.expr(f"{centres.nearest()}.cluster AS cluster"), F.expr(f"{others.nearest()}.cluster AS other")
-    ).count()
+    assigned = centres.assign(others.assign(points).selectExpr("q", "s", "cluster AS other"))
+    overlaps = assigned.groupBy("cluster", "other").count()
     return (
         join_lookup(matches, overlaps, ["cluster"], "left", size=len(centres.positions) * len(others.positions))
         .groupBy(*matches.columns)
@@ -191,6 +188,8 @@ def _fit(points: DataFrame, weight: str, clusters: int, starts: int, seed: int)
     settled: list[_Step] = []
     for _ in range(_MAX_STEPS):
         steps = _lloyd_pass(points, weight, moving)
+        hopeless = _HOPELESS * _best(settled + steps).centres.inertia
+        steps = [step for step in steps if step.centres.inertia <= hopeless]
         settled += [step for step in steps if step.is_settled()]
         moving = [Centres.in_order(step.means) for step in steps if not step.is_settled()]
         if not moving:
@@ -198,11 +197,22 @@ def _fit(points: DataFrame, weight: str, clusters: int, starts: int, seed: int)
     return _best(settled or steps)
 
 
+def _assign(rows: DataFrame, count: int) -> DataFrame:
+    """The centres come as data, in the column ``centres``, so Spark compiles one short loop for all passes."""
+    gaps = ", ".join(squared_distance("struct(q, s)", f"get(centres, {number})") for number in range(count or 1))
+    return (
+        rows.selectExpr("*", f"array({gaps}) AS gaps")
+        .selectExpr("*", "array_min(gaps) AS squared_distance")
+        .selectExpr("*", "int(array_position(gaps, squared_distance)) - 1 AS cluster")
+        .selectExpr("* EXCEPT (centres, gaps)", "centres[cluster].q AS centre_q", "centres[cluster].s AS centre_s")
+    )
+
+
 def _lloyd_pass(points: DataFrame, weight: str, candidates: Sequence[Centres]) -> list[_Step]:
-    nearest = ", ".join(centres.nearest() for centres in candidates)
+    listed = ", ".join(centres.literal() for centres in candidates)
+    paired = points.selectExpr("q", "s", f"{weight} AS w", f"posexplode(array({listed})) AS (candidate, centres)")
     rows = (
-        points.selectExpr("q", "s", f"{weight} AS w", f"posexplode(array({nearest})) AS (candidate, nearest)")
-        .select("*", "nearest.*")
+        _assign(paired, len(candidates[0].positions))
         .groupBy("candidate", "cluster")
         .agg(*(F.expr(f"sum(w * ({value}))") for value in ("1", "q - centre_q", "s - centre_s", "squared_distance")))
         .collect()

@@ -13,6 +13,8 @@ from gatelens.runtime import checkpoint
 _BASELINE_ERROR = 0.1
 # The error rate of all services counts as much as this many of a service's own entries.
 _PRIOR_ENTRIES = 20
+# A service's average hour counts as much as this many of its requests in one particular hour.
+_PRIOR_REQUESTS = 2
 
 
 def forecast_last_day(intervals: DataFrame, period: Period) -> DataFrame:
@@ -42,14 +44,13 @@ def abnormal_stretches(intervals: DataFrame, period: Period, unusual: float = 2.
     are ``unusual`` in one direction form a stretch. Its ``score`` is their sum over the root of their number, and it
     is reported from ``abnormal`` on: a short stretch must be extreme, a long one only persistent.
     """
-    series = ["'query', query, expected_query, clumping"]
-    series += [f"'{name}', {name}, expected_{name}, 1D" for name in ERROR_COUNTERS]
+    series = [f"'{name}', {name}, expected_{name}, {name}_clumping" for name in COUNTERS]
     deviance = "2 * abs(coalesce(observed * ln(observed / expected), 0) - observed + expected)"
-    z = f"signum(observed - expected) * sqrt({deviance} / (scatter + {double(_BASELINE_ERROR**2)} * expected))"
+    z = f"signum(observed - expected) * sqrt({deviance} / (clumping + {double(_BASELINE_ERROR**2)} * expected))"
     place = "row_number() OVER (PARTITION BY service, series, direction ORDER BY seconds)"
     return (
         expected_counts(intervals, period, unusual**2 / 2)
-        .selectExpr("*", f"stack({len(series)}, {', '.join(series)}) AS (series, observed, expected, scatter)")
+        .selectExpr("*", f"stack({len(series)}, {', '.join(series)}) AS (series, observed, expected, clumping)")
         .selectExpr("*", f"IF(expected > 0, {z}, 0) AS z", "IF(observed > expected, 'above', 'below') AS direction")
         .where(f"abs(z) >= {double(unusual)}")
         .selectExpr("*", f"seconds - {period.interval}L * {place} AS run")
@@ -67,7 +68,7 @@ def abnormal_stretches(intervals: DataFrame, period: Period, unusual: float = 2.
 
 
 def expected_counts(intervals: DataFrame, period: Period, notable: float) -> DataFrame:
-    """Interval counters with a column ``expected_<counter>`` for each, and the ``clumping`` of the queries.
+    """Interval counters with the columns ``expected_<counter>`` and ``<counter>_clumping`` for each.
 
     Expected queries are the service's usual load at that hour times a factor for the day that all services share,
     such as a quiet weekend. Expected errors are the interval's entries times the service's usual rate. "Usual" leaves
@@ -92,18 +93,15 @@ def expected_counts(intervals: DataFrame, period: Period, notable: float) -> Dat
         .selectExpr("*", *(f"0L AS {name}" for name in ("entries", *COUNTERS)))
     )
     errors = (f"entries * {name}_rate AS expected_{name}" for name in ERROR_COUNTERS)
-    return (
-        observed.join(usual, ["service", "hour"])
-        .unionByName(silent)
-        .selectExpr("service", "seconds", *COUNTERS, f"{expected_query} AS expected_query", *errors, "clumping")
-    )
+    every_interval = observed.join(usual, ["service", "hour"]).unionByName(silent)
+    return every_interval.selectExpr("*", f"{expected_query} AS expected_query", *errors)
 
 
 def _daily_totals(observed: DataFrame) -> DataFrame:
     return observed.groupBy("service", "day").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in ("entries", *COUNTERS)),
+        *(F.expr(f"sum(pow({name}, 2) / entries) AS {name}_squares") for name in COUNTERS),
         F.expr("count(*) AS intervals"),
-        F.expr("sum(pow(query, 2) / entries) AS squares"),
     )
 
 
@@ -122,33 +120,35 @@ def _shared_levels(daily: DataFrame, days: int) -> tuple[str, dict[str, float]]:
 
 
 def _service_traits(daily: DataFrame, shared_rates: dict[str, float]) -> DataFrame:
-    """Each service's queries, its error rates without their worst day, and its ``clumping``.
+    """Each service's ``queries``, and each counter's rate and clumping without the day on which it was highest.
 
-    Queries come in clumps, several to an entry. That multiplies their variance by the clumps' mean square over their
-    mean, which shows in how the queries per entry vary between intervals.
+    Events come in clumps, several to an entry. That multiplies the variance of their count by the mean square per
+    entry over the mean, which shows in how the events per entry vary between intervals.
     """
-    rates = (
-        f"""(sum({name}) - max({name}) + {double(_PRIOR_ENTRIES * shared)})
-            / (sum(entries) - max(struct({name}, entries)).entries + {_PRIOR_ENTRIES}) AS {name}_rate"""
-        for name, shared in shared_rates.items()
-    )
-    mean = "sum(query) / sum(entries)"
-    variance = f"(sum(squares) - sum(query) * {mean}) / sum(intervals)"
-    return daily.groupBy("service").agg(
-        F.expr("sum(query) AS queries"),
-        F.expr(f"greatest(1, {mean} + try_divide({variance}, {mean})) AS clumping"),
-        *map(F.expr, rates),
-    )
+    traits = ["sum(query) AS queries"]
+    for name in COUNTERS:
+        peak = f"max(struct({name}, entries, intervals, {name}_squares))"
+        events, entries, intervals, squares = (
+            f"(sum({column}) - {peak}.{column})" for column in (name, "entries", "intervals", f"{name}_squares")
+        )
+        mean = f"try_divide({events}, {entries})"
+        variance = f"try_divide({squares} - {events} * {mean}, {intervals})"
+        traits.append(f"greatest(1, {mean} + try_divide({variance}, {mean})) AS {name}_clumping")
+        if name in shared_rates:
+            prior = double(_PRIOR_ENTRIES * shared_rates[name])
+            traits.append(f"({events} + {prior}) / ({entries} + {_PRIOR_ENTRIES}) AS {name}_rate")
+    return daily.groupBy("service").agg(*map(F.expr, traits))
 
 
 def _usual_loads(observed: DataFrame, traits: DataFrame, factors: str, days: int) -> DataFrame:
-    """Add the ``load`` per ``hour``: the mean of all days but the two extremes, and of the service's average hour."""
+    """Add the ``load`` per ``hour``: the mean of all days but the two extremes, drawn to the average hour if scant."""
     trimmed = f"sum(load) - max(load) - IF(count(*) = {days}, min(load), 0)"
+    average, prior = f"(queries / {24 * days})", f"{_PRIOR_REQUESTS} * query_clumping"
     return (
         observed.groupBy("service", "hour", "day")
         .agg(F.expr(f"sum(query) / {factors}[day] AS load"))
         .groupBy("service", "hour")
         .agg(F.expr(f"{trimmed} AS trimmed"))
         .join(traits, "service")
-        .selectExpr("*", f"(trimmed + queries / {24 * days}) / {days - 1} AS load")
+        .selectExpr("*", f"{average} * (trimmed + {prior}) / ({days - 2} * {average} + {prior}) AS load")
     )

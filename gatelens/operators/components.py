@@ -17,16 +17,18 @@ SMALL_GRAPH_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(a, b)``, every ``node`` that has one to another node, and the smallest node of its ``component``."""
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
-    while True:
-        links = checkpoint(links.distinct())
-        size = links.count()
-        if size <= SMALL_GRAPH_EDGES:
-            return small_frame(edges.sparkSession, _union_find(links.collect()).items(), links.schema)
-        if _are_stars(links):
-            return links.union(links.selectExpr("component AS node", "component").distinct())
-        links = _small_star(checkpoint(_large_star(links, size)), size)
+    """Every ``node`` of the edges ``(a, b)`` with the smallest node of its ``component``. Loops add lone nodes."""
+    links = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS component").distinct()
+    few = links.take(SMALL_GRAPH_EDGES + 1)
+    if len(few) <= SMALL_GRAPH_EDGES:
+        return small_frame(edges.sparkSession, _union_find(few).items(), links.schema)
+    links = checkpoint(links)
+    stars = links.where("node <> component")
+    while not _are_stars(stars):
+        size = stars.count()
+        stars = checkpoint(_small_star(checkpoint(_large_star(stars, size)), size).distinct())
+    nodes = links.selectExpr("explode(array(node, component)) AS node").selectExpr("node", "node AS component")
+    return checkpoint(stars.union(nodes).groupBy("node").agg(F.expr("min(component) AS component")))
 
 
 def _large_star(links: DataFrame, size: int) -> DataFrame:

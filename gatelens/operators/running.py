@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gatelens.runtime import checkpoint
 
+ONE_SLICE_ROWS = 100_000
+
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -60,8 +62,11 @@ class Ordering:
         return joined.selectExpr(*sliced.columns, *results)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ascending ``order``, without moving them to one task."""
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, size: int | None = None) -> DataFrame:
+    """Number all rows from 0 in ascending ``order``. A known, small bound ``size`` on them saves cutting slices."""
+    if size is not None and size <= ONE_SLICE_ROWS:
+        ordered = rows.coalesce(1).sortWithinPartitions(*order)
+        return ordered.withColumn(name, F.monotonically_increasing_id())
     ordering = Ordering(["everything"], order)
     sliced = ordering.cut(rows.withColumn("everything", F.lit(True)))
     return ordering.sum_before(sliced, **{name: "1"}).drop("everything", "slice")

@@ -42,13 +42,14 @@ def analyse_services(export: DataFrame, warehouse: Warehouse) -> DataFrame:
             partial(_describe_input, export, statistics, warehouse),
             partial(_explore, statistics, warehouse),
         )
-        scored = score_density(expectations.explain_labels(clustered, label_model), gaussian)
+        flagged = clustered.selectExpr(*points.columns, f"cluster = {NOISE} AS dbscan_noise")
+        scored = centres.assign(score_density(expectations.explain_labels(flagged, label_model), gaussian))
         verdicts = mixture.with_log_likelihood(scored, mixtures.get(mixture.DETECTOR_COMPONENTS), "mixed").selectExpr(
             *points.columns,
             "is_outlier AS density_outlier",
-            f"cluster = {NOISE} AS dbscan_noise",
+            "dbscan_noise",
             f"s - {expected_failures(gaussian)} AS residual",
-            f"{centres.nearest()}.cluster AS kmeans_cluster",
+            "cluster AS kmeans_cluster",
             "mixed AS mixture_log_likelihood",
             "prediction AS gp_prediction",
         )

@@ -32,14 +32,14 @@ class ModelBundle:
 
     def score(self, points: DataFrame) -> DataFrame:
         """Each point with its scores, which depend on no other point."""
-        scored = score_density(points, self.gaussian, self.threshold).selectExpr(
+        scored = score_density(self.centres.assign(points), self.gaussian, self.threshold).selectExpr(
             "service",
             "q",
             "s",
             "log_density",
             "is_outlier",
             f"{expected_failures(self.gaussian)} AS expected_s",
-            f"{self.centres.nearest()}.cluster AS cluster",
+            "cluster",
         )
         return with_log_likelihood(scored, self.mixture, "mixture_log_likelihood")
 

@@ -22,11 +22,7 @@ def store_decoded_entries(lines: DataFrame, warehouse: Warehouse, schema: EntryS
     """
     origin = [name for name in lines.columns if name != "line_text"]
     rows = decode_json_lines(lines, schema).selectExpr(
-        *origin,
-        "IF(reason IS NULL, time_usec, NULL) AS time_usec",
-        "IF(reason IS NULL, content, NULL) AS content",
-        "reason",
-        "field",
+        "* EXCEPT (line_text)",
         "IF(reason IS NULL, NULL, line_text) AS line_text",
         "IF(reason IS NULL, 'decoded', 'rejected') AS outcome",
     )

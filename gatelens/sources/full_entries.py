@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 
 from gatelens.functions import json_values
 from gatelens.functions.evaluation import evaluated_once, let
-from gatelens.functions.json_values import is_absent, member
+from gatelens.functions.json_values import is_absent, member, spellings
 from gatelens.sources.entry_schema import STANDARD_SCHEMA, EntrySchema, Field
 
-_SCALAR_READERS = {
-    "string": json_values.read_string,
-    "bool": json_values.read_boolean,
-    "double": json_values.read_double,
-    "timestamp": json_values.read_timestamp,
-    "int32": partial(json_values.read_integer, sql_type="int"),
-    "int64": partial(json_values.read_integer, sql_type="bigint"),
-    "uint32": partial(json_values.read_unsigned, sql_type="bigint", bits=32),
-    "uint64": partial(json_values.read_unsigned, sql_type="decimal(20, 0)", bits=64),
+# For each scalar type of the schema: its Spark type, its default, and the strict reader that vets a value.
+_SCALARS = {
+    "string": ("string", "''", json_values.read_string),
+    "bool": ("boolean", "false", json_values.read_boolean),
+    "double": ("double", "0", json_values.read_double),
+    "timestamp": ("timestamp", "NULL", json_values.read_timestamp),
+    "int32": ("int", "0", partial(json_values.read_integer, sql_type="int")),
+    "int64": ("bigint", "0", partial(json_values.read_integer, sql_type="bigint")),
+    "uint32": ("bigint", "0", partial(json_values.read_unsigned, bits=32)),
+    "uint64": ("decimal(20, 0)", "0", partial(json_values.read_unsigned, bits=64)),
 }
 
 
@@ -29,75 +30,76 @@ def decode_json_lines(lines: DataFrame, schema: EntrySchema = STANDARD_SCHEMA) -
     are ignored. ``reason`` is null for a sound line, else 'blank', 'syntax' or 'type'; ``field`` is then the path of
     a value of the wrong type, or of a message with several alternatives set.
     """
-    given, decoder = lines.columns, _Decoder(schema)
     outer = json_values.both_spellings(time_usec="variant", proto_content="variant")
-    content = member("entry", "proto_content")
-    opened = (
-        lines.selectExpr(*given, f"{json_values.parse_sealed('line_text', outer)} AS parsed")
-        .selectExpr(*given, f"{json_values.unseal('parsed', 'line_text')} AS entry")
+    fault = f"IF(time_usec IS NULL, 'time_usec', 'proto_content' || {_fault(schema, 'Content', 'content')})"
+    reason = f"""CASE WHEN entry IS NULL THEN {json_values.rejection_reason("line_text")}
+                      WHEN field IS NOT NULL THEN 'type' END"""
+    return (
+        lines.selectExpr("*", f"{json_values.parse_sealed('line_text', outer)} AS parsed")
+        .selectExpr("*", f"{json_values.unseal('parsed', 'line_text')} AS entry")
         .selectExpr(
             "*",
             f"{json_values.read_integer(member('entry', 'time_usec'), 'bigint')} AS time_usec",
-            f"{_as_object(content)} AS members",
+            f"{member('entry', 'proto_content')} AS content",
+        )
+        .selectExpr("*", f"{fault} AS field")
+        .selectExpr("*", f"{evaluated_once(reason)} AS reason")
+        .selectExpr(
+            *lines.columns,
+            "IF(reason IS NULL, time_usec, NULL) AS time_usec",
+            f"IF(reason IS NULL, {_decoded(schema, 'Content', 'content')}, NULL) AS content",
+            "reason",
+            "field",
         )
     )
-    fault = f"""CASE WHEN time_usec IS NULL THEN 'time_usec'
-                     WHEN members IS NULL AND NOT {is_absent(content)} THEN 'proto_content'
-                     ELSE {decoder.message_fault("Content", "members", "proto_content")} END"""
-    reason = f"""CASE WHEN entry IS NULL THEN {json_values.rejection_reason("line_text")}
-                      WHEN field IS NOT NULL THEN 'type' END"""
-    checked = opened.selectExpr("*", f"{fault} AS field").selectExpr("*", f"{evaluated_once(reason)} AS reason")
-    decoded = f"{decoder.message('Content', 'members')} AS content"
-    return checked.selectExpr(*given, "time_usec", decoded, "reason", "field")
-
-
-class _Decoder:
-    """For a part of the schema, the SQL that decodes it and the SQL that finds its first fault."""
-
-    def __init__(self, schema: EntrySchema) -> None:
-        self._schema = schema
-
-    def message(self, name: str, members: str) -> str:
-        """A struct of a message's fields, from the map of its ``members``."""
-        fields = self._schema.fields(name)
-        values = (f"'{field.name}', {self._field(field, member(members, field.name))}" for field in fields)
-        return f"named_struct({', '.join(values)})"
-
-    def message_fault(self, name: str, members: str, path: str) -> str:
-        """The path of the first fault in a message, or null."""
-        fields = self._schema.fields(name)
-        faults = [self._field_fault(field, member(members, field.name), f"{path}.{field.name}") for field in fields]
-        chosen = [f"int(NOT {is_absent(member(members, field.name))})" for field in fields if field.alternative]
-        if chosen:
-            faults.append(f"IF({' + '.join(chosen)} > 1, '{path}', NULL)")
-        return f"coalesce({', '.join(faults)})"
-
-    def _field(self, field: Field, value: str) -> str:
-        if field.repeated:
-            return f"transform(coalesce({_as_list(value)}, array()), item -> {self._value(field.kind, 'item')})"
-        if field.alternative or field.kind in self._schema.messages:
-            return f"IF({is_absent(value)}, NULL, {self._value(field.kind, value)})"
-        return self._value(field.kind, value)
-
-    def _value(self, kind: str, value: str) -> str:
-        if kind in self._schema.messages:
-            return let("nested", _as_object(value), self.message(kind, "nested"))
-        if kind in self._schema.enums:
-            return json_values.read_enum(value, self._schema.enums[kind])
-        return _SCALAR_READERS[kind](value)
-
-    def _field_fault(self, field: Field, value: str, path: str) -> str:
-        if not field.repeated:
-            return f"IF({is_absent(value)}, NULL, {self._value_fault(field.kind, value, path)})"
-        of_item = f"IF({is_absent('item')}, '{path}', {self._value_fault(field.kind, 'item', path)})"
-        return f"""CASE WHEN {is_absent(value)} THEN NULL WHEN {_as_list(value)} IS NULL THEN '{path}'
-                        ELSE array_min(transform({_as_list(value)}, item -> {of_item})) END"""
-
-    def _value_fault(self, kind: str, value: str, path: str) -> str:
-        if kind in self._schema.messages:
-            inside = f"IF(nested IS NULL, '{path}', {self.message_fault(kind, 'nested', path)})"
-            return let("nested", _as_object(value), inside)
-        return f"IF({self._value(kind, value)} IS NULL, '{path}', NULL)"
+
+
+def _decoded(schema: EntrySchema, kind: str, value: str) -> str:
+    """A value that has no fault, in its Spark type."""
+    if kind in schema.messages:
+        fields = (f"'{field.name}', {_decoded_field(schema, field)}" for field in schema.fields(kind))
+        return let("members", _as_object(value), f"named_struct({', '.join(fields)})")
+    if kind in schema.enums:
+        return json_values.read_enum(value, schema.enums[kind])
+    sql_type, default, _ = _SCALARS[kind]
+    return f"coalesce(try_cast({value} AS {sql_type}), {default})"
+
+
+def _decoded_field(schema: EntrySchema, field: Field) -> str:
+    value = member("members", field.name)
+    if field.repeated:
+        return f"transform(coalesce({_as_list(value)}, array()), item -> {_decoded(schema, field.kind, 'item')})"
+    if field.alternative or field.kind in schema.messages:
+        return f"IF({is_absent(value)}, NULL, {_decoded(schema, field.kind, value)})"
+    return _decoded(schema, field.kind, value)
+
+
+def _fault(schema: EntrySchema, kind: str, value: str, repeated: bool = False) -> str:
+    """Null for an absent or sound value; else the path from it to a fault, which is '' if it is at fault itself."""
+    if repeated:
+        of_item = f"IF({is_absent('item')}, '', {_fault(schema, kind, 'item')})"
+        found = f"array_min(coalesce(transform({_as_list(value)}, item -> {of_item}), array('')))"
+    elif kind in schema.messages:
+        found = let("members", _as_object(value), _message_fault(schema, schema.fields(kind)))
+    else:
+        reader = partial(json_values.read_enum, names={}) if kind in schema.enums else _SCALARS[kind][2]
+        found = f"IF({reader(value)} IS NULL, '', NULL)"
+    return f"IF({is_absent(value)}, NULL, {found})"
+
+
+def _message_fault(schema: EntrySchema, fields: list[Field]) -> str:
+    """Goes through the members that are there, with one check for all fields of a type."""
+    keys_by_type: dict[tuple[str, bool], list[str]] = {}
+    for field in fields:
+        keys_by_type.setdefault((field.kind, field.repeated), []).extend(map(repr, spellings(field.name)))
+    checks = " ".join(
+        f"WHEN written.key IN ({', '.join(keys)}) THEN {_fault(schema, kind, 'written.value', repeated)}"
+        for (kind, repeated), keys in keys_by_type.items()
+    )
+    paths = ", ".join(f"'{key}', '.{field.name}'" for field in fields for key in spellings(field.name))
+    chosen = [f"int(NOT {is_absent(member('members', field.name))})" for field in fields if field.alternative]
+    in_members = f"array_min(transform(map_entries(members), written -> map({paths})[written.key] || CASE {checks} END))"
+    return f"IF(members IS NULL OR {' + '.join(chosen) or 0} > 1, '', {in_members})"
 
 
 def _as_object(value: str) -> str:

@@ -31,6 +31,12 @@ REQUEST_LOG_SCHEMA = f"""
     quota_errors array<struct<code: string, subject: string, description: string>>,
     operations array<{_OPERATION}>"""
 
+# The part of the decoded log that counters need.
+COUNTED_LOG_SCHEMA = """
+    entry_id bigint, received_at timestamp, time_usec bigint, service_name string, status struct<code: int>,
+    check_errors array<struct<code: string>>, quota_errors array<struct<code: string>>,
+    operations array<struct<consumer_project_id: string>>"""
+
 _LINES_SCHEMA = "line_id bigint, file_name string, line_text string"
 
 # The service exports are not listed: their column names vary and are checked when they are loaded.
@@ -60,6 +66,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_request_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read decoded entries from any Parquet location."""
-    return spark.read.schema(REQUEST_LOG_SCHEMA).parquet(path)
+def read_request_log(spark: SparkSession, path: str, schema: str = REQUEST_LOG_SCHEMA) -> DataFrame:
+    """Read decoded entries from any Parquet location, with all their fields or those of a narrower schema."""
+    return spark.read.schema(schema).parquet(path)

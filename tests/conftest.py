@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gatelens.operators import components, lookups
+from gatelens.operators import components, lookups, running
 from gatelens.session import build_session
 from gatelens.sources.warehouse import Warehouse
 from tests.odd_tables import odd_rows, write_tables
@@ -58,6 +58,7 @@ def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Take the ways that large data takes: nothing is small enough to broadcast, label locally or coalesce."""
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(components, "SMALL_GRAPH_EDGES", 0)
+    monkeypatch.setattr(running, "ONE_SLICE_ROWS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

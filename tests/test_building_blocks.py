@@ -73,7 +73,7 @@ def test_components_of_chains_stars_and_cycles(spark, request, large):
         request.getfixturevalue("as_if_large")
     chain, star, cycle = Random(2).sample(range(60), 60), range(100, 140), [200, 201, 202]
     edges = [*zip(chain, chain[1:]), *((139, node) for node in star), *combinations(cycle, 2), (201, 200), (300, 300)]
-    expected = [(node, min(nodes)) for nodes in (chain, star, cycle) for node in nodes]
+    expected = [(node, min(nodes)) for nodes in (chain, star, cycle, [300]) for node in nodes]
     assert_same_rows(connected_components(small_frame(spark, edges, "a int, b int")), expected)
 
 
