@@ -1,13 +1,13 @@
 """Keeping Spark from evaluating a costly expression several times per row."""
 
 
-def evaluated_once(value: str) -> str:
-    """A select item that later filters read as a plain column.
+def evaluated_once(**columns: str) -> str:
+    """A select item for named expressions that later filters read as plain columns.
 
     Spark pushes a filter down by copying into it everything that the filtered column was computed from, such as
-    the parsing of a line, once per mention. It cannot push a filter through ``explode``.
+    the parsing of a line, once per mention. It cannot push a filter through a generator such as ``inline``.
     """
-    return f"explode(array({value}))"
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gatelens.functions.numbers import double
 
 _FEW_CELLS = 32
+_LEAST_REFINEMENT = 5
 _FINEST_GRID = 2.0**44
 _STABLE_DIGITS = 10
 
@@ -41,19 +42,22 @@ def summarise(
 ) -> Cells:
     """Reduce all points to at most ``max_cells`` cells.
 
-    The grid spans the points' range. Where they huddle in a few cells of it, it is refined as far as the bound
-    allows, so that the distance between clumps doesn't hide what is inside them.
+    The grid spans the points' range. Where they huddle in a small part of it, it is refined as far as the bound
+    allows, so that far outliers don't hide what is inside the crowd.
     """
     ranges = points.selectExpr(*(f"array(min({axis}), max({axis}) - min({axis}))" for axis in axes)).first()
     origins = {axis: low or 0.0 for axis, (low, _) in zip(axes, ranges, strict=True)}
     # The margin keeps the largest value inside the last cell.
     extent = 1.001 * max(span or 0.0 for _, span in ranges) or 1.0
-    divisions = _root(max_cells, len(axes))
+    divisions, before = _root(max_cells, len(axes)), 0
     while True:
         cells = _gather(points, origins, extent / divisions, averages, weight)
-        if len(cells.weights) >= _FEW_CELLS or cells.widest == 0 or divisions > _FINEST_GRID:
+        occupied = len(cells.weights)
+        room = _root(max_cells // max(occupied, 1), len(axes))
+        is_resolved = cells.widest == 0 or _FEW_CELLS <= occupied < 2 * before
+        if is_resolved or room < _LEAST_REFINEMENT or divisions > _FINEST_GRID:
             return cells
-        divisions *= max(2, _root(max_cells // len(cells.weights), len(axes)))
+        divisions, before = divisions * room, occupied
 
 
 def squared_distances(places: np.ndarray, others: np.ndarray) -> np.ndarray:

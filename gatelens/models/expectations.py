@@ -55,10 +55,13 @@ def explain_labels(points: DataFrame, model: GaussianProcess | None, threshold:
 
 def fit_failure_models(points: DataFrame) -> dict[str, GaussianProcess]:
     """Learn ``s`` from ``q`` on each nonempty training set, accurately at every point and along the traffic axis."""
-    everywhere = summarise(points, ["q"], max_cells=_FAILURE_SEARCH.max_cells // 4).positions
-    asked_at = np.vstack([everywhere, np.linspace(*TRAFFIC_AXIS)[:, None]])
+    cells = summarise(points, ["q"], max_cells=_FAILURE_SEARCH.max_cells)
+    # A kernel that is right at a cell's mean and on either side of it is right at all points of the cell.
+    around_points = [cells.positions + side * cells.widest for side in (-1, 0, 1)]
+    asked_at = np.vstack([*around_points, np.linspace(*TRAFFIC_AXIS)[:, None]])
+    search = _FAILURE_SEARCH.resolved_by(cells)
     fits = (
-        partial(fit_gaussian_process, points.where(TRAINING_SETS[name]), ["q"], "s", _FAILURE_SEARCH, asked_at)
+        partial(fit_gaussian_process, points.where(TRAINING_SETS[name]), ["q"], "s", search, asked_at)
         for name in FAILURE_SETS
     )
     models = zip(FAILURE_SETS, run_together(points.sparkSession, *fits), strict=True)

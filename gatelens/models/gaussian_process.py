@@ -8,7 +8,8 @@ rows: tasks multiply out the features of their rows, and Spark adds up the produ
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,11 @@ class KernelSearch:
     tolerance: float
     max_inducing: int
 
+    def resolved_by(self, cells: Cells) -> Self:
+        """The search without the length scales that are too short for these cells."""
+        shortest, longest = self.length_scales
+        return replace(self, length_scales=(max(shortest, self.cells_per_length * cells.widest), longest))
+
 
 @dataclass(frozen=True)
 class Basis:
@@ -116,7 +122,7 @@ def predict(rows: DataFrame, model: GaussianProcess) -> DataFrame:
         parts = [model.posterior(places) for places in _chunks(np.column_stack(inputs))]
         return pd.DataFrame(np.concatenate(parts), columns=["prediction", "std"])
 
-    places = spread_by(rows.select(*model.inputs).distinct(), *model.inputs)
+    places = spread_by(rows.select(*model.inputs).distinct())
     values = checkpoint(places.withColumn("posterior", posterior(*model.inputs)))
     return join_lookup(rows, values, model.inputs).selectExpr(
         *rows.columns,
@@ -135,13 +141,15 @@ def _feature_sums(standardised: DataFrame, inputs: Sequence[str], basis: Basis)
         sums = np.zeros((size + 1, size))
         for batch in batches:
             for chunk in _chunks(batch.to_numpy(float)):
-                places, counts, totals = chunk[:, :-2], chunk[:, -2], chunk[:, -1]
+                places, counts, totals = chunk[:, :-2], chunk[:, [-2]], chunk[:, -1]
                 features = basis.features(places)
-                sums += np.vstack([features.T * counts, totals]) @ features
+                sums[-1] += totals @ features
+                features *= np.sqrt(counts)
+                sums[:-1] += features.T @ features
         yield pd.DataFrame({"line": range(size + 1), "sums": list(sums)})
 
     lines = (
-        spread_by(standardised.groupBy(*inputs).agg(F.count("y"), F.sum("y")), *inputs)
+        spread_by(standardised.groupBy(*inputs).agg(F.count("y"), F.sum("y")))
         .mapInPandas(multiply, "line int, sums array<double>")
         .groupBy("line")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
@@ -152,8 +160,7 @@ def _feature_sums(standardised: DataFrame, inputs: Sequence[str], basis: Basis)
 
 def _choose_kernel(spark: SparkSession, cells: Cells, search: KernelSearch, places: np.ndarray) -> tuple[Basis, float]:
     """Try the length scales side by side in tasks. ``places`` are the cells' positions, then any others to cover."""
-    ladder = _ladder(search.length_scales, _LENGTHS_PER_DECADE)
-    lengths = ladder[ladder >= min(search.cells_per_length * cells.widest, ladder[-1])]
+    lengths = _ladder(search.resolved_by(cells).length_scales, _LENGTHS_PER_DECADE)
     amplitudes = _ladder(search.amplitudes, _AMPLITUDES_PER_DECADE)
 
     def attempt(length_scale: float) -> tuple:
@@ -204,8 +211,10 @@ def _kernel(places: np.ndarray, others: np.ndarray, length_scale: float) -> np.n
 
 
 def _ladder(bounds: tuple[float, float], per_decade: int) -> np.ndarray:
+    """Steps of one ratio from the upper bound down, so that the same steps are tried whatever the lower bound."""
     low, high = bounds
-    return np.geomspace(low, high, round(per_decade * math.log10(high / low)) + 1)
+    steps = np.arange(math.floor(per_decade * math.log10(max(high / low, 1)) + 1e-9) + 1)
+    return (high / 10 ** (steps / per_decade)).clip(low, high)
 
 
 def _chunks(rows: np.ndarray) -> list[np.ndarray]:

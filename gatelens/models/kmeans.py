@@ -18,7 +18,7 @@ from gatelens.functions.geometry import squared_distance
 from gatelens.functions.numbers import double
 from gatelens.models.cells import Cells, squared_distances, summarise
 from gatelens.operators.lookups import join_lookup
-from gatelens.runtime import cached, small_frame
+from gatelens.runtime import cached, checkpoint, small_frame
 
 # A start that has come to rest on the summary won't make up this factor of inertia on the points.
 _HOPELESS = 1.02
@@ -40,9 +40,9 @@ class Centres:
         return cls(tuple(sorted((float(q), float(s)) for q, s in positions)))
 
     def literal(self) -> str:
-        """SQL for the positions as an array of structs."""
-        pairs = ", ".join(f"({double(q)}, {double(s)})" for q, s in self.positions)
-        return f"CAST(array({pairs}) AS array<struct<q: double, s: double>>)"
+        """SQL for a struct with a point ``centre_<number>`` for each centre; one of nulls if there are none."""
+        places = [tuple(map(double, position)) for position in self.positions] or [("double(NULL)",) * 2]
+        return f"struct({', '.join(f'({q} AS q, {s} AS s) AS centre_{i}' for i, (q, s) in enumerate(places))})"
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the ``cluster``, ``centre_q``, ``centre_s`` and ``squared_distance`` of each point's nearest centre.
@@ -145,7 +145,7 @@ def match_centres(points: DataFrame, centres: Centres, others: Centres) -> DataF
         "sqrt(squared_distance) AS distance",
     )
     assigned = centres.assign(others.assign(points).selectExpr("q", "s", "cluster AS other"))
-    overlaps = assigned.groupBy("cluster", "other").count()
+    overlaps = checkpoint(assigned.groupBy("cluster", "other").count())
     return (
         join_lookup(matches, overlaps, ["cluster"], "left", size=len(centres.positions) * len(others.positions))
         .groupBy(*matches.columns)
@@ -199,12 +199,14 @@ def _fit(points: DataFrame, weight: str, clusters: int, starts: int, seed: int)
 
 def _assign(rows: DataFrame, count: int) -> DataFrame:
     """The centres come as data, in the column ``centres``, so Spark compiles one short loop for all passes."""
-    gaps = ", ".join(squared_distance("struct(q, s)", f"get(centres, {number})") for number in range(count or 1))
+    centres = [f"centres.centre_{number}" for number in range(count or 1)]
+    gaps = ", ".join(squared_distance("struct(q, s)", centre) for centre in centres)
+    chosen = (f"array({', '.join(f'{c}.{axis}' for c in centres)})[cluster] AS centre_{axis}" for axis in "qs")
     return (
         rows.selectExpr("*", f"array({gaps}) AS gaps")
         .selectExpr("*", "array_min(gaps) AS squared_distance")
         .selectExpr("*", "int(array_position(gaps, squared_distance)) - 1 AS cluster")
-        .selectExpr("* EXCEPT (centres, gaps)", "centres[cluster].q AS centre_q", "centres[cluster].s AS centre_s")
+        .selectExpr("* EXCEPT (centres, gaps)", *chosen)
     )
 
 

@@ -25,5 +25,6 @@ def local_outlier_factors(points: DataFrame, neighbours: int = 20, tile_size: in
         .groupBy("id")
         .agg(F.expr("avg(density) AS density_around"))
     )
-    factors = tiling.locations().join(densities, "id").join(around, "id")
-    return tiling.to_points(points, factors.selectExpr("*", "density_around / density AS outlier_factor"), "outlier_factor")
+    joined = tiling.locations().join(densities, "id").join(around, "id")
+    factors = joined.selectExpr("q", "s", "density_around / density AS outlier_factor")
+    return tiling.to_points(points, factors, "outlier_factor")

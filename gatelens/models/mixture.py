@@ -47,18 +47,18 @@ def fit_mixtures(
 ) -> dict[int, Mixture]:
     """Fit a mixture for each number of components that doesn't exceed the number of different points.
 
-    All mixtures advance in the same pass over the points. One is final once a further step has been seen to gain
-    less than ``tolerance`` in mean log likelihood.
+    All mixtures advance in the same pass over the points. One is final once it has been fitted to all points and
+    a further step has been seen to gain less than ``tolerance`` in mean log likelihood.
     """
     cells = summarise(points, averages=_TERMS)
     moving = {k: _best_start(cells, k, starts, tolerance, seed) for k in sizes if k <= len(cells.weights)}
     fitted: dict[int, Mixture] = {}
-    for _ in range(_MAX_STEPS):
+    for step in range(_MAX_STEPS):
         if not moving:
             break
         for k, (likelihood, following) in _em_pass(points, moving).items():
             current = replace(moving.pop(k), mean_log_likelihood=likelihood)
-            if k not in fitted or likelihood - fitted[k].mean_log_likelihood >= tolerance:
+            if step < 2 or likelihood - fitted[k].mean_log_likelihood >= tolerance:
                 fitted[k], moving[k] = current, following
     return dict(sorted(fitted.items()))
 

@@ -78,7 +78,10 @@ def summary(statistics: DataFrame, features: Sequence[str] = CANDIDATE_FEATURES)
     positions = {name: f"({share} * (total - 1))" for name, share in QUARTILES.items()}
     ranks = {f"{name}_{side}": f"{side}({at}) + 1" for name, at in positions.items() for side in ("floor", "ceil")}
     neighbours = values_at_ranks(cells.where("value IS NOT NULL").selectExpr("*", "1 AS weight"), ["feature"], ranks)
-    quartiles = (f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} % 1) AS {name}" for name, at in positions.items())
+    quartiles = (
+        f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} - floor({at})) AS {name}"
+        for name, at in positions.items()
+    )
     return join_lookup(moments, neighbours, ["feature"], "left", size=len(features)).selectExpr(
         "feature", "value_count", "mean", "std", "min_value", *quartiles, "max_value"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatelens.operators.components import connected_components
 from gatelens.operators.counters import service_intervals, with_interval
 from gatelens.operators.lookups import join_lookup
-from gatelens.operators.overlaps import overlapping_sets
+from gatelens.operators.overlaps import SetLinks
 from gatelens.runtime import checkpoint
 
 
@@ -44,8 +44,8 @@ def co_failing_groups(entries: DataFrame, interval: int) -> DataFrame:
 
     Two services are linked if they share at least two failing intervals, and these are at least a third of
     those failing for either. Services with the very same failing intervals form one *pattern*, and only
-    patterns are compared: an outage that hits a million services alike is one row, its links are counted by
-    multiplication, and no pair of its services is ever formed.
+    patterns are compared: an outage that hits a million services alike is one row, and its links are counted
+    by multiplication.
     """
     services = checkpoint(
         failing_intervals(entries, interval)
@@ -58,16 +58,13 @@ def co_failing_groups(entries: DataFrame, interval: int) -> DataFrame:
         services.groupBy("pattern", "items").agg(F.expr("min(service) AS id"), F.expr("count(*) AS weight"))
     )
     size = patterns.count()
-    edges = checkpoint(overlapping_sets(patterns))
-    partners = (
-        edges.selectExpr("stack(2, a, b_weight, b, a_weight) AS (id, partners)")
-        .groupBy("id")
-        .agg(F.expr("sum(partners) AS partners"))
-    )
+    found = checkpoint(SetLinks(min_shared=2, union_factor=3).find(patterns))
+    partners = found.groupBy("id").agg(F.expr("sum(partners) AS partners"))
+    components = connected_components(found.selectExpr("id AS a", "via AS b")).toDF("id", "component")
     linked = (
         patterns.drop("items")
         .join(partners, "id", "left")
-        .join(connected_components(edges).withColumnRenamed("node", "id"), "id", "left")
+        .join(components, "id", "left")
         .selectExpr("*", "coalesce(component, id) AS group_name", "weight - 1 + coalesce(partners, 0) AS links")
         .where("links > 0")
     )

@@ -134,7 +134,7 @@ def _distributions(request_log: DataFrame) -> DataFrame:
         metric_values(request_log)
         .selectExpr(*VALUE_POSITION, *_METRIC, "value.distribution_value AS distribution")
         .where("distribution IS NOT NULL")
-        .selectExpr("*", f"{evaluated_once(distribution_fault('distribution'))} AS reason")
+        .selectExpr("*", evaluated_once(reason=distribution_fault("distribution")))
     )
 
 

@@ -1,57 +1,122 @@
-"""An exact similarity join of sets by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
+"""Which sets overlap strongly: exact link counts and connectivity, without listing the linked pairs.
 
-With all sets sorted rarest item first, two sets that must share ``m`` items share one before the last ``m - 1``
-of either. Only those prefixes are joined, so the most common items, which would pair everything with
-everything, are left out of the join without losing a pair.
+Sets meet by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With all sets sorted rarest item first, two
+that must share ``m`` items share one before the last ``m - 1`` of either, so only those items are meeting places and
+the most common ones bring nobody together. Long sets would meet at hundreds of items and get a single place of
+their own instead (Deng, Tao and Li, 2018). The sets at one place are split into blocks, and a task compares two
+blocks at a time and reports one row per set.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.functions.evaluation import evaluated_once
 from gatelens.operators.lookups import join_lookup
 from gatelens.runtime import checkpoint, spread_by
 
-_MEETING = ["item", "a_block", "b_block"]
-
-
-def overlapping_sets(sets: DataFrame, min_shared: int = 2, union_factor: int = 3, block: int = 1000) -> DataFrame:
-    """The pairs of sets that share ``min_shared`` items or more, and at least 1/``union_factor`` of their union.
-
-    ``sets`` has a unique ``id``, a ``weight`` and an array of distinct ``items``. Each pair comes once, as
-    ``a``, ``a_weight``, ``b`` and ``b_weight``. The sets that hold a frequent item are split into blocks of about
-    ``block``, and every pair of blocks is a join key of its own, so that no task gets a whole frequent item.
-    """
-    holders = sets.selectExpr("id", "weight", "explode(items) AS item")
-    frequencies = checkpoint(holders.groupBy("item").agg(F.expr("count(*) AS frequency")))
-    needed = f"greatest({min_shared}, int(ceil(size(ranked) / {union_factor})))"
-    prefixes = (
-        join_lookup(holders, frequencies, ["item"])
-        .groupBy("id", "weight")
-        .agg(F.expr("sort_array(collect_list(struct(frequency, item))) AS ranked"))
-        .selectExpr("*", f"inline(slice(ranked, 1, greatest(0, size(ranked) - {needed} + 1)))")
-        .selectExpr("id", "weight", "ranked.item AS items", "item", f"ceil(frequency / {block}) AS blocks")
-    )
-
-    def side(name: str, other: str) -> DataFrame:
-        copies = prefixes.selectExpr(
-            "item",
-            f"id AS {name}",
-            f"weight AS {name}_weight",
-            f"items AS {name}_items",
-            f"pmod(xxhash64(id), blocks) AS {name}_block",
-            f"explode(sequence(0, blocks - 1)) AS {other}_block",
+_PLACE = ["is_long", "item"]
+_MEETING = [*_PLACE, "low_block", "high_block"]
+
+
+@dataclass(frozen=True)
+class SetLinks:
+    """Two sets are linked if they share ``min_shared`` items, and at least ``1 / union_factor`` of their union."""
+
+    min_shared: int = 2
+    union_factor: int = 3
+    long_size: int = 32
+    block_size: int = 1000
+
+    def find(self, sets: DataFrame) -> DataFrame:
+        """For sets with a unique ``id``, a ``weight`` and distinct integer ``items``: ``id``, ``partners``, ``via``.
+
+        A linked set has one or more rows. Their ``partners`` add up to the weight of the sets it is linked to, and the
+        edges from ``id`` to ``via`` connect exactly the sets that chains of links connect.
+        """
+        visits = checkpoint(self._visits(sets))
+        crowds = visits.groupBy(*_PLACE).count().where("count > 1")
+        places = checkpoint(crowds.selectExpr(*_PLACE, f"ceil(count / {self.block_size}) AS blocks"))
+        copies = (
+            join_lookup(visits, places, _PLACE)
+            .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+            .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
+        )
+        id_type = dict(sets.dtypes)["id"]
+        meetings = spread_by(copies, *_MEETING).groupBy(*_MEETING)
+        return meetings.applyInPandas(lambda met: self._compare(met), f"id {id_type}, partners bigint, via {id_type}")
+
+    def _visits(self, sets: DataFrame) -> DataFrame:
+        """One row per set and meeting place, with the set's ``items`` rarest first and how many come ``earlier``."""
+        holders = sets.where(f"size(items) <= {self.union_factor * self.long_size}").selectExpr(
+            "id", "weight", "explode(items) AS item"
+        )
+        frequencies = checkpoint(holders.groupBy("item").count())
+        needed = f"greatest({self.min_shared}, int(ceil(size(items) / {self.union_factor})))"
+        at_items = (
+            join_lookup(holders, frequencies, ["item"])
+            .groupBy("id", "weight")
+            .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
+            .selectExpr("*", "false AS is_long", "posexplode(items) AS (earlier, item)")
+            .where(f"earlier <= size(items) - {needed}")
         )
-        return spread_by(copies, *_MEETING)
-
-    sizes = "size(a_items), size(b_items)"
-    enough = f"greatest({min_shared}, (size(a_items) + size(b_items)) / {union_factor + 1})"
-    return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), _MEETING)
-        .where(f"a < b AND greatest({sizes}) <= {union_factor} * least({sizes})")
-        .selectExpr("*", f"{evaluated_once('array_intersect(a_items, b_items)')} AS shared")
-        # A pair meets once for every item that its prefixes share, and is kept where it meets first.
-        .where(f"item = shared[0] AND size(shared) >= {enough}")
-        .select("a", "a_weight", "b", "b_weight")
-    )
+        long_sets = sets.where(f"size(items) > {self.long_size}").select("id", "weight", "items")
+        return at_items.unionByName(long_sets.selectExpr("*", "true AS is_long", "0 AS earlier", "0 AS item"))
+
+    def _compare(self, met: pd.DataFrame) -> pd.DataFrame:
+        left, right = met[met["block"] == met["low_block"]], met[met["block"] == met["high_block"]]
+        if left.empty or right.empty:
+            return pd.DataFrame()
+        linked = self._links(left, right)
+        if len(left) == len(met):
+            linked = np.triu(linked, 1)
+        found = pd.DataFrame(
+            {
+                "id": np.concatenate([left["id"], right["id"]]),
+                "partners": np.concatenate([linked @ right["weight"].to_numpy(), left["weight"].to_numpy() @ linked]),
+                "via": left["id"].to_numpy()[_first_connected_rows(linked)],
+            }
+        )
+        return found[np.concatenate([linked.any(axis=1), linked.any(axis=0)])]
+
+    def _links(self, left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+        """The links between two blocks that are counted here: those of sets that have not met at an earlier place."""
+        common = np.intersect1d(*(np.concatenate(side["items"].to_list()) for side in (left, right)))
+        (left_all, left_earlier), (right_all, right_earlier) = _holdings(left, common), _holdings(right, common)
+        shared = left_all @ right_all.T
+        left_size, right_size = left["items"].map(len).to_numpy()[:, None], right["items"].map(len).to_numpy()
+        return (
+            (shared >= self.min_shared)
+            & (self.union_factor * shared >= left_size + right_size - shared)
+            & (left_earlier @ right_earlier.T == 0)
+            & ((np.minimum(left_size, right_size) > self.long_size) == left["is_long"].iloc[0])
+        )
+
+
+def _holdings(sets: pd.DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices of sets by items: 1 where a set holds the item, and 1 where the item is among its earlier ones."""
+    sizes = sets["items"].map(len).to_numpy()
+    items, rows = np.concatenate(sets["items"].to_list()), np.repeat(np.arange(len(sets)), sizes)
+    is_earlier = np.arange(len(items)) < (sizes.cumsum() - sizes + sets["earlier"].to_numpy())[rows]
+    known = np.isin(items, vocabulary)
+    cells = rows[known], np.searchsorted(vocabulary, items[known])
+    held, held_earlier = np.zeros((2, len(sets), len(vocabulary)), np.float32)
+    held[cells], held_earlier[cells] = 1, is_earlier[known]
+    return held, held_earlier
+
+
+def _first_connected_rows(linked: np.ndarray) -> np.ndarray:
+    """For each row and then each column of a link matrix, the first row that links connect it to."""
+    of_rows, of_columns = (np.zeros(size, int) for size in linked.shape)
+    waiting = linked.any(axis=1)
+    while waiting.any():
+        first = waiting.argmax()
+        frontier = np.arange(len(waiting)) == first
+        while frontier.any():
+            waiting &= ~frontier
+            columns = linked[frontier].any(axis=0)
+            of_rows[frontier] = of_columns[columns] = first
+            frontier = waiting & linked[:, columns].any(axis=1)
+    return np.concatenate([of_rows, of_columns])

@@ -44,16 +44,14 @@ def with_log_features(rows: DataFrame, queries: str, failures: str) -> DataFrame
     def valid(count: str) -> str:
         return f"{count} >= 0 AND {is_finite(count)}"
 
-    return rows.selectExpr(
-        "*",
-        f"CASE WHEN {valid(queries)} THEN coalesce(log10({queries}), -{INFINITY}) END AS q",
-        f"CASE WHEN {valid(failures)} THEN log10({failures} + 1) END AS s",
-    )
+    q = f"CASE WHEN {valid(queries)} THEN coalesce(log10({queries}), -{INFINITY}) END"
+    s = f"CASE WHEN {valid(failures)} THEN log10({failures} + 1) END"
+    return rows.selectExpr("*", evaluated_once(q=q, s=s))
 
 
 def labelled_services(statistics: DataFrame, rule: AnomalyRule = MANUAL_RULE) -> DataFrame:
     """Add ``q``, ``s``, the rule's ``label`` and ``usable``, which says that both features are finite."""
-    usable = evaluated_once(f"coalesce({is_finite('q + s')}, false)")
+    usable = f"coalesce({is_finite('q + s')}, false)"
     features = with_log_features(statistics, "query_sum", "status_sum")
     return features.selectExpr("*", f"{rule.label()} AS label", f"{usable} AS usable")
 

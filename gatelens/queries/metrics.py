@@ -19,8 +19,8 @@ listed_values AS (
            [name FOR name IN [IF(bool_value IS NULL, NULL, 'BOOL'), IF(int64_value IS NULL, NULL, 'INT64'),
                               IF(double_value IS NULL, NULL, 'DOUBLE'), IF(money_value IS NULL, NULL, 'MONEY'),
                               IF(distribution_value IS NULL, NULL, 'DISTRIBUTION')] IF name IS NOT NULL] AS types,
-           (coalesce(money_value.units, 0)::DECIMAL(29, 9) + coalesce(money_value.nanos, 0) * 0.000000001)::DECIMAL(28, 9)
-               AS amount
+           (coalesce(money_value.units, 0)::DECIMAL(29, 9)
+            + coalesce(money_value.nanos, 0) * 0.000000001)::DECIMAL(28, 9) AS amount
     FROM (SELECT entry_id, op_index, set_index, service, consumer, coalesce(metric_name, '') AS metric_name,
                  unnest(metric_values, max_depth := 2), (generate_subscripts(metric_values, 1) - 1)::INT AS value_index
           FROM value_sets)),

@@ -13,7 +13,8 @@ from gatelens.sources.warehouse import Warehouse
 WEEK_SERIES = f"""{ENTRIES}, {intervals_of(300)},
 in_week AS (SELECT * FROM service_intervals WHERE seconds >= 1709510400 AND seconds < 1709510400 + 604800),
 series AS (
-    SELECT service, seconds, coalesce(COLUMNS(['entries', 'query', 'check_error', 'quota_error', 'status_error']), 0)::BIGINT
+    SELECT service, seconds,
+           coalesce(COLUMNS(['entries', 'query', 'check_error', 'quota_error', 'status_error']), 0)::BIGINT
     FROM (SELECT service, unnest(range(1709510400, 1709510400 + 604800, 300)) AS seconds
           FROM (SELECT DISTINCT service FROM in_week))
     LEFT JOIN in_week USING (service, seconds))"""

@@ -62,7 +62,7 @@ def spread(frame: DataFrame) -> DataFrame:
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys for a step that does much work on few bytes, where Spark would merge the partitions."""
+    """Partition by keys, or evenly, for a step that does much work on few bytes. Spark sizes partitions by bytes."""
     spark = frame.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return frame.repartition(partitions, *keys)

@@ -43,7 +43,7 @@ def decode_json_lines(lines: DataFrame, schema: EntrySchema = STANDARD_SCHEMA) -
             f"{member('entry', 'proto_content')} AS content",
         )
         .selectExpr("*", f"{fault} AS field")
-        .selectExpr("*", f"{evaluated_once(reason)} AS reason")
+        .selectExpr("*", evaluated_once(reason=reason))
         .selectExpr(
             *lines.columns,
             "IF(reason IS NULL, time_usec, NULL) AS time_usec",
@@ -98,8 +98,8 @@ def _message_fault(schema: EntrySchema, fields: list[Field]) -> str:
     )
     paths = ", ".join(f"'{key}', '.{field.name}'" for field in fields for key in spellings(field.name))
     chosen = [f"int(NOT {is_absent(member('members', field.name))})" for field in fields if field.alternative]
-    in_members = f"array_min(transform(map_entries(members), written -> map({paths})[written.key] || CASE {checks} END))"
-    return f"IF(members IS NULL OR {' + '.join(chosen) or 0} > 1, '', {in_members})"
+    faults = f"transform(map_entries(members), written -> map({paths})[written.key] || CASE {checks} END)"
+    return f"IF(members IS NULL OR {' + '.join(chosen) or 0} > 1, '', array_min({faults}))"
 
 
 def _as_object(value: str) -> str:

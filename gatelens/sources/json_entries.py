@@ -58,4 +58,4 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     checks = ["has_shape", *(f"{name} IS NOT NULL" for name in ENTRY_COLUMNS)]
     checks.append("forall(consumers, consumer -> consumer IS NOT NULL)")
     reason = f"IF({' AND '.join(checks)}, NULL, {rejection_reason('line_text')})"
-    return typed.selectExpr(*given, *ENTRY_COLUMNS, f"{evaluated_once(reason)} AS reason")
+    return typed.selectExpr(*given, *ENTRY_COLUMNS, evaluated_once(reason=reason))

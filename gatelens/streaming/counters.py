@@ -64,8 +64,10 @@ def start_consumer_counts(options: StreamOptions, interval: int = 300, disorder:
     arrival = "greatest(received_at, timestamp_seconds(1)) AS arrival"
     first_deliveries = (
         log_entries(watch_table(options.warehouse.spark, options.source), "entry_id", arrival)
-        .select("entry_id", "arrival", "time_usec", "consumers")
+        .selectExpr("entry_id", "arrival", "time_usec", "consumers", "spark_partition_id() AS split")
         .withWatermark("arrival", f"{disorder} seconds")
+        # A stream doesn't combine rows before it shuffles, so a flood of copies is thinned per input split first.
+        .dropDuplicates(["entry_id", "arrival", "split"])
         .dropDuplicates(["entry_id", "arrival"])
     )
     return [start_batches(first_deliveries, table.name, options, store)]
@@ -77,7 +79,9 @@ def service_stats_table(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, "service_field_stats", schema, ("service",), hash_slot("service"))
 
 
-def start_service_stats(options: StreamOptions, interval: int = 300, interval_count: int = 2016) -> list[StreamingQuery]:
+def start_service_stats(
+    options: StreamOptions, interval: int = 300, interval_count: int = 2016
+) -> list[StreamingQuery]:
     """Keep the service statistics current, replacing the rows of the services that each batch touches.
 
     A late entry can raise a service's quietest interval, so the extremes need a table of interval counters too.

@@ -20,6 +20,7 @@ NAMES = [None, "", " ", "a", "A", "a ", "a-b-c", 'q"x,y', "café", "café", "\U
 EXPORT_COLUMNS = {"service_export_old": ("service", *STATISTICS), "service_export_new": SERVICE_STATS_COLUMNS}
 
 _METRICS = [None, "", "calls", "Calls", "latency", "cost", "loose", "disks", "machines", "reads", "unlisted"]
+_QUOTA_METHODS = ["ALLOCATE_QUOTA", "RELEASE_QUOTA"] * 2 + ["START_RECONCILIATION", "END_RECONCILIATION", "X"]
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
@@ -36,7 +37,7 @@ def write_parquet(path: Path, rows: list[dict], ddl: str) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl))), path)
 
 
-def log_entry(entry_id: int, second: float, service: str = "a", consumers=("p",), code: int = 0, late: float = 0) -> dict:
+def log_entry(entry_id: int, second: float, service="a", consumers=("p",), code=0, late=0.0) -> dict:
     """A plain entry, so many seconds into the week, that arrives ``late`` seconds afterwards."""
     return {
         "entry_id": entry_id,
@@ -107,7 +108,7 @@ def _entry(random: Random, number: int) -> dict:
 
 
 def _outages() -> list[dict]:
-    """Services that fail alike, in a chain of overlaps, or just too differently to be linked; and one without queries."""
+    """Services that fail alike, in a chain of overlaps, or just too differently; and one without queries."""
     failing = {
         **{f"twin{i}": [10, 11, 12] for i in range(5)},
         **{f"chain{i}": range(40 + 2 * i, 44 + 2 * i) for i in range(6)},
@@ -203,7 +204,7 @@ def _quota_call(random: Random, call_id: int) -> dict:
     return {
         "call_id": call_id,
         "call_time": time,
-        "rpc_method": pick(["ALLOCATE_QUOTA", "RELEASE_QUOTA"] * 2 + ["START_RECONCILIATION", "END_RECONCILIATION", "X"]),
+        "rpc_method": pick(_QUOTA_METHODS),
         "service_name": "hot" if hot else pick([None, "", "a"]),
         "consumer_id": "project:p" if hot else pick([None, "project:", "api_key:\n", " project:p"]),
         "operation_id": pick([None, "", f"id{random.randrange(200)}"]),

@@ -13,11 +13,33 @@ from gatelens.operators.counters import COUNTERS
 from gatelens.plans.aggregation import AggregationOptions, TableOptions, aggregate_logs
 from gatelens.plans.deployment import ModelBundle, train_models
 from gatelens.queries import clusters, detectors, inputs
+from gatelens.sources.exports import load_statistics
 from gatelens.sources.log_files import LineCounts
 from gatelens.sources.tables import read_table, table_path
 from tests.odd_tables import WEEK_START, export_rows, log_entry, write_tables
 from tests.support import assert_same_rows, rows_of
 
+ANALYSIS_TABLE_SIZES = {
+    "columns": 9,
+    "preview": 5,
+    "histograms": 140,
+    "log_histograms": 140,
+    "scaled_summary": 5,
+    "correlations": 10,
+    "density_model": 1,
+    "regression_lines": 3,
+    "mixtures": 6,
+    "dbscan_scores": 1,
+    "dbscan_mutual_information": 1,
+    "dbscan_silhouette": 1,
+    "kmeans_centres": 4,
+    "minibatch_centres": 4,
+    "label_process": 1,
+    "failure_processes": 3,
+    "failure_bands": 300,
+    "detector_scores": 2,
+}
+
 
 def json_line(second, service, consumers=(), checks=0, code=0):
     content = {
@@ -39,7 +61,8 @@ def by_service(frame):
 
 @pytest.fixture
 def options(tmp_path, warehouse):
-    (tmp_path / "a.log").write_text("\n".join([json_line(10.5, "shop", "xxy", checks=2), "{cut", json_line(11.9, "shop", "x")]))
+    first = [json_line(10.5, "shop", "xxy", checks=2), "{cut", json_line(11.9, "shop", "x")]
+    (tmp_path / "a.log").write_text("\n".join(first))
     (tmp_path / "b.log").write_text("\n".join([json_line(12, "shop", "y", code=7), json_line(12, "idle", code=2), ""]))
     (tmp_path / "other.txt").write_text(json_line(12, "unmatched", "x"))
     return AggregationOptions(f"{tmp_path}/*.log", warehouse.folder)
@@ -58,7 +81,8 @@ def test_aggregation_stores_four_text_tables_and_a_rerun_changes_nothing(spark,
         for seconds, name, *values in wide
         for field, value in zip(["query_", "check_", "quota_", "status"], values)
     ]
-    long += [(t, "consumer", name, "query_", n) for t, name, n in [("10", "x", "3.0"), ("10", "y", "1.0"), ("12", "y", "1.0")]]
+    consumers = [("10", "x", "3.0"), ("10", "y", "1.0"), ("12", "y", "1.0")]
+    long += [(seconds, "consumer", name, "query_", value) for seconds, name, value in consumers]
     assert_same_rows(warehouse.read("interval_service_fields"), wide)
     assert_same_rows(warehouse.read("interval_entity_fields"), long)
     assert_same_rows(
@@ -73,6 +97,26 @@ def test_aggregation_stores_four_text_tables_and_a_rerun_changes_nothing(spark,
     assert (Path(file_name).name, reason, text) == ("a.log", "syntax", "{cut")
 
 
+def test_ten_seconds_of_two_services_worked_out_by_hand(spark, tmp_path, warehouse):
+    loads = {"queue": [3, 2, 4, 13, 4, 4, 4, 3, 4, 3], "store": [2, 3, 3, 31, 1, 3, 2, 4, 4, 3]}
+    checks, failures = {("queue", 3): 3, ("queue", 4): 2, ("queue", 5): 3}, {("queue", 3): 2, ("queue", 4): 2}
+    lines = [
+        json_line(second, name, "x", int(i < checks.get((name, second), 0)), int(i < failures.get((name, second), 0)))
+        for name, queries in loads.items()
+        for second, count in enumerate(queries)
+        for i in range(count)
+    ]
+    (tmp_path / "a.log").write_text("\n".join(lines))
+    aggregate_logs(spark, AggregationOptions(str(tmp_path / "a.log"), warehouse.folder, interval=1, interval_count=10))
+    assert_same_rows(
+        load_statistics(warehouse.read("service_field_stats")),
+        [
+            ("queue", 44.0, 8.0, 0.0, 4.0, 4.4, (13 - 2) / 44, 8 / 44, 0.0, 4 / 44),
+            ("store", 56.0, 0.0, 0.0, 0.0, 5.6, (31 - 1) / 56, 0.0, 0.0, 0.0),
+        ],
+    )
+
+
 def test_malformed_lines_can_stop_the_job_or_count_as_empty_entries(spark, warehouse, options):
     with pytest.raises(ValueError, match="1 malformed"):
         aggregate_logs(spark, replace(options, on_malformed="fail"))
@@ -135,7 +179,8 @@ def test_time_series_accounts_for_every_entry(spark, odd_tables, warehouse):
 
 
 def test_late_entries_are_appended_or_merged(tmp_path, warehouse):
-    source = table_path(write_tables(tmp_path, request_log=[log_entry(1, 5), log_entry(2, 6, late=86400)]), "request_log")
+    folder = write_tables(tmp_path, request_log=[log_entry(1, 5), log_entry(2, 6, late=86400)])
+    source = table_path(folder, "request_log")
     for day in ("2024-03-05", "2024-03-04"):
         run("append-day", source, warehouse, "--day", day)
         run("merge-day", source, warehouse, "--day", day)
@@ -157,17 +202,13 @@ def test_analysis_stores_every_step_and_agrees_with_the_single_reports(spark, sa
     assert verdicts.density_outlier.equals(report(detectors.gaussian_density_outliers).is_outlier)
     assert verdicts.dbscan_noise.equals(report(clusters.dbscan_clusters).point_kind == "noise")
     assert verdicts.kmeans_cluster.equals(report(clusters.kmeans_clusters).cluster)
-    assert np.allclose(verdicts.residual, report(detectors.linear_regression_residuals, "training_set = 'all'").residual)
+    residuals = report(detectors.linear_regression_residuals, "training_set = 'all'")
+    assert np.allclose(verdicts.residual, residuals.residual)
     assert np.allclose(verdicts.mixture_log_likelihood, report(detectors.mixture_point_scores, "k = 3").log_likelihood)
     assert np.allclose(verdicts.gp_prediction, report(detectors.gp_label_regression).prediction)
     sizes = {path.name: warehouse.read(path.name).count() for path in Path(warehouse.folder).iterdir()}
     assert sizes.pop("service_verdicts") + sizes.pop("rows_without_point") == export.count()
-    assert sizes == {
-        **{"columns": 9, "preview": 5, "histograms": 140, "log_histograms": 140, "scaled_summary": 5},
-        **{"correlations": 10, "density_model": 1, "regression_lines": 3, "mixtures": 6, "detector_scores": 2},
-        **{"dbscan_scores": 1, "dbscan_mutual_information": 1, "dbscan_silhouette": 1, "kmeans_centres": 4},
-        **{"minibatch_centres": 4, "label_process": 1, "failure_processes": 3, "failure_bands": 300},
-    }
+    assert sizes == ANALYSIS_TABLE_SIZES
 
 
 def test_analysis_of_services_that_are_all_alike(spark, tmp_path):
@@ -192,7 +233,8 @@ def test_predictions_use_the_training_models(spark, sample_tables, tmp_path, war
     run("predict", table_path(sample_tables, "service_export_new"), warehouse, "--models", models)
     found, old = by_service(warehouse.read("predictions")), by_service(clusters.kmeans_clusters(spark, sample_tables))
     features, known = found[["q", "s"]], old[["q", "s"]]
-    log_densities = -(np.square(features - known.mean()) / known.var(ddof=0) + np.log(2 * np.pi * known.var(ddof=0))) / 2
+    variances = known.var(ddof=0)
+    log_densities = -(np.square(features - known.mean()) / variances + np.log(2 * np.pi * variances)) / 2
     old["log_likelihood"] = by_service(detectors.mixture_anomalies(spark, sample_tables)).log_likelihood
     seen_before = found.merge(old.drop_duplicates(["q", "s"]), on=["q", "s"])
 

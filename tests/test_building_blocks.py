@@ -1,7 +1,7 @@
 """The operators that keep hot groups spread out, each against a plain Python version."""
 
 import math
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, permutations
 from random import Random
 from types import SimpleNamespace
 
@@ -12,7 +12,7 @@ from gatelens.functions.keys import pack_key, unpack_key
 from gatelens.functions.numbers import exact_square, exact_std, log_factorial
 from gatelens.operators.components import connected_components
 from gatelens.operators.lookups import join_lookup
-from gatelens.operators.overlaps import overlapping_sets
+from gatelens.operators.overlaps import SetLinks
 from gatelens.operators.quantiles import values_at_ranks
 from gatelens.operators.running import Ordering, number_rows
 from gatelens.runtime import small_frame
@@ -77,15 +77,25 @@ def test_components_of_chains_stars_and_cycles(spark, request, large):
     assert_same_rows(connected_components(small_frame(spark, edges, "a int, b int")), expected)
 
 
-@pytest.mark.parametrize("block", [1000, 9])
-def test_overlapping_sets_equal_all_pairs(spark, block):
+def groups_of(edges):
+    groups = {}
+    for a, b in edges:
+        joined = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
+        groups.update(dict.fromkeys(joined, joined))
+    return set(groups.values())
+
+
+@pytest.mark.parametrize("links", [SetLinks(), SetLinks(long_size=3, block_size=9), SetLinks(block_size=2)])
+def test_set_links_equal_those_of_all_pairs(spark, links):
     random = Random(3)
-    sets = [{0, *random.sample(range(30), random.randint(0, 9))} for _ in range(150)]
-    frame = small_frame(spark, [(i, i, sorted(x)) for i, x in enumerate(sets)], "id int, weight int, items array<int>")
-    expected = [
-        (a, a, b, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if len(x & y) >= max(2, len(x | y) / 3)
-    ]
-    assert_same_rows(overlapping_sets(frame, block=block), expected)
+    sets = [{-1, *random.sample(range(i % 5 * 30, i % 5 * 30 + 16), random.randint(0, 12))} for i in range(150)]
+    rows = [(i, i + 1, sorted(items)) for i, items in enumerate(sets)]
+    found = links.find(small_frame(spark, rows, "id int, weight int, items array<int>")).toPandas()
+    edges = [(a, b) for (a, x), (b, y) in permutations(enumerate(sets), 2) if len(x & y) >= max(2, len(x | y) / 3)]
+    partners = {a: sum(b + 1 for own, b in edges if own == a) for a, _ in edges}
+
+    assert found.groupby("id").partners.sum().to_dict() == partners
+    assert groups_of(zip(found.id, found.via)) == groups_of(edges) and len(groups_of(edges)) >= 5
 
 
 def test_packed_keys_unpack_whatever_the_name_and_time(spark):

@@ -47,7 +47,9 @@ def fit(spark, sample_tables):
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "small_tables", "odd_tables"])
-@pytest.mark.parametrize(("report", "slack"), [(clusters.kmeans_clusters, 1.01), (clusters.minibatch_kmeans_clusters, 1.1)])
+@pytest.mark.parametrize(
+    ("report", "slack"), [(clusters.kmeans_clusters, 1.01), (clusters.minibatch_kmeans_clusters, 1.1)]
+)
 def test_centres_are_near_the_best_and_points_at_the_nearest(spark, request, tables, report, slack):
     found = report(spark, request.getfixturevalue(tables)).toPandas()
     own, centres = found[["q", "s"]].to_numpy(), found.groupby("cluster")[["centre_q", "centre_s"]].first().to_numpy()

@@ -5,9 +5,20 @@ import pytest
 
 from gatelens.models import expectations
 from gatelens.queries import detectors, inputs
+from tests.odd_tables import export_rows, write_tables
 from tests.support import distance_matrix, points_frame
 
 MEMBERS = {"normal": "label == 0", "nonzero": "s > 0", "nonzero_normal": "s > 0 and label == 0"}
+TABLES = ["sample_tables", "small_tables", "odd_tables", "tables_with_a_giant"]
+
+
+@pytest.fixture(scope="module")
+def tables_with_a_giant(spark, tmp_path_factory):
+    random = np.random.default_rng(0)
+    queries = np.rint(10 ** random.uniform(0, 6, 700))
+    failures = np.rint(queries ** random.choice([0, 0.3, 0.9], 700, p=[0.5, 0.45, 0.05]) * random.uniform(0, 1, 700))
+    rows = export_rows([*zip(queries, failures), (1e90, 3)])
+    return write_tables(tmp_path_factory.mktemp("giant"), service_export_old=rows)
 
 
 class ExactProcess:
@@ -27,7 +38,7 @@ class ExactProcess:
         return self.mean + self.std * self.whitened @ weights, self.std * np.sqrt(variance.clip(0))
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "small_tables", "odd_tables"])
+@pytest.mark.parametrize("tables", TABLES)
 def test_failure_models_match_the_exact_posterior(spark, request, tables):
     folder = request.getfixturevalue(tables)
     points = inputs.points(spark, folder).toPandas()
@@ -48,7 +59,7 @@ def test_failure_models_match_the_exact_posterior(spark, request, tables):
         assert np.allclose(own.training_mse, np.square(exact.at(members[["q"]])[0] - members.s).mean(), rtol=1e-3)
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "small_tables", "odd_tables"])
+@pytest.mark.parametrize("tables", TABLES)
 def test_label_model_explains_most_of_the_labels(spark, request, tables):
     found = detectors.gp_label_regression(spark, request.getfixturevalue(tables)).toPandas()
     places, errors = found[["q", "s"]], found.prediction - found.label

@@ -161,7 +161,9 @@ def test_full_decoding_applies_defaults_enumerations_and_alternatives(spark):
         "proto_content.operations": {"operations": {}},
         "proto_content.error_injected": {"errorInjected": 1},
         "proto_content.check_info.unused_arguments": {"checkInfo": {"unusedArguments": ["a", None]}},
-        "proto_content.project_settings.visibility.read_time": {"projectSettings": {"visibility": {"readTime": "2024"}}},
+        "proto_content.project_settings.visibility.read_time": {
+            "projectSettings": {"visibility": {"readTime": "2024"}}
+        },
     }
     sound = with_values({"int64Value": "0"}, {"doubleValue": "-Infinity", "boolValue": None}, {"moneyValue": {}}) | {
         "method": 2,
@@ -179,7 +181,8 @@ def test_full_decoding_applies_defaults_enumerations_and_alternatives(spark):
     assert [(row["reason"], row["field"]) for row in faulty] == [("type", path) for path in faults]
     assert (first["reason"], first["time_usec"], cut["reason"]) == (None, 0, "syntax")
     content = first["content"]
-    assert (content["method"], content["backend_type"], content["request_source"]) == ("REPORT", "BILLING", "UNSPECIFIED")
+    enumerated = [content[name] for name in ("method", "backend_type", "request_source")]
+    assert enumerated == ["REPORT", "BILLING", "UNSPECIFIED"]
     assert (content["service_name"], content["quota_errors"], content["status"]) == ("", [], None)
     assert [error["code"] for error in content["check_errors"]] == ["IT'S\\GONE", "999", "UNSPECIFIED"]
     project = content["project_settings"]["project_properties"]

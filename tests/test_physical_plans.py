@@ -47,6 +47,8 @@ def test_top_consumers_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of("top_consumers_per_service")
 
 
-@pytest.mark.parametrize("name", ["dbscan_clusters", "radius_neighbour_counts", "mixture_anomalies", "quota_usage_ledger"])
+@pytest.mark.parametrize(
+    "name", ["dbscan_clusters", "radius_neighbour_counts", "mixture_anomalies", "quota_usage_ledger"]
+)
 def test_nothing_is_joined_to_everything_or_gathered_in_one_task(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(name))

@@ -8,7 +8,9 @@ from gatelens.queries.catalog import REPORTS
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
-    name: sql for name, report in REPORTS.items() if (sql := getattr(inspect.getmodule(report), f"{name.upper()}_SQL", ""))
+    name: sql
+    for name, report in REPORTS.items()
+    if (sql := getattr(inspect.getmodule(report), f"{name.upper()}_SQL", ""))
 }
 
 WITH_A_WAY_FOR_LARGE_DATA = [
