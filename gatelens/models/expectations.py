@@ -113,6 +113,7 @@ def describe_processes(spark: SparkSession, models: Mapping[str, GaussianProcess
 
 def _predict_each(rows: DataFrame, models: Mapping[str, GaussianProcess]) -> DataFrame:
     result = rows.limit(0).selectExpr("*", *(f"double(NULL) AS {name}" for name in _PREDICTED), "'' AS training_set")
-    for name, model in models.items():
-        result = result.unionByName(predict(rows, model).selectExpr("*", f"'{name}' AS training_set"))
+    predictions = run_together(rows.sparkSession, *(partial(predict, rows, model) for model in models.values()))
+    for name, predicted in zip(models, predictions, strict=True):
+        result = result.unionByName(predicted.selectExpr("*", f"'{name}' AS training_set"))
     return result

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from gatelens.functions.geometry import squared_distance
 from gatelens.functions.numbers import double
-from gatelens.models.cells import Cells, squared_distances, summarise
+from gatelens.models.cells import summarise
+from gatelens.models.starts import cluster_cells, learn_from_batches
 from gatelens.operators.lookups import join_lookup
 from gatelens.runtime import cached, checkpoint, small_frame
 
@@ -24,7 +25,6 @@ from gatelens.runtime import cached, checkpoint, small_frame
 _HOPELESS = 1.02
 _SETTLED = 0.02
 _MAX_STEPS = 300
-_SEED_TRIALS = 4
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def fit_minibatch_kmeans(
     def learn(pool: pd.DataFrame) -> pd.DataFrame:
         places = pool.sort_values(["q", "s"])[["q", "s"]].to_numpy()
         random = np.random.default_rng([seed, int(pool["start"].iloc[0])])
-        centres = _learn_from_batches(places, clusters, batch_size, max_batches, patience, random)
+        centres = learn_from_batches(places, clusters, batch_size, max_batches, patience, random)
         return pd.DataFrame({"positions": [centres.tolist()]})
 
     learned = pools.drop("service").groupBy("start").applyInPandas(learn, "positions array<array<double>>")
@@ -167,18 +167,6 @@ def nearest_behaviour(known: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def cluster_cells(cells: Cells, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """One k-means++ start on a summary, run until its centres rest."""
-    centres = _seed(cells.positions, cells.weights, clusters, random)
-    for _ in range(_MAX_STEPS):
-        weights, sums = _member_sums(cells.positions, cells.weights, centres)
-        moved = np.divide(sums, weights, out=centres.copy(), where=weights > 0)
-        if np.allclose(moved, centres, rtol=0, atol=1e-12):
-            break
-        centres = moved
-    return centres
-
-
 def _fit(points: DataFrame, weight: str, clusters: int, starts: int, seed: int) -> _Step | None:
     cells = summarise(points, weight=weight)
     if not len(cells.weights):
@@ -232,42 +220,3 @@ def _lloyd_pass(points: DataFrame, weight: str, candidates: Sequence[Centres]) -
 def _best(steps: Sequence[_Step]) -> _Step:
     """The lowest inertia. Single precision lets position, and not noise in the sums, decide a tie."""
     return min(steps, key=lambda step: (np.float32(step.centres.inertia), step.centres.positions))
-
-
-def _seed(places: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few places drawn by squared distance, each step takes the one that helps most."""
-    chosen = [random.choice(len(places), p=weights / weights.sum())]
-    gaps = squared_distances(places, places[chosen])
-    while len(chosen) < clusters and gaps.any():
-        cost = weights * gaps[:, 0]
-        trials = random.choice(len(places), _SEED_TRIALS, p=cost / cost.sum())
-        outcomes = np.minimum(gaps, squared_distances(places, places[trials]))
-        best = np.argmin(weights @ outcomes)
-        chosen.append(trials[best])
-        gaps = outcomes[:, [best]]
-    return places[chosen]
-
-
-def _member_sums(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    membership = np.eye(len(centres))[squared_distances(places, centres).argmin(axis=1)].T * weights
-    return membership.sum(axis=1, keepdims=True), membership @ places
-
-
-def _learn_from_batches(
-    pool: np.ndarray, clusters: int, batch_size: int, max_batches: int, patience: int, random: np.random.Generator
-) -> np.ndarray:
-    centres = _seed(pool, np.ones(len(pool)), clusters, random)
-    absorbed = np.zeros((len(centres), 1))
-    smoothed, lowest, idle = None, math.inf, 0
-    for _ in range(max_batches):
-        batch = pool[random.integers(len(pool), size=batch_size)]
-        cost = squared_distances(batch, centres).min(axis=1).mean()
-        counts, sums = _member_sums(batch, np.ones(batch_size), centres)
-        absorbed += counts
-        centres = centres + (sums - counts * centres) / np.maximum(absorbed, 1)
-        smoothed = cost if smoothed is None else 0.9 * smoothed + 0.1 * cost
-        idle = 0 if smoothed < lowest else idle + 1
-        lowest = min(lowest, smoothed)
-        if idle >= patience:
-            break
-    return centres

@@ -16,7 +16,7 @@ from gatelens.functions.geometry import Axis
 from gatelens.functions.numbers import double
 from gatelens.models.cells import Cells, squared_distances, summarise
 from gatelens.models.gaussian import OUTLIER_DENSITY, Gaussian
-from gatelens.models.kmeans import cluster_cells
+from gatelens.models.starts import cluster_cells
 from gatelens.operators.points import MANUAL_RULE
 from gatelens.operators.running import number_rows
 from gatelens.runtime import small_frame

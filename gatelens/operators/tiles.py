@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from gatelens.functions.geometry import BOX, farthest_squared, nearest_squared
 from gatelens.functions.numbers import double
 from gatelens.operators.lookups import join_lookup
-from gatelens.runtime import cached, checkpoint, spread_by
+from gatelens.runtime import checkpoint, parallelism, spread_by
 
 _SMALLEST_TILE = 256
-_TILES_PER_CORE = 4
+_TILES_PER_PARTITION = 4
 _BLOCK = 128
 
 
@@ -62,19 +62,19 @@ class Tiling:
 
 def pack_tiles(points: DataFrame, largest: int) -> Tiling:
     """Pack the points' locations into tiles of about ``largest`` locations, or fewer to keep all cores busy."""
-    with cached(points.groupBy("q", "s").agg(F.expr("count(*) AS weight"))) as locations:
-        count = locations.count()
-        per_core = count // (_TILES_PER_CORE * points.sparkSession.sparkContext.defaultParallelism)
-        strips = max(1, math.ceil(math.sqrt(count / min(largest, max(per_core, _SMALLEST_TILE)))))
-        tiles = (
-            locations.repartitionByRange(strips, "q", "s")
-            .withColumn("strip", F.spark_partition_id())
-            .selectExpr("*", f"strip * {strips}L + ntile({strips}) OVER (PARTITION BY strip ORDER BY s, q) AS tile")
-            .groupBy("strip", "tile")
-            .agg(F.expr(f"{BOX} AS box"), F.expr("collect_list(struct(q, s, weight)) AS members"))
-            .selectExpr("tile", "strip", "box", "members.q", "members.s", "members.weight")
-        )
-        return Tiling(checkpoint(tiles), count, strips)
+    locations = checkpoint(points.groupBy("q", "s").agg(F.expr("count(*) AS weight")))
+    count = locations.count()
+    busy_size = count // (_TILES_PER_PARTITION * parallelism(points.sparkSession))
+    strips = max(1, math.ceil(math.sqrt(count / min(largest, max(busy_size, _SMALLEST_TILE)))))
+    tiles = (
+        locations.repartitionByRange(strips, "q", "s")
+        .withColumn("strip", F.spark_partition_id())
+        .selectExpr("*", f"strip * {strips}L + ntile({strips}) OVER (PARTITION BY strip ORDER BY s, q) AS tile")
+        .groupBy("strip", "tile")
+        .agg(F.expr(f"{BOX} AS box"), F.expr("collect_list(struct(q, s, weight)) AS members"))
+        .selectExpr("tile", "strip", "box", "members.q", "members.s", "members.weight")
+    )
+    return Tiling(checkpoint(tiles), count, strips)
 
 
 def count_neighbours(points: DataFrame, radius: float, tile_size: int = 8192) -> DataFrame:

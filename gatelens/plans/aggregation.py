@@ -1,11 +1,12 @@
 """The aggregation job: raw log files in; interval counters and statistics out, as four stored tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.operators import counters, statistics
-from gatelens.runtime import cached, run_together
+from gatelens.runtime import cached, checkpoint, run_together
 from gatelens.sources import log_files
 from gatelens.sources.log_files import LINE_PARSERS, LineCounts
 from gatelens.sources.schema_text import apply_schema, parse_schema
@@ -82,22 +83,18 @@ def aggregate_logs(spark: SparkSession, options: AggregationOptions) -> LineCoun
 
 
 def _store_tables(entries: DataFrame, warehouse: Warehouse, options: AggregationOptions) -> None:
-    def store(table: TableOptions, rows: DataFrame) -> None:
-        warehouse.replace(table.name, apply_schema(rows, table.schema))
-
-    count = options.interval_count
-    with (
-        cached(counters.service_intervals(entries, options.interval)) as services,
-        cached(counters.consumer_intervals(entries, options.interval)) as consumers,
-    ):
-        # The first two writes fill one cache each; the other two read from the caches.
-        run_together(
-            warehouse.spark,
-            lambda: store(options.service_table, statistics.service_stats(services, count)),
-            lambda: store(options.consumer_table, statistics.consumer_stats(consumers, count)),
-        )
-        run_together(
-            warehouse.spark,
-            lambda: store(options.long_table, counters.long_table(services, consumers)),
-            lambda: store(options.wide_table, counters.wide_table(services)),
-        )
+    services, consumers = run_together(
+        warehouse.spark,
+        partial(checkpoint, counters.service_intervals(entries, options.interval)),
+        partial(checkpoint, counters.consumer_intervals(entries, options.interval)),
+    )
+    results = {
+        options.long_table: counters.long_table(services, consumers),
+        options.wide_table: counters.wide_table(services),
+        options.service_table: statistics.service_stats(services, options.interval_count),
+        options.consumer_table: statistics.consumer_stats(consumers, options.interval_count),
+    }
+    run_together(
+        warehouse.spark,
+        *(partial(warehouse.replace, table.name, apply_schema(rows, table.schema)) for table, rows in results.items()),
+    )

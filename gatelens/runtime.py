@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gatelens-")
     if context.getCheckpointDir() is None:
@@ -55,6 +56,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many partitions keep the session busy. A cluster may still grow, but one machine has just its cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large inputs are left as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -63,9 +70,7 @@ def spread(frame: DataFrame) -> DataFrame:
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys, or evenly, for a step that does much work on few bytes. Spark sizes partitions by bytes."""
-    spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
@@ -78,6 +83,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     shared_folder(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.runtime import cached
+from gatelens.runtime import cached, parallelism
 from gatelens.sources import files
 from gatelens.sources.warehouse import Warehouse
 
@@ -67,10 +67,10 @@ class MergedTable:
         self._publish_staged()
         if self.has_load(load):
             return False
-        with cached(changes):
-            touched = changes.selectExpr(f"collect_set({self.slot})").first()[0]
+        with cached(changes.coalesce(parallelism(self.warehouse.spark))) as new:
+            touched = new.selectExpr(f"collect_set({self.slot})").first()[0]
             stored = self._read_slots().where(F.col("slot").isin(touched)).drop("slot")
-            merge(stored, changes).write.parquet(self._journal("staged"), mode="overwrite")
+            merge(stored, new).write.parquet(self._journal("staged"), mode="overwrite")
         files.write_text(self.warehouse.spark, self._journal(f"staged/{_STAGED_MARKER}{load}"))
         self._publish(load)
         return True

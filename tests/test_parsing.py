@@ -1,8 +1,10 @@
 """The two line formats and the full decoder. All lines, the corrupted ones too, are made up for the tests."""
 
 import json
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -119,6 +121,53 @@ def test_lines_give_their_entry_or_the_reason_why_not(spark, parse, cases):
     assert {text: reason or tuple(values) for text, reason, *values in rows} == cases
 
 
+def plain_json_entry(line):
+    """The entry of a line, or the reason why it has none, by Python's own JSON parser."""
+
+    def field(parent, kind, name, camel_name=None):
+        value = parent.get(name, parent.get(camel_name))
+        if kind is int and isinstance(value, str) and re.fullmatch("-?[0-9]+", value):
+            return int(value)
+        if value is not None and (type(value) is not kind or kind is list and any(type(x) is not dict for x in value)):
+            raise TypeError(name)
+        return value or kind()
+
+    try:
+        outer = json.loads(line, parse_constant=int)
+    except ValueError:
+        outer = None
+    if not isinstance(outer, dict):
+        return "syntax" if line.strip(" \t") else "blank"
+    try:
+        time, content = field(outer, int, "time_usec", "timeUsec"), field(outer, dict, "proto_content", "protoContent")
+        service = field(content, str, "service_name", "serviceName")
+        errors = [len(field(content, list, f"{kind}_errors", f"{kind}Errors")) for kind in ("check", "quota")]
+        code = field(field(content, dict, "status"), int, "code")
+        operations = field(content, list, "operations")
+        consumers = [field(operation, str, "consumer_project_id", "consumerProjectId") for operation in operations]
+    except TypeError:
+        return "type"
+    in_range = -(2**63) <= time < 2**63 and -(2**31) <= code < 2**31
+    return entry(time, service, *errors, code, consumers) if in_range else "type"
+
+
+def test_randomly_damaged_lines_get_the_verdict_of_another_parser(spark, sample_tables):
+    random = Random(0)
+    pieces = [*'{}[],:"\\-0 ', "", "null", "true", "1.5", "-7", '"8"', '""', "[]", "{}", "[{}]", "[[]]", "NaN", "9" * 19]
+
+    def damage(line):
+        tokens = re.findall(r'"(?:[^"\\]|\\.)*"|\w+|.', line) or [""]
+        start = random.randrange(len(tokens))
+        tokens[start : start + random.choice([0, 1, 1, 1, 2, 5])] = [random.choice(pieces)]
+        return "".join(tokens)
+
+    sample = run_sql(sample_tables, "SELECT line_text FROM json_lines ORDER BY line_id")["line_text"].to_pylist()
+    lines = {damage(line) for line in sample * 8}
+    rows = rows_of(parse_json_lines(lines_frame(spark, lines)).select("line_text", "reason", *ENTRY_COLUMNS))
+    assert [text for text, reason, *values in rows if (reason or tuple(values)) != plain_json_entry(text)] == []
+    assert len(rows) == len(lines) and {row[1] for row in rows} >= {None, "syntax", "type"}
+
+
 def test_very_long_lines_are_read_whole(spark):
     consumers, service = [f"p{number}" for number in range(20_000)], '"\\' * 100_000
     operations = [{"consumerProjectId": name} for name in consumers]
