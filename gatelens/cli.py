@@ -34,7 +34,9 @@ _NUMBER_HELP = {
     "interval_count": "number of intervals that the log covers (default: %(default)s)",
     "tolerance": "seconds by which an entry's time may differ from its arrival (default: %(default)s)",
     "every": "keep running, with a batch every so many seconds (default: take what is there, then stop)",
+    "files_per_batch": "most files to take into one batch (default: all new ones)",
 }
+_PACE = {"every": None, "files_per_batch": None}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -80,15 +82,15 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", _train, _STATISTICS)
     train.add_argument("--threshold", type=float, default=OUTLIER_DENSITY, help="density below which to flag")
     command("predict", _predict, _STATISTICS).add_argument("--models", required=True, help="output folder of train")
-    live_log = command("stream-aggregate", _stream_aggregate, _WATCHED, interval=2, every=None)
+    live_log = command("stream-aggregate", _stream_aggregate, _WATCHED, interval=2, **_PACE)
     live_log.add_argument("--table", default=live_counters.LONG_TABLE, help="name of the counter table")
-    closing = command("stream-intervals", _stream_intervals, _WATCHED, interval=300, tolerance=600, every=None)
+    closing = command("stream-intervals", _stream_intervals, _WATCHED, interval=300, tolerance=600, **_PACE)
     closing.add_argument("--finish", action="store_true", help="the log has ended: close the last intervals too")
-    command("stream-consumers", _stream_consumers, _WATCHED, interval=300, every=None)
-    command("stream-stats", _stream_stats, _WATCHED, interval=300, interval_count=2016, every=None)
-    scores = command("stream-scores", _stream_scores, _WATCHED, every=None)
+    command("stream-consumers", _stream_consumers, _WATCHED, interval=300, **_PACE)
+    command("stream-stats", _stream_stats, _WATCHED, interval=300, interval_count=2016, **_PACE)
+    scores = command("stream-scores", _stream_scores, _WATCHED, **_PACE)
     scores.add_argument("--models", required=True, help="output folder of train")
-    command("stream-centres", _stream_centres, _WATCHED, every=None)
+    command("stream-centres", _stream_centres, _WATCHED, **_PACE)
     report = command("report", _report, "folder that holds the standard tables")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     return parser
@@ -122,7 +124,7 @@ def _statistics(arguments: Arguments, spark: SparkSession) -> DataFrame:
 
 
 def _stream(arguments: Arguments, warehouse: Warehouse) -> StreamOptions:
-    return StreamOptions(arguments.source, warehouse, arguments.every)
+    return StreamOptions(arguments.source, warehouse, arguments.every, arguments.files_per_batch)
 
 
 def _aggregate(arguments: Arguments, warehouse: Warehouse) -> None:

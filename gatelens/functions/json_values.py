@@ -6,13 +6,17 @@ Scalars are parsed as ``variant``, which remembers whether the sender wrote ``5`
 
 from collections.abc import Mapping
 
-from gatelens.functions.evaluation import let
 from gatelens.functions.numbers import read_number
 
 _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                          'columnNameOfCorruptRecord', 'corrupt')"""
 
 
+def let(name: str, value: str, body: str) -> str:
+    """The expression ``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def spellings(name: str) -> list[str]:
     """A snake_case field name and, if that differs, its lowerCamelCase form."""
     first, *rest = name.split("_")
@@ -98,7 +102,7 @@ def read_enum(value: str, names: Mapping[int, str]) -> str:
     """The name of a value given by name or by number. An unlisted one stays as it was written."""
     written = f"""CASE WHEN {is_absent(value)} THEN '0'
                        WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT') THEN CAST({value} AS string) END"""
-    listed = ", ".join(f"'{number}', string(X'{name.encode().hex()}')" for number, name in names.items())
+    listed = ", ".join(f"'{number}', {_quoted(name)}" for number, name in names.items())
     return let("written", written, f"coalesce(map({listed})[written], written)") if names else written
 
 
@@ -108,5 +112,9 @@ def count_objects(values: str) -> str:
                     WHEN forall({values}, item -> item IS NOT NULL) THEN size({values}) END"""
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _seal(text: str) -> str:
     return f"hex(xxhash64({text}))"

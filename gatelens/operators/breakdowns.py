@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.functions.times import utc_date
+from gatelens.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_date
 from gatelens.operators.counters import consumer_counters, operation_consumers
 from gatelens.operators.flatten import SERVICE, operation_fields, timed_operations
 from gatelens.operators.lookups import join_lookup
@@ -100,6 +100,31 @@ def repeated_operation_ids(request_log: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(entries: DataFrame, tolerance: int = 600) -> DataFrame:
+    """Per service, its entries by how their own time relates to their arrival, and the share that is on time.
+
+    ``entries`` must carry ``received_at``. On time means within ``tolerance`` seconds either way, and ``untimed``
+    entries have no time after 1970.
+    """
+    arrival, margin = "unix_micros(received_at)", tolerance * MICROS_PER_SECOND
+    kinds = {
+        "untimed": "time_usec <= 0",
+        "early": f"time_usec > {arrival} + {margin}",
+        "on_time": f"time_usec >= {arrival} - {margin}",
+        "late": f"time_usec >= {arrival} - {SECONDS_PER_DAY * MICROS_PER_SECOND}",
+        "over_a_day_late": "true",
+    }
+    first_that_applies = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in kinds.items())
+    return (
+        entries.selectExpr("service", f"CASE {first_that_applies} END AS kind")
+        .groupBy("service")
+        .agg(
+            *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in kinds),
+            F.expr("avg(int(kind = 'on_time')) AS on_time_share"),
+        )
+    )
+
+
 def approximate_consumer_counts(entries: DataFrame) -> DataFrame:
     """Operations and estimated different consumers per service, for each UTC day of arrival and for 'all'.
 

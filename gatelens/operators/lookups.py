@@ -16,7 +16,7 @@ def join_lookup(
 
     A lookup of at most ``BROADCAST_ROWS`` rows is broadcast. A larger one is copied to several salts over
     which the rows are scattered. ``size`` is a known upper bound on the lookup's rows; without it they are
-    counted, so pass a stored or checkpointed table.
+    counted, so pass a stored or checkpointed table. The salt is a hash of the row, so a rerun task repeats it.
     """
     if (lookup.count() if size is None else size) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -7,7 +7,6 @@ question, so whole entries are never shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.functions.evaluation import evaluated_once
 from gatelens.functions.metrics import (
     LAYOUTS,
     VALUE_TYPES,
@@ -22,7 +21,7 @@ from gatelens.functions.metrics import (
 from gatelens.operators.flatten import VALUE_POSITION, metric_values
 from gatelens.operators.lookups import join_lookup
 from gatelens.operators.quantiles import values_at_ranks
-from gatelens.runtime import checkpoint
+from gatelens.runtime import checkpoint, compute_once
 
 _METRIC = ("service", "metric_name")
 
@@ -130,12 +129,9 @@ def money_totals(request_log: DataFrame) -> DataFrame:
 
 
 def _distributions(request_log: DataFrame) -> DataFrame:
-    return (
-        metric_values(request_log)
-        .selectExpr(*VALUE_POSITION, *_METRIC, "value.distribution_value AS distribution")
-        .where("distribution IS NOT NULL")
-        .selectExpr("*", evaluated_once(reason=distribution_fault("distribution")))
-    )
+    values = metric_values(request_log).where("value.distribution_value IS NOT NULL")
+    distributions = values.selectExpr(*VALUE_POSITION, *_METRIC, "value.distribution_value AS distribution")
+    return compute_once(distributions, reason=distribution_fault("distribution"))
 
 
 def _histograms(request_log: DataFrame, *keep: str) -> DataFrame:

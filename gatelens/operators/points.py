@@ -9,9 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.functions.evaluation import evaluated_once
 from gatelens.functions.numbers import INFINITY, double, is_finite
-from gatelens.runtime import small_frame
+from gatelens.runtime import compute_once, small_frame
 
 TRAINING_SETS = {
     "all": "true",
@@ -46,7 +45,7 @@ def with_log_features(rows: DataFrame, queries: str, failures: str) -> DataFrame
 
     q = f"CASE WHEN {valid(queries)} THEN coalesce(log10({queries}), -{INFINITY}) END"
     s = f"CASE WHEN {valid(failures)} THEN log10({failures} + 1) END"
-    return rows.selectExpr("*", evaluated_once(q=q, s=s))
+    return compute_once(rows, q=q, s=s)
 
 
 def labelled_services(statistics: DataFrame, rule: AnomalyRule = MANUAL_RULE) -> DataFrame:

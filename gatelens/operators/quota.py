@@ -96,8 +96,8 @@ def invalid_calls(quota_calls: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def _broken(rows: DataFrame, **rules: str) -> DataFrame:
     verdicts = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in rules.items())
-    exploded = rows.selectExpr("call_id", f"explode(array({verdicts})) AS broken_rule", "service")
-    return exploded.where("broken_rule IS NOT NULL")
+    checked = compute_once(rows, verdicts=f"array({verdicts})")
+    return checked.selectExpr("call_id", "explode(verdicts) AS broken_rule", "service").where("broken_rule IS NOT NULL")
 
 
 def _with_defaults(quota_calls: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.functions.geometry import Axis
 from gatelens.models import expectations, gaussian, mixture, regression
+from gatelens.operators.points import with_log_features
+from gatelens.operators.statistics import consumer_errors
 from gatelens.plans.aggregation import AggregationOptions
 from gatelens.plans.analysis import analyse_services
 from gatelens.plans.anomalies import find_anomalies
 from gatelens.plans.deployment import predict_services, train_models
 from gatelens.queries import inputs
+from gatelens.queries.counters import CONSUMER_ERROR_STATS_SQL
 from gatelens.queries.features import MEMBERS
 from gatelens.queries.inputs import DENSITY, JSON_ENTRIES, MOMENTS, POINTS
-from gatelens.runtime import cached, scratch_folder
+from gatelens.runtime import cached, checkpoint, scratch_folder
 from gatelens.sources.tables import read_table
 from gatelens.sources.warehouse import Warehouse
 
@@ -57,6 +60,21 @@ WITH {POINTS}
 SELECT service, q, s, mean_q, mean_s, var_q, var_s, {DENSITY} FROM points, (SELECT {MOMENTS} FROM points)"""
 
 
+def consumer_density_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The density detector on the named consumers of the log, to find callers with improbable traffic or failures."""
+    totals = consumer_errors(inputs.entries(spark, sf_dir)).select("consumer", "query_sum", "status_error_sum")
+    points = checkpoint(with_log_features(totals.where("consumer <> ''"), "query_sum", "status_error_sum"))
+    scored = gaussian.score_density(points, gaussian.fit_gaussian(points))
+    return scored.select(*points.columns, "log_density", "is_outlier")
+
+
+CONSUMER_DENSITY_OUTLIERS_SQL = f"""
+WITH callers AS (
+    SELECT consumer, query_sum, status_error_sum, log10(query_sum) AS q, log10(status_error_sum + 1) AS s
+    FROM ({CONSUMER_ERROR_STATS_SQL}) WHERE consumer <> '')
+SELECT callers.*, {DENSITY} FROM callers, (SELECT {MOMENTS} FROM callers)"""
+
+
 def full_gaussian_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every service under one Gaussian with full covariance."""
     points = inputs.points(spark, sf_dir)

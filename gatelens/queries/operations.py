@@ -140,6 +140,22 @@ FROM (SELECT DISTINCT ON (entry_id, op_index) * FROM listed_operations)
 WHERE op.operation_id <> '' GROUP BY ALL HAVING uses >= 2"""
 
 
+def arrival_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How punctually each service's entries arrive, which shows failed clocks and what a live view would miss."""
+    return breakdowns.arrival_delays(inputs.entries(spark, sf_dir, "received_at"))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = f"""
+WITH {ENTRIES},
+delays AS (
+    SELECT service, CASE WHEN time_usec > 0 THEN (epoch_us(received_at)::HUGEINT - time_usec) / 1e6 END AS delay
+    FROM entries)
+SELECT service, count(*) FILTER (delay IS NULL) AS untimed, count(*) FILTER (delay < -600) AS early,
+       count(*) FILTER (abs(delay) <= 600) AS on_time, count(*) FILTER (delay > 600 AND delay <= 86400) AS late,
+       count(*) FILTER (delay > 86400) AS over_a_day_late, on_time / count(*) AS on_time_share
+FROM delays GROUP BY service"""
+
+
 def approx_distinct_consumers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated number of different consumers of each service, per day and overall."""
     return breakdowns.approximate_consumer_counts(inputs.entries(spark, sf_dir, "received_at"))

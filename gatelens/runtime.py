@@ -1,4 +1,4 @@
-"""Holding intermediate results in ways that survive the loss of an executor."""
+"""How jobs run: where intermediate results are kept so that they survive a lost executor, and how work is spread."""
 
 import tempfile
 import uuid
@@ -73,6 +73,16 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def compute_once(frame: DataFrame, **columns: str) -> DataFrame:
+    """Add columns, given as SQL, that later filters read as they are.
+
+    Spark pushes a filter down by copying into it everything that the filtered column was computed from, such as
+    the parsing of a line, once per mention. It cannot push a filter through a generator such as ``inline``.
+    """
+    computed = frame.selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+    return computed.selectExpr(f"* EXCEPT ({', '.join(columns)})", f"inline(array(struct({', '.join(columns)})))")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, such as model parameters. Going through Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

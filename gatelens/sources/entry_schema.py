@@ -19,7 +19,7 @@ MESSAGES = {
         skip_activation_check bool, org_policy_info OrgPolicy, request_source RequestSource,
         request_network_project string, service_config_sequence_number int64,
         partner_service_data_created_time Moment, debug_mask uint32, internal_debug_info string,
-        attribute_contexts [AttributeContext], resources [Resource], has_producer_access bool""",
+        attribute_contexts [AttributeContext], resources [Resource], has_producer_access bool, p4sa_info P4sa""",
     "Operation": """
         operation_id string, operation_name string, consumer_project_id string, start_time Moment, end_time Moment,
         log_entries [LogEntry], metric_value_sets [MetricValueSet], client_uid string, high_value bool,
@@ -78,6 +78,7 @@ MESSAGES = {
     "LinearBuckets": "num_finite_buckets int32, width double, offset double",
     "ExponentialBuckets": "num_finite_buckets int32, growth_factor double, scale double",
     "ExplicitBuckets": "bounds [double]",
+    "P4sa": "p4sa_authz_status P4saStatus, owner_project_number int64, consumer_project string",
 }
 
 
@@ -85,12 +86,12 @@ def _numbered(names: str, step: int = 1) -> dict[int, str]:
     return {step * place: name for place, name in enumerate(names.split()) if name != "-"}
 
 
-# The names of each enumeration in the order of their numbers, from 0. "-" marks a number that is not in use.
+# The names of each enumeration in the order of their numbers, from 0. "-" marks a number without a listed name.
 ENUMS = {
     "BackendType": _numbered("""
         UNKNOWN_TYPE LOGGING_PRODUCER LOGGING_CONSUMER MONITORING_PRODUCER MONITORING_CONSUMER BILLING ABUSE_SIGNAL
         QUOTA - BILLING_LOGGER ANALYTICS NOTIFICATIONS SECURITY_POLICY PROJECT_STATUS LOCATION_POLICY ORG_POLICY
-        CLOUD_TRACE_CONSUMER MONITORING_V2"""),
+        - MONITORING_V2"""),
     "Method": _numbered("""
         UNKNOWN_METHOD CHECK REPORT ALLOCATE_QUOTA RELEASE_QUOTA START_RECONCILIATION END_RECONCILIATION
         V2_CHECK V2_REPORT"""),
@@ -102,6 +103,9 @@ ENUMS = {
     "Severity": _numbered("DEFAULT DEBUG INFO NOTICE WARNING ERROR CRITICAL ALERT EMERGENCY", step=100),
     "MetricKind": _numbered("METRIC_KIND_UNSPECIFIED GAUGE DELTA CUMULATIVE"),
     "SpanKind": _numbered("SPAN_KIND_UNSPECIFIED INTERNAL SERVER CLIENT PRODUCER CONSUMER"),
+    "P4saStatus": _numbered("""
+        P4SA_STATUS_UNKNOWN P4SA_ACCESS_AUTHORIZED UNABLE_TO_OBTAIN_P4SA_INFO NON_PRODUCTION_P4SA_ACCOUNT
+        P4SA_OWNER_PROJECT_MISMATCH P4SA_CONSUMER_PROJECT_MISMATCH INVALID_P4SA_CONSUMER_FORMAT"""),
     # Each gateway has further codes of its own, which come from its table of code names.
     "CheckCode": _numbered("UNSPECIFIED"),
     "QuotaCode": _numbered("UNSPECIFIED"),

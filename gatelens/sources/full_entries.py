@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gatelens.functions import json_values
-from gatelens.functions.evaluation import evaluated_once, let
-from gatelens.functions.json_values import is_absent, member, spellings
+from gatelens.functions.json_values import is_absent, let, member, spellings
+from gatelens.runtime import compute_once
 from gatelens.sources.entry_schema import STANDARD_SCHEMA, EntrySchema, Field
 
 # For each scalar type of the schema: its Spark type, its default, and the strict reader that vets a value.
@@ -43,7 +43,7 @@ def decode_json_lines(lines: DataFrame, schema: EntrySchema = STANDARD_SCHEMA) -
             f"{member('entry', 'proto_content')} AS content",
         )
         .selectExpr("*", f"{fault} AS field")
-        .selectExpr("*", evaluated_once(reason=reason))
+        .transform(compute_once, reason=reason)
         .selectExpr(
             *lines.columns,
             "IF(reason IS NULL, time_usec, NULL) AS time_usec",

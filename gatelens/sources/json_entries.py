@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from gatelens.functions.evaluation import evaluated_once
 from gatelens.functions.json_values import (
     both_spellings,
     count_objects,
@@ -13,6 +12,7 @@ from gatelens.functions.json_values import (
     rejection_reason,
     unseal,
 )
+from gatelens.runtime import compute_once
 from gatelens.sources.entries import ENTRY_COLUMNS
 
 _CONTENT_FIELDS = both_spellings(
@@ -58,4 +58,4 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     checks = ["has_shape", *(f"{name} IS NOT NULL" for name in ENTRY_COLUMNS)]
     checks.append("forall(consumers, consumer -> consumer IS NOT NULL)")
     reason = f"IF({' AND '.join(checks)}, NULL, {rejection_reason('line_text')})"
-    return typed.selectExpr(*given, *ENTRY_COLUMNS, evaluated_once(reason=reason))
+    return compute_once(typed, reason=reason).drop("has_shape")

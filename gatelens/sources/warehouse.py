@@ -11,7 +11,7 @@ from gatelens.runtime import scratch_folder, small_frame
 from gatelens.sources import files
 
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_TABLE_FILE = re.compile(r"part-.*\.parquet|_.*|\w+=.*")
+_TABLE_FILE = re.compile(r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
 def check_table_name(name: str) -> str:

@@ -14,7 +14,7 @@ from gatelens.sources.entries import log_entries
 from gatelens.sources.json_entries import parse_json_lines
 from gatelens.sources.merged_table import MergedTable, hash_slot, time_slot
 from gatelens.sources.warehouse import Warehouse
-from gatelens.streaming.runner import StreamOptions, drain, start_batches, watch_table
+from gatelens.streaming.runner import StreamOptions, drain, start_batches
 
 LONG_TABLE = "interval_entity_fields"
 
@@ -37,7 +37,7 @@ def start_log_aggregation(options: StreamOptions, interval: int = 2, name: str =
             services = counters.service_intervals(entries, interval)
             table.add(batch_id, counters.long_table(services, counters.consumer_intervals(entries, interval)))
 
-    parsed = parse_json_lines(log_files.watch_log_files(warehouse.spark, options.source))
+    parsed = parse_json_lines(options.watch_lines())
     return [start_batches(log_files.without_accepted_text(parsed), name, options, store)]
 
 
@@ -63,7 +63,7 @@ def start_consumer_counts(options: StreamOptions, interval: int = 300, disorder:
     # Spark's watermark starts at the epoch and would drop rows that are not after it.
     arrival = "greatest(received_at, timestamp_seconds(1)) AS arrival"
     first_deliveries = (
-        log_entries(watch_table(options.warehouse.spark, options.source), "entry_id", arrival)
+        log_entries(options.watch_table(), "entry_id", arrival)
         .selectExpr("entry_id", "arrival", "time_usec", "consumers", "spark_partition_id() AS split")
         .withWatermark("arrival", f"{disorder} seconds")
         # A stream doesn't combine rows before it shuffles, so a flood of copies is thinned per input split first.
@@ -97,5 +97,5 @@ def start_service_stats(
             touched = intervals.read().join(changes.select("service").distinct(), "service", "left_semi")
             stats.upsert(batch_id, statistics.service_stats(touched, interval_count))
 
-    entries = log_entries(watch_table(warehouse.spark, options.source)).drop("consumers")
+    entries = log_entries(options.watch_table()).drop("consumers")
     return [start_batches(entries, stats.name, options, store)]

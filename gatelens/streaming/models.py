@@ -13,7 +13,7 @@ from gatelens.sources.entries import log_entries
 from gatelens.sources.exports import load_statistics
 from gatelens.sources.merged_table import MergedTable, hash_slot
 from gatelens.sources.warehouse import Warehouse
-from gatelens.streaming.runner import StreamOptions, drain, start_batches, watch_table
+from gatelens.streaming.runner import StreamOptions, drain, start_batches
 
 CENTRES_TABLE = "running_centres"
 
@@ -31,8 +31,7 @@ def start_scoring(options: StreamOptions, model_folder: str) -> list[StreamingQu
 
     The totals are Spark's state, one row per service. Each batch replaces the verdicts of those that changed.
     """
-    spark = options.warehouse.spark
-    models, table = ModelBundle.load(spark, model_folder), verdict_table(options.warehouse)
+    models, table = ModelBundle.load(options.warehouse.spark, model_folder), verdict_table(options.warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         points = with_log_features(batch.where("query > 0"), "query", "status_error")
@@ -42,7 +41,7 @@ def start_scoring(options: StreamOptions, model_folder: str) -> list[StreamingQu
         if not table.upsert(batch_id, verdicts):
             drain(batch)
 
-    totals = service_counters(log_entries(watch_table(spark, options.source)).where("service <> ''"))
+    totals = service_counters(log_entries(options.watch_table()).where("service <> ''"))
     return [start_batches(totals.select("service", "query", "status_error"), table.name, options, store, "update")]
 
 
@@ -58,7 +57,7 @@ def start_centres(options: StreamOptions, clusters: int = 4) -> list[StreamingQu
         before = warehouse.read(CENTRES_TABLE, _CENTRES_SCHEMA).where(f"batch = {batch_id - 1}").drop("batch")
         warehouse.put_batch(CENTRES_TABLE, batch_id, absorb_batch(before, batch, clusters).coalesce(1))
 
-    exports = watch_table(warehouse.spark, options.source, _schema_of_present_files(options))
+    exports = options.watch_table(_schema_of_present_files(options))
     return [start_batches(service_points(load_statistics(exports)), CENTRES_TABLE, options, store)]
 
 

@@ -153,7 +153,7 @@ def plain_json_entry(line):
 
 def test_randomly_damaged_lines_get_the_verdict_of_another_parser(spark, sample_tables):
     random = Random(0)
-    pieces = [*'{}[],:"\\-0 ', "", "null", "true", "1.5", "-7", '"8"', '""', "[]", "{}", "[{}]", "[[]]", "NaN", "9" * 19]
+    pieces = ["", *'{}[],:"\\-0 ', *'null true 1.5 -7 "8" "" [] {} [{}] [[]] NaN'.split(), "9" * 19]
 
     def damage(line):
         tokens = re.findall(r'"(?:[^"\\]|\\.)*"|\w+|.', line) or [""]
