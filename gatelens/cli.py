@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.models.gaussian import OUTLIER_DENSITY
@@ -47,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("gatelens").setLevel(logging.INFO)
     try:
         arguments.run(arguments, Warehouse(SparkSession.getActiveSession() or build_session(), arguments.output))
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"gatelens: error: {error}\n")
 
 

@@ -5,10 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatelens.operators import counters, statistics
-from gatelens.runtime import cached, checkpoint, run_together
-from gatelens.sources import log_files
-from gatelens.sources.log_files import LINE_PARSERS, LineCounts
+from gatelens.operators import counters, line_tally, statistics
+from gatelens.runtime import checkpoint, run_together
+from gatelens.sources.log_files import LINE_PARSERS, LineCounts, read_log_files
 from gatelens.sources.schema_text import apply_schema, parse_schema
 from gatelens.sources.warehouse import Warehouse, check_table_name
 
@@ -69,32 +68,27 @@ def aggregate_logs(spark: SparkSession, options: AggregationOptions) -> LineCoun
     Every table is rewritten from the files alone, so after a stop the job is simply run again.
     """
     warehouse = Warehouse(spark, options.output)
-    lines = log_files.read_log_files(spark, options.source)
-    with cached(log_files.without_accepted_text(LINE_PARSERS[options.line_format](lines))) as parsed:
-        counts = log_files.store_quarantine(parsed, warehouse, options.quarantine_table)
-        if counts.rejected and options.on_malformed == "fail":
-            raise ValueError(f"{counts.rejected} malformed lines, see {warehouse.path(options.quarantine_table)}")
-        if options.on_malformed == "default":
-            entries = log_files.entries_or_defaults(parsed)
-        else:
-            entries = log_files.accepted_entries(parsed)
-        _store_tables(entries, warehouse, options)
+    parsed = LINE_PARSERS[options.line_format](read_log_files(spark, options.source))
+    tally = checkpoint(line_tally.tally_lines(parsed, options.interval))
+    counts = line_tally.line_counts(tally).log()
+    quarantine = partial(warehouse.replace, options.quarantine_table, line_tally.rejected_lines(tally))
+    if counts.rejected and options.on_malformed == "fail":
+        quarantine()
+        raise ValueError(f"{counts.rejected} malformed lines, see {warehouse.path(options.quarantine_table)}")
+    writes = (
+        partial(warehouse.replace, table.name, apply_schema(rows, table.schema))
+        for table, rows in _results(tally, options).items()
+    )
+    run_together(spark, quarantine, *writes)
     return counts
 
 
-def _store_tables(entries: DataFrame, warehouse: Warehouse, options: AggregationOptions) -> None:
-    services, consumers = run_together(
-        warehouse.spark,
-        partial(checkpoint, counters.service_intervals(entries, options.interval)),
-        partial(checkpoint, counters.consumer_intervals(entries, options.interval)),
-    )
-    results = {
+def _results(tally: DataFrame, options: AggregationOptions) -> dict[TableOptions, DataFrame]:
+    services = line_tally.service_intervals(tally, count_malformed=options.on_malformed == "default")
+    consumers = line_tally.consumer_intervals(tally)
+    return {
         options.long_table: counters.long_table(services, consumers),
         options.wide_table: counters.wide_table(services),
         options.service_table: statistics.service_stats(services, options.interval_count),
         options.consumer_table: statistics.consumer_stats(consumers, options.interval_count),
     }
-    run_together(
-        warehouse.spark,
-        *(partial(warehouse.replace, table.name, apply_schema(rows, table.schema)) for table, rows in results.items()),
-    )

@@ -36,7 +36,7 @@ entries AS (
 
 
 def json_log_files(spark: SparkSession, sf_dir: str) -> str:
-    """Restore the archived JSON lines to log files and return their pattern."""
+    """Restore the archived JSON lines to log files and return their folder."""
     return write_log_files(spread(read_table(spark, sf_dir, "json_lines")), scratch_folder(spark))
 
 

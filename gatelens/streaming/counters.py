@@ -7,9 +7,8 @@ without end. Each batch is aggregated by itself and merged into the partitions t
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gatelens.operators import counters, statistics
+from gatelens.operators import counters, line_tally, statistics
 from gatelens.runtime import cached
-from gatelens.sources import log_files
 from gatelens.sources.entries import log_entries
 from gatelens.sources.json_entries import parse_json_lines
 from gatelens.sources.merged_table import MergedTable, hash_slot, time_slot
@@ -31,14 +30,12 @@ def start_log_aggregation(options: StreamOptions, interval: int = 2, name: str =
     table = long_table(warehouse, interval, name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            warehouse.put_batch(f"{name}_quarantine", batch_id, log_files.rejected_lines(batch))
-            entries = log_files.accepted_entries(batch)
-            services = counters.service_intervals(entries, interval)
-            table.add(batch_id, counters.long_table(services, counters.consumer_intervals(entries, interval)))
-
-    parsed = parse_json_lines(options.watch_lines())
-    return [start_batches(log_files.without_accepted_text(parsed), name, options, store)]
+        with cached(line_tally.tally_lines(batch, interval)) as tally:
+            warehouse.put_batch(f"{name}_quarantine", batch_id, line_tally.rejected_lines(tally))
+            changes = counters.long_table(line_tally.service_intervals(tally), line_tally.consumer_intervals(tally))
+            table.add(batch_id, changes)
+
+    return [start_batches(parse_json_lines(options.watch_lines()), name, options, store)]
 
 
 def consumer_table(warehouse: Warehouse, interval: int = 300) -> MergedTable:
