@@ -34,6 +34,7 @@ _NUMBER_HELP = {
     "interval": "length of an interval in seconds (default: %(default)s)",
     "interval_count": "number of intervals that the log covers (default: %(default)s)",
     "tolerance": "seconds by which an entry's time may differ from its arrival (default: %(default)s)",
+    "disorder": "seconds by which a first delivery may lag behind later arrivals (default: %(default)s)",
     "every": "keep running, with a batch every so many seconds (default: take what is there, then stop)",
     "files_per_batch": "most files to take into one batch (default: all new ones)",
 }
@@ -87,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     live_log.add_argument("--table", default=live_counters.LONG_TABLE, help="name of the counter table")
     closing = command("stream-intervals", _stream_intervals, _WATCHED, interval=300, tolerance=600, **_PACE)
     closing.add_argument("--finish", action="store_true", help="the log has ended: close the last intervals too")
-    command("stream-consumers", _stream_consumers, _WATCHED, interval=300, **_PACE)
+    command("stream-consumers", _stream_consumers, _WATCHED, interval=300, disorder=3600, **_PACE)
     command("stream-stats", _stream_stats, _WATCHED, interval=300, interval_count=2016, **_PACE)
     scores = command("stream-scores", _stream_scores, _WATCHED, **_PACE)
     scores.add_argument("--models", required=True, help="output folder of train")
@@ -203,7 +204,8 @@ def _stream_intervals(arguments: Arguments, warehouse: Warehouse) -> None:
 
 def _stream_consumers(arguments: Arguments, warehouse: Warehouse) -> None:
     """Count consumer queries from arriving entries, each entry once."""
-    await_all(live_counters.start_consumer_counts(_stream(arguments, warehouse), arguments.interval))
+    options = _stream(arguments, warehouse)
+    await_all(live_counters.start_consumer_counts(options, arguments.interval, arguments.disorder))
 
 
 def _stream_stats(arguments: Arguments, warehouse: Warehouse) -> None:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from gatelens.functions.numbers import double
 
-_FEW_CELLS = 32
+# A finer grid costs a pass. It is tried if it can be this many times finer, and while it finds more structure or
+# the occupied cells are still very few.
 _LEAST_REFINEMENT = 5
+_FEW_CELLS = 32
 _FINEST_GRID = 2.0**44
 _STABLE_DIGITS = 10
 

@@ -174,7 +174,8 @@ def _choose_kernel(spark: SparkSession, cells: Cells, search: KernelSearch, plac
 
     tasks = min(_SEARCH_TASKS, len(lengths))
     schema = "accurate boolean, evidence float, length_scale double, amplitude double, pivots array<int>"
-    best = max(spark.range(tasks, numPartitions=tasks).mapInPandas(attempts, schema).collect())
+    trials = spark.range(tasks, numPartitions=tasks).mapInPandas(attempts, schema).collect()
+    best = max(trials, key=lambda trial: (trial.accurate, trial.evidence, trial.length_scale))
     inducing = places[best.pivots]
     whitening = np.linalg.inv(np.linalg.cholesky(_kernel(inducing, inducing, best.length_scale))).T
     return Basis(best.length_scale, inducing, whitening), best.amplitude

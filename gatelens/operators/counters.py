@@ -7,7 +7,7 @@ sends one row per interval for it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.functions.keys import pack_key
+from gatelens.functions.keys import pack_key, unpack_key
 from gatelens.functions.times import interval_start
 
 # A service's counters: their columns in the wide table and their fixed-width codes in the long table.
@@ -93,6 +93,12 @@ def key_value_table(long_rows: DataFrame) -> DataFrame:
     return long_rows.selectExpr(f"{pack_key(*parts)} AS destination", "field_value AS agg_response_time")
 
 
+def from_key_value_table(rows: DataFrame, with_seconds: bool = False) -> DataFrame:
+    """The long rows that a two-column table was made from. Say whether its keys hold an interval."""
+    unpacked = rows.selectExpr(f"{unpack_key('destination', with_seconds)} AS key", "agg_response_time AS field_value")
+    return unpacked.select("key.*", "field_value")
+
+
 def counter_series(
     entries: DataFrame, entity_type: str = "service", field: str = "query", interval: int = 2
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from gatelens.functions.numbers import exact_square, exact_std
 from gatelens.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_div
 from gatelens.operators.counters import COUNTERS, service_counters
 from gatelens.runtime import spread_by
+from gatelens.sources.entries import log_entries
 
 HOUR_OF_DAY = f"int(pmod(seconds, {SECONDS_PER_DAY}) div {SECONDS_PER_HOUR})"
 
@@ -44,20 +45,22 @@ class Period:
             raise ValueError("the period must start on the hour and last whole days, in intervals that divide an hour")
         return days
 
-    def holds(self, time_usec: str) -> str:
-        """SQL for whether a time in epoch microseconds lies in the period."""
-        return f"({time_usec} >= {self.start * MICROS_PER_SECOND} AND {time_usec} < {self.end * MICROS_PER_SECOND})"
+    def holds(self) -> str:
+        """SQL for whether a row of the decoded log lies in the period, in a form that lets the scan skip files."""
+        within = f"time_usec >= {self.start * MICROS_PER_SECOND} AND time_usec < {self.end * MICROS_PER_SECOND}"
+        untimed = "OR time_usec IS NULL" if self.start <= 0 < self.end else "AND time_usec IS NOT NULL"
+        return f"({within} {untimed})"
 
     def day(self) -> str:
         """SQL for the day, from 0, on which the interval ``seconds`` lies."""
         return f"int((seconds - {self.start}) div {SECONDS_PER_DAY})"
 
 
-def period_intervals(entries: DataFrame, period: Period) -> DataFrame:
+def period_intervals(request_log: DataFrame, period: Period) -> DataFrame:
     """The service counters of the period's intervals that have entries."""
     step = f"(time_usec - {period.start * MICROS_PER_SECOND}) div {period.interval * MICROS_PER_SECOND}"
     seconds = F.expr(f"{period.start} + {step} * {period.interval} AS seconds")
-    return service_counters(entries.where(period.holds("time_usec")), seconds)
+    return service_counters(log_entries(request_log.where(period.holds())), seconds)
 
 
 def fill_gaps(intervals: DataFrame, period: Period) -> DataFrame:

@@ -22,14 +22,23 @@ CONSUMER_STATS_COLUMNS = ("consumer", "query_sum", "query_per_interval", "query_
 
 def service_stats(intervals: DataFrame, interval_count: int) -> DataFrame:
     """Totals, mean load, load swing and error ratios per service. Without queries a ratio is NaN or Infinity."""
-    return intervals.groupBy("service").agg(
-        *(F.expr(f"double(sum({name})) AS {name}_sum") for name in COUNTERS),
-        _mean_per_interval("query", interval_count).alias("query_per_interval"),
-        _deviation("query").alias("query_dev"),
-        *(F.expr(f"{count_ratio(f'sum({name})', 'sum(query)')} AS {name}_ratio") for name in ERROR_COUNTERS),
+    return _service_stats(intervals, interval_count, _deviation("query"))
+
+
+def service_spans(intervals: DataFrame, span: str) -> DataFrame:
+    """Condense interval counters per service and ``span``, an SQL expression, keeping all that the statistics need."""
+    return intervals.groupBy(F.expr(f"{span} AS span"), "service").agg(
+        *(F.sum(name).alias(name) for name in COUNTERS),
+        F.min("query").alias("quietest"),
+        F.max("query").alias("busiest"),
     )
 
 
+def service_stats_from_spans(spans: DataFrame, interval_count: int) -> DataFrame:
+    """The result of :func:`service_stats`, from the rows of :func:`service_spans`."""
+    return _service_stats(spans, interval_count, _deviation("query", low="quietest", high="busiest"))
+
+
 def consumer_stats(intervals: DataFrame, interval_count: int) -> DataFrame:
     """Query total, mean load and load swing per consumer."""
     return intervals.groupBy("consumer").agg(
@@ -89,12 +98,21 @@ def top_consumers(entries: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
+def _service_stats(rows: DataFrame, interval_count: int, deviation: Column) -> DataFrame:
+    return rows.groupBy("service").agg(
+        *(F.expr(f"double(sum({name})) AS {name}_sum") for name in COUNTERS),
+        _mean_per_interval("query", interval_count).alias("query_per_interval"),
+        deviation.alias("query_dev"),
+        *(F.expr(f"{count_ratio(f'sum({name})', 'sum(query)')} AS {name}_ratio") for name in ERROR_COUNTERS),
+    )
+
+
 def _mean_per_interval(counter: str, interval_count: int) -> Column:
     if interval_count < 1:
         raise ValueError(f"the interval count must be at least 1, not {interval_count}")
     return F.expr(f"sum({counter}) / {interval_count}")
 
 
-def _deviation(counter: str) -> Column:
+def _deviation(counter: str, low: str | None = None, high: str | None = None) -> Column:
     """The busiest minus the quietest interval as a share of the total; 0 if the total is 0."""
-    return F.expr(f"coalesce(try_divide(max({counter}) - min({counter}), sum({counter})), 0D)")
+    return F.expr(f"coalesce(try_divide(max({high or counter}) - min({low or counter}), sum({counter})), 0D)")

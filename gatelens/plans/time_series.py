@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from gatelens.operators.series import Period, fill_gaps, period_intervals
 from gatelens.runtime import run_together
-from gatelens.sources.entries import log_entries
 from gatelens.sources.warehouse import Warehouse
 
 SERIES_TABLE = "service_series"
@@ -13,8 +12,8 @@ OUTSIDE_TABLE = "entries_outside_period"
 
 def store_time_series(request_log: DataFrame, period: Period, warehouse: Warehouse) -> DataFrame:
     """Replace the gap-free series of every service, and the table of the entries that lie outside the period."""
-    series = fill_gaps(period_intervals(log_entries(request_log), period), period)
-    outside = request_log.where(f"NOT {period.holds('coalesce(time_usec, 0)')}")
+    series = fill_gaps(period_intervals(request_log, period), period)
+    outside = request_log.where(f"NOT {period.holds()}")
     stored, _ = run_together(
         warehouse.spark,
         lambda: warehouse.replace(SERIES_TABLE, series),

@@ -24,7 +24,7 @@ failing AS (SELECT * FROM service_intervals WHERE status_error >= 3 AND status_e
 
 
 def _week_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return series.period_intervals(inputs.entries(spark, sf_dir), WEEK)
+    return series.period_intervals(inputs.request_log(spark, sf_dir), WEEK)
 
 
 def weekly_time_series_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ class MergedTable:
         """The current rows."""
         return self._read_slots().drop("slot")
 
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """The current rows of just those partitions in which the keys of ``changes`` lie."""
+        touched = changes.selectExpr(f"collect_set({self.slot})").first()[0]
+        return self._read_slots().where(F.col("slot").isin(touched)).drop("slot")
+
     def has_load(self, load: object) -> bool:
         """Whether a load has been applied completely."""
         return files.exists(self.warehouse.spark, self._journal(f"applied/{load}"))
@@ -68,9 +73,7 @@ class MergedTable:
         if self.has_load(load):
             return False
         with cached(changes.coalesce(parallelism(self.warehouse.spark))) as new:
-            touched = new.selectExpr(f"collect_set({self.slot})").first()[0]
-            stored = self._read_slots().where(F.col("slot").isin(touched)).drop("slot")
-            merge(stored, new).write.parquet(self._journal("staged"), mode="overwrite")
+            merge(self.read_touched(new), new).write.parquet(self._journal("staged"), mode="overwrite")
         files.write_text(self.warehouse.spark, self._journal(f"staged/{_STAGED_MARKER}{load}"))
         self._publish(load)
         return True

@@ -81,18 +81,22 @@ def start_service_stats(
 ) -> list[StreamingQuery]:
     """Keep the service statistics current, replacing the rows of the services that each batch touches.
 
-    A late entry can raise a service's quietest interval, so the extremes need a table of interval counters too.
+    A late entry can raise a service's quietest interval, so the extremes need a table of interval counters too. That
+    table is condensed partition by partition, so a batch rereads only the partitions it has changed.
     """
-    warehouse = options.warehouse
-    schema = ", ".join(["seconds bigint, service string", *(f"{name} bigint" for name in counters.COUNTERS)])
-    intervals = MergedTable(warehouse, "service_intervals", schema, ("seconds", "service"), time_slot(interval))
+    warehouse, slot = options.warehouse, time_slot(interval)
+    counted = ", ".join(["service string", *(f"{name} bigint" for name in counters.COUNTERS)])
+    condensed = f"span bigint, {counted}, quietest bigint, busiest bigint"
+    intervals = MergedTable(warehouse, "service_intervals", f"seconds bigint, {counted}", ("seconds", "service"), slot)
+    spans = MergedTable(warehouse, "service_spans", condensed, ("span", "service"), "span")
     stats = service_stats_table(warehouse)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(counters.service_intervals(batch, interval).drop("entries")) as changes:
             intervals.add(batch_id, changes)
-            touched = intervals.read().join(changes.select("service").distinct(), "service", "left_semi")
-            stats.upsert(batch_id, statistics.service_stats(touched, interval_count))
+            spans.upsert(batch_id, statistics.service_spans(intervals.read_touched(changes), slot))
+            touched = spans.read().join(changes.select("service").distinct(), "service", "left_semi")
+            stats.upsert(batch_id, statistics.service_stats_from_spans(touched, interval_count))
 
     entries = log_entries(options.watch_table()).drop("consumers")
     return [start_batches(entries, stats.name, options, store)]

@@ -170,8 +170,9 @@ def test_only_anomalous_services_are_stored_as_flagged(tmp_path, warehouse):
     assert rows_of(warehouse.read("flagged_services").select("service", "query_count", "label")) == [("broken", 400, 1)]
 
 
-def test_time_series_accounts_for_every_entry(spark, odd_tables, warehouse):
-    period = ["--start", str(int(WEEK_START.timestamp()) + 7), "--interval", "1000", "--interval-count", "50"]
+@pytest.mark.parametrize("start", [int(WEEK_START.timestamp()) + 7, -500])
+def test_time_series_accounts_for_every_entry(spark, odd_tables, warehouse, start):
+    period = [f"--start={start}", "--interval", "1000", "--interval-count", "50"]
     run("time-series", table_path(odd_tables, "request_log"), warehouse, *period)
     series, outside = warehouse.read("service_series").toPandas(), warehouse.read("entries_outside_period")
     assert set(series.groupby("service").seconds.nunique()) == {50} and len(series) == 50 * series.service.nunique()

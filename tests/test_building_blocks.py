@@ -8,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from gatelens import runtime
-from gatelens.functions.keys import pack_key, unpack_key
 from gatelens.functions.numbers import exact_square, exact_std, log_factorial
 from gatelens.operators.components import connected_components
+from gatelens.operators.counters import from_key_value_table, key_value_table
 from gatelens.operators.lookups import join_lookup
 from gatelens.operators.overlaps import SetLinks
 from gatelens.operators.quantiles import values_at_ranks
@@ -99,11 +99,12 @@ def test_set_links_equal_those_of_all_pairs(spark, links):
 
 
 def test_packed_keys_unpack_whatever_the_name_and_time(spark):
-    rows = [("service_", "query_", seconds, name) for seconds in (0, -300, 1709510400) for name in ("", "-1-a\n-")]
-    frame = small_frame(spark, rows, "kind string, field string, seconds bigint, name string")
-    for parts in (frame.columns, ["kind", "field", "name"]):
-        unpacked = frame.selectExpr(f"inline(array({unpack_key(pack_key(*parts), 'seconds' in parts)}))")
-        assert rows_of(unpacked) == rows_of(frame.select(*parts))
+    rows = [(seconds, "service_", name, "query_", 2.0) for seconds in (0, -300, 1709510400) for name in ("", "-1-a\n-")]
+    schema = "seconds bigint, entity_type string, entity_name string, field_name string, field_value double"
+    timed = small_frame(spark, rows, schema)
+    for long_rows in (timed, timed.drop("seconds")):
+        unpacked = from_key_value_table(key_value_table(long_rows), with_seconds=long_rows is timed)
+        assert rows_of(unpacked.select(*long_rows.columns)) == rows_of(long_rows)
 
 
 def test_log_factorial_has_double_precision(spark):

@@ -39,6 +39,10 @@ def test_flat_views_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+def test_the_week_reaches_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_usec", plan_of("daily_traffic_profile"))
+
+
 def test_a_well_formed_line_is_parsed_once(plan_of):
     assert plan_of("parse_json_entries").count("StructField(timeUsec") == 1
 
