@@ -1 +1,5 @@
-"""Builders of Spark SQL expressions. Each takes SQL text, such as a column name, and returns SQL text."""
+"""Builders of Spark SQL expressions. Each takes SQL text, such as a column name, and returns SQL text.
+
+Text composes freely, also inside lambdas, and a whole formula reaches the JVM in one call, where every operator on
+a ``Column`` takes several.
+"""

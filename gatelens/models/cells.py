@@ -64,7 +64,11 @@ def summarise(
 
 def squared_distances(places: np.ndarray, others: np.ndarray) -> np.ndarray:
     """One row per place and one column per other place."""
-    return sum(np.square(places[:, [axis]] - others[:, axis]) for axis in range(places.shape[1]))
+    squared = np.zeros((len(places), len(others)))
+    gaps = np.empty_like(squared)
+    for own, other in zip(places.T, np.ascontiguousarray(others.T), strict=True):
+        squared += np.square(np.subtract.outer(own, other, out=gaps), out=gaps)
+    return squared
 
 
 def _gather(points: DataFrame, origins: dict[str, float], side: float, averages: Sequence[str], weight: str) -> Cells:

@@ -29,7 +29,10 @@ _MAX_DEPTH = 24
 
 @dataclass(frozen=True)
 class Dbscan:
-    """A core point has ``min_points`` points, itself included, within ``radius``."""
+    """A core point has ``min_points`` points, itself included, within ``radius``.
+
+    Points are told apart by ``service``. They are read several times, so pass them cached or checkpointed.
+    """
 
     radius: float = 0.6
     min_points: int = 3

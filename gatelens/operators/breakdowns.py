@@ -12,7 +12,10 @@ from gatelens.runtime import checkpoint
 
 
 def error_code_histogram(request_log: DataFrame, code_names: DataFrame) -> DataFrame:
-    """Check and quota errors per service and cause, whether a code was logged by name or by number."""
+    """Check and quota errors per service and cause, whether a code was logged by name or by number.
+
+    Errors are counted first, so names are looked up, and shares taken, over one row per code and not per error.
+    """
     check, quota = (
         request_log.selectExpr(SERVICE, f"'{family}' AS code_family", f"explode({family}_errors.code) AS logged")
         for family in ("check", "quota")

@@ -1,4 +1,7 @@
-"""Failures over time: when a service failed, which services failed together, and after which rollout."""
+"""Failures over time: when a service failed, which services failed together, and after which rollout.
+
+Entries are counted per interval or configuration first, so what is gathered per service doesn't grow with its traffic.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -8,6 +8,7 @@ from gatelens.operators import exploration, points
 from gatelens.operators.exploration import CANDIDATE_FEATURES, ERROR_KINDS, HISTOGRAM_FEATURES
 from gatelens.queries import inputs
 from gatelens.queries.inputs import NEW_POINTS, POINTS, number_of
+from gatelens.runtime import cached, checkpoint
 from gatelens.sources.exports import STATISTICS, column_report, load_statistics, with_descriptive_names
 from gatelens.sources.tables import read_table
 from gatelens.sources.warehouse import Warehouse
@@ -99,7 +100,8 @@ FROM numbers LEFT JOIN scaled USING (service) GROUP BY service"""
 
 def scaled_feature_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each scaled feature."""
-    return exploration.summary(exploration.min_max_scaled(inputs.statistics(spark, sf_dir)))
+    with cached(inputs.statistics(spark, sf_dir).select("service", *CANDIDATE_FEATURES)) as candidates:
+        return checkpoint(exploration.summary(exploration.min_max_scaled(candidates)))
 
 
 SCALED_FEATURE_SUMMARY_SQL = f"""

@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 from gatelens.sources.entries import ENTRY_SCHEMA
 
 _TOKEN = re.compile(
-    r"""[ \t]*+(?:
-          ([A-Za-z_]\w*+) [ \t]*+ (?: :?[ \t]*+\{
-                                    | :[ \t]*+ ( "(?:[^"\\]++|\\["\\nt]|\\[0-3][0-7]{2})*+" | [\w.+-]++ )
-                                      (?![^ \t}]) )
-        | (\}) | . )""",
+    r"""[ \t]*+ (?:
+          ([A-Za-z_]\w*+) [ \t]*+                                          # a field's name, and then
+          (?: :? [ \t]*+ \{                                                # the start of its block, or
+            | : [ \t]*+ ( "(?: [^"\\]++ | \\["\\nt] | \\[0-3][0-7]{2} )*+" # its quoted
+                        | [\w.+-]++ ) (?![^ \t}]) )                        # or bare scalar;
+        | (\})                                                             # the end of a block;
+        | .+ )                                                             # or the rest of a broken line
+    """,
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _INTEGER = re.compile(r"-?[0-9]+")

@@ -22,7 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

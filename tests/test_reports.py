@@ -1,10 +1,12 @@
 """Every report that SQL can state, held against that SQL."""
 
 import inspect
+from datetime import UTC, datetime
 
 import pytest
 
 from gatelens.queries.catalog import REPORTS
+from tests.odd_tables import WEEK_START, log_entry, write_tables
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -27,6 +29,13 @@ WITH_A_WAY_FOR_LARGE_DATA = [
     "repeated_operation_ids",
 ]
 
+BY_TIME_OF_ARRIVAL = [
+    "appended_counter_runs",
+    "daily_counter_upsert",
+    "stream_deduplicated_consumer_counts",
+    "stream_interval_counters",
+]
+
 ROWS_WITHOUT_INPUT = {"approx_feature_quartiles": 9, "dbscan_silhouette": 1}
 
 
@@ -37,6 +46,15 @@ def test_report_matches_its_sql(spark, request, name, tables):
     assert_matches_sql(REPORTS[name](spark, folder), folder, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", BY_TIME_OF_ARRIVAL)
+def test_arrivals_at_the_ends_of_the_calendar(spark, tmp_path, name):
+    seconds = [(datetime(year, 1, 2, tzinfo=UTC) - WEEK_START).total_seconds() for year in (1, 1969, 2024, 9999)]
+    around_1970 = [-WEEK_START.timestamp() + offset for offset in (-300, -1, 0, 299)]
+    log = [log_entry(number, second, late=number % 2) for number, second in enumerate(seconds + around_1970)]
+    folder = write_tables(tmp_path, request_log=log)
+    assert_matches_sql(REPORTS[name](spark, folder), folder, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", WITH_A_WAY_FOR_LARGE_DATA)
 def test_the_way_for_large_data_gives_the_same(spark, odd_tables, as_if_large, name):
     assert_matches_sql(REPORTS[name](spark, odd_tables), odd_tables, STATEMENTS[name])
