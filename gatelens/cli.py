@@ -15,6 +15,7 @@ from gatelens.plans import analysis, anomalies, daily_loads, deployment, log_cop
 from gatelens.plans.aggregation import MALFORMED_POLICIES, AggregationOptions, TableOptions, aggregate_logs
 from gatelens.queries.catalog import REPORTS
 from gatelens.session import build_session
+from gatelens.sources.entry_schema import STANDARD_SCHEMA
 from gatelens.sources.log_files import LINE_PARSERS, accepted_entries, read_log_files
 from gatelens.sources.tables import read_request_log
 from gatelens.sources.warehouse import Warehouse
@@ -47,8 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("gatelens").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(arguments.conf))
     try:
-        arguments.run(arguments, Warehouse(SparkSession.getActiveSession() or build_session(), arguments.output))
+        arguments.run(arguments, Warehouse(spark, arguments.output))
     except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"gatelens: error: {error}\n")
 
@@ -62,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--source", required=True, help=source)
         sub.add_argument("--output", required=True, help="folder for the results")
+        sub.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as name=value")
         for option, default in numbers.items():
             sub.add_argument(f"--{option.replace('_', '-')}", type=int, default=default, help=_NUMBER_HELP[option])
         sub.set_defaults(run=run)
@@ -73,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     counter.add_argument("--format", choices=LINE_PARSERS, default="json")
     counter.add_argument("--entity-type", default="service", help="service (default) or consumer")
     counter.add_argument("--field", default="query", help="query (default), check, quota or status")
-    command("decode", _decode, _LOG_FILES)
+    command("decode", _decode, _LOG_FILES).add_argument("--code-names", help="Parquet location of the code names")
     command("mask", _mask, _DECODED_LOG)
     series = command("time-series", _time_series, _DECODED_LOG, interval=300, interval_count=2016)
     series.add_argument("--start", type=int, required=True, help="first second of the period, since 1970")
@@ -98,6 +101,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not (name and separator):
+        raise argparse.ArgumentTypeError("expected name=value")
+    return name, value
+
+
 def _aggregation_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--format", choices=LINE_PARSERS, default="json")
     command.add_argument("--on-malformed", choices=MALFORMED_POLICIES, default="skip")
@@ -148,7 +158,10 @@ def _counter(arguments: Arguments, warehouse: Warehouse) -> None:
 
 def _decode(arguments: Arguments, warehouse: Warehouse) -> None:
     """Store JSON log files as a nested table with every field of the entry schema."""
-    log_copies.store_decoded_entries(read_log_files(warehouse.spark, arguments.source), warehouse)
+    schema = STANDARD_SCHEMA
+    if arguments.code_names:
+        schema = schema.with_code_names(warehouse.spark.read.parquet(arguments.code_names))
+    log_copies.store_decoded_entries(read_log_files(warehouse.spark, arguments.source), warehouse, schema)
 
 
 def _mask(arguments: Arguments, warehouse: Warehouse) -> None:

@@ -15,7 +15,7 @@ from gatelens.sources.merged_table import MergedTable, hash_slot, time_slot
 from gatelens.sources.warehouse import Warehouse
 from gatelens.streaming.runner import StreamOptions, drain, start_batches
 
-LONG_TABLE = "interval_entity_fields"
+LONG_TABLE = "live_entity_fields"
 
 
 def long_table(warehouse: Warehouse, interval: int = 2, name: str = LONG_TABLE) -> MergedTable:
@@ -73,7 +73,7 @@ def start_consumer_counts(options: StreamOptions, interval: int = 300, disorder:
 def service_stats_table(warehouse: Warehouse) -> MergedTable:
     """The table of :func:`start_service_stats`."""
     schema = ", ".join(["service string", *(f"{name} double" for name in statistics.SERVICE_STATS_COLUMNS[1:])])
-    return MergedTable(warehouse, "service_field_stats", schema, ("service",), hash_slot("service"))
+    return MergedTable(warehouse, "live_service_stats", schema, ("service",), hash_slot("service"))
 
 
 def start_service_stats(
