@@ -26,7 +26,7 @@ def error_code_histogram(request_log: DataFrame, code_names: DataFrame) -> DataF
         join_lookup(logged, names, ["code_family", "logged"], "left")
         .groupBy("service", "code_family", F.expr("coalesce(code_name, logged) AS code"))
         .agg(F.expr("sum(count) AS errors"))
-        .selectExpr("*", "errors / sum(errors) OVER (PARTITION BY service, code_family) AS error_share")
+        .transform(_with_share, ["service", "code_family"], "errors", "error_share")
     )
 
 
@@ -35,13 +35,9 @@ def status_code_histogram(request_log: DataFrame, code_names: DataFrame) -> Data
     keys = [SERVICE, "coalesce(rpc_method, 'UNKNOWN_METHOD') AS rpc_method", "coalesce(status.code, 0) AS status_code"]
     counts = request_log.groupBy(*map(F.expr, keys)).agg(F.expr("count(*) AS entries"))
     names = code_names.where("code_family = 'status'").selectExpr("code_number AS status_code", "code_name")
-    return join_lookup(counts, names, ["status_code"], "left").selectExpr(
-        "service",
-        "rpc_method",
-        "status_code",
-        "code_name AS status_name",
-        "entries",
-        "entries / sum(entries) OVER (PARTITION BY service, rpc_method) AS entry_share",
+    shares = _with_share(counts, ["service", "rpc_method"], "entries", "entry_share")
+    return join_lookup(shares, names, ["status_code"], "left").selectExpr(
+        "service", "rpc_method", "status_code", "code_name AS status_name", "entries", "entry_share"
     )
 
 
@@ -155,3 +151,9 @@ def heavy_consumers(entries: DataFrame, min_share: float = 0.005) -> DataFrame:
     counts = consumer_counters(entries).withColumnRenamed("query", "estimated_queries")
     with_total = counts.withColumn("total_queries", counts.selectExpr("sum(estimated_queries)").scalar())
     return with_total.where(f"estimated_queries >= total_queries * {min_share}")
+
+
+def _with_share(counts: DataFrame, keys: list[str], count: str, name: str) -> DataFrame:
+    """Add each row's share of its group. Spark can split a join on a group with very many codes, but not a window."""
+    totals = counts.groupBy(*keys).agg(F.expr(f"sum({count}) AS total"))
+    return counts.join(totals, keys).selectExpr(*counts.columns, f"{count} / total AS {name}")

@@ -1,6 +1,6 @@
 """Failures over time: when a service failed, which services failed together, and after which rollout.
 
-Entries are counted per interval or configuration first, so what is gathered per service doesn't grow with its traffic.
+Entries are counted per interval first, so what is gathered per service is bounded by the calendar, not by its traffic.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from gatelens.operators.components import connected_components
 from gatelens.operators.counters import service_intervals, with_interval
 from gatelens.operators.lookups import join_lookup
 from gatelens.operators.overlaps import SetLinks
+from gatelens.operators.running import Ordering
 from gatelens.runtime import checkpoint
 
 
@@ -93,9 +94,8 @@ def rollout_shifts(entries: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "failures / entries AS failure_rate")
     )
-    rollouts = "OVER (PARTITION BY service ORDER BY first_received, config_id)"
-    return configs.selectExpr(
-        "*",
-        f"lag(config_id) {rollouts} AS previous_config_id",
-        f"lag(failure_rate) {rollouts} AS previous_failure_rate",
+    rollouts = Ordering(["service"], ["first_received", "config_id"])
+    chained = rollouts.max_before(rollouts.cut(configs), previous="struct(first_received, config_id, failure_rate)")
+    return chained.selectExpr(
+        *configs.columns, "previous.config_id AS previous_config_id", "previous.failure_rate AS previous_failure_rate"
     )

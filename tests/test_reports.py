@@ -17,6 +17,7 @@ STATEMENTS = {
 
 WITH_A_WAY_FOR_LARGE_DATA = [
     "co_failing_service_groups",
+    "config_rollout_error_shift",
     "detector_evaluation",
     "distribution_percentile_bounds",
     "invalid_metric_values",
