@@ -4,9 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from gatelens.runtime import SHUFFLE_PARTITIONS_SETTING, checkpoint
 
 BROADCAST_ROWS = 500_000
-_SALTS = 16
+BROADCAST_BYTES = 32 << 20
+HOT_ROWS = 256
+
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def join_lookup(
@@ -14,12 +20,56 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows`` has to fit one task.
 
-    A lookup of at most ``BROADCAST_ROWS`` rows is broadcast. A larger one is copied to several salts over
-    which the rows are scattered. ``size`` is a known upper bound on the lookup's rows; without it they are
-    counted, so pass a stored or checkpointed table. The salt is a hash of the row, so a rerun task repeats it.
+    The lookup is broadcast if it passes ``fits_broadcast``, and joined by ``join_salted`` if not.
     """
-    if (lookup.count() if size is None else size) <= BROADCAST_ROWS:
+    if fits_broadcast(lookup, size):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    scattered = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64(*), {_SALTS}))"))
-    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return scattered.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return join_salted(rows, lookup, keys, how)
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether a table has at most ``BROADCAST_ROWS`` rows and ``BROADCAST_BYTES`` bytes.
+
+    ``size`` is a known upper bound on its rows, which settles it for columns of a fixed width. Any other
+    table is measured, so pass one that is stored or cheap to compute.
+    """
+    if size is not None and size > BROADCAST_ROWS:
+        return False
+    variable = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    content = 0
+    if size is None or variable:
+        lengths = " + ".join(f"coalesce(sum(octet_length(string(`{name}`))), 0)" for name in variable)
+        size, content = table.selectExpr("count(*)", lengths or "0").first()
+    return size <= BROADCAST_ROWS and 8 * (len(table.columns) + 1) * size + content <= BROADCAST_BYTES
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    stored: bool = False,
+) -> DataFrame:
+    """A shuffle join that deals the rows of each hot key out in turn, so that even identical rows are split.
+
+    A key is hot if it has more rows than ``HOT_ROWS`` and than a quarter of an even partition. So there are fewer
+    than four hot keys per partition, and only their lookup rows are copied.
+
+    ``counts`` is a stored table of ``keys`` with their ``count`` in ``rows``, if the caller has one; it may leave
+    rare keys out. A rerun task must deal as before, so rows are sorted first unless they are ``stored``, that
+    is, read without a shuffle from files or a checkpoint.
+    """
+    keys = list(keys)
+    if counts is None:
+        counts = checkpoint(rows.groupBy(*keys).count().where(f"count > {HOT_ROWS}"))
+    total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    portion = max(HOT_ROWS, -(-total // (4 * int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING)))))
+    if largest <= portion:
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(counts.where(f"count > {portion}").selectExpr(*keys, f"ceil(count / {portion}) AS _salts"))
+    ordered = rows if stored else rows.sortWithinPartitions(F.expr("xxhash64(*)"))
+    dealt = ordered.withColumn("_salt", F.monotonically_increasing_id()).join(hot, keys, "left")
+    dealt = dealt.withColumn("_salt", F.expr("pmod(xxhash64(_salt), coalesce(_salts, 1))"))
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return dealt.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """How jobs run: where intermediate results are kept so that they survive a lost executor, and how work is spread."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +45,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back. Unlike a checkpoint, it can be read by column."""
+    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` while the block runs. A frame that the caller has cached already stays cached."""
@@ -90,6 +98,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Send an object of bounded size to each executor once, with the code of its class, which they may lack."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     shared_folder(spark)
@@ -98,5 +111,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+class _WithCode:
+    """Unpickles as the wrapped object. Broadcasts use plain pickle, which would only name the object's class."""
+
+    def __init__(self, value: Any) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
