@@ -52,7 +52,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     @cached_property
-    def splitter(self) -> regex.Pattern:
+    def splitter(self) -> "regex.Pattern":
         """The compiled split pattern."""
         return regex.compile(self.pattern)
 

@@ -1,6 +1,6 @@
 """What the corpus operators share: reading texts, naming rows and removing them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ def whole_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("doc_id", f"{WHOLE_TEXT} AS text")
 
 
-def portions(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``text`` is at most ``most_bytes``, plus one document."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
@@ -31,6 +31,11 @@ def portions(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> It
             yield batch.slice(start, length)
 
 
+def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The same for a bare array of texts."""
+    return (batch["text"] for batch in portions([pa.record_batch({"text": texts})]))
+
+
 def remove_surplus(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that stay, each once, with all their columns.
 

@@ -10,16 +10,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from gatelens.llm import byte_bpe
+from gatelens.llm.embedding_dedup import EmbeddingDedup
 from gatelens.llm.exact_dedup import ChunkRecipes
+from gatelens.llm.jaccard_join import JaccardJoin
+from gatelens.llm.language_id import LanguageModel
 from gatelens.llm.mixing import Level, Mixture
 from gatelens.llm.personal_data import find_personal_data
+from gatelens.llm.quality import classify_quality
 from gatelens.llm.secret_scan import BASE_RULES, BlobLedger
 from gatelens.llm.spans import listing, rank_in
-from gatelens.runtime import scratch_folder
+from gatelens.llm.toxicity import ToxicityModel
+from gatelens.runtime import scratch_folder, spread
 from gatelens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The documents whose labels a classifier never sees, so that its accuracy can be measured on them.
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+QUALITY_HELD_OUT = LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 # The curated sources by domain. Every other source counts as web text.
 SOURCE_DOMAIN = """CASE
     WHEN source IN ('src1', 'src2', 'src3') THEN 'encyclopedia'
@@ -76,6 +85,36 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def shingle_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its 3-word shingles, and its links and component at a Jaccard similarity of 0.9 or more."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).link(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its toxicity score, and whether that reaches 0.5."""
+    classified = toxicity_model(spark, sf_dir).classify(spread(read_table(spark, sf_dir, "documents")))
+    return classified.selectExpr("doc_id", f"{TOXICITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def embedding_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per vector: its links and component at a cosine of 0.95 or more, and whether it is the one that stays."""
+    return EmbeddingDedup(threshold=0.95).link(read_table(spark, sf_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its quality score, and whether that reaches 0.7."""
+    labels = _training_labels(spark, sf_dir, "quality", QUALITY_HELD_OUT)
+    graded = classify_quality(read_table(spark, sf_dir, "documents"), labels, pass_score=0.7)
+    return graded.selectExpr("doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: whether it was held out, its predicted language and that language's score."""
+    documents = read_table(spark, sf_dir, "documents")
+    predicted = LanguageModel.fit(documents.where(f"NOT ({LANGUAGE_HELD_OUT})")).predict(documents)
+    return predicted.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
+
+
 EXACT_COPY_GROUPS_SQL = """
     SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
            doc_id IS NOT DISTINCT FROM max(doc_id) OVER same_text AS kept, sha256(coalesce(text, '')) AS text_sha256
@@ -87,11 +126,22 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ChunkRecipes().groups(read_table(spark, sf_dir, "documents"))
 
 
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The toxicity model of a folder's labelled documents."""
+    labels = _training_labels(spark, sf_dir, "toxic", TOXICITY_HELD_OUT)
+    return ToxicityModel.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
 def multilingual_vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
     """The production vocabulary, from a folder or from the one that ``TOKENIZER_DIR`` names."""
     return byte_bpe.Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _training_labels(spark: SparkSession, sf_dir: str, column: str, held_out: str) -> DataFrame:
+    labels = read_table(spark, sf_dir, "labels").selectExpr("doc_id", f"int({column}) AS label")
+    return labels.where(f"NOT ({held_out})")
+
+
 def _span_report(found: DataFrame, kinds: list[str], is_base: str) -> DataFrame:
     base = f"filter(spans, span -> {is_base})"
     return found.selectExpr(
