@@ -1,58 +1,59 @@
 """Toxicity by compression distance: which of two zstandard dictionaries compresses a text's windows better.
 
 One dictionary is trained on toxic text and one on ordinary text. A window's *saving* is its compressed length under
-the ordinary dictionary minus that under the toxic one. A text is judged by its best windows, so a toxic passage
-is found in a text of any length. The threshold is calibrated on examples that the dictionaries have not seen.
+the ordinary dictionary minus that under the toxic one. A text is judged by its best run of windows, so a toxic
+passage is found in a text of any length. The threshold is calibrated on examples that the dictionaries have not seen.
 
-Toxic text is mostly ordinary words, and stock dictionaries fill up with those; which ones each happens to get then
-outweighs the few that matter. So the dictionaries are trained against each other, and each keeps what sets its
-class apart. Texts are also rewritten with a fixed-width code for each word and its stem, so that the compressor
-matches words and not syllables inside other words.
+Toxic text is mostly ordinary words, and zstandard's own trainer fills both dictionaries with those; which ones each
+happens to get then outweighs the few that matter. So the dictionaries are trained against each other, and each
+keeps what sets its class apart. Texts are also rewritten with a fixed-width code for each word and stem, so that
+the compressor matches these and not syllables inside other words.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.llm.documents import WHOLE_TEXT, portions, text_portions, whole_texts
+from gatelens.llm.documents import WHOLE_TEXT, text_portions, whole_texts
 from gatelens.llm.examples import labelled_sample
 from gatelens.llm.logistic import fit_logistic, sigmoid
-from gatelens.llm.words import Words, hashes, sorted_distinct
+from gatelens.llm.typical_terms import TermOccurrences, split_terms
+from gatelens.llm.words import hashes
 from gatelens.runtime import checkpoint, spread_by
 
-WINDOW_WORDS, BEST_WINDOWS, STEM_LETTERS = 64, 3, 5
-DICTIONARY_CODES = 2048
+# A window holds 128 codes of eight bytes, or about 35 words.
+WINDOW_BYTES, RUN_WINDOWS = 1024, 6
 
-_FOLDS = 3
-_CANDIDATES = 16 * DICTIONARY_CODES
-# A dictionary takes a code only if it is this many times as common in its class, and unlikely to be so by chance.
-_MIN_RATE_RATIO, _MIN_LOG_LIKELIHOOD_RATIO = 12.0, 7.0
-# Zeros around dictionaries and after windows. zstandard ignores the last bytes of both, and stores a window
-# uncompressed if it would gain just a few bytes.
-_PADDING = bytes(64)
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of two raw zstandard dictionaries."""
+    """The terms whose codes make up two raw-content zstandard dictionaries."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic: list[str]
+    ordinary: list[str]
 
-    def savings(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """For each coded text, the bytes that the toxic dictionary saves in its ``BEST_WINDOWS`` best windows."""
+    @classmethod
+    def train(cls, occurrences: TermOccurrences, used: np.ndarray) -> "Dictionaries":
+        """From the examples in a mask."""
+        toxic, ordinary = used & occurrences.positive, used & ~occurrences.positive
+        return cls(occurrences.typical(toxic, ordinary), occurrences.typical(ordinary, toxic))
+
+    def savings(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the most bytes that the toxic dictionary saves in a run of up to ``RUN_WINDOWS`` windows."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        totals = []
-        for codes in texts:
-            windows = (codes[at : at + WINDOW_WORDS].tobytes() + _PADDING for at in range(0, len(codes), WINDOW_WORDS))
-            totals.append(sum(sorted(len(ordinary(window)) - len(toxic(window)) for window in windows)[-BEST_WINDOWS:]))
-        return np.array(totals, np.int64)
+        best = []
+        for coded in _coded(texts):
+            windows = (_padded(coded[start : start + WINDOW_BYTES]) for start in range(0, len(coded), WINDOW_BYTES))
+            saved = [len(ordinary(window)) - len(toxic(window)) for window in windows]
+            best.append(max((sum(saved[start : start + RUN_WINDOWS]) for start in range(len(saved))), default=0))
+        return np.array(best, np.int64)
 
 
 @dataclass(frozen=True)
@@ -64,40 +65,44 @@ class ToxicityModel:
     steepness: float
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> "ToxicityModel":
+    def fit(cls, documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
         """Train on the whole texts of at most ``max_examples`` documents whose ``label`` is 1 (toxic) or 0.
 
-        Without examples of both kinds the dictionaries stay empty, and no text is toxic.
+        Equal examples count once. Without examples of both kinds the dictionaries stay empty, and no text is toxic.
         """
         sample = labelled_sample(whole_texts(documents), "text", labels.where("label IN (0, 1)"), max_examples)
-        examples = checkpoint(spread_by(sample.withColumn("example", F.expr("xxhash64(text, label)")), "example"))
-        occurrences = _Occurrences.of(examples)
+        numbered = sample.withColumn("example", F.expr("xxhash64(text, label)"))
+        examples = checkpoint(spread_by(numbered, "example").dropDuplicates(["example"]))
+        occurrences = TermOccurrences.of(examples)
         folds = occurrences.examples % _FOLDS
-        unseen_by = [occurrences.train(folds != fold) for fold in range(_FOLDS)]
+        unseen_by = [Dictionaries.train(occurrences, folds != fold) for fold in range(_FOLDS)]
 
-        def unseen_savings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in portions(batches):
-                for fold, dictionaries in enumerate(unseen_by):
-                    rows = batch.filter(batch["example"].to_numpy() % _FOLDS == fold)
-                    savings = dictionaries.savings(word_codes(rows["text"]))
-                    yield pa.record_batch({"saving": savings, "label": rows["label"].cast(pa.int64())})
+        @F.arrow_udf("bigint")
+        def unseen_savings(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+            savings = np.zeros(len(texts), np.int64)
+            for fold, dictionaries in enumerate(unseen_by):
+                inside = numbers.to_numpy() % _FOLDS == fold
+                savings[inside] = dictionaries.savings(texts.filter(inside))
+            return pa.array(savings)
 
-        tally = examples.mapInArrow(unseen_savings, "saving bigint, label bigint").groupBy("saving", "label").count()
-        savings, toxic, counts = np.array(sorted(tally.collect()), float).reshape(-1, 3).T
-        return cls(occurrences.train(folds >= 0), *_calibrate(savings, toxic, counts))
+        tally = examples.select(unseen_savings("text", "example").alias("saving"), "label").groupBy("saving", "label")
+        savings, toxic, counts = np.array(sorted(tally.count().collect()), float).reshape(-1, 3).T
+        return cls(Dictionaries.train(occurrences, folds >= 0), *_calibrate(savings, toxic, counts))
 
     def score(self) -> Column:
         """A column that scores the whole ``text`` from 0 to 1. A null text or one without words scores below 0.5."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            savings = np.concatenate([self.dictionaries.savings(word_codes(part)) for part in text_portions(texts)])
-            return pa.array(sigmoid(self.steepness * (np.arcsinh(savings) - np.arcsinh(self.threshold))))
+            return pa.array(sigmoid(self.steepness * _margins(self.dictionaries.savings(texts), self.threshold)))
 
         return toxicity(F.expr(WHOLE_TEXT))
 
     def classify(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``score`` and ``predicted`` (1 from 0.5 on) for each row, whatever its id; none if empty."""
+        """``doc_id``, ``score`` and ``predicted``, which is 1 from 0.5 on, for each row.
+
+        Ids may be null or repeated, equal texts score the same, and an empty table gives an empty result.
+        """
         scored = documents.select("doc_id", self.score().alias("score"))
         return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
 
@@ -106,110 +111,27 @@ class ToxicityModel:
         return documents.where(self.score() < 0.5)
 
 
-def word_codes(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, a row of two 8-byte codes per word: for its stem and for all of it. Case is ignored."""
-    words = Words.of(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+"))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS)
-    return words.by_text(np.column_stack([hashes(stems, seed=1), hashes(words.distinct)]).view(np.int64))
+def _coded(texts: pa.Array) -> Iterator[bytes]:
+    """Each text as the codes of its words and their stems, in order."""
+    for portion in text_portions(texts):
+        words, terms, places = split_terms(portion)
+        codes = hashes(terms)
+        yield from (codes[own[own >= 0]].tobytes() for own in words.by_text(places))
 
 
-@dataclass(frozen=True)
-class _Occurrences:
-    """The distinct ``examples``, and for each code that leans to one class, which of them are its ``holders``."""
-
-    examples: np.ndarray
-    toxic: np.ndarray
-    sizes: np.ndarray
-    codes: np.ndarray
-    holders: list[np.ndarray]
-
-    @classmethod
-    def of(cls, examples: DataFrame) -> "_Occurrences":
-        distinct = examples.dropDuplicates(["example"])
-        codes = _leaning_codes(distinct)
-
-        def held_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in portions(batches):
-                texts = [sorted_distinct(text) for text in word_codes(batch["text"])]
-                places = (np.searchsorted(codes, text) for text in texts)
-                held = [at[at < np.searchsorted(codes, text, "right")] for at, text in zip(places, texts, strict=True)]
-                columns = {
-                    "example": batch["example"],
-                    "toxic": pc.equal(batch["label"], 1),
-                    "size": pa.array(map(len, texts), pa.int64()),
-                    "held": pa.array([at.astype(np.int32) for at in held], pa.list_(pa.int32())),
-                }
-                yield pa.record_batch(columns)
-
-        schema = "example bigint, toxic boolean, size bigint, held array<int>"
-        table = distinct.mapInArrow(held_codes, schema).toArrow().sort_by("example")
-        held = table["held"].combine_chunks()
-        places, owners = held.flatten().to_numpy(), pc.list_parent_indices(held).to_numpy()
-        holders = np.split(owners[np.argsort(places)], np.cumsum(np.bincount(places, minlength=len(codes))))[:-1]
-        return cls(*(table[name].to_numpy() for name in ("example", "toxic", "size")), codes, holders)
-
-    def train(self, used: np.ndarray) -> Dictionaries:
-        """Both dictionaries, from the examples in a mask."""
-        toxic, ordinary = used & self.toxic, used & ~self.toxic
-        return Dictionaries(self._cover(toxic, ordinary), self._cover(ordinary, toxic))
-
-    def _cover(self, own: np.ndarray, other: np.ndarray) -> bytes:
-        """Take a class's typical codes, the purest first, unless they hit more new examples of the other class.
-
-        A code that adds hardly an example and mostly accompanies one that is taken belongs to a copied passage,
-        whose other words say nothing about the class.
-        """
-        if not self.sizes[own].any() or not self.sizes[other].any():
-            return b""
-        hits, misses = (np.array([np.count_nonzero(side[held]) for held in self.holders]) for side in (own, other))
-        typical = np.flatnonzero(_leans(hits, misses, self.sizes[own].sum() / self.sizes[own | other].sum()))
-        taken, holds = [], np.zeros((DICTIONARY_CODES, len(own)), bool)
-        uncovered, unhit = own.copy(), other.copy()
-        for code in typical[np.argsort(-hits[typical] / (misses[typical] + 1), kind="stable")]:
-            held = self.holders[code]
-            gained = np.count_nonzero(uncovered[held])
-            if gained < np.count_nonzero(unhit[held]):
-                continue
-            if gained < 3 and holds[: len(taken), held[own[held]]].sum(axis=1).max(initial=0) > 0.8 * hits[code]:
-                continue
-            holds[len(taken), held], uncovered[held], unhit[held] = True, False, False
-            taken.append(code)
-            if len(taken) == DICTIONARY_CODES:
-                break
-        return self.codes[taken].tobytes()
-
-
-def _leaning_codes(examples: DataFrame) -> np.ndarray:
-    """The sorted codes that are far more common in one class than in the other; of each class the commonest."""
-
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            texts = [sorted_distinct(text) for text in word_codes(batch["text"])]
-            codes, places, holders = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
-            in_toxic = np.repeat(batch["label"].to_numpy() == 1, [len(text) for text in texts])
-            toxic = np.bincount(places[in_toxic], minlength=len(codes))
-            yield pa.record_batch({"code": codes, "toxic": toxic, "ordinary": holders - toxic})
-
-    toxic, ordinary = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    counted = examples.mapInArrow(count_holders, "code bigint, toxic bigint, ordinary bigint").groupBy("code")
-    rates = counted.agg(
-        F.expr(f"sum(toxic) / {max(toxic, 1)} AS toxic"),
-        F.expr(f"sum(ordinary) / {max(ordinary, 1)} AS ordinary"),
-        F.expr("sum(toxic + ordinary) AS holders"),
+def _compressor(terms: list[str]) -> "zstandard.ZstdCompressor":
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, min_match=5, window_log=16, hash_log=16, chain_log=15, search_log=3
     )
-    uneven = f"greatest(toxic, ordinary) >= {_MIN_RATE_RATIO / 2} * least(toxic, ordinary)"
-    leaning = checkpoint(rates.where(f"holders >= 3 AND {uneven}"))
-    of_toxic = leaning.where("toxic > ordinary").orderBy(F.desc("toxic"), "code").limit(_CANDIDATES)
-    of_ordinary = leaning.where("ordinary > toxic").orderBy(F.desc("ordinary"), "code").limit(_CANDIDATES)
-    return np.sort(of_toxic.union(of_ordinary).select("code").toArrow()["code"].to_numpy())
+    content = _padded(hashes(pa.array(terms, pa.string())).tobytes(), tail=b"end of the terms")
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _leans(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
-    """Whether codes are typical of a class that has a ``share`` of all words."""
-    holders = np.maximum(hits + misses, 1)
-    surprise = hits * np.log(np.maximum(hits, 1) / (holders * share))
-    surprise += misses * np.log(np.maximum(misses, 1) / (holders * (1 - share)))
-    return (hits * (1 - share) >= _MIN_RATE_RATIO * misses * share) & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO)
+def _padded(codes: bytes, tail: bytes = b"window closed") -> bytes:
+    """Zeros first, as zstandard stores data raw unless it gains enough; a tail, as it seeks no match at the very end."""
+    return bytes(64) + codes + tail
 
 
 def _calibrate(savings: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -218,14 +140,8 @@ def _calibrate(savings: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tu
     errors = np.array([counts @ ((savings > threshold) != toxic) for threshold in thresholds])
     best = thresholds[errors == errors.min()]
     threshold = float(best[(len(best) - 1) // 2])
-    margins = np.arcsinh(savings) - np.arcsinh(threshold)
-    return threshold, max(1.0, float(fit_logistic(margins[:, None], toxic, counts)[0]))
+    return threshold, max(1.0, float(fit_logistic(_margins(savings, threshold)[:, None], toxic, counts)[0]))
 
 
-def _compressor(content: bytes) -> "zstandard.ZstdCompressor":
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=6, window_log=14, hash_log=15, chain_log=14, search_log=3
-    )
-    dictionary = zstandard.ZstdCompressionDict(_PADDING + content + _PADDING, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+def _margins(savings: np.ndarray, threshold: float) -> np.ndarray:
+    return np.arcsinh(savings) - np.arcsinh(threshold)
