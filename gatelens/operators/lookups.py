@@ -68,7 +68,7 @@ def join_salted(
     if largest <= portion:
         return rows.join(lookup, keys, how)
     hot = F.broadcast(counts.where(f"count > {portion}").selectExpr(*keys, f"ceil(count / {portion}) AS _salts"))
-    ordered = rows if stored else rows.sortWithinPartitions(F.expr("xxhash64(*)"))
+    ordered = rows if stored else rows.selectExpr("*", "xxhash64(*) AS _salt").sortWithinPartitions("_salt")
     dealt = ordered.withColumn("_salt", F.monotonically_increasing_id()).join(hot, keys, "left")
     dealt = dealt.withColumn("_salt", F.expr("pmod(xxhash64(_salt), coalesce(_salts, 1))"))
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
