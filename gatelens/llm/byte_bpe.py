@@ -10,7 +10,7 @@ import base64
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -49,12 +49,12 @@ class Vocabulary:
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
         """Read a rank file: a base64 token and its rank on each line. Executors need no copy of it."""
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, _with_tiktoken_classes(pattern))
 
     @cached_property
     def splitter(self) -> "regex.Pattern":
         """The compiled split pattern."""
-        return regex.compile(self.pattern)
+        return regex.compile(self.pattern, regex.VERSION1)
 
     def encode(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
         """The ids of texts that are given as their pieces."""
@@ -154,6 +154,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", concatenate_tokens("ids"))
 
 
+@cache
+def _with_tiktoken_classes(pattern: str) -> str:
+    """The pattern with its Unicode properties narrowed to what they mean to tiktoken, whose tables may be older."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    single_bytes = {bytes([value]): value for value in range(256)}
+
+    def narrowed(name: str) -> str:
+        probe = tiktoken.Encoding("probe", pat_str=f"{name}{{1,8}}", mergeable_ranks=single_bytes, special_tokens={})
+        known = set(bytes(probe.encode_ordinary(characters)).decode())
+        newer = np.array([ord(character) for character in regex.findall(name, characters) if character not in known])
+        if not len(newer):
+            return name
+        runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+        listed = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+        # One test of the whole span saves most characters a walk through the list.
+        return f"[{name}--[[{chr(newer[0])}-{chr(newer[-1])}]&&[{listed}]]]"
+
+    for name in set(regex.findall(r"\\p\{\w+\}", pattern)):
+        pattern = pattern.replace(name, narrowed(name))
+    return pattern
+
+
 def _overlapping_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Numbered chunks, spread over the cluster. Those of a repeated row are kept once and counted."""
     chunks = bind(
