@@ -105,20 +105,22 @@ class Mixture:
         total = leaves.selectExpr("sum(available)").first()[0] if self.total_tokens is None else self.total_tokens
         for depth, level in enumerate(self.levels, 1):
             leaves = leaves.where(level.weight(F.slice("leaf", 1, depth)) > 0)
-        parents = placed.sparkSession.range(1).selectExpr("CAST(array() AS array<string>) AS path")
-        parents = parents.withColumn("budget", F.lit(total or 0).cast("bigint"))
-        for depth, level in enumerate(self.levels, 1):
-            nodes = leaves.groupBy(F.slice("leaf", 1, depth).alias("path")).agg(F.expr("sum(available) AS available"))
-            children = nodes.withColumns(
-                {
-                    "parent": F.slice("path", 1, depth - 1),
-                    "weight": level.weight(F.col("path")),
-                    "capacity": F.col("available") * self.max_epochs,
-                }
-            )
-            parents = _share(children.join(parents.selectExpr("path AS parent", "budget AS to_share"), "parent"))
+        parents = _share(self._nodes(leaves, 1).withColumn("to_share", F.lit(total or 0)))
+        for depth in range(2, len(self.levels) + 1):
+            to_share = parents.selectExpr("path AS parent", "budget AS to_share")
+            parents = _share(self._nodes(leaves, depth).join(to_share, "parent"))
         return parents.selectExpr("path AS leaf", "available", "budget")
 
+    def _nodes(self, leaves: DataFrame, depth: int) -> DataFrame:
+        nodes = leaves.groupBy(F.slice("leaf", 1, depth).alias("path")).agg(F.expr("sum(available) AS available"))
+        return nodes.withColumns(
+            {
+                "parent": F.slice("path", 1, depth - 1),
+                "weight": self.levels[depth - 1].weight(F.col("path")),
+                "capacity": F.col("available") * self.max_epochs,
+            }
+        )
+
     def _plan(self, placed: DataFrame) -> DataFrame:
         """Each leaf's ``last_epoch``, and the ``last_draw`` that it takes there, if any."""
         budgets = checkpoint(
@@ -138,10 +140,9 @@ def _share(children: DataFrame) -> DataFrame:
     Children run out in the order of capacity per weight. Supposing that the first k have run out gives a rate for
     the others that is never too high, and right for one k, so the largest of these rates is the one.
     """
-    siblings = "PARTITION BY parent ORDER BY capacity / weight, path ROWS BETWEEN"
-    so_far, from_here = f"{siblings} UNBOUNDED PRECEDING AND CURRENT ROW", "PARTITION BY parent"
-    rate = f"""(to_share - sum(capacity) OVER ({so_far}) + capacity) / sum(weight) OVER (
-        {from_here} ORDER BY capacity / weight DESC, path DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+    so_far = "PARTITION BY parent ORDER BY capacity / weight, path"
+    from_here = "PARTITION BY parent ORDER BY capacity / weight DESC, path DESC"
+    rate = f"(to_share - sum(capacity) OVER ({so_far}) + capacity) / sum(weight) OVER ({from_here})"
     exact = "CAST(least(capacity, weight * max(rate) OVER (PARTITION BY parent)) AS decimal(28, 9))"
     shared = children.withColumn("rate", F.expr(rate)).withColumn("exact", F.expr(exact))
     reached = shared.withColumn("reached", F.expr(f"sum(exact) OVER ({so_far})"))
