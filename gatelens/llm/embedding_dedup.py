@@ -161,9 +161,8 @@ class EmbeddingDedup:
         return join_salted(members, crowded, ["bucket"], "left", counts=crowded, stored=True).selectExpr(
             *("id", "digest", "copies", "vector", "bucket"),
             "filter(buckets, other -> other < bucket) AS earlier_buckets",
-            "0L AS first_partner",
-            f"coalesce((count - 1) DIV {self.block_vectors}, 0) AS last_partner",
-            "pmod(xxhash64(digest), last_partner + 1) AS block",
+            f"sequence(0, coalesce((count - 1) DIV {self.block_vectors}, 0)) AS partners",
+            "pmod(xxhash64(digest), size(partners)) AS block",
         )
 
     def _compare(self, tile: pa.Table, pairs: np.ndarray) -> np.ndarray:

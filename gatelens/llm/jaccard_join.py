@@ -9,13 +9,16 @@ Bands alone would leave the work quadratic, so the corpus is first split into *f
 range of hashes is cut into more parts than two linked sets can have differences; they then agree on some part (Deng
 et al., "An Efficient Partition Based Method for Exact Set Similarity Joins", 2015). Sets connected by equal parts
 form a family, and most are alone in theirs. None of these filters loses a link.
+
+A crowded family is mostly one text with small edits. Sets that use up at most half of the allowed differences against
+the family's consensus are its *core*. They link with each other by the triangle inequality, and need no tiles for it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +28,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.llm.documents import ROW_KEY, WHOLE_TEXT, portions, remove_surplus
-from gatelens.llm.linkage import compare_in_tiles, components, with_components, with_leaders
+from gatelens.llm.linkage import clique_links, compare_in_tiles, components, with_components, with_leaders
 from gatelens.llm.words import Words, hashes, scramble, shingle_set
 from gatelens.operators.lookups import join_lookup, join_salted
-from gatelens.runtime import scratch_table, spread
+from gatelens.runtime import scratch_table, spread, spread_by
 
 # One part in eight is spare, so that each set can ignore its most common parts, such as those of boilerplate.
 _SPARE_EVERY = 8
 # Sets are cut into as many parts as the next size on a ladder needs. Its steps grow by at least this factor.
 _LADDER_STEP = Fraction(4, 3)
 _BITS_PER_DIFFERENCE = 6
+_CONSENSUS_VOTERS = 32
 
 
 @dataclass(frozen=True)
@@ -79,45 +83,80 @@ class JaccardJoin:
         equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
         first = equal_sets.agg(F.expr("min(struct(id, row_key, member)) AS first"), F.expr("count(*) AS copies"))
         classes = scratch_table(first.select("digest", "n_shingles", "copies", "first.*"))
-        blocks = scratch_table(self._blocks(classes, self._families(profiles)))
-        members = join_lookup(texts, blocks, ["row_key"]).drop("row_key").distinct()
-        tile_links = compare_in_tiles(members, self._compare)
+        candidates = scratch_table(classes.join(self._families(profiles), "member").drop("member"))
+        members = scratch_table(join_lookup(texts, candidates, ["row_key"]).drop("row_key").distinct())
+        tile_links = self._links(members)
         return with_components(profiles.select("row_key", "id", "digest", "n_shingles"), classes, tile_links)
 
     def _families(self, profiles: DataFrame) -> DataFrame:
-        """Linked sets agree on one part more than they have to spare, so neither ignores the rarest of these."""
+        """Each ``member`` that is not alone, with its family as the ``bucket``.
+
+        Linked sets agree on one part more than they have to spare, so neither ignores the rarest of these.
+        """
         lists = profiles.selectExpr("member", "explode(part_keys) AS keys")
         shared = with_leaders(lists.selectExpr("member", "size(keys) AS parts", "explode(keys) AS key"))
         ranked = shared.groupBy("member", "parts").agg(
             F.expr("sort_array(collect_list(struct(count, key, leader))) AS rarest_first")
         )
         needed = f"slice(rarest_first, 1, int(greatest(0, size(rarest_first) - parts DIV {_SPARE_EVERY})))"
-        return components(ranked.selectExpr("member AS a", f"explode(array_distinct({needed}.leader)) AS b"))
-
-    def _blocks(self, classes: DataFrame, families: DataFrame) -> DataFrame:
-        """Deal the classes of each family and size band to blocks, which are numbered through the family."""
-        band_width = max(-math.log(self.threshold), 0.01) * 1.001
-        joined = classes.join(families.toDF("member", "family"), "member", "left")
-        places = {"bucket": "coalesce(family, member)", "band": f"floor(ln(n_shingles) / {band_width}D)"}
-        banded = scratch_table(joined.withColumns({name: F.expr(value) for name, value in places.items()}))
-        cells = banded.groupBy("bucket", "band").agg(
-            F.expr("count(*) AS count"),
-            F.expr(f"least(count(*), ceil(sum(greatest(n_shingles / 512, 1)) / {self.block_sets})) AS blocks"),
-        )
-        in_family = "PARTITION BY bucket ORDER BY band"
-        nearby = f"{in_family} RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
-        cells = cells.selectExpr("*", f"sum(blocks) OVER ({in_family}) - blocks AS first_block").selectExpr(
-            "*",
-            f"min(first_block) OVER ({nearby}) AS first_partner",
-            f"max(first_block + blocks - 1) OVER ({nearby}) AS last_partner",
-            f"sum(count) OVER ({nearby}) AS company",
+        followers = components(ranked.selectExpr("member AS a", f"explode(array_distinct({needed}.leader)) AS b"))
+        return followers.union(followers.select("component", "component").distinct()).toDF("member", "bucket")
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        crowds = scratch_table(self._counted(members, "bucket").where("blocks > 1"))
+        placed, known = members.drop("text").withColumn("in_core", F.lit(False)), []
+        if not crowds.isEmpty():
+            cores = scratch_table(self._cores(members, crowds))
+            flags = cores.selectExpr("digest", "true AS in_core")
+            placed, known = placed.drop("in_core").join(flags, "digest", "left").fillna(False), [clique_links(cores)]
+        dealt = join_lookup(members, scratch_table(self._blocks(placed)), ["digest"])
+        return reduce(DataFrame.union, known, compare_in_tiles(dealt, self._compare))
+
+    def _counted(self, members: DataFrame, *keys: str) -> DataFrame:
+        blocks = f"least(count(*), ceil(sum(greatest(n_shingles, 512)) / {512 * self.block_sets}))"
+        return members.groupBy(*keys).agg(F.expr("count(*) AS count"), F.expr(f"{blocks} AS blocks"))
+
+    def _cores(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
+        """The members of each crowded family's core. A few members vote on the consensus; any would keep links exact."""
+
+        def vote(voters: pa.Table) -> pa.Table:
+            consensus = _usual(self._all_sets(voters)).view(np.int64)
+            return voters.select(["bucket", "blocks"])[:1].append_column("consensus", pa.array([consensus]))
+
+        def near_consensus(block: pa.Table, voted: pa.Table) -> pa.Table:
+            consensus = voted["consensus"].combine_chunks().flatten().to_numpy().view(np.uint64)
+            distances = [len(np.setxor1d(own, consensus, assume_unique=True)) for own in self._all_sets(block)]
+            return block.filter(distances <= self._most_differences(block["n_shingles"].to_numpy())).select(columns)
+
+        columns, keys = ["bucket", "id", "digest", "copies"], ["bucket", "block"]
+        crowded = join_lookup(members, crowds, ["bucket"]).withColumn("block", F.expr("pmod(xxhash64(digest), blocks)"))
+        voters = crowded.where(f"pmod(xxhash64(digest), count) < least({_CONSENSUS_VOTERS}, count DIV blocks)")
+        voted = voters.groupBy("bucket").applyInArrow(vote, "bucket bigint, blocks bigint, consensus array<bigint>")
+        copies = voted.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        met = spread_by(crowded, *keys).groupBy(keys).cogroup(spread_by(copies, *keys).groupBy(keys))
+        return met.applyInArrow(near_consensus, members.select(columns).schema)
+
+    def _blocks(self, placed: DataFrame) -> DataFrame:
+        """Deal each family's size bands to blocks, the core's apart from the others, and number them through."""
+        band_width, cell = max(-math.log(self.threshold), 0.01) * 1.001, ["bucket", "band", "in_core"]
+        banded = placed.withColumn("band", F.expr(f"floor(ln(n_shingles) / {band_width}D)"))
+        last = "sum(blocks) OVER (PARTITION BY bucket ORDER BY band, in_core)"
+        nearby = "PARTITION BY bucket ORDER BY band RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+        cells = scratch_table(
+            self._counted(banded, *cell)
+            .selectExpr("*", f"sequence({last} - blocks + 1, {last}) AS own")
+            .selectExpr("*", f"collect_list(struct(in_core, own)) OVER ({nearby}) AS neighbours")
+            .where("count > 1 OR size(neighbours) > 1")
         )
-        cells = scratch_table(cells.where("company > 1"))
-        return join_salted(banded, cells, ["bucket", "band"], counts=cells, stored=True).selectExpr(
-            *("row_key", "id", "digest", "copies", "bucket", "first_partner", "last_partner"),
-            "first_block + pmod(xxhash64(digest), blocks) AS block",
+        return join_salted(banded, cells, cell, counts=cells).selectExpr(
+            "digest",
+            "own[int(pmod(xxhash64(digest), blocks))] AS block",
+            "flatten(filter(neighbours, other -> NOT (in_core AND other.in_core)).own) AS partners",
         )
 
+    def _all_sets(self, rows: pa.Table) -> list[np.ndarray]:
+        return [shingles for batch in portions(rows.to_batches()) for shingles in self._sets(batch)]
+
     def _sets(self, batch: pa.RecordBatch) -> list[np.ndarray]:
         words = Words.of(pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])))
         return [shingle_set(text, self.shingle_words) for text in words.by_text(hashes(words.distinct))]
@@ -151,10 +190,8 @@ class JaccardJoin:
 
     def _compare(self, tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
         """Sets are taken relative to the shingles that most of them have, which keeps all their differences."""
-        sets = [shingles for batch in portions(tile.to_batches()) for shingles in self._sets(batch)]
-        sizes = np.array([len(shingles) for shingles in sets])
-        values, holders = np.unique(np.concatenate(sets), return_counts=True)
-        usual = values[2 * holders > len(sets)]
+        sets = self._all_sets(tile)
+        sizes, usual = np.array([len(shingles) for shingles in sets]), _usual(sets)
         sets = [np.setxor1d(shingles, usual, assume_unique=True) for shingles in sets]
         lengths = np.array([len(shingles) for shingles in sets])
         bitmaps = _bitmaps(sets, 1 + _BITS_PER_DIFFERENCE * self._most_differences(2 * int(sizes.max())) // 64)
@@ -185,6 +222,12 @@ def _part_keys(shingles: np.ndarray, parts: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _usual(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    values, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return values[2 * holders > len(sets)]
+
+
 def _bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:
     """A row of 64-bit words per set, in which each shingle flips one bit."""
     owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])

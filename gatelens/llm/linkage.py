@@ -28,9 +28,9 @@ def with_leaders(entries: DataFrame) -> DataFrame:
 def compare_in_tiles(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
     """Each linked class's ``node``, the rows that it ``links`` to, and its ``root``, once per tile.
 
-    A member has ``id``, ``digest`` and ``copies``, and sits in a ``block`` of a ``bucket`` that meets the blocks from
-    ``first_partner`` to ``last_partner``. ``compare`` gets a tile's members and a square mask of the pairs that are
-    the tile's to decide, and returns a mask of those among them that link.
+    A member has ``id``, ``digest`` and ``copies``, and sits in a ``block`` of a ``bucket`` that meets the blocks in
+    ``partners``. ``compare`` gets a tile's members and a square mask of the pairs that are the tile's to decide, and
+    returns a mask of those among them that link.
     """
 
     def link(tile: pa.Table) -> pa.Table:
@@ -46,12 +46,21 @@ def compare_in_tiles(members: DataFrame, compare: Callable[[pa.Table, np.ndarray
         nodes = pa.StructArray.from_arrays([tile["id"].chunk(0), tile["digest"].chunk(0)], ["id", "digest"])
         return pa.table({"node": nodes.take(found), "root": nodes.take(_roots(linked, found)), "links": links[found]})
 
-    met = members.withColumn("partner", F.expr("explode(sequence(first_partner, last_partner))"))
+    met = members.withColumn("partner", F.explode("partners"))
     tiled = met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    tiles = spread_by(tiled.drop("partner", "first_partner", "last_partner"), "bucket", "low", "high")
+    tiles = spread_by(tiled.drop("partner", "partners"), "bucket", "low", "high")
     return tiles.groupBy("bucket", "low", "high").applyInArrow(link, f"node {_NODE}, root {_NODE}, links bigint")
 
 
+def clique_links(members: DataFrame) -> DataFrame:
+    """What tiles would report for stored members that are known to link with all others of their ``bucket``."""
+    nodes = members.selectExpr("bucket", "struct(id, digest) AS node", "copies")
+    totals = map(F.expr, ("min(node) AS root", "sum(copies) AS total", "count(*) AS count"))
+    cliques = scratch_table(nodes.groupBy("bucket").agg(*totals))
+    joined = join_salted(nodes, cliques, ["bucket"], counts=cliques, stored=True)
+    return joined.selectExpr("node", "root", "total - copies AS links")
+
+
 def with_components(rows: DataFrame, classes: DataFrame, tile_links: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to stored rows with an ``id`` and the ``digest`` of their class.
 

@@ -55,6 +55,15 @@ def test_crowded_bands_are_split_into_blocks_without_loss(spark, as_if_large):
     assert_same_rows(JaccardJoin(3, 0.9, block_sets=4).link(documents(spark, rows)), all_pairs(rows, 3, 0.9))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
+    class WithoutTiles(JaccardJoin):
+        _compare = None
+
+    template = prose(Random(3), 200)
+    crowd = documents(spark, [(number, f"{template} page{number}") for number in range(3000)])
+    assert_same_rows(WithoutTiles(block_sets=100).link(crowd), [(number, 197, 0, 2999) for number in range(3000)])
+
+
 def test_the_report_equals_all_pairs(spark, small_tables):
     rows = rows_of(read_table(spark, small_tables, "documents").select("doc_id", "text"))
     assert_same_rows(queries.shingle_components(spark, small_tables), all_pairs(rows, 3, 0.9))
