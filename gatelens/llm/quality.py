@@ -33,11 +33,13 @@ WORD_KINDS = {
     "short": r"^\pL{1,3}$",
     "ending_sentences": r"\pL[.?!]$",
 }
-FEATURES = (*WORD_KINDS, "repeated_shingles", "repeated_lines", "log_word_length", "log_words", "compressibility")
+FEATURES = (*WORD_KINDS, "doubled_words", "repeated_shingles", "repeated_lines", "log_word_length", "redundancy")
 
 # Strengths are clipped to this range and counted in steps, so their histogram has 20,001 bins at most.
 _STRONGEST, _STEPS_PER_UNIT = 100, 100
 _PAIRS_PER_EXAMPLE = 4
+# Prose of any length keeps at least this share of its bytes when compressed. Only less than that is redundancy.
+_PROSE_COMPRESSION = 0.3
 
 
 def text_features(documents: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ class Quantiles:
 
 
 def grade(strengths: DataFrame, threshold: float, pass_score: float = 0.5) -> DataFrame:
-    """``doc_id``, a ``score`` from 0 to 1 that is ``pass_score`` at the threshold, and ``predicted``, 1 from there on."""
+    """``doc_id``, a ``score`` from 0 to 1 that is ``pass_score`` at the threshold, and ``predicted``: 1 from there."""
     shift = math.log(pass_score / (1 - pass_score)) - threshold
     score = f"coalesce(1 / (1 + exp(-(strength + {shift!r}D))), 0) AS score"
     return strengths.selectExpr("doc_id", score, f"int(score >= {pass_score!r}D) AS predicted")
@@ -171,11 +173,11 @@ def _measure(texts: pa.Array) -> Iterator[list[float] | None]:
         *shares, word_length = own.mean(axis=0).tolist()
         yield [
             *shares,
+            np.count_nonzero(named[1:] == named[:-1]) / len(named),
             1 - len(shingle_set(named, 3)) / max(len(named) - 2, 1),
             1 - len(set(lines)) / len(lines),
-            math.log(word_length),
-            math.log(len(own)),
-            max(0.0, 1 - len(compress(raw)) / len(raw)),
+            math.log(min(word_length, 20)),
+            max(0.0, 1 - len(compress(raw)) / len(raw) / _PROSE_COMPRESSION),
         ]
 
 
