@@ -85,22 +85,22 @@ class TermOccurrences:
         """The terms that cover the examples in the mask ``own`` and spare those in ``other``, best first.
 
         One hit may be chance, so an example is covered by two. A term is taken unless it covers more examples of
-        the other class than it helps to cover of its own. One that hardly helps is also refused if a term that is
-        taken stands for the same words, or if it owes its count to copies.
+        the other class than it helps to cover of its own. Terms that owe their count to copies come last. They, and
+        those that stand for the same words as one that is taken, must reach some examples that nothing else does.
         """
         if not (self.terms and self.sizes[own].any() and self.sizes[other].any()):
             return []
         hits, misses = (np.array([np.count_nonzero(side[held]) for held in self.holders]) for side in (own, other))
         evidence = _evidence(hits, misses, self.sizes[own].sum() / self.sizes[own | other].sum())
-        letters = np.array([len(term.rstrip("-")) for term in self.terms])
+        leaning = np.flatnonzero(evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
+        copied = {place: self._are_copies(self.holders[place], own) for place in leaning}
+        order = sorted(leaning, key=lambda place: (copied[place], -evidence[place], -len(self.terms[place].strip("-"))))
         taken, implied, reached = {}, set(), np.zeros(len(own), np.int64)
-        for place in np.lexsort([-letters, -evidence])[: np.count_nonzero(evidence >= _MIN_LOG_LIKELIHOOD_RATIO)]:
+        for place in order:
             term, held = self.terms[place], self.holders[place]
             helped, stems = np.count_nonzero(own[held] & (reached[held] < 2)), _stems(term)
-            if term in implied or taken.keys() & stems:
-                if np.count_nonzero(own[held] & (reached[held] == 0)) < _FEW_EXAMPLES:
-                    continue
-            elif helped < _FEW_EXAMPLES and self._are_copies(held[own[held]]):
+            is_doubtful = copied[place] or term in implied or taken.keys() & stems
+            if is_doubtful and np.count_nonzero(own[held] & (reached[held] == 0)) < _FEW_EXAMPLES:
                 continue
             others, more = np.unique(held[other[held] & (reached[held] < 2)], return_counts=True)
             if helped < np.count_nonzero(reached[others] + more >= 2):
@@ -112,8 +112,9 @@ class TermOccurrences:
                 break
         return list(taken)
 
-    def _are_copies(self, examples: np.ndarray) -> bool:
-        sketches = self.sketches[examples[:_SKETCHES_COMPARED]]
+    def _are_copies(self, held: np.ndarray, own: np.ndarray) -> bool:
+        """Whether most of a term's holders in a class have a shingle in common."""
+        sketches = self.sketches[sorted_distinct(held[own[held]])[:_SKETCHES_COMPARED]]
         shingles, most = np.sort(np.concatenate(sketches)), len(sketches) // 2
         return bool((shingles[most:] == shingles[: len(shingles) - most]).any())
 
