@@ -151,7 +151,8 @@ class EmbeddingDedup:
         code = CapFilters.design(classes.count(), self.threshold, self.miss_rate, self.seed)
         shared = broadcast_model(classes.sparkSession, code)
         schema = "member bigint, dimensions bigint, repetition bigint, filter bigint"
-        passes = spread_by(classes.select("member", "vector")).mapInArrow(lambda rows: shared.value.passes(rows), schema)
+        vectors = spread_by(classes.select("member", "vector"))
+        passes = vectors.mapInArrow(lambda batches: shared.value.passes(batches), schema)
         entries = scratch_table(passes.selectExpr("member", "xxhash64(dimensions, repetition, filter) AS key"))
         return with_leaders(entries).groupBy("member").agg(F.expr("collect_set(leader) AS buckets"))
 

@@ -78,7 +78,8 @@ class JaccardJoin:
         texts = documents.selectExpr(f"{ROW_KEY} AS row_key", f"{WHOLE_TEXT} AS text")
         key_type = texts.schema["row_key"].dataType.simpleString()
         schema = f"row_key {key_type}, n_shingles bigint, digest binary, part_keys array<array<bigint>>"
-        numbered = spread(texts).mapInArrow(self._profiles, schema).withColumn("member", F.monotonically_increasing_id())
+        profiled = spread(texts).mapInArrow(self._profiles, schema)
+        numbered = profiled.withColumn("member", F.monotonically_increasing_id())
         profiles = scratch_table(numbered.withColumn("id", F.expr("bigint(row_key.doc_id)")))
         equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
         first = equal_sets.agg(F.expr("min(struct(id, row_key, member)) AS first"), F.expr("count(*) AS copies"))
@@ -117,7 +118,7 @@ class JaccardJoin:
         return members.groupBy(*keys).agg(F.expr("count(*) AS count"), F.expr(f"{blocks} AS blocks"))
 
     def _cores(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
-        """The members of each crowded family's core. A few members vote on the consensus; any would keep links exact."""
+        """The members of each crowded family's core. A few vote on the consensus; any would keep the links exact."""
 
         def vote(voters: pa.Table) -> pa.Table:
             consensus = _usual(self._all_sets(voters)).view(np.int64)

@@ -96,7 +96,8 @@ class LanguageModel:
         kernel = table["kernel"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(np.float64)
         languages, numbers = np.unique(table["label"].to_numpy(), return_inverse=True)
         basis = _unit_rows(packed)
-        coefficients = nystroem_ridge(kernel, (basis @ basis.T).astype(np.float64), np.eye(len(languages))[numbers], ridge)
+        among_landmarks = (basis @ basis.T).astype(np.float64)
+        coefficients = nystroem_ridge(kernel, among_landmarks, np.eye(len(languages))[numbers], ridge)
         return cls(spectrum, languages.tolist(), basis.T @ coefficients.astype(np.float32))
 
     def predict(self, documents: DataFrame) -> DataFrame:

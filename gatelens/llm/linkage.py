@@ -79,7 +79,8 @@ def with_components(rows: DataFrame, classes: DataFrame, tile_links: DataFrame)
     counts = copied.selectExpr("digest", "copies AS count")
     joined = join_salted(rows.where("digest IS NOT NULL"), facts, ["digest"], "left", counts, stored=True)
     everything = joined.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
-    return everything.selectExpr(*rows.columns, "coalesce(links, 0) AS n_links", "coalesce(reached, id) AS component_id")
+    added = "coalesce(links, 0) AS n_links", "coalesce(reached, id) AS component_id"
+    return everything.selectExpr(*rows.columns, *added)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def test_quality_follows_the_labels_and_the_quantile(spark):
 
 def test_preference_pairs_teach_an_order(spark):
     random = Random(3)
-    shouted = [" ".join(w.upper() if random.random() < i / 60 else w for w in prose(random, 400).split()) for i in range(60)]
+    texts = [prose(random, 400) for _ in range(60)]
+    shouted = [text[: len(text) * i // 60].upper() + text[len(text) * i // 60 :] for i, text in enumerate(texts)]
     features = checkpoint(quality.text_features(documents(spark, enumerate(shouted))))
     pairs = [sorted(random.sample(range(60), 2)) for _ in range(300)] + [(None, 1), (1, 999)]
     ranking = quality.Ranking.from_preferences(features, small_frame(spark, pairs, "preferred_id long, other_id long"))
@@ -117,11 +118,12 @@ def test_without_examples_nothing_is_toxic_poor_or_of_a_known_language(spark, ro
         (queries.language_predictions, 4, 2, "lang_pred = lang"),
     ],
 )
-def test_reports_are_accurate_although_held_out_labels_mislead(spark, sample_tables, tmp_path, report, folds, held, is_right):
+def test_reports_do_not_learn_from_held_out_labels(spark, sample_tables, tmp_path, report, folds, held, is_right):
     texts, truth = (read_table(spark, sample_tables, name) for name in ("documents", "labels"))
     held_out = f"crc32(string(doc_id)) % {folds} = {held}"
     flipped = (f"IF({held_out}, 1 - {name}, {name}) AS {name}" for name in ("toxic", "quality"))
-    texts.selectExpr("doc_id", "text", f"IF({held_out}, 'xx', lang) AS lang").write.parquet(f"{tmp_path}/documents.parquet")
+    misleading = texts.selectExpr("doc_id", "text", f"IF({held_out}, 'xx', lang) AS lang")
+    misleading.write.parquet(f"{tmp_path}/documents.parquet")
     truth.selectExpr("doc_id", *flipped).write.parquet(f"{tmp_path}/labels.parquet")
     found = report(spark, str(tmp_path)).join(texts, "doc_id").join(truth, "doc_id", "left")
     rows = rows_of(found.selectExpr("doc_id", "held_out", is_right))

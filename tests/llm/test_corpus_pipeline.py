@@ -24,7 +24,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     copies = {i: clean[100 + i % 3] for i in range(20)} | {20: None}
     near = {2000 + i: f"{edited(random, clean[110 + i % 5], 1)} x{i}" for i in range(20)}
     texts = clean | toxic | copies | near | {21: ""}
-    rows = [(i, text, ["en", "en", "en", "de", None][i % 5], "src1" if i % 9 == 0 else "src0") for i, text in texts.items()]
+    languages = ["en", "en", "en", "de", None]
+    rows = [(i, text, languages[i % 5], "src1" if i % 9 == 0 else "src0") for i, text in texts.items()]
     folder = write_corpus(spark, tmp_path, [*rows, rows[50]], toxic)
     given, outputs = documents(spark, [*rows, rows[50]]), {}
     docs = given

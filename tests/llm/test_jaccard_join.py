@@ -83,7 +83,8 @@ def test_an_empty_table_has_no_links(spark):
 
 
 def test_components_of_chains_and_hubs(spark):
-    shuffled, ordered, low_hub, high_hub = Random(2).sample(range(30), 30), range(40, 70), range(100, 500), range(500, 900)
+    shuffled, ordered = Random(2).sample(range(30), 30), range(40, 70)
+    low_hub, high_hub = range(100, 500), range(500, 900)
     edges = [*zip(shuffled, shuffled[1:]), *zip(ordered, ordered[1:]), (1000, 1000)]
     edges += [(101, node) for node in low_hub] + [(899, node) for node in high_hub]
     groups = (shuffled, ordered, low_hub, high_hub)
