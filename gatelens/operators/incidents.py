@@ -62,7 +62,7 @@ def co_failing_groups(entries: DataFrame, interval: int) -> DataFrame:
         services.groupBy("pattern", "items").agg(F.expr("min(service) AS id"), F.expr("count(*) AS weight"))
     )
     size = patterns.count()
-    found = checkpoint(SetLinks(min_shared=2, union_factor=3).find(patterns))
+    found = checkpoint(SetLinks(min_shared=2, union_factor=3, range_width=32 * interval).find(patterns))
     partners = found.groupBy("id").agg(F.expr("sum(partners) AS partners"))
     components = connected_components(found.selectExpr("id AS a", "via AS b")).toDF("id", "component")
     linked = (

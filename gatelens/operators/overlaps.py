@@ -2,9 +2,11 @@
 
 Sets meet by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With all sets sorted rarest item first, two
 that must share ``m`` items share one before the last ``m - 1`` of either, so only those items are meeting places and
-the most common ones bring nobody together. Long sets would meet at hundreds of items and get a single place of
-their own instead (Deng, Tao and Li, 2018). The sets at one place are split into blocks, and a task compares two
-blocks at a time and reports one row per set.
+the most common ones bring nobody together. The sets at one place are split into blocks, and a task compares two blocks
+at a time and reports one row per set.
+
+Long sets would meet at hundreds of items (Deng, Tao and Li, 2018). They are sorted into blocks by size and by where
+their items lie instead, and two blocks meet only if their sizes and their items per range leave room for a link.
 """
 
 from dataclasses import dataclass
@@ -15,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.operators.lookups import join_lookup
+from gatelens.operators.running import number_rows
 from gatelens.runtime import checkpoint, spread_by
 
-_PLACE = ["is_long", "item"]
-_MEETING = [*_PLACE, "low_block", "high_block"]
+_MEETING = ["is_long", "item", "low_block", "high_block"]
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,7 @@ class SetLinks:
     union_factor: int = 3
     long_size: int = 32
     block_size: int = 1000
+    range_width: int = 32
 
     def find(self, sets: DataFrame) -> DataFrame:
         """For sets with a unique ``id``, a ``weight`` and distinct integer ``items``: ``id``, ``partners``, ``via``.
@@ -36,17 +39,50 @@ class SetLinks:
         A linked set has one or more rows. Their ``partners`` add up to the weight of the sets it is linked to, and the
         edges from ``id`` to ``via`` connect exactly the sets that chains of links connect.
         """
+        copies = self._short_meetings(sets).unionByName(self._long_meetings(sets), allowMissingColumns=True)
+        id_type = dict(sets.dtypes)["id"]
+        meetings = spread_by(copies, *_MEETING).groupBy(*_MEETING)
+        return meetings.applyInPandas(lambda met: self._compare(met), f"id {id_type}, partners bigint, via {id_type}")
+
+    def _short_meetings(self, sets: DataFrame) -> DataFrame:
         visits = checkpoint(self._visits(sets))
-        crowds = visits.groupBy(*_PLACE).count().where("count > 1")
-        places = checkpoint(crowds.selectExpr(*_PLACE, f"ceil(count / {self.block_size}) AS blocks"))
-        copies = (
-            join_lookup(visits, places, _PLACE)
+        crowds = visits.groupBy("item").count().where("count > 1")
+        places = checkpoint(crowds.selectExpr("item", f"ceil(count / {self.block_size}) AS blocks"))
+        return (
+            join_lookup(visits, places, ["item"])
             .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
             .selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
         )
-        id_type = dict(sets.dtypes)["id"]
-        meetings = spread_by(copies, *_MEETING).groupBy(*_MEETING)
-        return meetings.applyInPandas(lambda met: self._compare(met), f"id {id_type}, partners bigint, via {id_type}")
+
+    def _long_meetings(self, sets: DataFrame) -> DataFrame:
+        long_sets = sets.where(f"size(items) > {self.long_size}").selectExpr(
+            *("id", "weight", "items", "true AS is_long", "0 AS earlier", "0 AS item"),
+            "floor(log2(size(items))) AS band",
+            "sort_array(items)[size(items) DIV 2] AS middle",
+        )
+        count = long_sets.count()
+        if count <= self.block_size:
+            return long_sets.selectExpr("*", "0L AS block", "0L AS low_block", "0L AS high_block")
+        numbered = number_rows(long_sets, ["band", "middle", "id"], "number", count)
+        blocks = checkpoint(numbered.withColumn("block", F.expr(f"number DIV {self.block_size}")))
+        meetings = self._possible_pairs(blocks).selectExpr(
+            "low_block", "high_block", "explode(array_distinct(array(low_block, high_block))) AS block"
+        )
+        return spread_by(blocks, "block").join(meetings, "block")
+
+    def _possible_pairs(self, blocks: DataFrame) -> DataFrame:
+        """In each range of items, two sets share no more than the fullest sets of their blocks both have there."""
+        ranges = blocks.selectExpr("block", "id", "size(items) AS size", "explode(items) AS item")
+        filled = ranges.groupBy("block", "id", "size", F.expr(f"floor(item / {self.range_width}) AS range")).count()
+        profiles = filled.groupBy("block", "range").agg(F.max("count"), F.min("size"))
+        low, high = (profiles.toDF(f"{end}_block", "range", f"{end}_most", f"{end}_size") for end in ("low", "high"))
+        bounds = (
+            low.join(high, "range")
+            .where("low_block <= high_block")
+            .groupBy("low_block", "high_block")
+            .agg(F.expr("sum(least(low_most, high_most)) AS shared"), F.expr("min(low_size) + min(high_size) AS sizes"))
+        )
+        return bounds.where(f"shared >= {self.min_shared} AND {self.union_factor + 1} * shared >= sizes")
 
     def _visits(self, sets: DataFrame) -> DataFrame:
         """One row per set and meeting place, with the set's ``items`` rarest first and how many come ``earlier``."""
@@ -55,15 +91,13 @@ class SetLinks:
         )
         frequencies = checkpoint(holders.groupBy("item").count())
         needed = f"greatest({self.min_shared}, int(ceil(size(items) / {self.union_factor})))"
-        at_items = (
+        return (
             join_lookup(holders, frequencies, ["item"])
             .groupBy("id", "weight")
             .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
             .selectExpr("*", "false AS is_long", "posexplode(items) AS (earlier, item)")
             .where(f"earlier <= size(items) - {needed}")
         )
-        long_sets = sets.where(f"size(items) > {self.long_size}").select("id", "weight", "items")
-        return at_items.unionByName(long_sets.selectExpr("*", "true AS is_long", "0 AS earlier", "0 AS item"))
 
     def _compare(self, met: pd.DataFrame) -> pd.DataFrame:
         left, right = met[met["block"] == met["low_block"]], met[met["block"] == met["high_block"]]

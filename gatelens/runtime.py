@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_one_machine(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gatelens-")
     if context.getCheckpointDir() is None:
@@ -65,9 +65,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many partitions keep the session busy. A cluster may still grow, but one machine has just its cores."""
+    """How many partitions keep the session busy. A cluster may still grow, but one process has just its cores."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+    return cores if _is_one_process(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -121,5 +121,5 @@ class _WithCode:
         return pickle.loads, (cloudpickle.dumps(self.value),)
 
 
-def _is_one_machine(spark: SparkSession) -> bool:
+def _is_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

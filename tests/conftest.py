@@ -29,14 +29,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +64,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Take the ways that large data takes: nothing is small enough to broadcast, label locally or coalesce."""
     monkeypatch.setattr(lookups, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(lookups, "HOT_ROWS", 8)
     monkeypatch.setattr(components, "SMALL_GRAPH_EDGES", 0)
     monkeypatch.setattr(running, "ONE_SLICE_ROWS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -6,12 +6,13 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatelens import runtime
 from gatelens.functions.numbers import exact_square, exact_std, log_factorial
 from gatelens.operators.components import connected_components
 from gatelens.operators.counters import from_key_value_table, key_value_table
-from gatelens.operators.lookups import join_lookup
+from gatelens.operators.lookups import BROADCAST_BYTES, fits_broadcast, join_lookup
 from gatelens.operators.overlaps import SetLinks
 from gatelens.operators.quantiles import values_at_ranks
 from gatelens.operators.running import Ordering, number_rows
@@ -26,6 +27,19 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_identical_rows_of_a_hot_key_are_split_and_other_keys_are_not(spark, as_if_large):
+    rows, lookup = spark.range(3000).selectExpr("IF(id < 2000, 0, id DIV 2) AS key"), spark.range(1500).toDF("key")
+    placed = join_lookup(rows, lookup, ["key"]).groupBy("key", F.spark_partition_id()).count().toPandas()
+    assert placed["count"].sum() == 3000 and placed["count"].max() < 1000 and placed.key[placed.key > 0].is_unique
+
+
+def test_few_rows_may_have_too_many_bytes_to_broadcast(spark):
+    def names(length):
+        return spark.range(1024).selectExpr(f"repeat('n', {length}) AS name")
+
+    assert fits_broadcast(names(250)) and not fits_broadcast(names(BROADCAST_BYTES // 1024), size=1024)
+
+
 def test_running_aggregates_cross_the_slices_of_a_hot_group(spark, as_if_large):
     random = Random(1)
     groups = {key: [random.randint(-9, 9) for _ in range(size)] for key, size in (("a", 5), ("hot", 900), ("z", 40))}
@@ -85,7 +99,7 @@ def groups_of(edges):
     return set(groups.values())
 
 
-@pytest.mark.parametrize("links", [SetLinks(), SetLinks(long_size=3, block_size=9), SetLinks(block_size=2)])
+@pytest.mark.parametrize("links", [SetLinks(), SetLinks(2, 3, 3, 9, range_width=4), SetLinks(block_size=2)])
 def test_set_links_equal_those_of_all_pairs(spark, links):
     random = Random(3)
     sets = [{-1, *random.sample(range(i % 5 * 30, i % 5 * 30 + 16), random.randint(0, 12))} for i in range(150)]
