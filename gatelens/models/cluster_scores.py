@@ -2,19 +2,13 @@
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.functions.numbers import double, log_factorial
-from gatelens.models.cells import squared_distances
+from gatelens.functions.numbers import log_factorial
 from gatelens.models.dbscan import NOISE
 from gatelens.runtime import checkpoint, small_frame
 
-_SILHOUETTE_CELLS = 100_000
-_DISTANCES_AT_ONCE = 1 << 18
-
 
 class Agreement:
     """The agreement between clusters and the rule's ``label``, from their contingency table."""
@@ -103,62 +97,3 @@ class Agreement:
             .selectExpr("sum(groups * information)")
             .first()[0]
         )
-
-
-def silhouette(clustered: DataFrame, resolution: float = 0.03) -> DataFrame:
-    """One row with ``points``, ``group_count`` and the mean Euclidean ``silhouette``, null below two groups.
-
-    The exact figure needs all pairs of points. Here every group is reduced to cells of side ``resolution``, each
-    with its weight, mean and spread, and distances run between cells. All points count, and a mean distance is off
-    by a fraction of a side at most. The side doubles until the cells are few enough to broadcast.
-    """
-    context = clustered.sparkSession.sparkContext
-    while True:
-        cells = checkpoint(_group_cells(clustered, resolution))
-        size, groups = cells.selectExpr("count(*)", "count(DISTINCT cluster)").first()
-        if size <= _SILHOUETTE_CELLS:
-            break
-        if groups > _SILHOUETTE_CELLS // 4:
-            raise ValueError(f"{groups} groups are too many for a silhouette")
-        resolution *= 2
-    everything = context.broadcast(cells.toArrow().sort_by("cluster").to_pandas())
-
-    @F.pandas_udf("double")
-    def cell_scores(own: pd.DataFrame) -> pd.Series:
-        step = max(1, _DISTANCES_AT_ONCE // size)
-        parts = [_silhouettes(own[start : start + step], everything.value) for start in range(0, len(own), step)]
-        return pd.Series(np.concatenate(parts))
-
-    score = cell_scores(F.struct(*cells.columns)) if groups > 1 else F.expr("double(NULL)")
-    scored = cells.repartition(context.defaultParallelism).withColumn("score", score)
-    return scored.selectExpr(
-        "coalesce(sum(weight), 0) AS points",
-        f"{groups}L AS group_count",
-        "sum(weight * score) / sum(weight) AS silhouette",
-    )
-
-
-def _group_cells(clustered: DataFrame, side: float) -> DataFrame:
-    cells = clustered.groupBy("cluster", *(F.expr(f"floor({axis} / {double(side)})") for axis in "qs")).agg(
-        F.expr("count(*) AS weight"),
-        F.expr("avg(q) AS q"),
-        F.expr("avg(s) AS s"),
-        F.expr("var_pop(q) + var_pop(s) AS spread"),
-    )
-    return cells.select("cluster", "weight", "q", "s", "spread")
-
-
-def _silhouettes(own: pd.DataFrame, cells: pd.DataFrame) -> np.ndarray:
-    """The score of the points in each of the ``own`` cells, given all cells sorted by cluster."""
-    squared = squared_distances(own[["q", "s"]].to_numpy(), cells[["q", "s"]].to_numpy())
-    # Of a cell's spread, only the half across the line of sight lengthens a distance.
-    distances = np.sqrt(squared + (own["spread"].to_numpy()[:, None] + cells["spread"].to_numpy()) / 2)
-    clusters, starts = np.unique(cells["cluster"], return_index=True)
-    sizes = np.add.reduceat(cells["weight"].to_numpy(), starts)
-    totals = np.add.reduceat(distances * cells["weight"].to_numpy(), starts, axis=1)
-    is_own = own["cluster"].to_numpy()[:, None] == clusters
-    fellows = is_own @ sizes - 1
-    inside = totals[is_own] / np.maximum(fellows, 1)
-    outside = np.where(is_own, np.inf, totals / sizes).min(axis=1)
-    longer = np.maximum(inside, outside)
-    return np.divide(outside - inside, longer, out=np.zeros(len(own)), where=(fellows > 0) & (longer > 0))

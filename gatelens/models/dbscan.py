@@ -127,12 +127,12 @@ class Dbscan:
                 .selectExpr("a_patch AS a_parent", "b_patch AS b_parent")
             )
             if undecided.isEmpty():
-                break
+                return components
             wanted = checkpoint(undecided.selectExpr("explode(array(a_parent, b_parent)) AS patch").distinct())
             core = join_lookup(core.withColumn("patch", F.expr(self._patch(depth))), wanted, ["patch"], "left_semi")
             patches = self._patches(core, depth + 1)
             pairs = undecided.join(_end(patches, "a"), "a_parent").join(_end(patches, "b"), "b_parent")
-        return components
+        raise ArithmeticError("some points lie too close to the radius for double precision to tell if they link")
 
     def _patches(self, core: DataFrame, depth: int) -> DataFrame:
         patch, parent = F.expr(f"{self._patch(depth)} AS patch"), F.expr(f"{self._patch(depth - 1)} AS parent")

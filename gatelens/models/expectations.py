@@ -1,77 +1,65 @@
 """What Gaussian processes expect of a service: its anomaly label, and its failures given its traffic."""
 
-from collections.abc import Mapping
-from functools import partial
-
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gatelens.functions.geometry import Axis
 from gatelens.functions.numbers import double
-from gatelens.models.cells import summarise
-from gatelens.models.gaussian_process import GaussianProcess, KernelSearch, fit_gaussian_process, predict
-from gatelens.operators.points import TRAINING_SETS
-from gatelens.runtime import run_together, small_frame
+from gatelens.models.gaussian_process import GaussianProcesses, Regression, Tiling
+from gatelens.operators.lookups import join_lookup
+from gatelens.operators.points import TRAINING_SETS, set_members
+from gatelens.runtime import checkpoint
 
 FAILURE_SETS = ("normal", "nonzero", "nonzero_normal")
 TRAFFIC_AXIS = Axis(0, 7, 100)
 
-_LABEL_SEARCH = KernelSearch(
+_LABELS = Regression(
+    inputs=("q", "s"),
+    target="label",
     amplitudes=(0.1, 1000),
     length_scales=(0.001, 1000),
-    max_cells=16_384,
-    cells_per_length=2,
-    tolerance=1e-3,
-    max_inducing=800,
+    tiling=Tiling(side=8, halo=3, search_cells=16, fit_cells=32, tolerance=1e-4),
 )
-_FAILURE_SEARCH = KernelSearch(
+_FAILURES = Regression(
+    inputs=("q",),
+    target="s",
     amplitudes=(0.001, 1000),
     length_scales=(0.01, 100),
-    max_cells=2048,
-    cells_per_length=16,
-    tolerance=1e-11,
-    max_inducing=400,
+    tiling=Tiling(side=40, halo=16, search_cells=32, fit_cells=1024, tolerance=1e-11),
 )
-_PREDICTED = ("prediction", "std", "amplitude", "length_scale", "training_mse")
+_EACH_FAILURE_SET = f"explode(array{FAILURE_SETS}) AS training_set"
 
 
-def fit_label_model(points: DataFrame) -> GaussianProcess | None:
-    """Learn the rule's label from ``q`` and ``s``."""
-    return fit_gaussian_process(points, ["q", "s"], "label", _LABEL_SEARCH)
+def fit_label_model(points: DataFrame) -> GaussianProcesses:
+    """Learn the rule's label from ``q`` and ``s``, on the training set 'all'."""
+    return GaussianProcesses(set_members(points, ["all"]), _LABELS)
 
 
-def explain_labels(points: DataFrame, model: GaussianProcess | None, threshold: float = 0.01) -> DataFrame:
-    """Add the predicted label, and ``is_flagged`` where it misses the actual one by more than ``threshold``."""
-    return _predict_each(points, {"all": model} if model else {}).selectExpr(
+def explain_labels(points: DataFrame, threshold: float = 0.01) -> DataFrame:
+    """Add the label that the model predicts, and ``is_flagged`` where it misses by more than ``threshold``."""
+    model = fit_label_model(points)
+    predicted = checkpoint(model.predict(model.rows))
+    mse = predicted.selectExpr("coalesce(avg(pow(prediction - label, 2)), 0)").first()[0]
+    return predicted.selectExpr(
         *points.columns,
         "prediction",
         "std",
         f"abs(prediction - label) > {double(threshold)} AS is_flagged",
         "amplitude",
         "length_scale",
-        "training_mse AS mse",
+        f"{double(mse)} AS mse",
     )
 
 
-def fit_failure_models(points: DataFrame) -> dict[str, GaussianProcess]:
-    """Learn ``s`` from ``q`` on each nonempty training set, accurately at every point and along the traffic axis."""
-    cells = summarise(points, ["q"], max_cells=_FAILURE_SEARCH.max_cells)
-    # A kernel that is right at a cell's mean and on either side of it is right at all points of the cell.
-    around_points = [cells.positions + side * cells.widest for side in (-1, 0, 1)]
-    asked_at = np.vstack([*around_points, np.linspace(*TRAFFIC_AXIS)[:, None]])
-    search = _FAILURE_SEARCH.resolved_by(cells)
-    fits = (
-        partial(fit_gaussian_process, points.where(TRAINING_SETS[name]), ["q"], "s", search, asked_at)
-        for name in FAILURE_SETS
-    )
-    models = zip(FAILURE_SETS, run_together(points.sparkSession, *fits), strict=True)
-    return {name: model for name, model in models if model}
+def fit_failure_models(points: DataFrame) -> GaussianProcesses:
+    """Learn ``s`` from ``q`` on each of the failure sets that has members."""
+    return GaussianProcesses(set_members(points, FAILURE_SETS), _FAILURES)
 
 
-def failure_bands(spark: SparkSession, models: Mapping[str, GaussianProcess]) -> DataFrame:
+def failure_bands(models: GaussianProcesses) -> DataFrame:
     """Each model's expected failures along the traffic axis, with their 95% band."""
-    grid = spark.range(TRAFFIC_AXIS.steps).selectExpr("int(id) AS i", f"{TRAFFIC_AXIS.at('id')} AS q")
-    return _predict_each(grid, models).selectExpr(
+    steps = models.rows.sparkSession.range(TRAFFIC_AXIS.steps, numPartitions=1)
+    grid = steps.selectExpr(_EACH_FAILURE_SET, "int(id) AS i", f"{TRAFFIC_AXIS.at('id')} AS q")
+    return models.predict(grid, size=len(FAILURE_SETS) * TRAFFIC_AXIS.steps).selectExpr(
         "training_set",
         "i",
         "q AS grid_q",
@@ -84,9 +72,11 @@ def failure_bands(spark: SparkSession, models: Mapping[str, GaussianProcess]) ->
     )
 
 
-def excess_failures(points: DataFrame, models: Mapping[str, GaussianProcess]) -> DataFrame:
+def excess_failures(points: DataFrame, models: GaussianProcesses) -> DataFrame:
     """For each model and anomalous point, the failures that its traffic would normally bring, and the excess."""
-    return _predict_each(points.where(TRAINING_SETS["anomalous"]), models).selectExpr(
+    errors = checkpoint(models.describe().select("training_set", "mse"))
+    predicted = models.predict(points.where(TRAINING_SETS["anomalous"]).selectExpr(_EACH_FAILURE_SET, "*"))
+    return join_lookup(predicted, errors, ["training_set"], size=len(FAILURE_SETS)).selectExpr(
         "training_set",
         "service",
         "q",
@@ -94,26 +84,7 @@ def excess_failures(points: DataFrame, models: Mapping[str, GaussianProcess]) ->
         "prediction",
         "std",
         "s - prediction AS excess",
-        "training_mse",
+        "mse AS training_mse",
         "amplitude",
         "length_scale",
     )
-
-
-def describe_processes(spark: SparkSession, models: Mapping[str, GaussianProcess | None]) -> DataFrame:
-    """One row per fitted model with its kernel, its number of inducing points and its training error."""
-    rows = [
-        (name, model.amplitude, model.basis.length_scale, len(model.basis.inducing), model.training_mse)
-        for name, model in models.items()
-        if model
-    ]
-    schema = "training_set string, amplitude double, length_scale double, inducing_points int, mse double"
-    return small_frame(spark, rows, schema)
-
-
-def _predict_each(rows: DataFrame, models: Mapping[str, GaussianProcess]) -> DataFrame:
-    result = rows.limit(0).selectExpr("*", *(f"double(NULL) AS {name}" for name in _PREDICTED), "'' AS training_set")
-    predictions = run_together(rows.sparkSession, *(partial(predict, rows, model) for model in models.values()))
-    for name, predicted in zip(models, predictions, strict=True):
-        result = result.unionByName(predicted.selectExpr("*", f"'{name}' AS training_set"))
-    return result

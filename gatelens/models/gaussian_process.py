@@ -1,222 +1,272 @@
-"""Gaussian-process regression through inducing points (Titsias, 2009), linear in the number of rows.
+"""Gaussian-process regression in overlapping tiles, linear in the number of rows at every length scale.
 
-The kernel is ``amplitude * exp(-distance² / (2 * length_scale²))``. A pivoted Cholesky factorisation picks
-inducing points until they reproduce the kernel to a set tolerance, which turns the process into a linear model
-on a few hundred features. The kernel's settings are chosen on a grid summary. The posterior then comes from all
-rows: tasks multiply out the features of their rows, and Spark adds up the products.
+The kernel is ``amplitude * exp(-distance² / (2 * length_scale²))``, so rows many length scales apart tell next to
+nothing about each other. Inputs are measured in length scales and cut into tiles of a fixed size, and the rows of a
+tile and of a halo around it are averaged in fine cells. One fixed basis reproduces the kernel on every tile. A task's
+work is thus bounded whatever the length scale, the range of the inputs or the number of rows.
+
+The marginal likelihood is the product over the tiles of each one's likelihood given the earlier tiles in its halo
+(Vecchia, 1988). A prediction comes from the posterior of its tile with the whole halo.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelens.functions.numbers import double
-from gatelens.models.cells import Cells, squared_distances, summarise
 from gatelens.operators.lookups import join_lookup
 from gatelens.runtime import checkpoint, spread_by
 
 NOISE_VARIANCE = 0.1
+ROWS_PER_TASK = 50_000
 
 _LENGTHS_PER_DECADE = 6
 _AMPLITUDES_PER_DECADE = 16
-_SEARCH_TASKS = 3
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 2048
 
 
-@dataclass(frozen=True)
-class KernelSearch:
-    """The ranges in which amplitude and length scale are sought, and the effort spent.
+class Tiling(NamedTuple):
+    """A tile's ``side`` and ``halo`` in length scales, and the cells per length scale in the search and the final fit.
 
-    A length scale is too short if it doesn't span ``cells_per_length`` of the summary's ``max_cells`` cells, or if
-    ``max_inducing`` points don't reproduce its kernel to ``tolerance``.
+    The basis leaves out the directions in which the kernel is weaker than ``tolerance``.
     """
 
-    amplitudes: tuple[float, float]
-    length_scales: tuple[float, float]
-    max_cells: int
-    cells_per_length: float
+    side: int
+    halo: int
+    search_cells: int
+    fit_cells: int
     tolerance: float
-    max_inducing: int
 
-    def resolved_by(self, cells: Cells) -> Self:
-        """The search without the length scales that are too short for these cells."""
-        shortest, longest = self.length_scales
-        return replace(self, length_scales=(max(shortest, self.cells_per_length * cells.widest), longest))
 
+class Kernel(NamedTuple):
+    """A length scale with its best amplitude, and their log marginal likelihood up to a constant."""
 
-@dataclass(frozen=True)
-class Basis:
-    """Features whose inner products reproduce the kernel of amplitude 1 around the inducing points."""
-
+    evidence: float
     length_scale: float
-    inducing: np.ndarray
-    whitening: np.ndarray
+    amplitude: float
+
+
+class _Basis:
+    """Features whose inner products reproduce the kernel on a tile: products of eigenfunctions along the axes."""
+
+    def __init__(self, tiling: Tiling, dimensions: int) -> None:
+        self._nodes = np.arange(-tiling.halo - 0.8, tiling.side + tiling.halo + 1, 0.4)
+        strengths, directions = np.linalg.eigh(self._kernel(self._nodes))
+        joint = reduce(np.multiply.outer, [strengths.clip(0) / strengths.max()] * dimensions)
+        used, self._products = np.unique(np.nonzero(joint >= tiling.tolerance), return_inverse=True)
+        self._whitening = directions[:, used] / np.sqrt(strengths[used])
+        self.size = self._products.shape[1]
 
     def features(self, places: np.ndarray) -> np.ndarray:
-        """One row of features per place."""
-        return _kernel(places, self.inducing, self.length_scale) @ self.whitening
+        along_axes = (self._kernel(axis) @ self._whitening for axis in places.T)
+        return math.prod(own[:, chosen] for own, chosen in zip(along_axes, self._products, strict=True))
+
+    def sums(self, cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Over the rows in some cells, the sums of the features' products with each other and with the target."""
+        gram, moments = np.zeros((self.size, self.size)), np.zeros(self.size)
+        for start in range(0, len(cells), _ROWS_AT_ONCE):
+            features, targets = self.weighted(cells.slice(start, _ROWS_AT_ONCE))
+            gram += features.T @ features
+            moments += targets @ features
+        return gram, moments
+
+    def weighted(self, cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        roots = np.sqrt(cells["weight"].to_numpy())
+        return self.features(_places(cells)) * roots[:, None], cells["y"].to_numpy() * roots
+
+    def _kernel(self, values: np.ndarray) -> np.ndarray:
+        # Capping the exponent keeps far pairs from becoming subnormal numbers, on which arithmetic is very slow.
+        return np.exp(-np.minimum(np.square(values[:, None] - self._nodes) / 2, 100))
 
 
 @dataclass(frozen=True)
-class GaussianProcess:
-    """A fitted process: the posterior mean and covariance of the basis's weights, for the standardised target."""
+class Regression:
+    """What to regress on what, and the ranges in which amplitude and length scale are sought."""
 
     inputs: tuple[str, ...]
-    basis: Basis
-    amplitude: float
-    weights: np.ndarray
-    covariance: np.ndarray
-    target_mean: float
-    target_std: float
-    training_mse: float
-
-    def posterior(self, places: np.ndarray) -> np.ndarray:
-        """One row per place with the mean and the deviation, without noise, in the target's units."""
-        features = self.basis.features(places)
-        unexplained = self.amplitude * np.maximum(1 - np.square(features).sum(axis=1), 0)
-        variance = np.maximum(((features @ self.covariance) * features).sum(axis=1), 0) + unexplained
-        mean = self.target_mean + self.target_std * (features @ self.weights)
-        return np.column_stack([mean, self.target_std * np.sqrt(variance)])
-
-
-def fit_gaussian_process(
-    rows: DataFrame, inputs: Sequence[str], target: str, search: KernelSearch, asked_at: np.ndarray | None = None
-) -> GaussianProcess | None:
-    """Regress a column on others, with the kernel of the highest marginal likelihood. None without rows.
-
-    ``asked_at`` lists places away from the rows at which predictions must be accurate too.
-    """
-    deviation = f"IF(min({target}) = max({target}), 1, stddev_pop({target}))"
-    count, mean, std = rows.selectExpr("count(*)", f"avg({target})", deviation).first()
-    if not count:
-        return None
-    standardised = rows.selectExpr(*inputs, f"({target} - {double(mean)}) / {double(std)} AS y")
-    cells = summarise(standardised, inputs, ["y", "y * y"], max_cells=search.max_cells)
-    places = cells.positions if asked_at is None else np.vstack([cells.positions, asked_at])
-    basis, amplitude = _choose_kernel(rows.sparkSession, cells, search, places)
-    gram, moments = _feature_sums(standardised, inputs, basis)
-    spectrum, directions = np.linalg.eigh(gram)
-    inverse = (directions / (np.maximum(spectrum, 0) + NOISE_VARIANCE / amplitude)) @ directions.T
-    weights = inverse @ moments
-    error = cells.weights @ cells.averages[:, 1] - 2 * weights @ moments + weights @ gram @ weights
-    mse = max(float(error), 0.0) / count * std**2
-    return GaussianProcess(tuple(inputs), basis, amplitude, weights, NOISE_VARIANCE * inverse, mean, std, mse)
-
-
-def predict(rows: DataFrame, model: GaussianProcess) -> DataFrame:
-    """Add the posterior's ``prediction`` and ``std``, and the model's kernel settings and ``training_mse``.
-
-    Each different input is evaluated once, so coinciding rows get the very same values.
+    target: str
+    amplitudes: tuple[float, float]
+    length_scales: tuple[float, float]
+    tiling: Tiling
+
+
+class GaussianProcesses:
+    """A process with a standardised target for each ``training_set`` of some rows, all fitted in the same passes.
+
+    The search goes down a ladder of length scales. The first pass tries all whose tiles are at least half as wide as
+    the inputs' deviation, and further passes follow for as long as the shortest one tried is the best.
     """
 
-    @F.pandas_udf("prediction double, std double")
-    def posterior(*inputs: pd.Series) -> pd.DataFrame:
-        parts = [model.posterior(places) for places in _chunks(np.column_stack(inputs))]
-        return pd.DataFrame(np.concatenate(parts), columns=["prediction", "std"])
-
-    places = spread_by(rows.select(*model.inputs).distinct())
-    values = checkpoint(places.withColumn("posterior", posterior(*model.inputs)))
-    return join_lookup(rows, values, model.inputs).selectExpr(
-        *rows.columns,
-        "posterior.*",
-        f"{double(model.amplitude)} AS amplitude",
-        f"{double(model.basis.length_scale)} AS length_scale",
-        f"{double(model.training_mse)} AS training_mse",
-    )
-
-
-def _feature_sums(standardised: DataFrame, inputs: Sequence[str], basis: Basis) -> tuple[np.ndarray, np.ndarray]:
-    """Over all rows, the sums of the features' products with each other and with the target ``y``."""
-    size = len(basis.inducing)
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size + 1, size))
-        for batch in batches:
-            for chunk in _chunks(batch.to_numpy(float)):
-                places, counts, totals = chunk[:, :-2], chunk[:, [-2]], chunk[:, -1]
-                features = basis.features(places)
-                sums[-1] += totals @ features
-                features *= np.sqrt(counts)
-                sums[:-1] += features.T @ features
-        yield pd.DataFrame({"line": range(size + 1), "sums": list(sums)})
-
-    lines = (
-        spread_by(standardised.groupBy(*inputs).agg(F.count("y"), F.sum("y")))
-        .mapInPandas(multiply, "line int, sums array<double>")
-        .groupBy("line")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
-    )
-    sums = np.vstack(lines.toArrow().sort_by("line")["sums"].to_numpy())
-    return sums[:-1], sums[-1]
-
-
-def _choose_kernel(spark: SparkSession, cells: Cells, search: KernelSearch, places: np.ndarray) -> tuple[Basis, float]:
-    """Try the length scales side by side in tasks. ``places`` are the cells' positions, then any others to cover."""
-    lengths = _ladder(search.resolved_by(cells).length_scales, _LENGTHS_PER_DECADE)
-    amplitudes = _ladder(search.amplitudes, _AMPLITUDES_PER_DECADE)
-
-    def attempt(length_scale: float) -> tuple:
-        pivots, features = _pivoted_cholesky(places, length_scale, search)
-        evidence = _log_evidence(features[: len(cells.weights)], cells, amplitudes)
-        return len(pivots) < search.max_inducing, evidence.max(), length_scale, amplitudes[evidence.argmax()], pivots
-
-    def attempts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(attempt(length) for task in batch["id"] for length in lengths[task::_SEARCH_TASKS])
-
-    tasks = min(_SEARCH_TASKS, len(lengths))
-    schema = "accurate boolean, evidence float, length_scale double, amplitude double, pivots array<int>"
-    trials = spark.range(tasks, numPartitions=tasks).mapInPandas(attempts, schema).collect()
-    best = max(trials, key=lambda trial: (trial.accurate, trial.evidence, trial.length_scale))
-    inducing = places[best.pivots]
-    whitening = np.linalg.inv(np.linalg.cholesky(_kernel(inducing, inducing, best.length_scale))).T
-    return Basis(best.length_scale, inducing, whitening), best.amplitude
-
-
-def _log_evidence(features: np.ndarray, cells: Cells, amplitudes: np.ndarray) -> np.ndarray:
-    """The log marginal likelihood for each amplitude, leaving out the terms that no kernel changes."""
-    weighted = features.T * cells.weights
-    spectrum, directions = np.linalg.eigh(weighted @ features)
-    signal = np.square(directions.T @ (weighted @ cells.averages[:, 0]))
+    def __init__(self, rows: DataFrame, regression: Regression) -> None:
+        self.rows, self._regression = rows, regression
+        self._basis, target = _Basis(regression.tiling, len(regression.inputs)), regression.target
+        deviations = ", ".join(f"stddev_pop({name})" for name in regression.inputs)
+        moments = rows.groupBy("training_set").agg(
+            F.expr(f"IF(min({target}) = max({target}), min({target}), avg({target})) AS mean"),
+            F.expr(f"IF(min({target}) = max({target}), 1, stddev_pop({target})) AS std"),
+            F.expr(f"greatest(0, {deviations}) AS spread"),
+        )
+        sets = moments.collect()
+        self._mean, self._std = (_by_set({row.training_set: row[name] for row in sets}) for name in ("mean", "std"))
+        self.kernels = self._search(max(row.spread for row in sets)) if sets else {}
+
+    def try_lengths(self, length_scales: Sequence[float]) -> dict[str, list[Kernel]]:
+        """For each training set, the kernels with the given length scales."""
+        basis, amplitudes = self._basis, _ladder(self._regression.amplitudes, _AMPLITUDES_PER_DECADE)
+        trial = ["training_set", "length_scale"]
+
+        def conditional_evidence(cells: pa.Table) -> pa.Table:
+            earlier, evidence = cells.filter(cells["is_earlier"]), np.zeros(len(amplitudes))
+            if len(earlier) < len(cells):
+                evidence = _log_evidence(basis, cells, amplitudes) - _log_evidence(basis, earlier, amplitudes)
+            return cells.select(trial)[:1].append_column("evidence", pa.array([evidence]))
+
+        keys = [*trial, "tile"]
+        lengths = f"explode(array({', '.join(map(double, length_scales))}))"
+        cells = self._cells(lengths, self._regression.tiling.search_cells).where("home <= tile")
+        tiles = spread_by(cells.withColumn("is_earlier", F.expr("home < tile")), *keys).groupBy(*keys)
+        schema = "training_set string, length_scale double, evidence array<double>"
+        by_tile = tiles.applyInArrow(conditional_evidence, schema)
+        parts = by_tile.selectExpr(*trial, "posexplode(evidence) AS (step, part)")
+        # Sums differ in their last bits with the order of the rows. Rounding makes the choice repeatable.
+        summed = parts.groupBy(*trial, "step").agg(F.expr("round(sum(part), 2) AS evidence"))
+        trials = summed.toArrow().to_pandas().sort_values(["evidence", "step"]).groupby(trial).last()
+        found: dict[str, list[Kernel]] = {}
+        for (name, length), step, evidence in trials.itertuples():
+            found.setdefault(name, []).append(Kernel(evidence, length, float(amplitudes[step])))
+        return found
+
+    def predict(self, asked: DataFrame, size: int | None = None) -> DataFrame:
+        """Add ``amplitude``, ``length_scale``, and the posterior's ``prediction`` and ``std`` without noise.
+
+        Rows name their ``training_set``; those of a set without members are left out. ``size`` bounds their number.
+        """
+        basis, tiling, keys = self._basis, self._regression.tiling, ["training_set", "tile"]
+
+        def posterior(cells: pa.Table, rows: pa.Table) -> pa.Table:
+            values = _posterior(basis, cells, rows) if len(rows) else np.empty((0, 2))
+            return rows.append_column("shift", pa.array(values[:, 0])).append_column("scatter", pa.array(values[:, 1]))
+
+        amplitude, length = (
+            _by_set({name: getattr(kernel, setting) for name, kernel in self.kernels.items()})
+            for setting in ("amplitude", "length_scale")
+        )
+        scaled = [f"{name} / length_scale" for name in self._regression.inputs]
+        known = asked.where(F.col("training_set").isin(list(self.kernels)))
+        rows = known.selectExpr("*", f"{amplitude} AS amplitude", f"{length} AS length_scale")
+        rows = rows.selectExpr("*", f"array({', '.join(f'floor({x} / {tiling.side})' for x in scaled)}) AS tile")
+        rows, cells = rows.withColumn("place", F.expr(self._within_tile(scaled))), self._cells(length, tiling.fit_cells)
+        if (asked.count() if size is None else size) > ROWS_PER_TASK:
+            shares = checkpoint(rows.groupBy(keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS share")))
+            rows = join_lookup(rows, shares, keys).selectExpr("* EXCEPT (share)", "pmod(xxhash64(*), share) AS share")
+            cells = join_lookup(cells, shares, keys).withColumn("share", F.expr("explode(sequence(0, share - 1))"))
+            keys = [*keys, "share"]
+        # Both sides may stem from one table, and Spark tells their columns apart only once they are named anew.
+        met = spread_by(cells.toDF(*cells.columns), *keys).groupBy(keys).cogroup(spread_by(rows, *keys).groupBy(keys))
+        return met.applyInArrow(posterior, rows.selectExpr("*", "0D AS shift", "0D AS scatter").schema).selectExpr(
+            *asked.columns,
+            f"{self._mean} + {self._std} * shift AS prediction",
+            f"{self._std} * scatter AS std",
+            "amplitude",
+            "length_scale",
+        )
+
+    def describe(self) -> DataFrame:
+        """One row per training set with its kernel and its mean squared error on its own members."""
+        fitted = self.predict(self.rows).groupBy("training_set", "amplitude", "length_scale")
+        return fitted.agg(F.expr(f"avg(pow(prediction - {self._regression.target}, 2)) AS mse"))
+
+    def _search(self, spread: float) -> dict[str, Kernel]:
+        lengths = _ladder(self._regression.length_scales, _LENGTHS_PER_DECADE).tolist()
+        tried = max(2, sum(length * self._regression.tiling.side >= spread / 2 for length in lengths))
+        best = {name: max(kernels) for name, kernels in self.try_lengths(lengths[:tried]).items()}
+        while tried < len(lengths) and any(kernel.length_scale == lengths[tried - 1] for kernel in best.values()):
+            best = {name: max(best[name], *kernels) for name, kernels in self.try_lengths([lengths[tried]]).items()}
+            tried += 1
+        return best
+
+    def _cells(self, length_scales: str, per_length: int) -> DataFrame:
+        """Each cell's ``weight``, mean ``y`` and ``home`` tile, with its ``place`` in each ``tile`` that it reaches."""
+        inputs, tiling = self._regression.inputs, self._regression.tiling
+        axes, side, halo = range(len(inputs)), tiling.side * per_length, tiling.halo * per_length
+        scaled = self.rows.selectExpr("*", f"{length_scales} AS length_scale").selectExpr(
+            "training_set",
+            "length_scale",
+            f"({self._regression.target} - {self._mean}) / {self._std} AS y",
+            *(f"{name} / length_scale AS x{axis}" for axis, name in enumerate(inputs)),
+        )
+        indices = (F.expr(f"floor(x{axis} * {per_length}) AS cell{axis}") for axis in axes)
+        means = (F.avg(name).alias(name) for name in scaled.columns[2:])
+        cells = scaled.groupBy("training_set", "length_scale", *indices).agg(F.expr("count(*) AS weight"), *means)
+        for axis in axes:
+            reached = f"sequence(floor((cell{axis} - {halo}) / {side}), floor((cell{axis} + {halo}) / {side}))"
+            cells = cells.selectExpr("*", f"explode({reached}) AS tile{axis}")
+        return cells.selectExpr(
+            *("training_set", "length_scale", "weight", "y"),
+            f"array({', '.join(f'floor(cell{axis} / {side})' for axis in axes)}) AS home",
+            f"array({', '.join(f'tile{axis}' for axis in axes)}) AS tile",
+            f"{self._within_tile([f'x{axis}' for axis in axes])} AS place",
+        )
+
+    def _within_tile(self, scaled: Sequence[str]) -> str:
+        side = self._regression.tiling.side
+        return f"array({', '.join(f'{value} - tile[{axis}] * {side}' for axis, value in enumerate(scaled))})"
+
+
+def _log_evidence(basis: _Basis, cells: pa.Table, amplitudes: np.ndarray) -> np.ndarray:
+    """The log marginal likelihood for each amplitude, leaving out the terms that no kernel changes.
+
+    The products of the features by cell and by feature have the same spectrum, so the smaller one is decomposed.
+    """
+    if not len(cells):
+        return np.zeros(len(amplitudes))
+    if len(cells) < basis.size:
+        features, targets = basis.weighted(cells)
+        spectrum, directions = np.linalg.eigh(features @ features.T)
+        signal = spectrum * np.square(targets @ directions)
+    else:
+        gram, moments = basis.sums(cells)
+        spectrum, directions = np.linalg.eigh(gram)
+        signal = np.square(moments @ directions)
     strength = amplitudes[:, None] / NOISE_VARIANCE
     gain = 1 + strength * np.maximum(spectrum, 0)
-    unexplained = max(cells.weights.sum() - spectrum.sum(), 0)
-    return ((strength * signal / NOISE_VARIANCE / gain - np.log(gain)).sum(axis=1) - strength[:, 0] * unexplained) / 2
+    return (strength * signal / NOISE_VARIANCE / gain - np.log(gain)).sum(axis=1) / 2
+
 
+def _posterior(basis: _Basis, cells: pa.Table, rows: pa.Table) -> np.ndarray:
+    """The standardised mean and deviation at each row. Single precision gives coinciding rows the same values."""
+    amplitude = rows["amplitude"][0].as_py()
+    gram, moments = basis.sums(cells)
+    root = np.linalg.inv(np.linalg.cholesky(gram + NOISE_VARIANCE / amplitude * np.eye(basis.size)))
+    places, original = np.unique(_places(rows), axis=0, return_inverse=True)
+    parts = []
+    for start in range(0, len(places), _ROWS_AT_ONCE):
+        features = basis.features(places[start : start + _ROWS_AT_ONCE])
+        whitened = features @ root.T
+        unexplained = amplitude * np.maximum(1 - np.square(features).sum(axis=1), 0)
+        variance = NOISE_VARIANCE * np.square(whitened).sum(axis=1) + unexplained
+        parts.append(np.column_stack([whitened @ (root @ moments), np.sqrt(variance)]))
+    return np.concatenate(parts).round(9).astype(np.float32).astype(float)[original]
 
-def _pivoted_cholesky(places: np.ndarray, length_scale: float, search: KernelSearch) -> tuple[list[int], np.ndarray]:
-    """Pick the place that the earlier picks explain least, again and again. Returns picks and features."""
-    factor = np.zeros((search.max_inducing, len(places)))
-    unexplained = np.ones(len(places))
-    pivots: list[int] = []
-    while len(pivots) < search.max_inducing and unexplained.max() > search.tolerance:
-        rank, pivot = len(pivots), int(unexplained.argmax())
-        column = _kernel(places, places[[pivot]], length_scale)[:, 0] - factor[:rank, pivot] @ factor[:rank]
-        factor[rank] = column / math.sqrt(unexplained[pivot])
-        unexplained -= np.square(factor[rank])
-        pivots.append(pivot)
-    return pivots, factor[: len(pivots)].T
 
+def _places(table: pa.Table) -> np.ndarray:
+    return table["place"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
-def _kernel(places: np.ndarray, others: np.ndarray, length_scale: float) -> np.ndarray:
-    # Capping the exponent keeps far pairs from becoming subnormal numbers, on which arithmetic is very slow.
-    return np.exp(-np.minimum(squared_distances(places, others) / (2 * length_scale**2), 100))
+
+def _by_set(values: Mapping[str, float]) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {double(value)}" for name, value in values.items())
+    return f"(CASE training_set {cases} END)" if values else "double(NULL)"
 
 
 def _ladder(bounds: tuple[float, float], per_decade: int) -> np.ndarray:
-    """Steps of one ratio from the upper bound down, so that the same steps are tried whatever the lower bound."""
+    """Steps of one ratio from the upper bound down to the lower."""
     low, high = bounds
-    steps = np.arange(math.floor(per_decade * math.log10(max(high / low, 1)) + 1e-9) + 1)
+    steps = np.arange(math.floor(per_decade * math.log10(high / low) + 1e-9) + 1)
     return (high / 10 ** (steps / per_decade)).clip(low, high)
-
-
-def _chunks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)

@@ -4,27 +4,27 @@ All starts of a fit advance in the same pass over the points, and each pass shuf
 task. The result depends neither on the order of the rows nor on how they are partitioned.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelens.functions.geometry import squared_distance
 from gatelens.functions.numbers import double
 from gatelens.models.cells import summarise
-from gatelens.models.starts import cluster_cells, learn_from_batches
+from gatelens.models.starts import BatchLearner, cluster_cells
 from gatelens.operators.lookups import join_lookup
 from gatelens.runtime import cached, checkpoint, small_frame
 
 # A start that has come to rest on the summary won't make up this factor of inertia on the points.
 _HOPELESS = 1.02
 _SETTLED = 0.02
-_MAX_STEPS = 300
+_BATCHES_PER_PASS = 32
 
 
 @dataclass(frozen=True)
@@ -78,35 +78,25 @@ def fit_kmeans(points: DataFrame, clusters: int = 4, starts: int = 10, seed: int
 
 
 def fit_minibatch_kmeans(
-    points: DataFrame,
-    clusters: int = 4,
-    starts: int = 10,
-    batch_size: int = 128,
-    max_batches: int = 100,
-    patience: int = 10,
-    seed: int = 0,
+    points: DataFrame, clusters: int = 4, starts: int = 10, batch_size: int = 128, patience: int = 10, seed: int = 0
 ) -> Centres:
     """Mini-batch k-means (Sculley, 2010), which learns from a number of points that doesn't grow with the data.
 
-    Every start draws its own random pool from all points and works through batches of it inside a task, until
-    ``patience`` batches bring no improvement. One pass over all points then picks the best start.
+    Every batch is a fresh draw from all points, and a start runs until ``patience`` batches bring no improvement.
+    One pass draws the next few batches of all running starts, and a last pass picks the best start.
     """
-    share = batch_size * max_batches / max(points.count(), 1)
-    drawn = f"shiftrightunsigned(xxhash64(service, start, {seed}), 11) < {double(share * 2**53)}"
-    pools = points.selectExpr("service", "q", "s", f"explode(sequence(1, {starts})) AS start").where(drawn)
-
-    def learn(pool: pd.DataFrame) -> pd.DataFrame:
-        places = pool.sort_values(["q", "s"])[["q", "s"]].to_numpy()
-        random = np.random.default_rng([seed, int(pool["start"].iloc[0])])
-        centres = learn_from_batches(places, clusters, batch_size, max_batches, patience, random)
-        return pd.DataFrame({"positions": [centres.tolist()]})
-
-    learned = pools.drop("service").groupBy("start").applyInPandas(learn, "positions array<array<double>>")
-    candidates = [Centres.in_order(row.positions) for row in learned.collect() if len(row.positions) == clusters]
-    if not candidates:
-        # The pools hold too few different points. Rare ones may still exist, and only a full fit can tell.
-        return fit_kmeans(points, clusters, starts, seed)
-    return _best(_lloyd_pass(points, "1", candidates)).centres
+    cells, random = summarise(points), np.random.default_rng(seed)
+    if not len(cells.weights):
+        return Centres()
+    learners, passes = [BatchLearner(cells, clusters, random) for _ in range(starts)], itertools.count()
+    while running := [start for start, learner in enumerate(learners) if learner.idle < patience]:
+        rate = batch_size * _BATCHES_PER_PASS / cells.weights.sum()
+        drawn = _draw(points, running, rate, f"{seed}, {next(passes)}").toArrow().to_pandas()
+        for start, own in drawn.sort_values(["turn", "q", "s"]).groupby("start"):
+            for batch in np.array_split(own[["q", "s"]].to_numpy(), max(1, len(own) // batch_size)):
+                if learners[start].idle < patience:
+                    learners[start].learn(batch)
+    return _best(_lloyd_pass(points, "1", [Centres.in_order(learner.centres) for learner in learners])).centres
 
 
 def absorb_batch(weighted_centres: DataFrame, points: DataFrame, clusters: int = 4) -> DataFrame:
@@ -174,15 +164,22 @@ def _fit(points: DataFrame, weight: str, clusters: int, starts: int, seed: int)
     random = np.random.default_rng(seed)
     moving = list(dict.fromkeys(Centres.in_order(cluster_cells(cells, clusters, random)) for _ in range(starts)))
     settled: list[_Step] = []
-    for _ in range(_MAX_STEPS):
+    while moving:
         steps = _lloyd_pass(points, weight, moving)
         hopeless = _HOPELESS * _best(settled + steps).centres.inertia
         steps = [step for step in steps if step.centres.inertia <= hopeless]
         settled += [step for step in steps if step.is_settled()]
         moving = [Centres.in_order(step.means) for step in steps if not step.is_settled()]
-        if not moving:
-            break
-    return _best(settled or steps)
+    return _best(settled)
+
+
+def _draw(points: DataFrame, starts: Sequence[int], rate: float, salt: str) -> DataFrame:
+    """For each ``start``, every point ``rate`` times on average, each time with a random ``turn``."""
+    chance = f"shiftrightunsigned(xxhash64(service, start, {salt}), 11) / {double(2**53)}"
+    counted = points.selectExpr("service", "q", "s", f"explode(array({', '.join(map(str, starts))})) AS start")
+    chosen = counted.selectExpr("*", f"floor({double(rate)} + {chance}) AS times").where("times > 0")
+    copies = chosen.selectExpr("*", "explode(sequence(1, times)) AS copy")
+    return copies.selectExpr("start", "q", "s", f"xxhash64(service, start, copy, {salt}) AS turn")
 
 
 def _assign(rows: DataFrame, count: int) -> DataFrame:

@@ -4,6 +4,7 @@ Most services have no failures and lie exactly on the line ``s = 0``. One compon
 only the variance floor keeps its density finite. MLlib's mixture has no such floor, which is why it isn't used.
 """
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
@@ -25,7 +26,6 @@ DETECTOR_COMPONENTS = 3
 
 # The log density of a Gaussian is linear in these terms, and their weighted sums determine its next fit.
 _TERMS = ("1", "q", "s", "q * q", "q * s", "s * s")
-_MAX_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def fit_mixtures(
     cells = summarise(points, averages=_TERMS)
     moving = {k: _best_start(cells, k, starts, tolerance, seed) for k in sizes if k <= len(cells.weights)}
     fitted: dict[int, Mixture] = {}
-    for step in range(_MAX_STEPS):
+    for step in itertools.count():
         if not moving:
             break
         for k, (likelihood, following) in _em_pass(points, moving).items():
@@ -177,16 +177,15 @@ def _best_start(cells: Cells, k: int, starts: int, tolerance: float, seed: int)
 def _em_on_cells(cells: Cells, shares: np.ndarray, tolerance: float) -> Mixture:
     """EM in which the points of a cell share their component memberships (Verbeek, Nunnink and Vlassis, 2006)."""
     likelihood = -math.inf
-    for _ in range(_MAX_STEPS):
+    while True:
         mixture = _maximise((shares.T * cells.weights) @ cells.averages)
         joints = cells.averages @ np.array([_coefficients(part) for part in mixture.components]).T
         joints += np.log(mixture.weights)
         densities = np.logaddexp.reduce(joints, axis=1)
         shares = np.exp(joints - densities[:, None])
         previous, likelihood = likelihood, float(np.average(densities, weights=cells.weights))
-        if likelihood - previous < tolerance:
-            break
-    return replace(mixture, mean_log_likelihood=likelihood)
+        if not likelihood - previous >= tolerance:
+            return replace(mixture, mean_log_likelihood=likelihood)
 
 
 def _coefficients(part: Gaussian) -> list[float]:

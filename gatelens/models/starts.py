@@ -6,41 +6,41 @@ import numpy as np
 
 from gatelens.models.cells import Cells, squared_distances
 
-_MAX_STEPS = 300
 _SEED_TRIALS = 4
 
 
 def cluster_cells(cells: Cells, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """One k-means++ start on a summary, run until its centres rest."""
-    centres = _seed(cells.positions, cells.weights, clusters, random)
-    for _ in range(_MAX_STEPS):
-        weights, sums = _member_sums(cells.positions, cells.weights, centres)
-        moved = np.divide(sums, weights, out=centres.copy(), where=weights > 0)
-        if np.allclose(moved, centres, rtol=0, atol=1e-12):
-            break
-        centres = moved
-    return centres
-
-
-def learn_from_batches(
-    pool: np.ndarray, clusters: int, batch_size: int, max_batches: int, patience: int, random: np.random.Generator
-) -> np.ndarray:
-    """One mini-batch start on a pool of points. Each centre is the running mean of the points drawn to it."""
-    centres = _seed(pool, np.ones(len(pool)), clusters, random)
-    absorbed = np.zeros((len(centres), 1))
-    smoothed, lowest, idle = None, math.inf, 0
-    for _ in range(max_batches):
-        batch = pool[random.integers(len(pool), size=batch_size)]
-        cost = squared_distances(batch, centres).min(axis=1).mean()
-        counts, sums = _member_sums(batch, np.ones(batch_size), centres)
-        absorbed += counts
-        centres = centres + (sums - counts * centres) / np.maximum(absorbed, 1)
-        smoothed = cost if smoothed is None else 0.9 * smoothed + 0.1 * cost
-        idle = 0 if smoothed < lowest else idle + 1
-        lowest = min(lowest, smoothed)
-        if idle >= patience:
-            break
-    return centres
+    """One k-means++ start on a summary, run until its inertia stops falling."""
+    centres, inertia = _seed(cells.positions, cells.weights, clusters, random), math.inf
+    while True:
+        weights, pulls, reached = _pulls(cells.positions, cells.weights, centres)
+        if not reached < inertia:
+            return centres
+        centres, inertia = centres + pulls / np.maximum(weights, 1), reached
+
+
+class BatchLearner:
+    """One mini-batch start, seeded on a summary. Each centre is the running mean of the points drawn to it.
+
+    ``idle`` counts the batches since the smoothed cost last reached a new low.
+    """
+
+    def __init__(self, cells: Cells, clusters: int, random: np.random.Generator) -> None:
+        self.centres, self.idle = _seed(cells.positions, cells.weights, clusters, random), 0
+        self._absorbed = np.zeros((len(self.centres), 1))
+        self._costs: list[float] = []
+
+    def learn(self, batch: np.ndarray) -> None:
+        """Move the centres toward a batch of points."""
+        counts, pulls, inertia = _pulls(batch, np.ones(len(batch)), self.centres)
+        self._absorbed += counts
+        self.centres = self.centres + pulls / np.maximum(self._absorbed, 1)
+        cost = inertia / len(batch)
+        if self._costs:
+            cost = 0.9 * self._costs[-1] + 0.1 * cost
+            # Without a margin, the fading memory of one bad batch would count as progress for ever.
+            self.idle = 0 if cost < min(self._costs) - 1e-4 * max(self._costs) else self.idle + 1
+        self._costs.append(cost)
 
 
 def _seed(places: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
@@ -57,6 +57,9 @@ def _seed(places: np.ndarray, weights: np.ndarray, clusters: int, random: np.ran
     return places[chosen]
 
 
-def _member_sums(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    membership = np.eye(len(centres))[squared_distances(places, centres).argmin(axis=1)].T * weights
-    return membership.sum(axis=1, keepdims=True), membership @ places
+def _pulls(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each centre's weight of members and the weighted sum of their offsets from it, and the inertia of all."""
+    gaps = squared_distances(places, centres)
+    nearest = gaps.argmin(axis=1)
+    membership = np.eye(len(centres))[nearest].T * weights
+    return membership.sum(axis=1, keepdims=True), membership @ (places - centres[nearest]), weights @ gaps.min(axis=1)

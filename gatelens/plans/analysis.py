@@ -1,19 +1,20 @@
 """The analysis job: explore stored service statistics, fit every model family, and give each service a verdict."""
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gatelens.functions.numbers import double
 from gatelens.models import expectations, kmeans, mixture
-from gatelens.models.cluster_scores import Agreement, silhouette
+from gatelens.models.cluster_scores import Agreement
 from gatelens.models.dbscan import NOISE, Dbscan
 from gatelens.models.gaussian import OUTLIER_DENSITY, Gaussian, fit_gaussian, score_density
-from gatelens.models.gaussian_process import GaussianProcess
 from gatelens.models.regression import expected_failures, fit_lines
+from gatelens.models.silhouette import silhouette
 from gatelens.operators import exploration
-from gatelens.operators.points import detector_scores, service_points, unusable_rows
+from gatelens.operators.points import MANUAL_RULE, AnomalyRule, detector_scores, service_points, unusable_rows
 from gatelens.runtime import cached, checkpoint, run_together, small_frame
 from gatelens.sources.exports import column_report, load_statistics, typed_statistics, with_descriptive_names
 from gatelens.sources.warehouse import Warehouse
@@ -24,26 +25,42 @@ VERDICTS_TABLE = "service_verdicts"
 _PREVIEW_ROWS = 5
 
 
-def analyse_services(export: DataFrame, warehouse: Warehouse) -> DataFrame:
+@dataclass(frozen=True)
+class AnalysisOptions:
+    """The manual ``rule``, the density below which a service is an outlier, and the settings of the clusterings."""
+
+    rule: AnomalyRule = MANUAL_RULE
+    outlier_density: float = OUTLIER_DENSITY
+    dbscan: Dbscan = Dbscan()
+    clusters: int = 4
+
+    def __post_init__(self) -> None:
+        if not self.outlier_density > 0 or self.clusters < 1:
+            raise ValueError("the density threshold must be positive and the clusters at least 1")
+
+
+def analyse_services(export: DataFrame, warehouse: Warehouse, options: AnalysisOptions | None = None) -> DataFrame:
     """Replace the tables of the exploration, of each model and of the verdicts, and return the verdicts.
 
     The model families don't depend on each other, so their Spark jobs run side by side.
     """
-    with cached(load_statistics(export)) as statistics, cached(service_points(statistics)) as points:
+    options = options or AnalysisOptions()
+    with cached(load_statistics(export)) as statistics, cached(service_points(statistics, options.rule)) as points:
         gaussian = fit_gaussian(points)
-        clustered, centres, mixtures, label_model, *_ = run_together(
+        clustered, centres, mixtures, explained, *_ = run_together(
             warehouse.spark,
-            partial(_density_clusters, points, warehouse),
-            partial(_centres, points, warehouse),
+            partial(_density_clusters, points, options.dbscan, warehouse),
+            partial(_centres, points, options.clusters, warehouse),
             partial(_mixtures, points, warehouse),
             partial(_label_process, points, warehouse),
             partial(_failure_processes, points, warehouse),
-            partial(_closed_forms, points, gaussian, warehouse),
+            partial(_closed_forms, points, gaussian, options.outlier_density, warehouse),
             partial(_describe_input, export, statistics, warehouse),
             partial(_explore, statistics, warehouse),
         )
         flagged = clustered.selectExpr(*points.columns, f"cluster = {NOISE} AS dbscan_noise")
-        scored = centres.assign(score_density(expectations.explain_labels(flagged, label_model), gaussian))
+        predicted = flagged.join(explained.select("service", "prediction"), "service")
+        scored = centres.assign(score_density(predicted, gaussian, options.outlier_density))
         verdicts = mixture.with_log_likelihood(scored, mixtures.get(mixture.DETECTOR_COMPONENTS), "mixed").selectExpr(
             *points.columns,
             "is_outlier AS density_outlier",
@@ -73,14 +90,13 @@ def _explore(statistics: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace("correlations", exploration.correlations(statistics))
 
 
-def _closed_forms(points: DataFrame, gaussian: Gaussian, warehouse: Warehouse) -> None:
-    threshold = small_frame(warehouse.spark, [(OUTLIER_DENSITY,)], "threshold double")
+def _closed_forms(points: DataFrame, gaussian: Gaussian, outlier_density: float, warehouse: Warehouse) -> None:
+    threshold = small_frame(warehouse.spark, [(outlier_density,)], "threshold double")
     warehouse.replace("density_model", gaussian.attach(threshold))
     warehouse.replace("regression_lines", fit_lines(points))
 
 
-def _density_clusters(points: DataFrame, warehouse: Warehouse) -> DataFrame:
-    dbscan = Dbscan()
+def _density_clusters(points: DataFrame, dbscan: Dbscan, warehouse: Warehouse) -> DataFrame:
     clustered = checkpoint(dbscan.cluster(points))
     agreement = Agreement(clustered)
     settings = (f"{double(dbscan.radius)} AS radius", f"{dbscan.min_points} AS min_points")
@@ -90,8 +106,8 @@ def _density_clusters(points: DataFrame, warehouse: Warehouse) -> DataFrame:
     return clustered
 
 
-def _centres(points: DataFrame, warehouse: Warehouse) -> kmeans.Centres:
-    centres, from_batches = kmeans.fit_kmeans(points), kmeans.fit_minibatch_kmeans(points)
+def _centres(points: DataFrame, clusters: int, warehouse: Warehouse) -> kmeans.Centres:
+    centres, from_batches = kmeans.fit_kmeans(points, clusters), kmeans.fit_minibatch_kmeans(points, clusters)
     warehouse.replace("kmeans_centres", kmeans.cluster_sizes(points, centres))
     warehouse.replace("minibatch_centres", kmeans.cluster_sizes(points, from_batches))
     return centres
@@ -103,13 +119,13 @@ def _mixtures(points: DataFrame, warehouse: Warehouse) -> dict[int, mixture.Mixt
     return mixtures
 
 
-def _label_process(points: DataFrame, warehouse: Warehouse) -> GaussianProcess | None:
-    model = expectations.fit_label_model(points)
-    warehouse.replace("label_process", expectations.describe_processes(warehouse.spark, {"all": model}))
-    return model
+def _label_process(points: DataFrame, warehouse: Warehouse) -> DataFrame:
+    explained = expectations.explain_labels(points)
+    warehouse.replace("label_process", explained.select("amplitude", "length_scale", "mse").distinct())
+    return explained
 
 
 def _failure_processes(points: DataFrame, warehouse: Warehouse) -> None:
     models = expectations.fit_failure_models(points)
-    warehouse.replace("failure_processes", expectations.describe_processes(warehouse.spark, models))
-    warehouse.replace("failure_bands", expectations.failure_bands(warehouse.spark, models))
+    warehouse.replace("failure_processes", models.describe())
+    warehouse.replace("failure_bands", expectations.failure_bands(models))

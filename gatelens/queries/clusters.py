@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelens.functions.numbers import double
 from gatelens.models import cluster_scores, gaussian, kmeans, local_outliers
 from gatelens.models.dbscan import Dbscan
+from gatelens.models.silhouette import silhouette
 from gatelens.operators.points import detector_scores
 from gatelens.operators.tiles import count_neighbours
 from gatelens.queries import inputs
@@ -50,7 +51,7 @@ def dbscan_adjusted_mutual_information(spark: SparkSession, sf_dir: str) -> Data
 def dbscan_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How compact and how well separated the density clusters are."""
     with cached(inputs.points(spark, sf_dir)) as points:
-        return cluster_scores.silhouette(DBSCAN.cluster(points))
+        return silhouette(DBSCAN.cluster(points))
 
 
 def detector_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -148,13 +148,13 @@ WITH {RESIDUALS} SELECT training_set, service, q, s, predicted_s, residual FROM
 def gp_label_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn the anomaly label with a Gaussian process and flag the services that it cannot explain."""
     with cached(inputs.points(spark, sf_dir)) as points:
-        return expectations.explain_labels(points, expectations.fit_label_model(points))
+        return expectations.explain_labels(points)
 
 
 def gp_error_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The failures to expect at each level of traffic, with a 95% band, from three training sets."""
     with cached(inputs.points(spark, sf_dir)) as points:
-        return expectations.failure_bands(spark, expectations.fit_failure_models(points))
+        return expectations.failure_bands(expectations.fit_failure_models(points))
 
 
 def gp_anomaly_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from gatelens.models import kmeans, mixture
 from gatelens.models.cells import summarise
+from gatelens.models.starts import BatchLearner
 from gatelens.queries import clusters, detectors, inputs, streams
 from tests.odd_tables import export_rows, write_tables
 from tests.support import assert_same_rows, distance_matrix, points_frame, rows_of
@@ -80,6 +81,20 @@ def test_each_of_too_few_points_is_a_centre_however_close_or_rare(spark, tmp_pat
         assert sorted(rows_of(found)) == sorted((q, s, 0.0) for q, s in expected)
 
 
+def test_batches_are_drawn_afresh_for_as_long_as_a_start_improves(spark, monkeypatch):
+    batches, learn = [], BatchLearner.learn
+
+    def keep_improving(learner, batch):
+        learn(learner, batch)
+        batches.append(batch)
+        learner.idle = max(0, len(batches) - 140)
+
+    monkeypatch.setattr(BatchLearner, "learn", keep_improving)
+    points = spark.range(200_000).selectExpr("string(id) AS service", "double(id) AS q", "0D AS s")
+    kmeans.fit_minibatch_kmeans(points, starts=1)
+    assert len(batches) == 150 and min(map(len, batches)) >= 128 and len(np.unique(np.vstack(batches))) > 18_000
+
+
 def test_a_summary_is_bounded_and_keeps_all_weight(spark):
     points = spark.range(50_000).selectExpr("rand(1) AS q", "rand(2) AS s")
     cells = summarise(points, max_cells=400)

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gatelens.models.cluster_scores import Agreement, silhouette
+from gatelens.models.cluster_scores import Agreement
 from gatelens.models.dbscan import Dbscan
 from gatelens.models.local_outliers import local_outlier_factors
+from gatelens.models.silhouette import silhouette
 from gatelens.operators.tiles import count_neighbours
 from gatelens.queries import clusters
 from gatelens.runtime import small_frame
@@ -147,6 +148,14 @@ def test_silhouette_of_crowded_cells_a_lone_point_and_one_group(spark):
     assert rows_of(silhouette(frame.where("cluster = 0"))) == [(450, 1, None)]
 
 
+def test_silhouette_of_many_groups_over_a_wide_range(spark):
+    random = np.random.default_rng(7)
+    labels = random.integers(60, size=600)
+    places = random.normal(0, 1, (60, 2))[labels] ** 5 + random.normal(0, 0.1, (600, 2))
+    frame = small_frame(spark, zip(*places.T.tolist(), labels.tolist()), "q double, s double, cluster int")
+    assert rows_of(silhouette(frame)) == [(600, 60, pytest.approx(plain_silhouette(places, labels), abs=0.001))]
+
+
 @pytest.mark.parametrize("tile_size", [12, 8192])
 def test_neighbour_counts_are_exact(spark, tile_size):
     places = uneven_places(5)

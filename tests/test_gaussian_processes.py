@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gatelens.models import expectations
+from gatelens.models import expectations, gaussian_process
 from gatelens.queries import detectors, inputs
 from tests.odd_tables import export_rows, write_tables
 from tests.support import distance_matrix, points_frame
@@ -72,9 +72,31 @@ def test_label_model_explains_most_of_the_labels(spark, request, tables):
     assert np.abs(np.subtract([found.prediction, found["std"]], exact.at(places))).mean() < 0.005
 
 
+def test_no_neighbouring_length_scale_has_better_exact_evidence(spark):
+    random = np.random.default_rng(1)
+    places = random.uniform([2.4, 1.6], [3, 2.2], (700, 2))
+    points = points_frame(spark, places)
+    labels, kernel = points.toPandas().label, expectations.fit_label_model(points).kernels["all"]
+
+    def evidence(step):
+        length_scale, amplitudes = kernel.length_scale * 10 ** (step / 6), kernel.amplitude * 1.4 ** np.arange(-2, 3)
+        return max(ExactProcess(places, labels, amplitude, length_scale).evidence for amplitude in amplitudes.clip(0.1))
+
+    assert evidence(-1) < evidence(0) > evidence(1) and kernel.length_scale < 0.1
+    with_a_giant = expectations.fit_label_model(points_frame(spark, [*places, (90, 0)])).kernels["all"]
+    assert with_a_giant[1:] == kernel[1:]
+
+
+def test_a_crowded_tile_is_shared_between_tasks(spark, small_tables, monkeypatch):
+    models = expectations.fit_failure_models(inputs.points(spark, small_tables))
+    whole = models.describe().toPandas().sort_values("training_set")
+    monkeypatch.setattr(gaussian_process, "ROWS_PER_TASK", 20)
+    assert np.allclose(models.describe().toPandas().sort_values("training_set").mse, whole.mse)
+
+
 def test_constant_targets_are_predicted_as_they_are(spark):
     points = points_frame(spark, [(0.3, 0), (0.3, 0), (2, 0)])
-    bands = expectations.failure_bands(spark, expectations.fit_failure_models(points)).toPandas()
-    labels = expectations.explain_labels(points, expectations.fit_label_model(points)).toPandas()
+    bands = expectations.failure_bands(expectations.fit_failure_models(points)).toPandas()
+    labels = expectations.explain_labels(points).toPandas()
     assert set(bands.training_set) == {"normal"} and (bands.prediction == 0).all()
     assert len(labels) == 3 and (labels.prediction == 0).all() and (labels.mse == 0).all()
