@@ -1,24 +1,29 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from gatelens.models.dbscan import Dbscan
 from gatelens.models.gaussian import OUTLIER_DENSITY
 from gatelens.operators.counters import counter_series
+from gatelens.operators.points import AnomalyRule
 from gatelens.operators.series import Period
 from gatelens.plans import analysis, anomalies, daily_loads, deployment, log_copies, time_series
 from gatelens.plans.aggregation import MALFORMED_POLICIES, AggregationOptions, TableOptions, aggregate_logs
 from gatelens.queries.catalog import REPORTS
 from gatelens.session import build_session
+from gatelens.sources import files
 from gatelens.sources.entry_schema import STANDARD_SCHEMA
 from gatelens.sources.log_files import LINE_PARSERS, accepted_entries, read_log_files
-from gatelens.sources.tables import read_request_log
-from gatelens.sources.warehouse import Warehouse
+from gatelens.sources.tables import COUNTED_LOG_SCHEMA, read_request_log
+from gatelens.sources.warehouse import CATALOG_PREFIX, Warehouse
 from gatelens.streaming import counters as live_counters
 from gatelens.streaming import models as live_models
 from gatelens.streaming.closed_intervals import ClosedIntervals
@@ -28,18 +33,27 @@ Arguments = argparse.Namespace
 
 _RESULT_TABLES = ("long", "wide", "service", "consumer")
 _LOG_FILES = "glob pattern of the log files"
-_DECODED_LOG = "Parquet location of decoded entries"
+_REQUEST_LOG = "Parquet location of a request log, such as the table request_log that decode writes"
 _STATISTICS = "service statistics: a Parquet location, or table:NAME for a table in Spark's catalog"
+_TABLE_HELP = "a folder below the output, or table:NAME in Spark's catalog (default: %(default)s)"
 _WATCHED = "folder in which files arrive"
 _NUMBER_HELP = {
     "interval": "length of an interval in seconds (default: %(default)s)",
     "interval_count": "number of intervals that the log covers (default: %(default)s)",
     "tolerance": "seconds by which an entry's time may differ from its arrival (default: %(default)s)",
-    "disorder": "seconds by which a first delivery may lag behind later arrivals (default: %(default)s)",
+    "min_points": "services within the radius that make a core point (default: %(default)s)",
+    "clusters": "number of k-means centres (default: %(default)s)",
     "every": "keep running, with a batch every so many seconds (default: take what is there, then stop)",
     "files_per_batch": "most files to take into one batch (default: all new ones)",
 }
 _PACE = {"every": None, "files_per_batch": None}
+_MERGED_TABLES = {
+    "merge-day": daily_loads.consumer_table,
+    "stream-aggregate": live_counters.long_table,
+    "stream-consumers": live_counters.consumer_table,
+    "stream-stats": live_counters.service_stats_table,
+    "stream-scores": live_models.verdict_table,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -76,14 +90,20 @@ def build_parser() -> argparse.ArgumentParser:
     counter.add_argument("--format", choices=LINE_PARSERS, default="json")
     counter.add_argument("--entity-type", default="service", help="service (default) or consumer")
     counter.add_argument("--field", default="query", help="query (default), check, quota or status")
-    command("decode", _decode, _LOG_FILES).add_argument("--code-names", help="Parquet location of the code names")
-    command("mask", _mask, _DECODED_LOG)
-    series = command("time-series", _time_series, _DECODED_LOG, interval=300, interval_count=2016)
+    decode = command("decode", _decode, _LOG_FILES)
+    decode.add_argument("--code-names", help="Parquet location of the code names")
+    decode.add_argument("--schema-extension", help="JSON file with further messages, fields and enumeration values")
+    command("mask", _mask, _REQUEST_LOG)
+    series = command("time-series", _time_series, _REQUEST_LOG, interval=300, interval_count=2016)
     series.add_argument("--start", type=int, required=True, help="first second of the period, since 1970")
     for name, run in (("append-day", _append_day), ("merge-day", _merge_day)):
-        daily = command(name, run, _DECODED_LOG, interval=300)
+        daily = command(name, run, _REQUEST_LOG, interval=300)
         daily.add_argument("--day", type=date.fromisoformat, required=True, help="UTC date of arrival")
-    command("analyse", _analyse, _STATISTICS)
+    analyse = command("analyse", _analyse, _STATISTICS, min_points=Dbscan.min_points, clusters=4)
+    analyse.add_argument("--min-q", type=float, default=AnomalyRule.min_q, help="traffic above which the rule applies")
+    analyse.add_argument("--min-ratio", type=float, default=AnomalyRule.min_ratio, help="s / q above which it flags")
+    analyse.add_argument("--threshold", type=float, default=OUTLIER_DENSITY, help="density below which to flag")
+    analyse.add_argument("--radius", type=float, default=Dbscan.radius, help="reach of a point in DBSCAN")
     train = command("train", _train, _STATISTICS)
     train.add_argument("--threshold", type=float, default=OUTLIER_DENSITY, help="density below which to flag")
     command("predict", _predict, _STATISTICS).add_argument("--models", required=True, help="output folder of train")
@@ -91,11 +111,14 @@ def build_parser() -> argparse.ArgumentParser:
     live_log.add_argument("--table", default=live_counters.LONG_TABLE, help="name of the counter table")
     closing = command("stream-intervals", _stream_intervals, _WATCHED, interval=300, tolerance=600, **_PACE)
     closing.add_argument("--finish", action="store_true", help="the log has ended: close the last intervals too")
-    command("stream-consumers", _stream_consumers, _WATCHED, interval=300, disorder=3600, **_PACE)
+    command("stream-consumers", _stream_consumers, _WATCHED, interval=300, **_PACE)
     command("stream-stats", _stream_stats, _WATCHED, interval=300, interval_count=2016, **_PACE)
     scores = command("stream-scores", _stream_scores, _WATCHED, **_PACE)
     scores.add_argument("--models", required=True, help="output folder of train")
     command("stream-centres", _stream_centres, _WATCHED, **_PACE)
+    snapshot = command("snapshot", _snapshot, "output folder of a merging job")
+    snapshot.add_argument("job", choices=_MERGED_TABLES, help="the job whose table is wanted")
+    snapshot.add_argument("--table", help="the table's name, if the job was given another")
     report = command("report", _report, "folder that holds the standard tables")
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     return parser
@@ -113,7 +136,7 @@ def _aggregation_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--on-malformed", choices=MALFORMED_POLICIES, default="skip")
     for table in _RESULT_TABLES:
         default = getattr(AggregationOptions, f"{table}_table").name
-        command.add_argument(f"--{table}-table", default=default, metavar="NAME", help="default: %(default)s")
+        command.add_argument(f"--{table}-table", default=default, metavar="NAME", help=_TABLE_HELP)
         command.add_argument(f"--{table}-schema", metavar="name:TYPE,...", help="default: every column as STRING")
 
 
@@ -131,7 +154,7 @@ def _aggregation(arguments: Arguments) -> AggregationOptions:
 
 
 def _statistics(arguments: Arguments, spark: SparkSession) -> DataFrame:
-    name = arguments.source.removeprefix("table:")
+    name = arguments.source.removeprefix(CATALOG_PREFIX)
     return spark.read.parquet(name) if name == arguments.source else spark.table(name)
 
 
@@ -157,15 +180,19 @@ def _counter(arguments: Arguments, warehouse: Warehouse) -> None:
 
 
 def _decode(arguments: Arguments, warehouse: Warehouse) -> None:
-    """Store JSON log files as a nested table with every field of the entry schema."""
+    """Store JSON log files as a nested table that loses no field, and as a request log for the other jobs."""
     schema = STANDARD_SCHEMA
     if arguments.code_names:
         schema = schema.with_code_names(warehouse.spark.read.parquet(arguments.code_names))
-    log_copies.store_decoded_entries(read_log_files(warehouse.spark, arguments.source), warehouse, schema)
+    if arguments.schema_extension:
+        schema = schema.extended(**json.loads(files.read_text(warehouse.spark, arguments.schema_extension)))
+    log_copies.decode_log_files(arguments.source, warehouse, schema)
 
 
 def _mask(arguments: Arguments, warehouse: Warehouse) -> None:
-    """Store a copy of the log with tokens in place of personal values."""
+    """Store a copy of the log with tokens in place of personal values. It needs a secret."""
+    if not warehouse.spark.conf.get(log_copies.MASKING_SECRET_SETTING, ""):
+        raise ValueError(f"set {log_copies.MASKING_SECRET_SETTING}, or anyone could test guesses against the tokens")
     log_copies.store_masked_log(read_request_log(warehouse.spark, arguments.source), warehouse)
 
 
@@ -177,19 +204,21 @@ def _time_series(arguments: Arguments, warehouse: Warehouse) -> None:
 
 def _append_day(arguments: Arguments, warehouse: Warehouse) -> None:
     """Append the service counters of one day of arrivals."""
-    log = read_request_log(warehouse.spark, arguments.source)
+    log = read_request_log(warehouse.spark, arguments.source, COUNTED_LOG_SCHEMA)
     daily_loads.append_service_run(log, arguments.day, warehouse, arguments.interval)
 
 
 def _merge_day(arguments: Arguments, warehouse: Warehouse) -> None:
     """Merge one day of arrivals into the consumer counters, at most once."""
-    log = read_request_log(warehouse.spark, arguments.source)
+    log = read_request_log(warehouse.spark, arguments.source, COUNTED_LOG_SCHEMA)
     daily_loads.merge_consumer_load(log, arguments.day, warehouse, arguments.interval)
 
 
 def _analyse(arguments: Arguments, warehouse: Warehouse) -> None:
     """Explore service statistics, fit every model and store a verdict per service."""
-    analysis.analyse_services(_statistics(arguments, warehouse.spark), warehouse)
+    rule, dbscan = AnomalyRule(arguments.min_q, arguments.min_ratio), Dbscan(arguments.radius, arguments.min_points)
+    options = analysis.AnalysisOptions(rule, arguments.threshold, dbscan, arguments.clusters)
+    analysis.analyse_services(_statistics(arguments, warehouse.spark), warehouse, options)
 
 
 def _train(arguments: Arguments, warehouse: Warehouse) -> None:
@@ -217,8 +246,7 @@ def _stream_intervals(arguments: Arguments, warehouse: Warehouse) -> None:
 
 def _stream_consumers(arguments: Arguments, warehouse: Warehouse) -> None:
     """Count consumer queries from arriving entries, each entry once."""
-    options = _stream(arguments, warehouse)
-    await_all(live_counters.start_consumer_counts(options, arguments.interval, arguments.disorder))
+    await_all(live_counters.start_consumer_counts(_stream(arguments, warehouse), arguments.interval))
 
 
 def _stream_stats(arguments: Arguments, warehouse: Warehouse) -> None:
@@ -237,6 +265,13 @@ def _stream_centres(arguments: Arguments, warehouse: Warehouse) -> None:
     await_all(live_models.start_centres(_stream(arguments, warehouse)))
 
 
+def _snapshot(arguments: Arguments, warehouse: Warehouse) -> None:
+    """Store the current rows of a merging job's table as a plain table."""
+    table = _MERGED_TABLES[arguments.job](Warehouse(warehouse.spark, arguments.source))
+    table = replace(table, name=arguments.table or table.name)
+    warehouse.replace(f"{table.name}_snapshot", table.read())
+
+
 def _report(arguments: Arguments, warehouse: Warehouse) -> None:
     """Store one of the ready-made reports under its name."""
     warehouse.replace(arguments.name, REPORTS[arguments.name](warehouse.spark, arguments.source))

@@ -4,8 +4,6 @@ Scalars are parsed as ``variant``, which remembers whether the sender wrote ``5`
 ``read_*`` builders then give the type's default for an absent or null value, and null for a wrong type.
 """
 
-from collections.abc import Mapping
-
 from gatelens.functions.numbers import read_number
 
 _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
@@ -33,20 +31,20 @@ def member(parent: str, name: str) -> str:
     return f"coalesce({', '.join(f'{parent}[{spelling!r}]' for spelling in spellings(name))})"
 
 
-def parse_sealed(text: str, fields: str = "") -> str:
-    """Parse ``text`` as an object with the given struct fields. Open the result with :func:`unseal`.
+def parse_sealed(text: str, fields: str = "", item: str | None = None) -> str:
+    """Parse ``text`` as an object with the given struct fields, or as the map type ``item``. See :func:`unseal`.
 
     ``from_json`` ignores whatever follows the first value, so two glued entries would pass as one. The text
     is therefore parsed as the head of a list that ends in its own hash, which no text can supply itself.
     """
-    item = f"struct<{fields + ', ' if fields else ''}_seal: string>"
+    item = item or f"struct<{fields + ', ' if fields else ''}_seal: string>"
     envelope = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {_seal(text)}, '"}}]}}')"""
     return f"from_json({envelope}, 'items array<{item}>, corrupt string', {_STRICT_OPTIONS})"
 
 
 def unseal(parsed: str, text: str) -> str:
     """The object from :func:`parse_sealed`; null unless ``text`` was exactly one object of that shape."""
-    return f"""CASE WHEN {parsed}.corrupt IS NULL AND get({parsed}.items, 1)._seal = {_seal(text)}
+    return f"""CASE WHEN {parsed}.corrupt IS NULL AND string(get({parsed}.items, 1)._seal) = {_seal(text)}
                     THEN get({parsed}.items, 0) END"""
 
 
@@ -98,21 +96,14 @@ def read_timestamp(value: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS timestamp) END"
 
 
-def read_enum(value: str, names: Mapping[int, str]) -> str:
-    """The name of a value given by name or by number. An unlisted one stays as it was written."""
-    written = f"""CASE WHEN {is_absent(value)} THEN '0'
-                       WHEN schema_of_variant({value}) IN ('STRING', 'BIGINT') THEN CAST({value} AS string) END"""
-    listed = ", ".join(f"'{number}', {_quoted(name)}" for number, name in names.items())
-    return let("written", written, f"coalesce(map({listed})[written], written)") if names else written
-
-
 def count_objects(values: str) -> str:
     """The length of a list of objects; a null among them is a wrong type."""
     return f"""CASE WHEN {values} IS NULL THEN 0
                     WHEN forall({values}, item -> item IS NOT NULL) THEN size({values}) END"""
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

@@ -8,22 +8,33 @@ from pyspark.sql import functions as F
 from gatelens.functions.times import SECONDS_PER_DAY, utc_date
 from gatelens.operators.counters import consumer_intervals, service_intervals, wide_table
 from gatelens.sources.entries import log_entries
-from gatelens.sources.merged_table import MergedTable, time_slot
+from gatelens.sources.merged_table import LARGEST, MergedTable
 from gatelens.sources.warehouse import Warehouse
 
 RUNS_TABLE = "service_counter_runs"
 RUNS_SCHEMA = """load_date date, seconds bigint, service string,
                  query double, check_error double, quota_error double, status_error double"""
 
+_DAY_COLUMN = "received_epoch_day"
+
 
 def arrival_dates(request_log: DataFrame) -> list[date]:
     """The UTC dates on which entries were received, in order."""
     return sorted(request_log.selectExpr(f"collect_set({utc_date('received_at')})").first()[0])
 
 
+def in_daily_files(request_log: DataFrame) -> DataFrame:
+    """A scratch copy of the log whose files hold one day each, so that a backfill scans every row once."""
+    dated = request_log.withColumn(_DAY_COLUMN, F.expr(f"unix_date({utc_date('received_at')})"))
+    return Warehouse.scratch(request_log.sparkSession).replace("arrivals", dated, _DAY_COLUMN)
+
+
 def arrivals_on(request_log: DataFrame, day: date) -> DataFrame:
     """The rows received on one UTC date. The range reaches the scan, which skips the files of other days."""
-    start = (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
+    days = (day - date(1970, 1, 1)).days
+    if _DAY_COLUMN in request_log.columns:
+        return request_log.where(f"{_DAY_COLUMN} = {days}")
+    start = days * SECONDS_PER_DAY
     end = start + SECONDS_PER_DAY
     return request_log.where(f"received_at >= timestamp_seconds({start}) AND received_at < timestamp_seconds({end})")
 
@@ -34,10 +45,11 @@ def append_service_run(request_log: DataFrame, day: date, warehouse: Warehouse,
     warehouse.append(RUNS_TABLE, services.selectExpr(f"DATE '{day}' AS load_date", "*"))
 
 
-def consumer_table(warehouse: Warehouse, interval: int = 300) -> MergedTable:
+def consumer_table(warehouse: Warehouse) -> MergedTable:
     """The table of queries per interval and consumer that the daily merge maintains."""
     schema = "seconds bigint, consumer string, query bigint, loads bigint, last_load_date date"
-    return MergedTable(warehouse, "consumer_counters", schema, ("seconds", "consumer"), time_slot(interval))
+    keys = ("seconds", "consumer")
+    return MergedTable(warehouse, "consumer_counters", schema, keys, exceptions={"last_load_date": LARGEST})
 
 
 def merge_consumer_load(request_log: DataFrame, day: date, warehouse: Warehouse, interval: int = 300) -> bool:
@@ -45,4 +57,4 @@ def merge_consumer_load(request_log: DataFrame, day: date, warehouse: Warehouse,
     changes = consumer_intervals(log_entries(arrivals_on(request_log, day)), interval).withColumns(
         {"loads": F.expr("1L"), "last_load_date": F.expr(f"DATE '{day}'")}
     )
-    return consumer_table(warehouse, interval).add(day, changes, last_load_date="max")
+    return consumer_table(warehouse).merge(day, changes)

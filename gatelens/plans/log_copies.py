@@ -1,12 +1,16 @@
-"""Jobs that store the log in another form: fully decoded, or masked for sharing."""
+"""Jobs that store the log in another form: fully decoded, as a request log, or masked for sharing."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatelens.operators.masking import mask_personal_data
 from gatelens.sources.entry_schema import STANDARD_SCHEMA, EntrySchema
 from gatelens.sources.full_entries import decode_json_lines
+from gatelens.sources.log_files import FILE_TIME, read_log_files
+from gatelens.sources.tables import REQUEST_LOG_SCHEMA
 from gatelens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -14,20 +18,27 @@ logger = logging.getLogger(__name__)
 MASKING_SECRET_SETTING = "spark.gatelens.masking.secret"
 
 
+def decode_log_files(pattern: str, warehouse: Warehouse, schema: EntrySchema = STANDARD_SCHEMA) -> DataFrame:
+    """Decode JSON log files into ``decoded_entries``, and from there into the ``request_log`` that other jobs read.
+
+    Lines carry nothing from a collector. So ``received_at`` is the time at which a line's file was last written,
+    and ``entry_id`` is a hash of the file's name and the line: a rerun gives the same ids, and a line that a file
+    holds twice is a redelivery.
+    """
+    lines = read_log_files(warehouse.spark, pattern, f"{FILE_TIME} AS received_at")
+    identified = lines.withColumn("entry_id", F.xxhash64("file_name", "line_text"))
+    return warehouse.replace("request_log", _as_request_log(store_decoded_entries(identified, warehouse, schema)))
+
+
 def store_decoded_entries(lines: DataFrame, warehouse: Warehouse, schema: EntrySchema = STANDARD_SCHEMA) -> DataFrame:
     """Decode JSON lines in one pass into the table ``decoded_entries``, and return its sound entries.
 
-    The table is partitioned by ``outcome``: 'decoded' rows hold the entry, and 'rejected' rows the line's text with
-    the reason and the field at fault.
+    Their ``reason`` is null. The other rows hold the line's text with the reason and the field at fault.
     """
     origin = [name for name in lines.columns if name != "line_text"]
-    rows = decode_json_lines(lines, schema).selectExpr(
-        "* EXCEPT (line_text)",
-        "IF(reason IS NULL, NULL, line_text) AS line_text",
-        "IF(reason IS NULL, 'decoded', 'rejected') AS outcome",
-    )
-    stored = warehouse.replace("decoded_entries", rows, "outcome")
-    return stored.where("outcome = 'decoded'").select(*origin, "time_usec", "content.*")
+    rows = decode_json_lines(lines, schema).withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+    stored = warehouse.replace("decoded_entries", rows)
+    return stored.where("reason IS NULL").select(*origin, "time_usec", "content.*", "unlisted")
 
 
 def store_masked_log(request_log: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -36,3 +47,23 @@ def store_masked_log(request_log: DataFrame, warehouse: Warehouse) -> DataFrame:
     if not secret:
         logger.warning("%s is not set: anyone can test guessed values against these tokens", MASKING_SECRET_SETTING)
     return warehouse.replace("masked_log", mask_personal_data(request_log, secret))
+
+
+def _as_request_log(entries: DataFrame) -> DataFrame:
+    """The caller is the origin of the first attribute context that names one."""
+
+    def renamed(value: Column) -> Column:
+        return value.withField("distribution_value", value["distribution_metric_value"])
+
+    def in_set(values: Column) -> Column:
+        return values.withField("metric_values", F.transform(values["metric_values"], renamed))
+
+    def in_operation(operation: Column) -> Column:
+        return operation.withField("metric_value_sets", F.transform(operation["metric_value_sets"], in_set))
+
+    columns = {
+        "rpc_method": F.col("method"),
+        "caller_ip": F.expr("get(filter(attribute_contexts.origin.ip, ip -> ip <> ''), 0)"),
+        "operations": F.transform("operations", in_operation),
+    }
+    return entries.withColumns(columns).to(StructType.fromDDL(REQUEST_LOG_SCHEMA))

@@ -174,7 +174,7 @@ FROM long_rows GROUP BY ALL"""
 
 def appended_counter_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the appending aggregation once per day of arrivals and return the table that has grown."""
-    log, warehouse = inputs.request_log(spark, sf_dir), Warehouse.scratch(spark)
+    log, warehouse = daily_loads.in_daily_files(inputs.counted_log(spark, sf_dir)), Warehouse.scratch(spark)
     for day in daily_loads.arrival_dates(log):
         daily_loads.append_service_run(log, day, warehouse, WEEK.interval)
     return warehouse.read(daily_loads.RUNS_TABLE, daily_loads.RUNS_SCHEMA)
@@ -190,11 +190,11 @@ FROM timed GROUP BY ALL"""
 
 def daily_counter_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each day of arrivals into the consumer counters, then the last day again, which changes nothing."""
-    log, warehouse = inputs.request_log(spark, sf_dir), Warehouse.scratch(spark)
+    log, warehouse = daily_loads.in_daily_files(inputs.counted_log(spark, sf_dir)), Warehouse.scratch(spark)
     days = daily_loads.arrival_dates(log)
     for day in days + days[-1:]:
         daily_loads.merge_consumer_load(log, day, warehouse, WEEK.interval)
-    return daily_loads.consumer_table(warehouse, WEEK.interval).read()
+    return daily_loads.consumer_table(warehouse).read()
 
 
 DAILY_COUNTER_UPSERT_SQL = f"""

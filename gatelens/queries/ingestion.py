@@ -51,7 +51,7 @@ def parse_text_format_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def decode_full_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the JSON lines as a nested table with every field of the schema, using ``code_names`` if it is there."""
+    """Store the JSON lines as a nested table that loses no field, using ``code_names`` if it is there."""
     schema = STANDARD_SCHEMA
     if files.exists(spark, table_path(sf_dir, "code_names")):
         schema = schema.with_code_names(read_table(spark, sf_dir, "code_names"))

@@ -8,7 +8,7 @@ from gatelens.runtime import scratch_folder, spread
 from gatelens.sources.entries import log_entries
 from gatelens.sources.exports import load_statistics
 from gatelens.sources.log_files import write_log_files
-from gatelens.sources.tables import read_table
+from gatelens.sources.tables import COUNTED_LOG_SCHEMA, read_request_log, read_table, table_path
 
 # The week that the reports on the request log cover: five-minute intervals from 2024-03-04 UTC.
 WEEK = Period(start=1_709_510_400, interval=300, count=2016)
@@ -19,6 +19,11 @@ def request_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "request_log")
 
 
+def counted_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The decoded log with just the nested fields that counters read."""
+    return read_request_log(spark, table_path(sf_dir, "request_log"), COUNTED_LOG_SCHEMA)
+
+
 def entries(spark: SparkSession, sf_dir: str, *keep: str) -> DataFrame:
     """The decoded log, reduced to what the counters need."""
     return log_entries(request_log(spark, sf_dir), *keep)

@@ -1,5 +1,10 @@
-"""The complete format of a log entry: its messages, their fields, and its enumerations."""
+"""The format of a log entry: its messages, their fields, and its enumerations.
 
+Fields and codes that belong to one vendor's gateway are not listed. The decoder keeps their values all the same, and
+``EntrySchema.extended`` gives them columns and names.
+"""
+
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -9,6 +14,7 @@ from pyspark.sql import DataFrame
 # The fields of each message as "name type", in the order of the format. "[type]" is a list, and "?type" is one of
 # the message's alternatives, of which at most one may be set.
 MESSAGES = {
+    "Entry": "time_usec int64, proto_content Content",
     "Content": """
         service_name string, operations [Operation], backend_type BackendType, status Status,
         check_errors [CheckError], area_under_curve_params [AreaUnderCurveParams], method Method,
@@ -81,37 +87,101 @@ MESSAGES = {
     "P4sa": "p4sa_authz_status P4saStatus, owner_project_number int64, consumer_project string",
 }
 
-
-def _numbered(names: str, step: int = 1) -> dict[int, str]:
-    return {step * place: name for place, name in enumerate(names.split()) if name != "-"}
-
-
-# The names of each enumeration in the order of their numbers, from 0. "-" marks a number without a listed name.
+# The names of each enumeration's numbers. A gateway's own codes come from its table of code names.
 ENUMS = {
-    "BackendType": _numbered("""
-        UNKNOWN_TYPE LOGGING_PRODUCER LOGGING_CONSUMER MONITORING_PRODUCER MONITORING_CONSUMER BILLING ABUSE_SIGNAL
-        QUOTA - BILLING_LOGGER ANALYTICS NOTIFICATIONS SECURITY_POLICY PROJECT_STATUS LOCATION_POLICY ORG_POLICY
-        - MONITORING_V2"""),
-    "Method": _numbered("""
-        UNKNOWN_METHOD CHECK REPORT ALLOCATE_QUOTA RELEASE_QUOTA START_RECONCILIATION END_RECONCILIATION
-        V2_CHECK V2_REPORT"""),
-    "RequestSource": _numbered("UNSPECIFIED UNRESTRICTED_VPC_NETWORK RESTRICTED_VPC_NETWORK"),
-    "QuotaMode": _numbered("UNSPECIFIED NORMAL BEST_EFFORT CHECK_ONLY QUERY_ONLY ADJUST_ONLY"),
-    "QuotaType": _numbered("UNSPECIFIED_TYPE ALLOCATION RATE"),
-    "QuotaBackend": _numbered("UNSPECIFIED_BACKEND PRECISE_QUOTA_SERVER QUOTA_SERVER"),
-    "ConsumerType": _numbered("UNSPECIFIED_CONSUMER_TYPE PROJECT FOLDER ORGANIZATION SERVICE_SPECIFIC"),
-    "Severity": _numbered("DEFAULT DEBUG INFO NOTICE WARNING ERROR CRITICAL ALERT EMERGENCY", step=100),
-    "MetricKind": _numbered("METRIC_KIND_UNSPECIFIED GAUGE DELTA CUMULATIVE"),
-    "SpanKind": _numbered("SPAN_KIND_UNSPECIFIED INTERNAL SERVER CLIENT PRODUCER CONSUMER"),
-    "P4saStatus": _numbered("""
-        P4SA_STATUS_UNKNOWN P4SA_ACCESS_AUTHORIZED UNABLE_TO_OBTAIN_P4SA_INFO NON_PRODUCTION_P4SA_ACCOUNT
-        P4SA_OWNER_PROJECT_MISMATCH P4SA_CONSUMER_PROJECT_MISMATCH INVALID_P4SA_CONSUMER_FORMAT"""),
-    # Each gateway has further codes of its own, which come from its table of code names.
-    "CheckCode": _numbered("UNSPECIFIED"),
-    "QuotaCode": _numbered("UNSPECIFIED"),
-    "StatusCode": _numbered("OK"),
+    "BackendType": {
+        0: "UNKNOWN_TYPE",
+        1: "LOGGING_PRODUCER",
+        2: "LOGGING_CONSUMER",
+        3: "MONITORING_PRODUCER",
+        4: "MONITORING_CONSUMER",
+        5: "BILLING",
+        6: "ABUSE_SIGNAL",
+        7: "QUOTA",
+        9: "BILLING_LOGGER",
+        10: "ANALYTICS",
+        11: "NOTIFICATIONS",
+        12: "SECURITY_POLICY",
+        13: "PROJECT_STATUS",
+        14: "LOCATION_POLICY",
+        15: "ORG_POLICY",
+        16: "CLOUD_TRACE_CONSUMER",
+        17: "MONITORING_V2",
+    },
+    "Method": {
+        0: "UNKNOWN_METHOD",
+        1: "CHECK",
+        2: "REPORT",
+        3: "ALLOCATE_QUOTA",
+        4: "RELEASE_QUOTA",
+        5: "START_RECONCILIATION",
+        6: "END_RECONCILIATION",
+        7: "V2_CHECK",
+        8: "V2_REPORT",
+    },
+    "RequestSource": {0: "UNSPECIFIED", 1: "UNRESTRICTED_VPC_NETWORK", 2: "RESTRICTED_VPC_NETWORK"},
+    "QuotaMode": {0: "UNSPECIFIED", 1: "NORMAL", 2: "BEST_EFFORT", 3: "CHECK_ONLY", 4: "QUERY_ONLY", 5: "ADJUST_ONLY"},
+    "QuotaType": {0: "UNSPECIFIED_TYPE", 1: "ALLOCATION", 2: "RATE"},
+    "QuotaBackend": {0: "UNSPECIFIED_BACKEND", 1: "PRECISE_QUOTA_SERVER", 2: "QUOTA_SERVER"},
+    "ConsumerType": {
+        0: "UNSPECIFIED_CONSUMER_TYPE",
+        1: "PROJECT",
+        2: "FOLDER",
+        3: "ORGANIZATION",
+        4: "SERVICE_SPECIFIC",
+    },
+    "Severity": {
+        0: "DEFAULT",
+        100: "DEBUG",
+        200: "INFO",
+        300: "NOTICE",
+        400: "WARNING",
+        500: "ERROR",
+        600: "CRITICAL",
+        700: "ALERT",
+        800: "EMERGENCY",
+    },
+    "MetricKind": {0: "METRIC_KIND_UNSPECIFIED", 1: "GAUGE", 2: "DELTA", 3: "CUMULATIVE"},
+    "SpanKind": {0: "SPAN_KIND_UNSPECIFIED", 1: "INTERNAL", 2: "SERVER", 3: "CLIENT", 4: "PRODUCER", 5: "CONSUMER"},
+    "P4saStatus": {
+        0: "P4SA_STATUS_UNKNOWN",
+        1: "P4SA_ACCESS_AUTHORIZED",
+        2: "UNABLE_TO_OBTAIN_P4SA_INFO",
+        3: "NON_PRODUCTION_P4SA_ACCOUNT",
+        4: "P4SA_OWNER_PROJECT_MISMATCH",
+        5: "P4SA_CONSUMER_PROJECT_MISMATCH",
+        6: "INVALID_P4SA_CONSUMER_FORMAT",
+    },
+    "CheckCode": {0: "UNSPECIFIED"},
+    "QuotaCode": {
+        0: "UNSPECIFIED",
+        8: "RESOURCE_EXHAUSTED",
+        11: "OUT_OF_RANGE",
+        105: "API_KEY_INVALID",
+        107: "BILLING_NOT_ACTIVE",
+        108: "PROJECT_DELETED",
+        112: "API_KEY_EXPIRED",
+        300: "PROJECT_STATUS_UNAVAILABLE",
+        301: "SERVICE_STATUS_UNAVAILABLE",
+        302: "BILLING_STATUS_UNAVAILABLE",
+        303: "QUOTA_SYSTEM_UNAVAILABLE",
+    },
+    "StatusCode": {0: "OK"},
+}
+
+# The scalar types of the format, with the Spark types that hold them.
+SCALAR_TYPES = {
+    "string": "string",
+    "bool": "boolean",
+    "double": "double",
+    "timestamp": "timestamp",
+    "int32": "int",
+    "int64": "bigint",
+    "uint32": "bigint",
+    "uint64": "decimal(20, 0)",
 }
 
+_FIELD = re.compile(r"\s*([a-z][a-z0-9_]*)\s+(\[\w+\]|\??\w+)\s*", re.ASCII)
 _CODE_FAMILIES = {"check": "CheckCode", "quota": "QuotaCode", "status": "StatusCode"}
 _MAX_CODE_NAMES = 10_000
 
@@ -127,26 +197,60 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class EntrySchema:
-    """Messages and enumerations as in ``MESSAGES`` and ``ENUMS``. Extend those to decode a gateway's own fields."""
+    """Messages and enumerations as in ``MESSAGES`` and ``ENUMS``. A line is an "Entry" around a "Content"."""
 
     messages: Mapping[str, str]
     enums: Mapping[str, Mapping[int, str]]
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "messages", {"Entry": MESSAGES["Entry"], **self.messages})
+        kinds = {field.kind for message in self.messages for field in self.fields(message)}
+        if unknown := kinds - {*self.messages, *self.enums, *SCALAR_TYPES}:
+            raise ValueError(f"unknown types: {', '.join(sorted(unknown))}")
+        self._refuse_cycles(("Entry",))
+
     def fields(self, message: str) -> list[Field]:
         """The fields of a message, in order."""
-        pairs = (field.split() for field in self.messages[message].split(","))
+        found = [_FIELD.fullmatch(field) for field in self.messages[message].split(",")]
+        if not all(found) or len({match[1] for match in found}) < len(found):
+            raise ValueError(f"the fields of {message} must be written 'name type, name type', each name once")
+        pairs = (match.groups() for match in found)
         return [Field(name, kind.strip("[]?"), kind.startswith("["), kind.startswith("?")) for name, kind in pairs]
 
+    def sql_type(self, kind: str, repeated: bool = False) -> str:
+        """The Spark type of a scalar type, an enumeration or a message, or of a list of such."""
+        if repeated:
+            return f"array<{self.sql_type(kind)}>"
+        if kind not in self.messages:
+            return SCALAR_TYPES.get(kind, "string")
+        members = (f"`{field.name}`: {self.sql_type(field.kind, field.repeated)}" for field in self.fields(kind))
+        return f"struct<{', '.join(members)}>"
+
+    def extended(self, messages: Mapping[str, str] | None = None, enums: Mapping[str, Mapping] | None = None) -> Self:
+        """Add messages and enumerations, or add fields and names to existing ones. Numbers may be given as text."""
+        all_messages, all_enums = dict(self.messages), dict(self.enums)
+        for name, fields in (messages or {}).items():
+            all_messages[name] = f"{all_messages[name]}, {fields}" if name in all_messages else fields
+        for name, values in (enums or {}).items():
+            all_enums[name] = {**all_enums.get(name, {}), **{int(number): text for number, text in values.items()}}
+        return replace(self, messages=all_messages, enums=all_enums)
+
     def with_code_names(self, code_names: DataFrame) -> Self:
         """Add the status and error codes that a ``code_names`` table lists."""
         rows = code_names.select("code_family", "code_number", "code_name").take(_MAX_CODE_NAMES + 1)
         if len(rows) > _MAX_CODE_NAMES:
             raise ValueError(f"more than {_MAX_CODE_NAMES} code names are too many for an enumeration")
-        enums = {name: dict(values) for name, values in self.enums.items()}
-        for family, number, name in rows:
-            if family in _CODE_FAMILIES:
-                enums[_CODE_FAMILIES[family]][number] = name
-        return replace(self, enums=enums)
+        enums = {
+            enum: {number: name for own, number, name in rows if own == family}
+            for family, enum in _CODE_FAMILIES.items()
+        }
+        return self.extended(enums=enums)
+
+    def _refuse_cycles(self, path: tuple[str, ...]) -> None:
+        for kind in {field.kind for field in self.fields(path[-1])} & self.messages.keys():
+            if kind in path:
+                raise ValueError(f"{kind} contains itself, which no table can hold")
+            self._refuse_cycles((*path, kind))
 
 
 STANDARD_SCHEMA = EntrySchema(MESSAGES, ENUMS)

@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def count_names(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie directly inside a folder."""
+    system, path = _resolve(spark, folder)
+    return len(system.listStatus(path)) if system.exists(path) else 0
+
+
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a new small file and the folders above it. An existing file is an error."""
     system, path = _resolve(spark, location)

@@ -1,110 +1,167 @@
-"""JSON log lines decoded against the complete entry schema, by SQL expressions that are derived from it."""
+"""JSON log lines decoded against the complete entry schema, without losing what the schema does not list.
 
+One walk over a line's members checks them and writes them out in canonical form: snake_case names, bare numbers,
+enumeration names, and each message's defaults in front. Spark's JSON reader turns that into the nested row. The walk
+looks fields up in constant tables, so its SQL grows with the depth of the schema and not with its hundreds of
+fields, which Spark would take longer to plan than to run.
+"""
+
+import json
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gatelens.functions import json_values
-from gatelens.functions.json_values import is_absent, let, member, spellings
+from gatelens.functions.json_values import is_absent, let, quoted, spellings
 from gatelens.runtime import compute_once
 from gatelens.sources.entry_schema import STANDARD_SCHEMA, EntrySchema, Field
 
-# For each scalar type of the schema: its Spark type, its default, and the strict reader that vets a value.
-_SCALARS = {
-    "string": ("string", "''", json_values.read_string),
-    "bool": ("boolean", "false", json_values.read_boolean),
-    "double": ("double", "0", json_values.read_double),
-    "timestamp": ("timestamp", "NULL", json_values.read_timestamp),
-    "int32": ("int", "0", partial(json_values.read_integer, sql_type="int")),
-    "int64": ("bigint", "0", partial(json_values.read_integer, sql_type="bigint")),
-    "uint32": ("bigint", "0", partial(json_values.read_unsigned, bits=32)),
-    "uint64": ("decimal(20, 0)", "0", partial(json_values.read_unsigned, bits=64)),
+# The canonical text has no tab or line feed of its own. Tabs enclose the path of a fault, and line feeds a member
+# that the schema doesn't list.
+_FAULT, _UNLISTED = r"'\t'", r"'\n'"
+
+_READERS = {
+    "bool": json_values.read_boolean,
+    "double": json_values.read_double,
+    "int32": partial(json_values.read_integer, sql_type="int"),
+    "int64": partial(json_values.read_integer, sql_type="bigint"),
+    "uint32": partial(json_values.read_unsigned, bits=32),
+    "uint64": partial(json_values.read_unsigned, bits=64),
 }
 
 
 def decode_json_lines(lines: DataFrame, schema: EntrySchema = STANDARD_SCHEMA) -> DataFrame:
-    """Add ``time_usec``, the nested ``content``, a ``reason`` and a ``field`` to rows that hold a ``line_text``.
+    """Add ``time_usec``, the nested ``content``, ``unlisted``, ``reason`` and ``field`` to rows with a ``line_text``.
 
     An absent scalar gets its default and an absent list is empty, while absent messages and alternatives stay
-    null. Enumerations come out as names, and values that the schema doesn't list stay as logged. Unknown fields
-    are ignored. ``reason`` is null for a sound line, else 'blank', 'syntax' or 'type'; ``field`` is then the path of
-    a value of the wrong type, or of a message with several alternatives set.
+    null. Enumerations come out as names, and values that the schema doesn't list stay as logged. ``unlisted`` is a
+    JSON object with all members that the schema doesn't list, by path, or null if there are none. ``reason`` is null
+    for a sound line, else 'blank', 'syntax' or 'type'; ``field`` is then the path of a value of the wrong type, or of
+    a message with several alternatives set.
     """
-    outer = json_values.both_spellings(time_usec="variant", proto_content="variant")
-    fault = f"IF(time_usec IS NULL, 'time_usec', 'proto_content' || {_fault(schema, 'Content', 'content')})"
-    reason = f"""CASE WHEN entry IS NULL THEN {json_values.rejection_reason("line_text")}
-                      WHEN field IS NOT NULL THEN 'type' END"""
+
+    def enclosed(mark: str) -> str:
+        return f"IF(contains(canonical, {mark}), filter(split(canonical, {mark}), (piece, i) -> i % 2 = 1), NULL)"
+
+    rejection = json_values.rejection_reason("line_text")
+    canonical = _Walk(schema).message("entry", str(list(schema.messages).index("Entry")), "''", {"Entry"})
+    parsed = json_values.parse_sealed("line_text", item="map<string, variant>")
     return (
-        lines.selectExpr("*", f"{json_values.parse_sealed('line_text', outer)} AS parsed")
-        .selectExpr("*", f"{json_values.unseal('parsed', 'line_text')} AS entry")
-        .selectExpr(
-            "*",
-            f"{json_values.read_integer(member('entry', 'time_usec'), 'bigint')} AS time_usec",
-            f"{member('entry', 'proto_content')} AS content",
-        )
-        .selectExpr("*", f"{fault} AS field")
-        .transform(compute_once, reason=reason)
+        lines.selectExpr("*", f"{let('parsed', parsed, json_values.unseal('parsed', 'line_text'))} AS entry")
+        .selectExpr(*lines.columns, f"IF(entry IS NULL, NULL, {canonical}) AS canonical")
+        .selectExpr("*", rf"regexp_replace(array_min({enclosed(_FAULT)}), r'^\.|\[\d+\]', '') AS field")
+        .transform(compute_once, reason=f"IF(canonical IS NULL, {rejection}, IF(field IS NULL, NULL, 'type'))")
+        .selectExpr("* EXCEPT (canonical)", "IF(reason IS NULL, canonical, NULL) AS canonical")
+        .selectExpr("*", f"from_json(canonical, '{schema.sql_type('Entry')}') AS entry")
         .selectExpr(
             *lines.columns,
-            "IF(reason IS NULL, time_usec, NULL) AS time_usec",
-            f"IF(reason IS NULL, {_decoded(schema, 'Content', 'content')}, NULL) AS content",
+            "entry.time_usec",
+            "entry.proto_content AS content",
+            f"concat('{{', array_join({enclosed(_UNLISTED)}, ','), '}}') AS unlisted",
             "reason",
             "field",
         )
     )
 
 
-def _decoded(schema: EntrySchema, kind: str, value: str) -> str:
-    """A value that has no fault, in its Spark type."""
-    if kind in schema.messages:
-        fields = (f"'{field.name}', {_decoded_field(schema, field)}" for field in schema.fields(kind))
-        return let("members", _as_object(value), f"named_struct({', '.join(fields)})")
-    if kind in schema.enums:
-        return json_values.read_enum(value, schema.enums[kind])
-    sql_type, default, _ = _SCALARS[kind]
-    return f"coalesce(try_cast({value} AS {sql_type}), {default})"
-
-
-def _decoded_field(schema: EntrySchema, field: Field) -> str:
-    value = member("members", field.name)
-    if field.repeated:
-        return f"transform(coalesce({_as_list(value)}, array()), item -> {_decoded(schema, field.kind, 'item')})"
-    if field.alternative or field.kind in schema.messages:
-        return f"IF({is_absent(value)}, NULL, {_decoded(schema, field.kind, value)})"
-    return _decoded(schema, field.kind, value)
-
-
-def _fault(schema: EntrySchema, kind: str, value: str, repeated: bool = False) -> str:
-    """Null for an absent or sound value; else the path from it to a fault, which is '' if it is at fault itself."""
-    if repeated:
-        of_item = f"IF({is_absent('item')}, '', {_fault(schema, kind, 'item')})"
-        found = f"array_min(coalesce(transform({_as_list(value)}, item -> {of_item}), array('')))"
-    elif kind in schema.messages:
-        found = let("members", _as_object(value), _message_fault(schema, schema.fields(kind)))
-    else:
-        reader = partial(json_values.read_enum, names={}) if kind in schema.enums else _SCALARS[kind][2]
-        found = f"IF({reader(value)} IS NULL, '', NULL)"
-    return f"IF({is_absent(value)}, NULL, {found})"
-
-
-def _message_fault(schema: EntrySchema, fields: list[Field]) -> str:
-    """Goes through the members that are there, with one check for all fields of a type."""
-    keys_by_type: dict[tuple[str, bool], list[str]] = {}
-    for field in fields:
-        keys_by_type.setdefault((field.kind, field.repeated), []).extend(map(repr, spellings(field.name)))
-    checks = " ".join(
-        f"WHEN written.key IN ({', '.join(keys)}) THEN {_fault(schema, kind, 'written.value', repeated)}"
-        for (kind, repeated), keys in keys_by_type.items()
-    )
-    paths = ", ".join(f"'{key}', '.{field.name}'" for field in fields for key in spellings(field.name))
-    chosen = [f"int(NOT {is_absent(member('members', field.name))})" for field in fields if field.alternative]
-    faults = f"transform(map_entries(members), written -> map({paths})[written.key] || CASE {checks} END)"
-    return f"IF(members IS NULL OR {' + '.join(chosen) or 0} > 1, '', array_min({faults}))"
-
-
-def _as_object(value: str) -> str:
-    return f"try_cast({value} AS map<string, variant>)"
+class _Walk:
+    """Builds the SQL of the walk. Messages, enumerations and fields are known to it by their numbers.
 
+    Spark's planning time grows steeply with the nesting of lambdas, so each level of messages adds only two.
+    """
 
-def _as_list(value: str) -> str:
-    return f"try_cast({value} AS array<variant>)"
+    def __init__(self, schema: EntrySchema) -> None:
+        fields = [(message, field) for message in schema.messages for field in schema.fields(message)]
+        numbers = {name: number for names in (schema.messages, schema.enums) for number, name in enumerate(names)}
+        self._schema, self._places = schema, {owned: place for place, owned in enumerate(fields)}
+        self._names = _texts(field.name for _, field in fields)
+        self._kinds = _texts(self._kind(field) for _, field in fields)
+        self._are_lists = f"CAST({_texts(field.repeated for _, field in fields)} AS array<boolean>)"
+        self._targets = f"CAST({_texts(numbers.get(field.kind, 0) for _, field in fields)} AS array<int>)"
+        self._enum_numbers = _texts(f"{numbers[enum]}:{n}" for enum, names in schema.enums.items() for n in names)
+        self._enum_names = _texts(json.dumps(name) for names in schema.enums.values() for name in names.values())
+
+    def message(self, members: str, number: str, path: str, possible: set[str], level: int = 0) -> str:
+        """The canonical text of an object, or null if it is at fault itself. It is one of the ``possible`` messages."""
+        schema, own = self._schema, f"own{level}"
+        fields = {name: schema.fields(name) if name in possible else [] for name in schema.messages}
+        places = ", ".join(
+            f"str_to_map('{','.join(f'{key}:{self._places[name, f]}' for f in listed for key in spellings(f.name))}')"
+            for name, listed in fields.items()
+        )
+        placed = f"""transform(map_entries({members}), written -> named_struct(
+            'key', written.key, 'value', written.value, 'path', {path},
+            'place', CAST(array({places}) AS array<map<string, int>>)[{number}][written.key]))"""
+        label = _as_json(f"substring(concat({own}.path, '.', {own}.key), 2)")
+        value = self._field(own, [field for listed in fields.values() for field in listed], level)
+        member = f"""CASE
+            WHEN {own}.place IS NULL
+            THEN concat(',', {_UNLISTED}, {label}, ':', coalesce(to_json({own}.value), 'null'), {_UNLISTED})
+            WHEN NOT {is_absent(f"{own}.value")} THEN concat(',"', {self._names}[{own}.place], '":', {value}) END"""
+        defaults = _texts(_defaults(schema, name) if listed else "" for name, listed in fields.items())
+        text = f"concat('{{', {defaults}[{number}], array_join(transform({placed}, {own} -> {member}), ''), '}}')"
+        for place, listed in enumerate(fields.values()):
+            if keys := [key for field in listed if field.alternative for key in spellings(field.name)]:
+                chosen = f"map_filter({members}, (k, v) -> array_contains({_texts(keys)}, k) AND NOT {is_absent('v')})"
+                text = f"IF({number} = {place} AND size({chosen}) > 1, NULL, {text})"
+        return text
+
+    def _field(self, own: str, possible: list[Field], level: int) -> str:
+        """A single value is walked as a list of one, so that the deeper levels are written out only once."""
+        item, index, path = f"item{level}", f"index{level}", f"concat({own}.path, '.', {self._names}[{own}.place])"
+        is_list, target = f"{self._are_lists}[{own}.place]", f"{self._targets}[{own}.place]"
+        known = f"int(array_position({self._enum_numbers}, concat({target}, ':', string({item})))) - 1"
+        as_text = _as_json(f"string({item})")
+        readers = {
+            "string": f"IF(schema_of_variant({item}) = 'STRING', {as_text}, NULL)",
+            "timestamp": f"IF({json_values.read_timestamp(item)} IS NULL, NULL, to_json({item}))",
+            "enum": f"""IF(schema_of_variant({item}) IN ('STRING', 'BIGINT'),
+                coalesce(get({self._enum_names}, {known}), {as_text}), NULL)""",
+            **{kind: f"string({read(item)})" for kind, read in _READERS.items()},
+        }
+        if nested := {field.kind for field in possible} & self._schema.messages.keys():
+            below = f"concat({path}, IF({is_list}, concat('[', {index}, ']'), ''))"
+            members = f"try_cast({item} AS map<string, variant>)"
+            readers["message"] = self.message(members, target, below, nested, level + 1)
+        cases = " ".join(f"WHEN '{kind}' THEN {readers[kind]}" for kind in dict.fromkeys(map(self._kind, possible)))
+        value = f"coalesce(IF({is_absent(item)}, NULL, CASE {self._kinds}[{own}.place] {cases} END), {_fault(path)})"
+        items = f"IF({is_list}, try_cast({own}.value AS array<variant>), array({own}.value))"
+        values = f"array_join(transform({items}, ({item}, {index}) -> {value}), ',')"
+        return f"coalesce(concat(IF({is_list}, '[', ''), {values}, IF({is_list}, ']', '')), {_fault(path)})"
+
+    def _kind(self, field: Field) -> str:
+        if field.kind in self._schema.messages:
+            return "message"
+        return "enum" if field.kind in self._schema.enums else field.kind
+
+
+def _texts(values: Iterable[object]) -> str:
+    """A constant array of texts without tabs, written as a single literal."""
+    return f"split({quoted(chr(9).join(map(str, values)))}, {_FAULT})"
+
+
+def _as_json(text: str) -> str:
+    """A JSON string. Spark's writer is slow to set up, so it gets only the texts that need escapes."""
+    return rf"""IF({text} RLIKE r'["\\\x00-\x1f]', to_json(CAST({text} AS variant)), concat('"', {text}, '"'))"""
+
+
+def _fault(path: str) -> str:
+    return f"concat({_FAULT}, {path}, {_FAULT})"
+
+
+def _defaults(schema: EntrySchema, message: str) -> str:
+    """A message's members with their defaults, as JSON. Of members with one name, Spark's reader keeps the last."""
+
+    def default(field: Field) -> str:
+        if field.repeated:
+            return "[]"
+        if field.name == "proto_content" and message == "Entry":
+            return f"{{{_defaults(schema, field.kind)}}}"
+        if field.alternative or field.kind in schema.messages:
+            return "null"
+        if field.kind in schema.enums:
+            return json.dumps(schema.enums[field.kind].get(0, "0"))
+        return {"string": '""', "bool": "false", "timestamp": "null"}.get(field.kind, "0")
+
+    return ",".join(f'"{field.name}":{default(field)}' for field in schema.fields(message))

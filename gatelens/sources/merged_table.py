@@ -1,98 +1,99 @@
-"""Upserts into plain partitioned Parquet, each load applied exactly once."""
+"""Keyed Parquet tables that change load by load, each load applied exactly once and at the cost of its own rows."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.runtime import cached, parallelism
+from gatelens.runtime import small_frame
 from gatelens.sources import files
 from gatelens.sources.warehouse import Warehouse
 
-_STAGED_MARKER = "_load-"
+# How the values that several loads give for one key combine.
+SUM, LARGEST, LATEST = "sum({})", "max({})", "max_by({}, segment)"
 
-
-def time_slot(interval: int) -> str:
-    """A slot for every 288 intervals, a day at five minutes. The ring bounds what wild clocks can create."""
-    if interval < 1:
-        raise ValueError(f"the interval must be at least 1 second, not {interval}")
-    return f"pmod(seconds div {288 * interval}, 1024)"
-
-
-def hash_slot(key: str, slots: int = 8) -> str:
-    """A slot by key, for tables without a time."""
-    return f"pmod(xxhash64({key}), {slots})"
+_PUSHED_VALUES = 1000
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table with one row per key that a single writer changes load by load.
+    """A table with one row per key that a single writer changes.
 
-    The table is partitioned by ``slot``, an expression over the keys with a bounded number of values, and a
-    load rewrites only the partitions it touches. Their new content is staged first, then copied over the old,
-    and only then is the load recorded. Copying can be repeated, so a stop at any point loses and doubles
-    nothing: the next call finishes the staged load, and a recorded load is skipped.
+    A load is stored as a *segment*, a folder of its own, and reading combines the segments by the rule ``combine``
+    or by a column's entry in ``exceptions``. Every ``fan_in``-th load is written together with the segments of its
+    size before it, like a carry in counting. So n loads leave about ``fan_in * log n`` segments to read, and a row
+    is rewritten about ``log n`` times, both to the base ``fan_in``.
+
+    A load counts once the journal records it. One that stopped earlier left a folder that nobody reads, and that
+    the next load replaces.
     """
 
     warehouse: Warehouse
     name: str
     schema: str
     keys: Sequence[str]
-    slot: str
+    combine: str = SUM
+    exceptions: Mapping[str, str] = field(default_factory=dict)
+    fan_in: int = 16
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read_slots().drop("slot")
+        return self._combined(self._rows(self._segments(self._load_count())))
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The current rows of just those partitions in which the keys of ``changes`` lie."""
-        touched = changes.selectExpr(f"collect_set({self.slot})").first()[0]
-        return self._read_slots().where(F.col("slot").isin(touched)).drop("slot")
+        """The current rows that share the first key with a change, and maybe more. Other row groups are skipped."""
+        touched = [value for (value,) in changes.select(self.keys[0]).distinct().take(_PUSHED_VALUES + 1)]
+        return self.read() if len(touched) > _PUSHED_VALUES else self.read().where(F.col(self.keys[0]).isin(touched))
 
     def has_load(self, load: object) -> bool:
         """Whether a load has been applied completely."""
-        return files.exists(self.warehouse.spark, self._journal(f"applied/{load}"))
-
-    def add(self, load: object, changes: DataFrame, **aggregates: str) -> bool:
-        """Insert new keys and add to existing ones; false if the load was applied before.
+        return files.exists(self.warehouse.spark, f"{self._journal()}/{load}")
 
-        Values are summed, except where ``aggregates`` names another function for a column.
-        """
-        values = [name for name in changes.columns if name not in self.keys]
-        merged = [F.expr(f"{aggregates.get(name, 'sum')}({name}) AS {name}") for name in values]
-        return self._apply(load, changes, lambda old, new: old.unionByName(new).groupBy(*self.keys).agg(*merged))
-
-    def upsert(self, load: object, changes: DataFrame) -> bool:
-        """Insert new keys and replace existing ones; false if the load was applied before."""
-        keys = list(self.keys)
-        return self._apply(load, changes, lambda old, new: old.join(new, keys, "left_anti").unionByName(new))
-
-    def _apply(self, load: object, changes: DataFrame, merge: Callable[..., DataFrame]) -> bool:
-        self._publish_staged()
+    def merge(self, load: object, changes: DataFrame) -> bool:
+        """Insert new keys and combine with existing ones; false if the load was applied before."""
         if self.has_load(load):
             return False
-        with cached(changes.coalesce(parallelism(self.warehouse.spark))) as new:
-            merge(self.read_touched(new), new).write.parquet(self._journal("staged"), mode="overwrite")
-        files.write_text(self.warehouse.spark, self._journal(f"staged/{_STAGED_MARKER}{load}"))
-        self._publish(load)
+        number = self._load_count()
+        segment = self._segments(number + 1)[-1]
+        if absorbed := [earlier for earlier in self._segments(number) if earlier.start >= segment.start]:
+            combined = self._combined(self._rows(absorbed).unionByName(changes.withColumn("segment", F.lit(number))))
+            changes = combined.repartitionByRange(*self.keys)
+        changes.sortWithinPartitions(self.keys[0]).write.parquet(self._folder(segment), mode="overwrite")
+        files.write_text(self.warehouse.spark, f"{self._journal()}/{load}")
         return True
 
-    def _publish_staged(self) -> None:
-        for name in files.list_names(self.warehouse.spark, self._journal("staged")):
-            load = name.removeprefix(_STAGED_MARKER)
-            if load != name and not self.has_load(load):
-                self._publish(load)
-
-    def _publish(self, load: object) -> None:
-        spark = self.warehouse.spark
-        staged = spark.read.schema(self.schema).parquet(self._journal("staged"))
-        writer = staged.selectExpr("*", f"{self.slot} AS slot").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.warehouse.path(self.name), mode="overwrite", partitionBy="slot")
-        files.write_text(spark, self._journal(f"applied/{load}"))
-
-    def _read_slots(self) -> DataFrame:
-        return self.warehouse.read(self.name, f"{self.schema}, slot int")
-
-    def _journal(self, item: str) -> str:
-        return f"{self.warehouse.path(self.name + '.journal')}/{item}"
+    def live_folders(self) -> list[str]:
+        """The segments that make up the table. Older folders beside them are no longer read and may be expired."""
+        return [self._folder(segment) for segment in self._segments(self._load_count())]
+
+    def _segments(self, loads: int) -> list[range]:
+        segments, size = [], 1
+        while loads:
+            if loads % (size * self.fan_in):
+                segments.insert(0, range(loads - size, loads))
+                loads -= size
+            else:
+                size *= self.fan_in
+        return segments
+
+    def _rows(self, segments: Sequence[range]) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(self.schema)
+        parts = [reader.parquet(self._folder(loads)).withColumn("segment", F.lit(loads.start)) for loads in segments]
+        return reduce(DataFrame.union, parts or [small_frame(self.warehouse.spark, [], f"{self.schema}, segment int")])
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        columns = rows.drop("segment").columns
+        rules = {name: self.exceptions.get(name, self.combine) for name in columns if name not in self.keys}
+        values = [F.expr(rule.format(name)).alias(name) for name, rule in rules.items()]
+        return rows.groupBy(*self.keys).agg(*values).select(columns) if values else rows.select(columns).distinct()
+
+    def _load_count(self) -> int:
+        return files.count_names(self.warehouse.spark, self._journal())
+
+    def _folder(self, loads: range) -> str:
+        return f"{self.warehouse.path(self.name)}/loads-{loads.start}-{loads[-1]}"
+
+    def _journal(self) -> str:
+        return self.warehouse.path(f"{self.name}.journal")

@@ -6,7 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 # The type names of a schema text, with the Spark types they are stored as.
-COLUMN_TYPES = {"STRING": "string", "INTEGER": "bigint", "FLOAT": "double"}
+# A number stored as TIMESTAMP counts seconds since 1970.
+COLUMN_TYPES = {
+    "STRING": "string",
+    "INTEGER": "bigint",
+    "INT64": "bigint",
+    "FLOAT": "double",
+    "FLOAT64": "double",
+    "NUMERIC": "decimal(38, 9)",
+    "BOOLEAN": "boolean",
+    "BOOL": "boolean",
+    "TIMESTAMP": "timestamp",
+}
 
 
 class StoredColumn(NamedTuple):

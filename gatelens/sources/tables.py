@@ -1,6 +1,7 @@
 """The standard input tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _MOMENT = "struct<seconds: bigint, nanos: int>"
 
@@ -67,5 +68,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_request_log(spark: SparkSession, path: str, schema: str = REQUEST_LOG_SCHEMA) -> DataFrame:
-    """Read decoded entries from any Parquet location, with all their fields or those of a narrower schema."""
+    """Read a request log from any Parquet location, with all its fields or those of a narrower schema."""
+    check_request_log(spark.read.parquet(path), schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def check_request_log(stored: DataFrame, schema: str = COUNTED_LOG_SCHEMA) -> None:
+    """Refuse a table that lacks a column of the schema. Reading it anyway would count nulls as empty entries."""
+    if missing := [name for name in StructType.fromDDL(schema).names if name not in stored.columns]:
+        raise ValueError(f"the source is not a request log: it lacks {', '.join(missing)}")

@@ -10,20 +10,27 @@ from pyspark.sql.types import StructType
 from gatelens.runtime import scratch_folder, small_frame
 from gatelens.sources import files
 
+CATALOG_PREFIX = "table:"
+
+_CATALOG_NAME = re.compile(rf"{CATALOG_PREFIX}\w+(\.\w+){{0,2}}")
 _TABLE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 _TABLE_FILE = re.compile(r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
 def check_table_name(name: str) -> str:
-    """Return a table name if it stays inside its warehouse and Spark won't take it for a hidden file."""
-    if not _TABLE_NAME.fullmatch(name):
+    """Return a name that is a catalog's, or that stays inside its warehouse and isn't that of a hidden file."""
+    if not (_TABLE_NAME.fullmatch(name) or _CATALOG_NAME.fullmatch(name)):
         raise ValueError(f"{name!r} is no table name: use letters and digits, then also '_', '.' and '-'")
     return name
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one subfolder of Parquet files per table. Writes return the table as read back."""
+    """A folder with one subfolder of Parquet files per table. Writes return the table as read back.
+
+    ``read``, ``replace`` and ``append`` also take ``table:NAME``, such as ``table:logs.stats``, for a table in Spark's
+    catalog.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,18 +46,21 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The folder of a table."""
+        if _in_catalog(name):
+            raise ValueError(f"{name!r} is a catalog table, and this job needs a folder")
         return f"{self.folder.rstrip('/')}/{check_table_name(name)}"
 
     def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
         """Read a table. With a schema, a table that nothing has written yet reads as empty."""
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        if not files.exists(self.spark, self.path(name)):
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        if table := _in_catalog(name):
+            return self.spark.table(table)
+        return self.spark.read.parquet(self.path(name)) if schema is None else self._read(self.path(name), schema)
 
     def replace(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Create a table or replace its content. A folder that holds anything but a table is refused."""
+        if table := _in_catalog(name):
+            rows.write.saveAsTable(table, mode="overwrite", partitionBy=list(partition_by) or None)
+            return self.read(name)
         path = self.path(name)
         if not all(_TABLE_FILE.fullmatch(item) for item in files.list_names(self.spark, path)):
             raise FileExistsError(f"{path} exists and is not a table")
@@ -59,13 +69,29 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Create a table or add rows to it."""
-        rows.write.parquet(self.path(name), mode="append")
+        if table := _in_catalog(name):
+            rows.write.saveAsTable(table, mode="append")
+        else:
+            rows.write.parquet(self.path(name), mode="append")
         return self.read(name, rows.schema)
 
     def put_batch(self, name: str, batch_id: int, rows: DataFrame) -> None:
         """Add a stream's batch as the partition ``batch=<id>``. A repeated batch replaces its first attempt."""
         rows.write.parquet(self.batch_path(name, batch_id), mode="overwrite")
 
+    def read_batch(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """One batch of a table, without listing the others; empty if it has not been written."""
+        return self._read(self.batch_path(name, batch_id), schema)
+
     def batch_path(self, name: str, batch_id: int) -> str:
         """The folder of one batch of a table."""
         return f"{self.path(name)}/batch={batch_id}"
+
+    def _read(self, folder: str, schema: str | StructType) -> DataFrame:
+        if not files.exists(self.spark, folder):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(folder)
+
+
+def _in_catalog(name: str) -> str | None:
+    return name.removeprefix(CATALOG_PREFIX) if _CATALOG_NAME.fullmatch(name) else None

@@ -1,79 +1,77 @@
-"""Counter tables that stay current while the log arrives, and that late entries correct, however late.
+"""Counter tables that stay current while the log arrives in any order, and that late entries correct, however late.
 
 An interval here never closes, so its counters live in the stored table and not in Spark's state, which would grow
-without end. Each batch is aggregated by itself and merged into the partitions that it touches.
+without end. Each batch is aggregated by itself and stored as a load of that table.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatelens.operators import counters, line_tally, statistics
 from gatelens.runtime import cached
 from gatelens.sources.entries import log_entries
 from gatelens.sources.json_entries import parse_json_lines
-from gatelens.sources.merged_table import MergedTable, hash_slot, time_slot
+from gatelens.sources.merged_table import LATEST, MergedTable
 from gatelens.sources.warehouse import Warehouse
-from gatelens.streaming.runner import StreamOptions, drain, start_batches
+from gatelens.streaming.runner import StreamOptions, start_batches
 
 LONG_TABLE = "live_entity_fields"
 
+_INTERVALS_PER_SPAN = 288
 
-def long_table(warehouse: Warehouse, interval: int = 2, name: str = LONG_TABLE) -> MergedTable:
+
+def long_table(warehouse: Warehouse, name: str = LONG_TABLE) -> MergedTable:
     """The table of :func:`start_log_aggregation`."""
     schema = "seconds bigint, entity_type string, entity_name string, field_name string, field_value double"
-    return MergedTable(warehouse, name, schema, counters.LONG_COLUMNS[:-1], time_slot(interval))
+    return MergedTable(warehouse, name, schema, counters.LONG_COLUMNS[:-1])
 
 
 def start_log_aggregation(options: StreamOptions, interval: int = 2, name: str = LONG_TABLE) -> list[StreamingQuery]:
     """Keep the long counter table current from JSON log files. Malformed lines go to ``<name>_quarantine``."""
     warehouse = options.warehouse
-    table = long_table(warehouse, interval, name)
+    table = long_table(warehouse, name)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(line_tally.tally_lines(batch, interval)) as tally:
             warehouse.put_batch(f"{name}_quarantine", batch_id, line_tally.rejected_lines(tally))
             changes = counters.long_table(line_tally.service_intervals(tally), line_tally.consumer_intervals(tally))
-            table.add(batch_id, changes)
+            table.merge(batch_id, changes)
 
     return [start_batches(parse_json_lines(options.watch_lines()), name, options, store)]
 
 
-def consumer_table(warehouse: Warehouse, interval: int = 300) -> MergedTable:
+def consumer_table(warehouse: Warehouse) -> MergedTable:
     """The table of :func:`start_consumer_counts`."""
     schema = "seconds bigint, consumer string, query bigint"
-    return MergedTable(warehouse, "consumer_queries", schema, ("seconds", "consumer"), time_slot(interval))
+    return MergedTable(warehouse, "consumer_queries", schema, ("seconds", "consumer"))
 
 
-def start_consumer_counts(options: StreamOptions, interval: int = 300, disorder: int = 3600) -> list[StreamingQuery]:
+def start_consumer_counts(options: StreamOptions, interval: int = 300) -> list[StreamingQuery]:
     """Count queries per interval and consumer from a source that may deliver an entry more than once.
 
-    A copy keeps the ``received_at`` of its original. Ids are therefore remembered only until the log has moved on by
-    ``disorder`` seconds, and anything older is known to be a copy. First deliveries must not lag by more than that;
-    how old an entry's own ``time_usec`` is doesn't matter.
+    The ids that have been counted are stored by their hour of ``received_at``. A copy keeps the ``received_at`` of
+    its original, so a batch looks up only the hours that it touches, and no id is ever forgotten.
     """
-    table = consumer_table(options.warehouse, interval)
+    table = consumer_table(options.warehouse)
+    counted = MergedTable(options.warehouse, "counted_entries", "hour bigint, entry_id bigint", ("hour", "entry_id"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.add(batch_id, counters.consumer_intervals(batch, interval)):
-            drain(batch)
-
-    # Spark's watermark starts at the epoch and would drop rows that are not after it.
-    arrival = "greatest(received_at, timestamp_seconds(1)) AS arrival"
-    first_deliveries = (
-        log_entries(options.watch_table(), "entry_id", arrival)
-        .selectExpr("entry_id", "arrival", "time_usec", "consumers", "spark_partition_id() AS split")
-        .withWatermark("arrival", f"{disorder} seconds")
-        # A stream doesn't combine rows before it shuffles, so a flood of copies is thinned per input split first.
-        .dropDuplicates(["entry_id", "arrival", "split"])
-        .dropDuplicates(["entry_id", "arrival"])
-    )
-    return [start_batches(first_deliveries, table.name, options, store)]
+        with cached(batch.dropDuplicates(list(counted.keys))) as entries:
+            first_deliveries = entries.join(counted.read_touched(entries), list(counted.keys), "left_anti")
+            # The ids go in last: until then, a repeated batch finds the same entries to be new.
+            table.merge(batch_id, counters.consumer_intervals(first_deliveries, interval))
+            counted.merge(batch_id, entries.select(*counted.keys))
+
+    hour = "coalesce(unix_seconds(received_at) DIV 3600, 0) AS hour"
+    log = log_entries(options.watch_log(), "entry_id", hour).select(*counted.keys, "time_usec", "consumers")
+    return [start_batches(log, table.name, options, store)]
 
 
 def service_stats_table(warehouse: Warehouse) -> MergedTable:
     """The table of :func:`start_service_stats`."""
     schema = ", ".join(["service string", *(f"{name} double" for name in statistics.SERVICE_STATS_COLUMNS[1:])])
-    return MergedTable(warehouse, "live_service_stats", schema, ("service",), hash_slot("service"))
+    return MergedTable(warehouse, "live_service_stats", schema, ("service",), LATEST)
 
 
 def start_service_stats(
@@ -82,21 +80,21 @@ def start_service_stats(
     """Keep the service statistics current, replacing the rows of the services that each batch touches.
 
     A late entry can raise a service's quietest interval, so the extremes need a table of interval counters too. That
-    table is condensed partition by partition, so a batch rereads only the partitions it has changed.
+    table is condensed into spans of 288 intervals, and a batch rereads only the spans that it has changed.
     """
-    warehouse, slot = options.warehouse, time_slot(interval)
-    counted = ", ".join(["service string", *(f"{name} bigint" for name in counters.COUNTERS)])
-    condensed = f"span bigint, {counted}, quietest bigint, busiest bigint"
-    intervals = MergedTable(warehouse, "service_intervals", f"seconds bigint, {counted}", ("seconds", "service"), slot)
-    spans = MergedTable(warehouse, "service_spans", condensed, ("span", "service"), "span")
-    stats = service_stats_table(warehouse)
+    warehouse, span_keys = options.warehouse, ["span", "service"]
+    counted = ", ".join(["span bigint, service string", *(f"{name} bigint" for name in counters.COUNTERS)])
+    intervals = MergedTable(warehouse, "service_intervals", f"{counted}, seconds bigint", (*span_keys, "seconds"))
+    spans = MergedTable(warehouse, "service_spans", f"{counted}, quietest bigint, busiest bigint", span_keys, LATEST)
+    stats, span = service_stats_table(warehouse), F.expr(f"seconds DIV {_INTERVALS_PER_SPAN * interval}")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(counters.service_intervals(batch, interval).drop("entries")) as changes:
-            intervals.add(batch_id, changes)
-            spans.upsert(batch_id, statistics.service_spans(intervals.read_touched(changes), slot))
+        with cached(counters.service_intervals(batch, interval).drop("entries").withColumn("span", span)) as changes:
+            intervals.merge(batch_id, changes)
+            changed = intervals.read_touched(changes).join(changes.select(span_keys).distinct(), span_keys, "left_semi")
+            spans.merge(batch_id, statistics.service_spans(changed, "span"))
             touched = spans.read().join(changes.select("service").distinct(), "service", "left_semi")
-            stats.upsert(batch_id, statistics.service_stats_from_spans(touched, interval_count))
+            stats.merge(batch_id, statistics.service_stats_from_spans(touched, interval_count))
 
-    entries = log_entries(options.watch_table()).drop("consumers")
+    entries = log_entries(options.watch_log()).drop("consumers")
     return [start_batches(entries, stats.name, options, store)]

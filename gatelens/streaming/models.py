@@ -11,7 +11,7 @@ from gatelens.operators.points import service_points, with_log_features
 from gatelens.plans.deployment import ModelBundle
 from gatelens.sources.entries import log_entries
 from gatelens.sources.exports import load_statistics
-from gatelens.sources.merged_table import MergedTable, hash_slot
+from gatelens.sources.merged_table import LATEST, MergedTable
 from gatelens.sources.warehouse import Warehouse
 from gatelens.streaming.runner import StreamOptions, drain, start_batches
 
@@ -23,7 +23,7 @@ _CENTRES_SCHEMA = "q double, s double, weight bigint, batch bigint"
 def verdict_table(warehouse: Warehouse) -> MergedTable:
     """The table of :func:`start_scoring`."""
     schema = "service string, query_count bigint, status_error_count bigint, log_density double, is_outlier boolean"
-    return MergedTable(warehouse, "live_verdicts", schema, ("service",), hash_slot("service"))
+    return MergedTable(warehouse, "live_verdicts", schema, ("service",), LATEST)
 
 
 def start_scoring(options: StreamOptions, model_folder: str) -> list[StreamingQuery]:
@@ -38,10 +38,10 @@ def start_scoring(options: StreamOptions, model_folder: str) -> list[StreamingQu
         verdicts = score_density(points, models.gaussian, models.threshold).selectExpr(
             "service", "query AS query_count", "status_error AS status_error_count", "log_density", "is_outlier"
         )
-        if not table.upsert(batch_id, verdicts):
+        if not table.merge(batch_id, verdicts):
             drain(batch)
 
-    totals = service_counters(log_entries(options.watch_table()).where("service <> ''"))
+    totals = service_counters(log_entries(options.watch_log()).where("service <> ''"))
     return [start_batches(totals.select("service", "query", "status_error"), table.name, options, store, "update")]
 
 

@@ -13,8 +13,9 @@ from gatelens.operators.counters import COUNTERS
 from gatelens.plans.aggregation import AggregationOptions, TableOptions, aggregate_logs
 from gatelens.plans.deployment import ModelBundle, train_models
 from gatelens.queries import clusters, detectors, inputs
+from gatelens.runtime import small_frame
 from gatelens.sources.exports import load_statistics
-from gatelens.sources.log_files import LineCounts
+from gatelens.sources.log_files import LineCounts, write_log_files
 from gatelens.sources.tables import read_table, table_path
 from tests.odd_tables import WEEK_START, export_rows, log_entry, write_tables
 from tests.support import assert_same_rows, rows_of
@@ -179,6 +180,50 @@ def test_time_series_accounts_for_every_entry(spark, odd_tables, warehouse, star
     assert series.entries.sum() + outside.count() == inputs.request_log(spark, odd_tables).count()
 
 
+def test_decoded_lines_give_the_series_the_totals_of_the_aggregation(tmp_path, warehouse, options, capsys):
+    value = {"distributionMetricValue": {"count": "3"}}
+    content = {"serviceName": "shop", "zone": 4, "operations": [{"metricValueSets": [{"metricValues": [value]}]}]}
+    content |= {"method": 2, "attributeContexts": [{}, {"origin": {"ip": "192.0.2.1"}}]}
+    (tmp_path / "c.log").write_text(f"{json.dumps({'timeUsec': 11 * 10**6, 'protoContent': content})}\n" * 2)
+    extension = {"messages": {"Content": "zone Zone"}, "enums": {"Zone": {"4": "NORTH"}}}
+    (tmp_path / "extension.json").write_text(json.dumps(extension))
+    period = ["--start", "0", "--interval", "5", "--interval-count", "4"]
+    run("aggregate", options.source, warehouse)
+    run("decode", options.source, warehouse, "--schema-extension", f"{tmp_path}/extension.json")
+    run("time-series", warehouse.path("request_log"), warehouse, *period)
+    totals = warehouse.read("service_field_stats").selectExpr("service", *(f"double({name}_sum)" for name in COUNTERS))
+    count = "operations[0].metric_value_sets[0].metric_values[0].distribution_value.count"
+    copies = warehouse.read("request_log").where("rpc_method = 'REPORT'")
+
+    summed = warehouse.read("service_series").groupBy("service").sum(*COUNTERS)
+    assert sorted(rows_of(summed)) == sorted(rows_of(totals))
+    assert_same_rows(copies.selectExpr("caller_ip", count), [("192.0.2.1", 3)] * 2)
+    assert copies.distinct().count() == 1
+    assert warehouse.read("decoded_entries").where("content.zone = 'NORTH'").count() == 2
+    with pytest.raises(SystemExit):
+        run("time-series", warehouse.path("decoded_entries"), warehouse, *period)
+    assert "not a request log" in capsys.readouterr().err
+
+
+def test_restored_log_files_keep_their_names_in_the_quarantine(spark, tmp_path, warehouse):
+    lines = [("logs/a b+c%20:é.jsonl", "bad"), ("001", "worse")]
+    folder = write_log_files(small_frame(spark, lines, "file_name string, line_text string"), f"{tmp_path}/restored")
+    run("aggregate", folder, warehouse)
+    assert_same_rows(warehouse.read("quarantine").select("file_name", "line_text"), lines)
+
+
+def test_the_analysis_reads_a_catalog_table_and_takes_its_settings(tmp_path, warehouse):
+    lines = [json_line(1, f"s{n}", "x" * n, code=int(n > 6)) for n in range(1, 9)]
+    (tmp_path / "a.log").write_text("\n".join(lines))
+    run("aggregate", tmp_path / "a.log", warehouse, "--service-table", "table:default.week_stats")
+    settings = "--min-q 0.5 --min-ratio 0.3 --threshold 1000 --radius 0.01 --min-points 1 --clusters 2"
+    run("analyse", "table:default.week_stats", warehouse, *settings.split())
+    verdicts = by_service(warehouse.read("service_verdicts"))
+
+    assert list(verdicts.label) == [0] * 6 + [1] * 2 and verdicts.density_outlier.all()
+    assert set(verdicts.kmeans_cluster) == {0, 1} and warehouse.read("dbscan_scores").first().clusters == 8
+
+
 def test_late_entries_are_appended_or_merged(tmp_path, warehouse):
     folder = write_tables(tmp_path, request_log=[log_entry(1, 5), log_entry(2, 6, late=86400)])
     source = table_path(folder, "request_log")
@@ -187,7 +232,8 @@ def test_late_entries_are_appended_or_merged(tmp_path, warehouse):
         run("merge-day", source, warehouse, "--day", day)
     run("merge-day", source, warehouse, "--day", "2024-03-05")
     assert rows_of(warehouse.read("service_counter_runs").select("query")) == [(1.0,), (1.0,)]
-    merged = warehouse.read("consumer_counters").selectExpr("query", "loads", "string(last_load_date)")
+    run("snapshot", warehouse.folder, warehouse, "merge-day")
+    merged = warehouse.read("consumer_counters_snapshot").selectExpr("query", "loads", "string(last_load_date)")
     assert rows_of(merged) == [(2, 2, "2024-03-05")]
 
 

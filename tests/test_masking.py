@@ -22,12 +22,19 @@ def test_tokens_are_standard_keyed_hashes(spark, secret):
     assert spark.range(1).select(token(F.lit("café "), secret)).first()[0] == expected_token("café ", secret)
 
 
+def test_masking_without_a_secret_is_refused(odd_tables, warehouse, capsys):
+    with pytest.raises(SystemExit):
+        main(["mask", "--source", table_path(odd_tables, "request_log"), "--output", warehouse.folder])
+    assert MASKING_SECRET_SETTING in capsys.readouterr().err
+
+
 def test_the_copy_differs_in_the_personal_values_and_nothing_else(spark, odd_tables, warehouse):
-    spark.conf.set(MASKING_SECRET_SETTING, "short")
+    settings = spark.active().conf
+    settings.set(MASKING_SECRET_SETTING, "short")
     try:
         main(["mask", "--source", table_path(odd_tables, "request_log"), "--output", warehouse.folder])
     finally:
-        spark.conf.unset(MASKING_SECRET_SETTING)
+        settings.unset(MASKING_SECRET_SETTING)
     log, masked, places = inputs.request_log(spark, odd_tables), warehouse.read("masked_log"), set()
 
     def mask(holder, field, *place):

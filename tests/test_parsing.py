@@ -246,6 +246,24 @@ def test_full_decoding_applies_defaults_enumerations_and_alternatives(spark):
     ]
 
 
+def test_full_decoding_keeps_unlisted_members_and_names_every_listed_number(spark):
+    odd = {'a"\t\n': [1.5, "\t\n", None], "n": 2**70}
+    content = {"backendType": 16, "quotaErrors": [{"code": 8}], "operations": [{}, {"own": odd}], "flag": None}
+    lines = [json.dumps({"host": "h", "protoContent": content}), "{}"]
+    decoded = decode_json_lines(lines_frame(spark, lines))
+    columns = "content.backend_type", "content.quota_errors.code", "unlisted"
+    (backend, codes, unlisted), bare = rows_of(decoded.select(*columns))
+
+    assert (backend, codes, bare) == ("CLOUD_TRACE_CONSUMER", ["RESOURCE_EXHAUSTED"], ("UNKNOWN_TYPE", [], None))
+    assert json.loads(unlisted) == {"host": "h", "proto_content.operations[1].own": odd, "proto_content.flag": None}
+
+
+@pytest.mark.parametrize("fields", ["zone Unknown", "service_name string", "no-type", "parent Content"])
+def test_wrong_schema_extensions_are_refused(fields):
+    with pytest.raises(ValueError):
+        STANDARD_SCHEMA.extended({"Content": fields})
+
+
 def test_a_gateway_can_bring_its_own_schema(spark):
     schema = EntrySchema({"Content": "home_region Region, hops [int32]"}, {"Region": {0: "NONE", 4: "NORTH"}})
     decoded = decode_json_lines(lines_frame(spark, ['{"protoContent":{"homeRegion":4,"hops":["1",2]}}']), schema)

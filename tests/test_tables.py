@@ -1,14 +1,17 @@
 """Reading exports and writing tables."""
 
 import math
+from datetime import UTC, datetime
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gatelens.runtime import small_frame
 from gatelens.sources import files
 from gatelens.sources.exports import STATISTICS, column_report, load_statistics
-from gatelens.sources.merged_table import MergedTable
+from gatelens.sources.merged_table import LATEST, SUM, MergedTable
 from gatelens.sources.schema_text import apply_schema, parse_schema
 from tests.support import assert_same_rows, rows_of
 
@@ -54,6 +57,12 @@ def test_schema_text_names_orders_and_formats_columns(spark):
     assert rows_of(stored) == list(zip(counts, ["0.0", "9999999.0", "1.0E7", "1.25E7"]))
 
 
+def test_warehouse_type_names_are_understood(spark):
+    frame = spark.sql("SELECT 86400L AS seconds, 3D AS a, 0.5D AS b, 0.25D AS c, double('NaN') AS d, 2D AS e")
+    stored = apply_schema(frame, "seconds:TIMESTAMP,a:INT64,b:FLOAT64,c:NUMERIC,d:NUMERIC,e:BOOL")
+    assert rows_of(stored) == [(datetime(1970, 1, 2, tzinfo=UTC), 3, 0.5, Decimal("0.25"), None, True)]
+
+
 def test_replace_and_append(spark, warehouse):
     assert warehouse.append("t", spark.range(2)).count() == 2
     assert warehouse.append("t", spark.range(3)).count() == 5
@@ -73,38 +82,56 @@ def test_a_folder_that_is_no_table_is_not_replaced(spark, warehouse):
     assert files.read_text(spark, f"{warehouse.path('t')}/notes.txt") == "keep"
 
 
+def test_tables_can_live_in_the_catalog(spark, warehouse):
+    spark.sql("CREATE DATABASE counts")
+    for rows in (5, 2):
+        warehouse.replace("table:counts.daily", spark.range(rows))
+    warehouse.append("table:counts.daily", spark.range(1))
+    assert_same_rows(spark.sql("SELECT id FROM counts.daily"), [(0,), (0,), (1,)])
+
+
 @pytest.fixture
 def table(spark, warehouse):
-    merged = MergedTable(warehouse, "t", "key bigint, value bigint", ("key",), "key div 10")
-    merged.add("first", small_frame(spark, [(1, 1), (2, 1), (11, 1)], merged.schema))
+    merged = MergedTable(warehouse, "t", "key bigint, value bigint", ("key",), fan_in=3)
+    merged.merge("first", small_frame(spark, [(1, 1), (2, 1), (11, 1)], merged.schema))
     return merged
 
 
-def test_a_load_rewrites_only_the_partitions_it_touches(spark, warehouse, table):
-    untouched = Path(warehouse.path("t"), "slot=1")
-    before = sorted(untouched.iterdir())
-    assert table.add("second", small_frame(spark, [(1, 5), (25, 5)], table.schema))
-    assert table.upsert("third", small_frame(spark, [(2, 9)], table.schema))
-    assert table.add("nothing", small_frame(spark, [], table.schema))
-    assert not table.add("second", small_frame(spark, [(1, 5), (25, 5)], table.schema))
-    assert_same_rows(table.read(), [(1, 6), (2, 9), (11, 1), (25, 5)])
-    assert sorted(untouched.iterdir()) == before
+def test_a_load_of_one_row_writes_one_row(spark, warehouse, table):
+    before = set(Path(warehouse.folder).rglob("*.parquet"))
+    assert table.merge("second", small_frame(spark, [(1, 5)], table.schema))
+    assert not table.merge("second", small_frame(spark, [(1, 5)], table.schema))
+    after = set(Path(warehouse.folder).rglob("*.parquet"))
+
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 1
+    assert_same_rows(table.read(), [(1, 6), (2, 1), (11, 1)])
+
+
+def test_many_loads_are_read_from_few_segments(spark, warehouse):
+    table = MergedTable(warehouse, "t", "key int, total bigint, last int", ("key",), SUM, {"last": LATEST}, fan_in=2)
+    assert table.read().isEmpty()
+    for load in range(9):
+        table.merge(load, small_frame(spark, [(load % 2, 1, -load)] * (load != 3), table.schema))
+    assert [Path(folder).name for folder in table.live_folders()] == ["loads-0-7", "loads-8-8"]
+    assert_same_rows(table.read(), [(0, 5, -8), (1, 3, -7)])
 
 
-@pytest.mark.parametrize(("marker", "written"), [("staged", False), ("staged", True), ("applied", False)])
-@pytest.mark.parametrize("afterwards", [("second", "third"), ("third", "second")])
-def test_an_interrupted_load_loses_and_doubles_nothing(spark, table, monkeypatch, marker, written, afterwards):
+@pytest.mark.parametrize("recorded", [False, True])
+@pytest.mark.parametrize("order", [("stopped", "other"), ("other", "stopped")])
+@pytest.mark.parametrize("while_compacting", [False, True])
+def test_an_interrupted_load_loses_and_doubles_nothing(spark, table, monkeypatch, recorded, order, while_compacting):
     write_text, changes = files.write_text, small_frame(spark, [(1, 5), (25, 5)], table.schema)
 
-    def stop_at_marker(session, location):
-        if f"/{marker}/" not in location or written:
+    def stop_at_journal(session, location):
+        if recorded:
             write_text(session, location)
-        if f"/{marker}/" in location:
-            raise InterruptedError
+        raise InterruptedError
 
+    if while_compacting:
+        table.merge("nothing", changes.limit(0))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop_at_marker)
-        table.add("second", changes)
-    for load in afterwards:
-        table.add(load, changes)
+        patch.setattr(files, "write_text", stop_at_journal)
+        table.merge("stopped", changes)
+    for load in order:
+        table.merge(load, changes)
     assert_same_rows(table.read(), [(1, 11), (2, 1), (11, 1), (25, 10)])
