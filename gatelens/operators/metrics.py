@@ -24,6 +24,7 @@ from gatelens.operators.quantiles import values_at_ranks
 from gatelens.runtime import checkpoint, compute_once
 
 _METRIC = ("service", "metric_name")
+_BUCKETS_AT_ONCE = 1 << 16
 
 
 def invalid_values(request_log: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -48,16 +49,23 @@ def invalid_distributions(request_log: DataFrame) -> DataFrame:
 
 
 def distribution_buckets(request_log: DataFrame) -> DataFrame:
-    """Every bucket of every valid histogram with explicit bounds, whichever layout described them."""
+    """Every bucket of every valid histogram with explicit bounds, whichever layout described them.
+
+    A logged number says how many buckets there are, so they are spread over the cluster in chunks. The
+    overflow bucket of the largest layout, 2³¹, has no number that fits ``bucket``, and gets null.
+    """
+    last, step = f"bigint({edge_count('histogram')})", _BUCKETS_AT_ONCE
     return (
         _histograms(request_log)
-        .selectExpr("*", f"explode(sequence(0, int({edge_count('histogram')}))) AS bucket")
+        .selectExpr("*", f"explode(sequence(0L, {last}, {step}L)) AS chunk")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(chunk, least(chunk + {step - 1}, {last}))) AS bucket")
         .selectExpr(
             *VALUE_POSITION,
-            "bucket",
+            "try_cast(bucket AS int) AS bucket",
             f"{bucket_edge('histogram', 'bucket - 1')} AS lower_bound",
             f"{bucket_edge('histogram', 'bucket')} AS upper_bound",
-            "coalesce(get(histogram.bucket_counts, bucket), 0) AS samples",
+            "coalesce(get(histogram.bucket_counts, try_cast(bucket AS int)), 0) AS samples",
         )
     )
 
@@ -66,6 +74,7 @@ def percentile_bounds(request_log: DataFrame, percents: tuple[int, ...] = (50, 9
     """Per service and metric, the lowest bucket bounds under which the given percentages of all samples lie."""
     buckets = checkpoint(
         _histograms(request_log, *_METRIC)
+        .distinct()
         .selectExpr("*", "posexplode(histogram.bucket_counts) AS (bucket, samples)")
         .where("samples > 0")
         .groupBy(*_METRIC, F.expr(f"{bucket_edge('histogram', 'bucket')} AS value"))
@@ -137,4 +146,4 @@ def _distributions(request_log: DataFrame) -> DataFrame:
 def _histograms(request_log: DataFrame, *keep: str) -> DataFrame:
     parts = ", ".join(f"distribution.{part}" for part in ("bucket_counts", *LAYOUTS))
     valid = _distributions(request_log).where("size(distribution.bucket_counts) > 0 AND reason IS NULL")
-    return valid.selectExpr(*VALUE_POSITION, *keep, f"struct({parts}) AS histogram").distinct()
+    return valid.selectExpr(*VALUE_POSITION, *keep, f"struct({parts}) AS histogram")
