@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,16 @@ from gatelens.llm.words import Words, hashes, scramble, shingle_set
 from gatelens.operators.lookups import join_lookup, join_salted
 from gatelens.runtime import scratch_table, spread, spread_by
 
-# One part in eight is spare, so that each set can ignore its most common parts, such as those of boilerplate.
-_SPARE_EVERY = 8
+# Parts beyond the necessary ones let each set ignore its most common parts: empty ones, and those of boilerplate.
+_SPARE_SHARE, _SPARE_PARTS = 0.1, 6
 # Sets are cut into as many parts as the next size on a ladder needs. Its steps grow by at least this factor.
 _LADDER_STEP = Fraction(4, 3)
 _BITS_PER_DIFFERENCE = 6
 _CONSENSUS_VOTERS = 32
 
+_CUTS = "array<struct<spare: int, keys: array<bigint>>>"
+_ARROW_CUTS = pa.list_(pa.struct({"spare": pa.int32(), "keys": pa.list_(pa.int64())}))
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -77,7 +80,7 @@ class JaccardJoin:
     def _linked(self, documents: DataFrame) -> DataFrame:
         texts = documents.selectExpr(f"{ROW_KEY} AS row_key", f"{WHOLE_TEXT} AS text")
         key_type = texts.schema["row_key"].dataType.simpleString()
-        schema = f"row_key {key_type}, n_shingles bigint, digest binary, part_keys array<array<bigint>>"
+        schema = f"row_key {key_type}, n_shingles bigint, digest binary, cuts {_CUTS}"
         profiled = spread(texts).mapInArrow(self._profiles, schema)
         numbered = profiled.withColumn("member", F.monotonically_increasing_id())
         profiles = scratch_table(numbered.withColumn("id", F.expr("bigint(row_key.doc_id)")))
@@ -92,26 +95,28 @@ class JaccardJoin:
     def _families(self, profiles: DataFrame) -> DataFrame:
         """Each ``member`` that is not alone, with its family as the ``bucket``.
 
-        Linked sets agree on one part more than they have to spare, so neither ignores the rarest of these.
+        Linked sets agree on more parts than either has to spare, so neither ignores the rarest of these.
         """
-        lists = profiles.selectExpr("member", "explode(part_keys) AS keys")
-        shared = with_leaders(lists.selectExpr("member", "size(keys) AS parts", "explode(keys) AS key"))
-        ranked = shared.groupBy("member", "parts").agg(
+        cuts = profiles.selectExpr("member", "inline(cuts)")
+        shared = with_leaders(cuts.selectExpr("member", "size(keys) AS parts", "spare", "explode(keys) AS key"))
+        ranked = shared.groupBy("member", "parts", "spare").agg(
             F.expr("sort_array(collect_list(struct(count, key, leader))) AS rarest_first")
         )
-        needed = f"slice(rarest_first, 1, int(greatest(0, size(rarest_first) - parts DIV {_SPARE_EVERY})))"
+        needed = "slice(rarest_first, 1, greatest(0, size(rarest_first) - spare))"
         followers = components(ranked.selectExpr("member AS a", f"explode(array_distinct({needed}.leader)) AS b"))
         return followers.union(followers.select("component", "component").distinct()).toDF("member", "bucket")
 
     def _links(self, members: DataFrame) -> DataFrame:
         crowds = scratch_table(self._counted(members, "bucket").where("blocks > 1"))
-        placed, known = members.drop("text").withColumn("in_core", F.lit(False)), []
-        if not crowds.isEmpty():
-            cores = scratch_table(self._cores(members, crowds))
-            flags = cores.selectExpr("digest", "true AS in_core")
-            placed, known = placed.drop("in_core").join(flags, "digest", "left").fillna(False), [clique_links(cores)]
-        dealt = join_lookup(members, scratch_table(self._blocks(placed)), ["digest"])
-        return reduce(DataFrame.union, known, compare_in_tiles(dealt, self._compare))
+        if crowds.isEmpty():
+            return self._tile_links(members, members.withColumn("in_core", F.lit(False)))
+        cores = scratch_table(self._cores(members, crowds))
+        placed = members.join(cores.selectExpr("digest", "true AS in_core"), "digest", "left").fillna(False)
+        return self._tile_links(members, placed).union(clique_links(cores))
+
+    def _tile_links(self, members: DataFrame, placed: DataFrame) -> DataFrame:
+        blocks = scratch_table(self._blocks(placed.select("digest", "bucket", "n_shingles", "in_core")))
+        return compare_in_tiles(join_lookup(members, blocks, ["digest"]), self._compare)
 
     def _counted(self, members: DataFrame, *keys: str) -> DataFrame:
         blocks = f"least(count(*), ceil(sum(greatest(n_shingles, 512)) / {512 * self.block_sets}))"
@@ -164,30 +169,37 @@ class JaccardJoin:
 
     def _profiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each row's set size and, if it can link, a digest of the set and the keys of its parts."""
-        part_counts = cache(self._part_counts)
+        plans = cache(self._spare_by_parts)
         for batch in portions(batches):
             sets, named = self._sets(batch), batch["row_key"].field("doc_id").is_valid().to_pylist()
-            digests, keys = [], []
+            digests, cuts = [], []
             for shingles, has_id in zip(sets, named, strict=True):
                 links = has_id and len(shingles) > 0
                 digests.append(xxhash.xxh3_128_digest(shingles) if links else None)
-                keys.append([_part_keys(shingles, parts) for parts in part_counts(len(shingles))] if links else [])
+                plan = plans(len(shingles)) if links else {}
+                cuts.append([(spare, _part_keys(shingles, parts)) for parts, spare in plan.items()])
             columns = {
                 "row_key": batch["row_key"],
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
-                "part_keys": pa.array(keys, pa.list_(pa.list_(pa.int64()))),
+                "cuts": pa.array(cuts, _ARROW_CUTS),
             }
             yield pa.record_batch(columns)
 
-    def _part_counts(self, size: int) -> set[int]:
-        """How a set is cut: for its own step of the ladder, and for that of the largest set that it can link with."""
-        share, counts, top = self._share(), set(), 1
-        for reach in (size, math.floor(size / share)):
+    def _spare_by_parts(self, size: int) -> dict[int, int]:
+        """Into how many parts a set is cut, and how many of them it can spare.
+
+        A pair is found on the step of the ladder that its larger set is on. So a set is cut for its own step, and
+        for that of the largest set that it can link with.
+        """
+        share, plan, top = self._share(), {}, 1
+        largest = math.floor(size / share)
+        for reach in (size, largest):
             while top < reach:
                 top = math.ceil(top * max(_LADDER_STEP, 1 / share))
-            counts.add(-(-(self._most_differences(2 * top) + 1) * _SPARE_EVERY // (_SPARE_EVERY - 1)))
-        return counts
+            parts = math.ceil(self._most_differences(2 * top) * (1 + _SPARE_SHARE)) + 1 + _SPARE_PARTS
+            plan[parts] = parts - 1 - self._most_differences(size + min(top, largest))
+        return plan
 
     def _compare(self, tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
         """Sets are taken relative to the shingles that most of them have, which keeps all their differences."""

@@ -55,13 +55,17 @@ def test_crowded_bands_are_split_into_blocks_without_loss(spark, as_if_large):
     assert_same_rows(JaccardJoin(3, 0.9, block_sets=4).link(documents(spark, rows)), all_pairs(rows, 3, 0.9))
 
 
-def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
+def test_neither_unrelated_texts_nor_a_crowd_of_close_copies_are_compared_in_pairs(spark):
     class WithoutTiles(JaccardJoin):
         _compare = None
 
     template = prose(Random(3), 200)
-    crowd = documents(spark, [(number, f"{template} page{number}") for number in range(3000)])
-    assert_same_rows(WithoutTiles(block_sets=100).link(crowd), [(number, 197, 0, 2999) for number in range(3000)])
+    crowd = [(number, f"{template} page{number}") for number in range(3000)]
+    unrelated = [(i, " ".join(f"w{i}x{word}" for word in range(5 + i % 150))) for i in range(3000, 4500)]
+    assert_same_rows(
+        WithoutTiles(block_sets=100).link(documents(spark, crowd + unrelated)),
+        [(i, 197, 0, 2999) for i, _ in crowd] + [(i, 1 + i % 150, i, 0) for i, _ in unrelated],
+    )
 
 
 def test_the_report_equals_all_pairs(spark, small_tables):
