@@ -12,6 +12,7 @@ BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
 HOT_ROWS = 256
 
+_LONGEST_NAME_BYTES = 1024
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -30,17 +31,18 @@ def join_lookup(
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
     """Whether a table has at most ``BROADCAST_ROWS`` rows and ``BROADCAST_BYTES`` bytes.
 
-    ``size`` is a known upper bound on its rows, which settles it for columns of a fixed width. Any other
-    table is measured, so pass one that is stored or cheap to compute.
+    ``size`` is a known upper bound on the rows of a table of numbers and names. Where it leaves doubt, and where there
+    is none, the table is measured, so pass one that is stored or cheap to compute.
     """
-    if size is not None and size > BROADCAST_ROWS:
-        return False
     variable = [field.name for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
-    content = 0
-    if size is None or variable:
-        lengths = " + ".join(f"coalesce(sum(octet_length(string(`{name}`))), 0)" for name in variable)
-        size, content = table.selectExpr("count(*)", lengths or "0").first()
-    return size <= BROADCAST_ROWS and 8 * (len(table.columns) + 1) * size + content <= BROADCAST_BYTES
+
+    def fits(rows: int, content: int) -> bool:
+        return rows <= BROADCAST_ROWS and 8 * (len(table.columns) + 1) * rows + content <= BROADCAST_BYTES
+
+    if size is not None and fits(size, 0) == fits(size, size * len(variable) * _LONGEST_NAME_BYTES):
+        return fits(size, 0)
+    lengths = " + ".join(f"coalesce(sum(octet_length(string(`{name}`))), 0)" for name in variable)
+    return fits(*table.selectExpr("count(*)", lengths or "0").first())
 
 
 def join_salted(

@@ -34,10 +34,11 @@ def test_identical_rows_of_a_hot_key_are_split_and_other_keys_are_not(spark, as_
 
 
 def test_few_rows_may_have_too_many_bytes_to_broadcast(spark):
-    def names(length):
-        return spark.range(1024).selectExpr(f"repeat('n', {length}) AS name")
+    def names(rows, length):
+        return spark.range(rows).selectExpr(f"repeat('n', {length}) AS name")
 
-    assert fits_broadcast(names(250)) and not fits_broadcast(names(BROADCAST_BYTES // 1024), size=1024)
+    assert fits_broadcast(names(200_000, 20), 200_000) and not fits_broadcast(names(200_000, 250), 200_000)
+    assert not fits_broadcast(names(1024, BROADCAST_BYTES // 1024))
 
 
 def test_running_aggregates_cross_the_slices_of_a_hot_group(spark, as_if_large):
