@@ -35,8 +35,8 @@ WORD_KINDS = {
 }
 FEATURES = (*WORD_KINDS, "doubled_words", "repeated_shingles", "repeated_lines", "log_word_length", "redundancy")
 
-# Strengths are clipped to this range and counted in steps, so their histogram has 20,001 bins at most.
-_STRONGEST, _STEPS_PER_UNIT = 100, 100
+# Strengths are clipped to this range and counted in steps, so their histogram has 100,001 bins at most.
+_STRONGEST, _STEPS_PER_UNIT = 50, 1000
 _PAIRS_PER_EXAMPLE = 4
 # Prose of any length keeps at least this share of its bytes when compressed. Only less than that is redundancy.
 _PROSE_COMPRESSION = 0.3
@@ -101,7 +101,7 @@ class Quantiles:
 
     @classmethod
     def of(cls, strengths: DataFrame) -> "Quantiles":
-        """Count all documents that have words. Strengths within the same hundredth tie, and no threshold parts them."""
+        """Count all documents that have words. No threshold parts strengths within the same thousandth."""
         bins = strengths.dropna(subset="strength").groupBy(F.expr(f"floor(strength * {_STEPS_PER_UNIT})")).count()
         steps, counts = np.array(sorted(bins.collect()), float).reshape(-1, 2).T
         between = (steps[:-1] + 1 + steps[1:]) / (2 * _STEPS_PER_UNIT)
