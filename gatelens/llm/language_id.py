@@ -146,8 +146,8 @@ def _landmarks(examples: DataFrame, spectrum: Spectrum, count: int) -> np.ndarra
     names = examples.select("example", "label").distinct().toArrow().to_pandas().sort_values("example")
     in_turn = names.assign(turn=names.groupby("label").cumcount()).sort_values(["turn", "example"])
     chosen = examples.where(F.col("example").isin(in_turn["example"].head(count).tolist())).dropDuplicates(["example"])
-    rows = sorted(bytes(row.bits) for row in chosen.coalesce(8).mapInArrow(pack, "bits binary").collect())
-    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, 1 << spectrum.bits - 3)
+    rows = sorted(bytes(row.bits) for row in chosen.mapInArrow(pack, "bits binary").collect())
+    return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, (1 << spectrum.bits) // 8)
 
 
 def _unit_rows(packed: np.ndarray) -> np.ndarray:

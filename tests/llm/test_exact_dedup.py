@@ -3,8 +3,6 @@
 from hashlib import sha256
 from random import Random
 
-import pytest
-
 from gatelens.llm import queries
 from gatelens.llm.exact_dedup import ChunkRecipes
 from tests.llm.corpus import documents, prose, runs_python
