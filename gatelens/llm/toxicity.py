@@ -72,7 +72,7 @@ class ToxicityModel:
         """
         sample = labelled_sample(whole_texts(documents), "text", labels.where("label IN (0, 1)"), max_examples)
         numbered = sample.withColumn("example", F.expr("xxhash64(text, label)"))
-        examples = checkpoint(spread_by(numbered, "example").dropDuplicates(["example"]))
+        examples = checkpoint(spread_by(numbered.dropDuplicates(["example"])))
         occurrences = TermOccurrences.of(examples)
         folds = occurrences.examples % _FOLDS
         unseen_by = [Dictionaries.train(occurrences, folds != fold) for fold in range(_FOLDS)]
@@ -130,7 +130,7 @@ def _compressor(terms: list[str]) -> "zstandard.ZstdCompressor":
 
 
 def _padded(codes: bytes, tail: bytes = b"window closed") -> bytes:
-    """Zeros first, as zstandard stores data raw unless it gains enough; a tail, as it seeks no match at the very end."""
+    """Zeros first, as zstandard stores data raw unless it gains enough; a tail, as it seeks no match at the end."""
     return bytes(64) + codes + tail
 
 
