@@ -98,22 +98,29 @@ class Vocabulary:
         return type(self), (self.ranks, self.pattern)
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 128) -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 128, decoded: bool = False
+) -> DataFrame:
     """One row for each input row: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
     The ids do not depend on ``chunk_chars`` or ``overlap``. A null or empty text has no ids, document ids may be
-    null or repeated, and an empty table gives an empty result.
+    null or repeated, and an empty table gives an empty result. ``decoded`` adds the column that ``decode`` would,
+    without a second Python worker for each task.
     """
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunks need a character, and cannot overlap by more than their length")
     shared = broadcast_model(documents.sparkSession, vocabulary)
     texts = whole_texts(documents)
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    schema += ", decoded binary" if decoded else ""
+
+    def encoded(rows: pa.RecordBatch, pieces: Iterable[Iterable[str]]) -> pa.RecordBatch:
+        columns = {"doc_id": rows["doc_id"], "ids": shared.value.encode(pieces)}
+        return pa.record_batch(columns | {"decoded": shared.value.decode(columns["ids"])} if decoded else columns)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            pieces = map(shared.value.splitter.findall, batch["text"].to_pylist())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(pieces)})
+            yield encoded(batch, map(shared.value.splitter.findall, batch["text"].to_pylist()))
 
     @F.arrow_udf("array<int>")
     def piece_lengths(chunks: pa.Array) -> pa.Array:
@@ -128,8 +135,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_7
     def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             lengths = ([chunk.values.to_numpy().tolist() for chunk in text] for text in batch["lengths"])
-            ids = shared.value.encode(map(stitched_pieces, batch["text"].to_pylist(), lengths))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "repeats": batch["repeats"]})
+            pieces = map(stitched_pieces, batch["text"].to_pylist(), lengths)
+            yield encoded(batch, pieces).append_column("repeats", batch["repeats"])
 
     is_long = F.octet_length("text") > chunk_chars
     chunks = _overlapping_chunks(texts.where(is_long), chunk_chars, overlap)

@@ -75,9 +75,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the number of its tokens, a digest of their ids and a digest of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    encoded = byte_bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).selectExpr(
+    documents = read_table(spark, sf_dir, "documents")
+    return byte_bpe.encode(documents, multilingual_vocabulary(), decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
