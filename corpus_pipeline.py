@@ -37,9 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and token ``ids``, and a digest of the bytes that these decode to."""
-    vocabulary = multilingual_vocabulary()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
-    return decoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
+    encoded = byte_bpe.encode(docs, multilingual_vocabulary(), decoded=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
