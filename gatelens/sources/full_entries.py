@@ -164,4 +164,5 @@ def _defaults(schema: EntrySchema, message: str) -> str:
             return json.dumps(schema.enums[field.kind].get(0, "0"))
         return {"string": '""', "bool": "false", "timestamp": "null"}.get(field.kind, "0")
 
-    return ",".join(f'"{field.name}":{default(field)}' for field in schema.fields(message))
+    members = [f'"{field.name}":{default(field)}' for field in schema.fields(message)]
+    return ",".join([member for member in members if not member.endswith(":null")] or members)
