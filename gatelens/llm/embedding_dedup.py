@@ -145,7 +145,7 @@ class EmbeddingDedup:
     def _buckets(self, classes: DataFrame) -> DataFrame:
         """The ``buckets`` of each member that shares a filter.
 
-        Filters with the same least member make one bucket, so near copies meet in a few buckets and not in every
+        Filters with the same leader make one bucket, so near copies meet in a few buckets and not in every
         filter that they share.
         """
         code = CapFilters.design(classes.count(), self.threshold, self.miss_rate, self.seed)

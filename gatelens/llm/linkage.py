@@ -12,17 +12,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.operators.lookups import join_salted
-from gatelens.runtime import scratch_table, spread_by
+from gatelens.operators.lookups import HOT_ROWS, join_salted
+from gatelens.runtime import SHUFFLE_PARTITIONS_SETTING, checkpoint, scratch_table, spread_by
 
 _NODE = "struct<id: bigint, digest: binary>"
+_PROBE_EVERY = 64
 
 
 def with_leaders(entries: DataFrame) -> DataFrame:
-    """The stored ``(member, key)`` entries whose key is shared, with its ``count`` and least member, the ``leader``."""
-    keys = entries.groupBy("key").agg(F.expr("count(*) AS count"), F.expr("min(member) AS leader"))
-    shared = scratch_table(keys.where("count > 1"))
-    return join_salted(entries, shared, ["key"], counts=shared, stored=True)
+    """All stored ``(member, key)`` entries whose key is shared, with its rough ``count`` and one member as ``leader``.
+
+    Entries are shuffled once, and those of hot keys not at all. Such keys show in a probe of the members, and the
+    hottest, four per partition at most, are broadcast with their leaders.
+    """
+    partitions = int(entries.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    probe = entries.where(f"pmod(xxhash64(member), {_PROBE_EVERY}) = 0").groupBy("key")
+    seen = probe.agg(F.expr(f"{_PROBE_EVERY} * count(*) AS count"), F.expr("min(member) AS leader"))
+    hottest = seen.where(f"count >= {HOT_ROWS}").orderBy(F.desc("count"), "key").limit(4 * partitions)
+    hot = F.broadcast(checkpoint(hottest))
+    others = entries.join(hot, "key", "left_anti").selectExpr(
+        "*", "count(*) OVER (PARTITION BY key) AS count", "min(member) OVER (PARTITION BY key) AS leader"
+    )
+    return others.where("count > 1").unionByName(entries.join(hot, "key"))
 
 
 def compare_in_tiles(members: DataFrame, compare: Callable[[pa.Table, np.ndarray], np.ndarray]) -> DataFrame:
