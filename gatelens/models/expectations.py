@@ -24,7 +24,7 @@ _FAILURES = Regression(
     target="s",
     amplitudes=(0.001, 1000),
     length_scales=(0.01, 100),
-    tiling=Tiling(side=40, halo=16, search_cells=32, fit_cells=1024, tolerance=1e-11),
+    tiling=Tiling(side=40, halo=16, search_cells=16, fit_cells=1024, tolerance=1e-11),
 )
 _EACH_FAILURE_SET = f"explode(array{FAILURE_SETS}) AS training_set"
 

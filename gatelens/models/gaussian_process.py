@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gatelens.functions.numbers import double
 from gatelens.operators.lookups import join_lookup
-from gatelens.runtime import checkpoint, spread_by
+from gatelens.runtime import checkpoint, spread, spread_by
 
 NOISE_VARIANCE = 0.1
 ROWS_PER_TASK = 50_000
@@ -130,7 +130,7 @@ class GaussianProcesses:
 
         keys = [*trial, "tile"]
         lengths = f"explode(array({', '.join(map(double, length_scales))}))"
-        cells = self._cells(lengths, self._regression.tiling.search_cells).where("home <= tile")
+        cells = self._cells(spread(self.rows), lengths, self._regression.tiling.search_cells).where("home <= tile")
         tiles = spread_by(cells.withColumn("is_earlier", F.expr("home < tile")), *keys).groupBy(*keys)
         schema = "training_set string, length_scale double, evidence array<double>"
         by_tile = tiles.applyInArrow(conditional_evidence, schema)
@@ -162,7 +162,8 @@ class GaussianProcesses:
         known = asked.where(F.col("training_set").isin(list(self.kernels)))
         rows = known.selectExpr("*", f"{amplitude} AS amplitude", f"{length} AS length_scale")
         rows = rows.selectExpr("*", f"array({', '.join(f'floor({x} / {tiling.side})' for x in scaled)}) AS tile")
-        rows, cells = rows.withColumn("place", F.expr(self._within_tile(scaled))), self._cells(length, tiling.fit_cells)
+        rows = rows.withColumn("place", F.expr(self._within_tile(scaled)))
+        cells = self._cells(self.rows, length, tiling.fit_cells)
         if (asked.count() if size is None else size) > ROWS_PER_TASK:
             shares = checkpoint(rows.groupBy(keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS share")))
             rows = join_lookup(rows, shares, keys).selectExpr("* EXCEPT (share)", "pmod(xxhash64(*), share) AS share")
@@ -192,11 +193,11 @@ class GaussianProcesses:
             tried += 1
         return best
 
-    def _cells(self, length_scales: str, per_length: int) -> DataFrame:
+    def _cells(self, rows: DataFrame, length_scales: str, per_length: int) -> DataFrame:
         """Each cell's ``weight``, mean ``y`` and ``home`` tile, with its ``place`` in each ``tile`` that it reaches."""
         inputs, tiling = self._regression.inputs, self._regression.tiling
         axes, side, halo = range(len(inputs)), tiling.side * per_length, tiling.halo * per_length
-        scaled = self.rows.selectExpr("*", f"{length_scales} AS length_scale").selectExpr(
+        scaled = rows.selectExpr("*", f"{length_scales} AS length_scale").selectExpr(
             "training_set",
             "length_scale",
             f"({self._regression.target} - {self._mean}) / {self._std} AS y",
