@@ -1,10 +1,13 @@
 """Chunked encoding, against encoding each text in one go with tiktoken."""
 
+import subprocess
+import sys
 from hashlib import sha256
 from random import Random
 
 import pytest
 import tiktoken
+from pyspark import cloudpickle
 
 from gatelens.llm import byte_bpe, queries
 from gatelens.runtime import small_frame
@@ -59,5 +62,10 @@ def test_decoding_keeps_the_bytes_of_half_a_character(spark, vocabulary):
     assert rows_of(decoded.select("decoded")) == [(b"\xc3",), (b"",), (None,), (None,)]
 
 
+def test_a_vocabulary_works_on_a_machine_without_the_library(vocabulary):
+    script = "import pickle, sys; sys.modules['gatelens'] = None; pickle.load(sys.stdin.buffer).encode([['word']])"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(vocabulary), check=True)
+
+
 def test_an_empty_table_has_no_ids(spark, vocabulary):
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
