@@ -5,6 +5,9 @@ a common filter, and unrelated ones almost never do. There are far more filters
 product code: a direction is one codeword from each of three small codebooks, and all filters that a vector passes
 can be listed without trying the others (Becker, Ducas, Gama and Laarhoven, "New Directions in Nearest Neighbor
 Searching", 2016). Vectors are joined on their filters, and every candidate pair is verified in double precision.
+
+A crowded filter is mostly one vector with small changes. Those within half of the allowed angle from the crowd's mean
+direction are its *core*. The triangle inequality verifies all their pairs at once, so a core costs linear work.
 """
 
 import math
@@ -18,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelens.llm.linkage import compare_in_tiles, with_components, with_leaders
+from gatelens.llm.linkage import clique_links, compare_in_tiles, with_components, with_leaders
+from gatelens.llm.spans import bind
 from gatelens.operators.lookups import join_salted
 from gatelens.runtime import broadcast_model, scratch_table, spread_by
 
@@ -28,6 +32,8 @@ _DIMENSIONS = _BOOKS * _BOOK_DIMENSIONS
 _FILTERS_PER_VECTOR, _SPARSENESS = 3, 256
 _TRIAL_PAIRS = 2000
 _SCORES_AT_ONCE = 1 << 18
+# A core stays this far inside its cap, in cosine, so that rounding cannot link a pair below the threshold.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -138,7 +144,7 @@ class EmbeddingDedup:
         equal_vectors = rows.where("digest IS NOT NULL").groupBy("digest")
         merged = equal_vectors.agg(*map(F.expr, ("min(id) AS id", "count(*) AS copies", "first(embedding) AS vector")))
         classes = scratch_table(merged.withColumn("member", F.monotonically_increasing_id()))
-        tile_links = compare_in_tiles(self._blocks(classes, self._buckets(classes)), self._compare)
+        tile_links = self._links(scratch_table(classes.join(self._buckets(classes), "member")))
         linked = with_components(scratch_table(rows.drop("embedding")), classes, tile_links)
         return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
 
@@ -156,18 +162,58 @@ class EmbeddingDedup:
         entries = scratch_table(passes.selectExpr("member", "xxhash64(dimensions, repetition, filter) AS key"))
         return with_leaders(entries).groupBy("member").agg(F.expr("collect_set(leader) AS buckets"))
 
-    def _blocks(self, classes: DataFrame, buckets: DataFrame) -> DataFrame:
-        members = scratch_table(classes.join(buckets, "member")).withColumn("bucket", F.explode("buckets"))
-        crowded = scratch_table(members.groupBy("bucket").count().where(f"count > {self.block_vectors}"))
-        return join_salted(members, crowded, ["bucket"], "left", counts=crowded, stored=True).selectExpr(
-            *("id", "digest", "copies", "vector", "bucket"),
-            "filter(buckets, other -> other < bucket) AS earlier_buckets",
-            f"sequence(0, coalesce((count - 1) DIV {self.block_vectors}, 0)) AS partners",
-            "pmod(xxhash64(digest), size(partners)) AS block",
+    def _links(self, members: DataFrame) -> DataFrame:
+        crowds = scratch_table(_placed(members).groupBy("bucket").count().where(f"count > {self.block_vectors}"))
+        if crowds.isEmpty():
+            alone = _placed(members).selectExpr("*", "bigint(NULL) AS core", "0L AS block", "array(0L) AS partners")
+            return self._tile_links(alone)
+        cores = scratch_table(self._cores(members, crowds))
+        marked = scratch_table(members.join(cores.selectExpr("member", "bucket AS core"), "member", "left"))
+        return self._tile_links(self._blocks(marked)).union(clique_links(cores))
+
+    def _cores(self, members: DataFrame, crowds: DataFrame) -> DataFrame:
+        """The members of each ``bucket``'s core. A member is tried in its largest crowd only, so cores are disjoint."""
+        crowded = join_salted(_placed(members.select("member", "buckets")), crowds, ["bucket"], "inner", crowds, True)
+        homes = crowded.groupBy("member").agg(F.expr("max(struct(count, bucket)).bucket AS bucket"))
+        directed = members.selectExpr("member", "id", "digest", "copies", f"{_at_unit_length('vector')} AS direction")
+        housed = scratch_table(directed.join(homes, "member"))
+        axes = housed.selectExpr("bucket", "posexplode(direction) AS (axis, x)").groupBy("bucket", "axis")
+        summed = axes.agg(F.expr("sum(x) AS x")).groupBy("bucket")
+        sums = summed.agg(F.expr("sort_array(collect_list(struct(axis, x))).x AS total"))
+        centres = scratch_table(sums.selectExpr("bucket", f"{_at_unit_length('total')} AS centre"))
+        cosine = "aggregate(zip_with(direction, centre, (x, y) -> x * y), 0D, (total, term) -> total + term)"
+        least = math.cos(math.acos(self.threshold) / 2) + _CORE_MARGIN
+        centred = join_salted(housed, centres, ["bucket"], counts=crowds, stored=True)
+        return centred.where(f"{cosine} >= {least!r}D").drop("direction", "centre")
+
+    def _blocks(self, members: DataFrame) -> DataFrame:
+        """Deal each bucket to blocks. Those of its largest core come last, and meet only the others."""
+        placed, size = _placed(members), self.block_vectors
+        largest = F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS largest")
+        counted = placed.groupBy("bucket", "core").count().groupBy("bucket").agg(F.expr("sum(count) AS count"), largest)
+        layouts = scratch_table(
+            counted.where(f"count > {size}").selectExpr(
+                *("bucket", "count", "largest.core AS largest_core"),
+                f"ceil(coalesce(largest.count, 0) / {size}) AS core_blocks",
+                f"ceil((count - coalesce(largest.count, 0)) / {size}) AS other_blocks",
+            )
+        )
+        dealt = join_salted(placed, layouts, ["bucket"], "left", counts=layouts, stored=True)
+        dealt = dealt.fillna({"core_blocks": 0, "other_blocks": 1}).where("other_blocks > 0")
+        apart, turn = "core = largest_core", "xxhash64(digest)"
+        return dealt.selectExpr(
+            *placed.columns,
+            f"IF({apart}, other_blocks + pmod({turn}, core_blocks), pmod({turn}, other_blocks)) AS block",
+            f"sequence(0, other_blocks + IF({apart}, 0, core_blocks) - 1) AS partners",
         )
 
+    def _tile_links(self, blocks: DataFrame) -> DataFrame:
+        earlier = "filter(buckets, other -> other < bucket) AS earlier_buckets"
+        needed = blocks.selectExpr("id", "digest", "copies", "vector", "core", "bucket", "block", "partners", earlier)
+        return compare_in_tiles(needed, self._compare)
+
     def _compare(self, tile: pa.Table, pairs: np.ndarray) -> np.ndarray:
-        """A pair that meets in several buckets is counted in the first."""
+        """A pair that meets in several buckets is counted in the first, and a pair of one core in none."""
         vectors, earlier = tile["vector"].chunk(0), tile["earlier_buckets"].chunk(0)
         lengths, close = pc.list_value_length(vectors).to_numpy(), np.zeros_like(pairs)
         for length in set(lengths.tolist()):
@@ -179,7 +225,22 @@ class EmbeddingDedup:
         for met in np.split(holders[order], np.flatnonzero(np.diff(buckets[order])) + 1):
             if len(met) > 1:
                 close[np.ix_(met, met)] = False
-        return pairs & close
+        cores = tile["core"].fill_null(-1).to_numpy()
+        return pairs & close & ((cores[:, None] != cores) | (cores < 0))
+
+
+def _placed(members: DataFrame) -> DataFrame:
+    return members.withColumn("bucket", F.explode("buckets"))
+
+
+def _at_unit_length(vector: str) -> str:
+    """SQL for what ``_directions`` computes. A zero vector gives nulls."""
+    return bind(
+        "transform(scaled, x -> x / norm)",
+        scale=f"array_max(transform({vector}, x -> abs(double(x))))",
+        scaled=f"transform({vector}, x -> try_divide(double(x), scale))",
+        norm="sqrt(aggregate(scaled, 0D, (squares, x) -> squares + x * x))",
+    )
 
 
 def _directions(vectors: pa.ListArray) -> np.ndarray:

@@ -6,8 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from gatelens.llm import queries
+from gatelens.llm import embedding_dedup, queries
 from gatelens.llm.embedding_dedup import CapFilters, EmbeddingDedup
+from gatelens.llm.linkage import compare_in_tiles
 from gatelens.runtime import small_frame
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -56,6 +57,30 @@ def test_links_equal_those_of_all_pairs(spark, block_vectors):
     assert_same_rows(dedup.link(embeddings(spark, zip(ids, vectors.tolist()))), all_pairs(ids, vectors))
 
 
+def test_crowds_with_a_core_and_a_fringe_link_as_all_pairs_do(spark):
+    random = np.random.default_rng(3)
+    centre = unit(random.standard_normal((1, 8)))
+    centres = np.vstack([centre, at_cosine(random, centre, 0.94)])
+    rings = [at_cosine(random, centres[[0, 1] * 40], cosine) for cosine in (0.9999, 0.999, 0.988, 0.987, 0.96)]
+    vectors = np.vstack([*rings, rings[0][:9], unit(random.standard_normal((100, 8)))])
+    ids, lengths = random.permutation(len(vectors)).tolist(), 2.0 ** random.choice([-900, 0, 900], (len(vectors), 1))
+    rows = embeddings(spark, zip(ids, (vectors * lengths).tolist()))
+    assert_same_rows(EmbeddingDedup(miss_rate=1e-9, block_vectors=60).link(rows), all_pairs(ids, vectors))
+
+
+def test_a_tight_crowd_is_not_compared_block_against_block(spark, monkeypatch):
+    def counting(members, compare):
+        tiled.append(members.selectExpr("explode(partners)").count())
+        return compare_in_tiles(members, compare)
+
+    random, tiled = np.random.default_rng(4), []
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    crowd = at_cosine(random, unit(random.standard_normal((1, 64)))[[0] * 2000], 0.995)
+    linked = EmbeddingDedup(block_vectors=20).link(embeddings(spark, enumerate(crowd.tolist()), "float"))
+    assert_same_rows(linked, [(own, 1999, 0, own == 0) for own in range(2000)])
+    assert sum(tiled) < 5 * len(crowd)
+
+
 def test_the_report_finds_pairs_right_at_the_threshold_in_any_dimension(spark, tmp_path):
     random, vectors = np.random.default_rng(2), []
     for dimensions in (32, 64, 300):
