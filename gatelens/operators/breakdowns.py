@@ -8,7 +8,7 @@ from gatelens.operators.counters import consumer_counters, operation_consumers
 from gatelens.operators.flatten import SERVICE, operation_fields, timed_operations
 from gatelens.operators.lookups import join_lookup
 from gatelens.operators.quantiles import values_at_ranks
-from gatelens.runtime import checkpoint
+from gatelens.runtime import checkpoint, scratch_table
 
 
 def error_code_histogram(request_log: DataFrame, code_names: DataFrame) -> DataFrame:
@@ -42,11 +42,15 @@ def status_code_histogram(request_log: DataFrame, code_names: DataFrame) -> Data
 
 
 def duration_stats(request_log: DataFrame) -> DataFrame:
-    """Exact latency figures per service and operation name, with counts of missing and negative timings."""
+    """Exact latency figures per service and operation name, with counts of missing and negative timings.
+
+    The log is read once. The passes that close in on the quantiles read a stored table of just the durations.
+    """
     keys = ["service", "operation_name"]
-    durations = timed_operations(request_log, ["operation_name"]).selectExpr(
-        "service", "coalesce(operation_name, '') AS operation_name", "duration_usec AS value", "1 AS weight"
+    operations = timed_operations(request_log, ["operation_name"]).selectExpr(
+        "service", "coalesce(operation_name, '') AS operation_name", "duration_usec AS value"
     )
+    durations = scratch_table(operations).withColumn("weight", F.lit(1))
     timed = "FILTER (WHERE value >= 0)"
     totals = durations.groupBy(*keys).agg(
         F.expr("count_if(value >= 0) AS timed"),

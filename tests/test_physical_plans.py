@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gatelens.operators import breakdowns
 from gatelens.queries.catalog import REPORTS
 
 
@@ -29,7 +30,9 @@ def plan_of(spark, small_tables, capsys):
         ("point_scatter_grid", "ratio|check|quota"),
     ],
 )
-def test_scans_leave_out_unneeded_nested_columns(plan_of, name, unread):
+def test_scans_leave_out_unneeded_nested_columns(plan_of, monkeypatch, name, unread):
+    # A stored table would hide the scan that filled it.
+    monkeypatch.setattr(breakdowns, "scratch_table", lambda frame: frame)
     schemas = re.findall("ReadSchema: (.*)", plan_of(name))
     assert schemas and not re.search(unread, " ".join(schemas))
 
@@ -39,6 +42,10 @@ def test_flat_views_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+def test_duration_quantiles_do_not_go_back_to_the_log(plan_of):
+    assert "request_log" not in plan_of("operation_duration_stats")
+
+
 def test_the_week_reaches_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_usec", plan_of("daily_traffic_profile"))
 
