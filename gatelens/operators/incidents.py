@@ -21,9 +21,10 @@ def failing_intervals(entries: DataFrame, interval: int) -> DataFrame:
 
 def error_episodes(entries: DataFrame, interval: int) -> DataFrame:
     """Unbroken runs of a service's failing intervals, with their size and most frequent status code."""
+    by_time = Ordering(["service"], ["seconds"])
+    sliced = by_time.cut(failing_intervals(entries, interval).select("service", "seconds", "entries", "status_error"))
     # Within a run, the time and the row number rise in step, so their difference names the run.
-    run = f"seconds div {interval} - row_number() OVER (PARTITION BY service ORDER BY seconds) AS run"
-    failing = failing_intervals(entries, interval).selectExpr("service", "seconds", "entries", "status_error", run)
+    failing = by_time.sum_before(sliced, earlier="1").withColumn("run", F.expr(f"seconds div {interval} - earlier"))
     episodes = failing.groupBy("service", "run").agg(
         F.expr("min(seconds) AS start_seconds"),
         F.expr(f"max(seconds) + {interval} AS end_seconds"),

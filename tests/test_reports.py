@@ -20,6 +20,7 @@ WITH_A_WAY_FOR_LARGE_DATA = [
     "config_rollout_error_shift",
     "detector_evaluation",
     "distribution_percentile_bounds",
+    "error_episodes",
     "invalid_metric_values",
     "operation_duration_stats",
     "per_service_interval_outliers",
