@@ -10,7 +10,8 @@ import base64
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
+from io import BytesIO
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -24,14 +25,14 @@ from pyspark.sql import functions as F
 
 from gatelens.llm.documents import portions, whole_texts
 from gatelens.llm.spans import bind
-from gatelens.runtime import broadcast_model, spread
+from gatelens.runtime import broadcast_model, limit_python_batches, spread
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Boundaries this close to a chunk's end may depend on characters that the chunk lacks.
 _LOOKAHEAD = 4
-_CACHED_PIECES = 1 << 17
+_CACHED_PIECES, _CACHED_CHARS = 1 << 17, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,11 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
         """The ids of texts that are given as their pieces."""
-        packed = [b"".join(map(self._piece_ids, pieces)) for pieces in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        packed, offsets = BytesIO(), [0]
+        for pieces in texts:
+            packed.writelines(map(self._piece_ids, pieces))
+            offsets.append(packed.tell() // 4)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(packed.getvalue(), np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' raw bytes, concatenated for each list of ids."""
@@ -87,7 +90,7 @@ class Vocabulary:
     @cached_property
     def _piece_ids(self) -> Callable[[str], bytes]:
         merger = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
-        return lru_cache(_CACHED_PIECES)(lambda piece: array("i", merger.encode_ordinary(piece)).tobytes())
+        return _MergedPieces(merger).__getitem__
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -105,10 +108,11 @@ def encode(
 
     The ids do not depend on ``chunk_chars`` or ``overlap``. A null or empty text has no ids, document ids may be
     null or repeated, and an empty table gives an empty result. ``decoded`` adds the column that ``decode`` would,
-    without a second Python worker for each task.
+    without a second Python worker for each task. The session's batches are bounded by ``limit_python_batches``.
     """
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunks need a character, and cannot overlap by more than their length")
+    limit_python_batches(documents.sparkSession)
     shared = broadcast_model(documents.sparkSession, vocabulary)
     texts = whole_texts(documents)
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"
@@ -161,6 +165,21 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", concatenate_tokens("ids"))
 
 
+class _MergedPieces(dict[str, bytes]):
+    """The packed ids of any piece. Recent ones are kept, within a bound on their number and on their total length."""
+
+    def __init__(self, merger: tiktoken.Encoding) -> None:
+        self.merger, self.chars = merger, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.merger.encode_ordinary(piece)).tobytes()
+        self.chars += len(piece)
+        if len(self) > _CACHED_PIECES or self.chars > _CACHED_CHARS:
+            self.clear()
+            self.chars = 0
+        return ids
+
+
 def _with_tiktoken_classes(pattern: str) -> str:
     """The pattern with its Unicode properties narrowed to what they mean to tiktoken, whose tables may be older."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import tracemalloc
 from hashlib import sha256
 from random import Random
 
@@ -10,6 +11,7 @@ import tiktoken
 from pyspark import cloudpickle
 
 from gatelens.llm import byte_bpe, queries
+from gatelens.llm.documents import portions
 from gatelens.runtime import small_frame
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -56,6 +58,52 @@ def test_the_report_digests_very_long_texts_and_every_character(spark, tmp_path,
     assert_same_rows(queries.token_round_trip(spark, str(tmp_path)), [expected(*row) for row in enumerate(texts)])
 
 
+def traced_bytes(vocabulary, texts):
+    """The memory that encoding leaves behind, and its peak."""
+    vocabulary.encode([["word"]])
+    tracemalloc.start()
+    try:
+        for pieces in texts:
+            vocabulary.encode([pieces])
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_pieces_do_not_pile_up_in_a_worker(vocabulary, in_one_go):
+    # Made-up gene sequences, each of which is one piece.
+    bases = "".join(Random(0).choices("ACGT", k=6000))
+    left, _ = traced_bytes(vocabulary, ([bases[start : start + 2000]] for start in range(4000)))
+    assert left < 8 << 20
+    assert vocabulary.encode([[bases[:2000]], ["word"]]).to_pylist() == [in_one_go(bases[:2000]), in_one_go("word")]
+
+
+def test_encoding_many_pieces_takes_little_more_memory_than_their_ids(vocabulary, in_one_go):
+    pieces = [" the"] * 500_000
+    _, peak = traced_bytes(vocabulary, [pieces])
+    assert peak < 3 * 4 * len(pieces) * len(in_one_go(" the"))
+
+
+def test_texts_reach_a_worker_a_few_megabytes_at_a_time(spark, vocabulary, in_one_go, monkeypatch):
+    def small_portions(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from portions([batch])
+
+    monkeypatch.setattr(byte_bpe, "portions", small_portions)
+    texts = spark.range(0, 1000, 1, 4).selectExpr("id AS doc_id", "repeat(' information', 2000) AS text")
+    tokens = byte_bpe.encode(texts, vocabulary).selectExpr("sum(size(ids))")
+    assert rows_of(tokens) == [(1000 * len(in_one_go(" information" * 2000)),)]
+
+
+def test_a_batch_limit_that_the_session_has_is_kept(spark, vocabulary):
+    own, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    own.conf.set(setting, "32m")
+    byte_bpe.encode(own.range(4).selectExpr("id AS doc_id", "'word' AS text"), vocabulary)
+    assert own.conf.get(setting) == "32m"
+
+
 def test_decoding_keeps_the_bytes_of_half_a_character(spark, vocabulary):
     lists = [([vocabulary.ranks[b"\xc3"]],), ([],), (None,), ([None],)]
     decoded = byte_bpe.decode(small_frame(spark, lists, "ids array<int>"), vocabulary)
