@@ -39,9 +39,11 @@ _SPARE_SHARE, _SPARE_PARTS = 0.1, 6
 _LADDER_STEP = Fraction(4, 3)
 _BITS_PER_DIFFERENCE = 6
 _CONSENSUS_VOTERS = 32
+# Sets with this many copies are few enough to broadcast. For rarer copies, a join would cost more than it saves.
+_MANY_COPIES = 32
 
-_CUTS = "array<struct<spare: int, keys: array<bigint>>>"
-_ARROW_CUTS = pa.list_(pa.struct({"spare": pa.int32(), "keys": pa.list_(pa.int64())}))
+_CUTS = "array<struct<parts: int, spare: int, keys: array<bigint>>>"
+_ARROW_CUTS = pa.list_(pa.struct({"parts": pa.int32(), "spare": pa.int32(), "keys": pa.list_(pa.int64())}))
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ class JaccardJoin:
         equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
         first = equal_sets.agg(F.expr("min(struct(id, row_key, member)) AS first"), F.expr("count(*) AS copies"))
         classes = scratch_table(first.select("digest", "n_shingles", "copies", "first.*"))
-        candidates = scratch_table(classes.join(self._families(profiles), "member").drop("member"))
+        families = self._families(_without_mass_copies(profiles, classes))
+        candidates = scratch_table(classes.join(families, "member").drop("member"))
         members = scratch_table(join_lookup(texts, candidates, ["row_key"]).drop("row_key").distinct())
         tile_links = self._links(members)
         return with_components(profiles.select("row_key", "id", "digest", "n_shingles"), classes, tile_links)
@@ -98,7 +101,7 @@ class JaccardJoin:
         Linked sets agree on more parts than either has to spare, so neither ignores the rarest of these.
         """
         cuts = profiles.selectExpr("member", "inline(cuts)")
-        shared = with_leaders(cuts.selectExpr("member", "size(keys) AS parts", "spare", "explode(keys) AS key"))
+        shared = with_leaders(cuts.selectExpr("member", "parts", "spare", "explode(keys) AS key"))
         ranked = shared.groupBy("member", "parts", "spare").agg(
             F.expr("sort_array(collect_list(struct(count, key, leader))) AS rarest_first")
         )
@@ -177,7 +180,7 @@ class JaccardJoin:
                 links = has_id and len(shingles) > 0
                 digests.append(xxhash.xxh3_128_digest(shingles) if links else None)
                 plan = plans(len(shingles)) if links else {}
-                cuts.append([(spare, _part_keys(shingles, parts)) for parts, spare in plan.items()])
+                cuts.append([_cut(shingles, parts, spare) for parts, spare in plan.items()])
             columns = {
                 "row_key": batch["row_key"],
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -228,11 +231,23 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator()
 
 
-def _part_keys(shingles: np.ndarray, parts: int) -> np.ndarray:
-    """For each of ``parts`` classes of hashes, a key that sets share if they have the same shingles in it."""
-    keys = scramble(np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32))
-    np.add.at(keys, (shingles % np.uint64(parts)).astype(np.intp), shingles)
-    return keys.view(np.int64)
+def _without_mass_copies(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """The profiles, with each large class reduced to the ``member`` that stands for it. Its copies have its parts."""
+    large = classes.where(f"copies >= {_MANY_COPIES}").selectExpr("digest", "member AS standing")
+    return join_lookup(profiles, large, ["digest"], "left").where("member = coalesce(standing, member)")
+
+
+def _cut(shingles: np.ndarray, parts: int, spare: int) -> tuple[int, int, np.ndarray]:
+    """A set cut into ``parts`` classes of hashes: their number, how many more it can spare, and the keys of the rest.
+
+    Sets share a key if they have the same shingles in its class. Unrelated sets share their empty parts, so these
+    rank as the most common of all, in order of their number, and are spared here before they become rows.
+    """
+    sums = np.zeros(parts, np.uint64)
+    np.add.at(sums, (shingles % np.uint64(parts)).astype(np.intp), shingles)
+    keys = (sums + scramble(np.arange(parts, dtype=np.uint64) + np.uint64(parts << 32))).view(np.int64)
+    spared = np.flatnonzero(sums == 0)[:spare]
+    return parts, spare - len(spared), np.delete(keys, spared) if len(spared) else keys
 
 
 def _usual(sets: list[np.ndarray]) -> np.ndarray:

@@ -8,9 +8,9 @@ from random import Random
 
 import pytest
 
-from gatelens.llm import queries
+from gatelens.llm import jaccard_join, queries
 from gatelens.llm.jaccard_join import JaccardJoin
-from gatelens.llm.linkage import components
+from gatelens.llm.linkage import components, with_leaders
 from gatelens.runtime import small_frame
 from gatelens.sources.tables import read_table
 from tests.llm.corpus import documents, edited, prose, smallest_reachable
@@ -68,6 +68,35 @@ def test_neither_unrelated_texts_nor_a_crowd_of_close_copies_are_compared_in_pai
     )
 
 
+@pytest.fixture
+def shared_parts(monkeypatch):
+    """For each search for families, how many parts it found in more than one set."""
+    counts = []
+
+    def counting(entries):
+        shared = with_leaders(entries)
+        counts.append(shared.count())
+        return shared
+
+    monkeypatch.setattr(jaccard_join, "with_leaders", counting)
+    return counts
+
+
+def test_unrelated_short_texts_do_not_meet_on_their_empty_parts(spark, shared_parts):
+    rows = [(i, " ".join(f"w{i}x{word}" for word in range(5 + i % 20))) for i in range(1000)]
+    assert_same_rows(JaccardJoin().link(documents(spark, rows)), [(i, 1 + i % 20, i, 0) for i, _ in rows])
+    assert shared_parts == [0]
+
+
+def test_more_copies_of_a_text_add_no_work_to_the_search_for_families(spark, shared_parts):
+    text = " ".join(f"w{number}" for number in range(100))
+    for copies in (50, 1000):
+        rows = [(0, f"{text} more"), (1, "other"), *((2 + number, text) for number in range(copies))]
+        expected = [(0, 99, 0, copies), (1, 1, 1, 0), *((doc_id, 98, 0, copies) for doc_id, _ in rows[2:])]
+        assert_same_rows(JaccardJoin(3, 0.9).link(documents(spark, rows)), expected)
+    assert shared_parts[0] == shared_parts[1]
+
+
 def test_the_report_equals_all_pairs(spark, small_tables):
     rows = rows_of(read_table(spark, small_tables, "documents").select("doc_id", "text"))
     assert_same_rows(queries.shingle_components(spark, small_tables), all_pairs(rows, 3, 0.9))
